@@ -1,0 +1,51 @@
+"""Starting a Spark session, and running several Spark jobs in one at the same time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+SESSION_OPTIONS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def start_session(options: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended options. The library also works in any session of the caller's."""
+    return (
+        SparkSession.builder.appName("ledgercast")
+        .config(map={**SESSION_OPTIONS, **(options or {})})
+        .getOrCreate()
+    )
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]], limit: int = 8) -> list[Result]:
+    """Run independent actions side by side and return their results in order.
+
+    Each thread inherits the caller's job group and scheduler pool, so cancelling the caller's jobs
+    cancels these too.
+    """
+    with ThreadPoolExecutor(max_workers=limit) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        try:
+            return [future.result() for future in running]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -1,0 +1,77 @@
+"""The few file operations that DataFrames do not offer, on any file system that Hadoop can reach."""
+
+from __future__ import annotations
+
+from functools import cached_property
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, given as a path or URI."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def __repr__(self) -> str:
+        return self.path
+
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[-1]
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def new_child(self, prefix: str) -> Location:
+        """A place in this folder that nothing has used before."""
+        return self / f"{prefix}-{uuid4().hex}"
+
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
+    def children(self) -> list[str]:
+        """The names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create this file. It is an error if it exists."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def publish_as(self, target: Location) -> None:
+        """Give a finished file or folder the name that readers look for. Nothing is ever overwritten."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(f"Cannot publish {self} as {target}")
+
+    def new_scratch_child(self, prefix: str) -> Location:
+        """Make a new folder inside this one. That new folder is removed when the application ends."""
+        child = self.new_child(prefix)
+        child.make_folder()
+        child._system.deleteOnExit(child._path)
+        return child

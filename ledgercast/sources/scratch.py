@@ -1,0 +1,36 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgercast.functions.keys import quoted
+from ledgercast.sources.files import Location
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgercast-"))
+        folder = context.getCheckpointDir()
+    return Location(spark, folder)
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute rows once, write them to the shared folder, and continue from the written table.
+
+    This cuts the lineage and survives the loss of executors. Unlike a cache or an RDD checkpoint it
+    also lets later steps read only the columns they need, and tells the planner the real size.
+    """
+    spark = rows.sparkSession
+    folder = shared_folder(spark).new_scratch_child("ledgercast-scratch")
+    rows.write.partitionBy(*partition_by).mode("append").parquet(folder.path)
+    written = spark.read.schema(rows.schema).parquet(folder.path)
+    return written.selectExpr(*map(quoted, rows.columns)) if partition_by else written
