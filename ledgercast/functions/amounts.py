@@ -1,7 +1,7 @@
 """Money, loss labels and the transformations between amounts and regression targets.
 
-Ledgers are summed as decimals. From an account's first bills onward, risks travel as whole cents in
-a ``bigint``: sums stay exact, so they do not depend on the partitioning, at the cost of an integer add.
+Money travels as whole cents in a ``bigint``. Sums are exact, so they do not depend on the partitioning,
+and cost a fraction of what Spark's wide decimals do. They hold up to 9 * 10^16 currency units.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 POS, NEG = "POS", "NEG"
 SIGNS = (POS, NEG)
-MONEY = "decimal(28,2)"
 
 
 def to_cents(amount: Column) -> Column:
@@ -26,7 +25,7 @@ def from_cents(cents: Column) -> Column:
 
 def cents_as_money(cents: Column) -> Column:
     """Cents as an exact decimal in currency units."""
-    return (cents.cast("decimal(28,0)") / 100).cast(MONEY)
+    return (cents * F.expr("0.01BD")).cast("decimal(28,2)")
 
 
 def finite_or_null(value: Column) -> Column:

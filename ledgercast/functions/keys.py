@@ -12,6 +12,7 @@ ORDER_ID_WIDTH = 255
 ACCOUNT_ID_WIDTH = 50
 
 RESULT_KEY = ("order_key", "account_key")
+SORT_HASH = "_sort_hash"
 
 # A folded id never ends in a space, so a space can stand for "no account" in a plain equi-join.
 _NO_ACCOUNT = " "
@@ -27,6 +28,15 @@ def fold_key(column: Column | str) -> Column:
     return F.translate(F.rtrim(column), ascii_lowercase, ascii_uppercase)
 
 
+def sortable(column: str) -> tuple[Column, Column]:
+    """An id preceded by its hash, as the key of a window or of an aggregation that has to sort.
+
+    Spark sorts on the first eight bytes of a key and compares whole rows only on a tie. Ids tend to
+    start alike, hashes do not. The groups are those of the id alone.
+    """
+    return F.expr(f"xxhash64({column}) AS {SORT_HASH}"), F.col(column)
+
+
 def result_key() -> dict[str, Column]:
     """The columns under which a forecast is unique: both ids folded, null accounts being equal."""
     return {

@@ -7,7 +7,7 @@ from functools import partial
 from itertools import product
 from typing import Any
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GBTRegressionModel
@@ -31,6 +31,10 @@ class IncompleteModelsError(RuntimeError):
 class StoredModels(Versioned):
     """A :class:`ModelGroup` in storage. All its models are published in one step."""
 
+    def __init__(self, location: Location) -> None:
+        super().__init__(location)
+        self._loaded: dict[str, Transformer] = {}
+
     def save(self, group: ModelGroup, **properties: Any) -> None:
         folder = self.location.new_child("models")
         entries, writes = [], []
@@ -50,9 +54,15 @@ class StoredModels(Versioned):
         lacking += [key for key, entry in entries.items() if not (self.location / entry["path"]).exists()]
         if lacking:
             raise IncompleteModelsError(f"{self.location} lacks the models for {record['by']} = {lacking}")
-        reads = [partial(_TYPES[entry["type"]].load, (self.location / entry["path"]).path) for entry in entries.values()]
-        models = dict(zip(entries, concurrently(self.spark, reads), strict=True))
-        return ModelGroup(tuple(record["by"]), tuple(record["features"]), models)
+        models = concurrently(self.spark, [partial(self._read, entry) for entry in entries.values()])
+        return ModelGroup(tuple(record["by"]), tuple(record["features"]), dict(zip(entries, models, strict=True)))
+
+    def _read(self, entry: dict[str, Any]) -> Transformer:
+        """Published files never change, so each model is read only once."""
+        path = entry["path"]
+        if path not in self._loaded:
+            self._loaded[path] = _TYPES[entry["type"]].load((self.location / path).path)
+        return self._loaded[path]
 
 
 class ModelStore:

@@ -22,6 +22,7 @@ from ledgercast.models.scoring import ModelGroup, feature_vector
 from ledgercast.operators.labels import REGRESSOR_GROUP, TARGET, class_balance
 from ledgercast.session import concurrently, shuffle_partitions
 from ledgercast.settings import ModelSize, Settings
+from ledgercast.sources.scratch import materialize
 
 # Below this many rows a task costs more to start than to run.
 MIN_ROWS_PER_TASK = 25_000
@@ -32,8 +33,18 @@ def constant_model(value: float) -> Transformer:
     return SQLTransformer(statement=f"SELECT *, {float(value)!r}D AS prediction FROM __THIS__")
 
 
+def lay_out(rows: DataFrame, by: Sequence[str], orders: int) -> DataFrame:
+    """Write model rows once: a folder per model, each in even parts and in a fixed order.
+
+    Every fit then scans only its own folder, without a shuffle. Trees sample their split points by
+    position, so the fixed order also makes fits repeatable. ``orders`` is roughly the rows per model.
+    """
+    parts = min(max(math.ceil(orders / MIN_ROWS_PER_TASK), 1), shuffle_partitions(rows.sparkSession))
+    return materialize(rows.repartition(parts, "order_id").sortWithinPartitions(*by, "order_id"), partition_by=by)
+
+
 def fit_classifiers(training: DataFrame, features: Sequence[str], settings: Settings) -> ModelGroup:
-    """One classifier of ``is_loss`` per horizon. Stored rows partitioned by horizon are read only once."""
+    """One classifier of ``is_loss`` per horizon, from rows that went through :func:`lay_out`."""
     balance = {row.horizon: row for row in class_balance(training, ["horizon"]).collect()}
     fits = {
         (horizon,): partial(
@@ -62,7 +73,7 @@ def fit_classifier_sizes(
 
 
 def fit_regressors(training: DataFrame, features: Sequence[str], settings: Settings) -> ModelGroup:
-    """One regressor of ``target`` per horizon and sign."""
+    """One regressor of ``target`` per horizon and sign, from rows that went through :func:`lay_out`."""
     counts = {(horizon, sign): count for horizon, sign, count in training.groupBy(*REGRESSOR_GROUP).count().collect()}
     fits = {
         (horizon, sign): partial(
@@ -89,7 +100,7 @@ def fit_classifier(
         return constant_model(1)
     if not features:
         return constant_model(0)
-    weighted = _laid_out(rows, balance.order_count).select(
+    weighted = rows.select(
         feature_vector(features).alias("features"),
         F.expr("CAST(is_loss AS DOUBLE) AS label"),
         F.expr(f"IF(is_loss = 1, {balance.loss_weight!r}D, 1D) AS weight"),
@@ -102,7 +113,7 @@ def fit_regressor(rows: DataFrame, features: Sequence[str], row_count: int, size
     """Boosted trees with squared error. Without rows the model predicts 0, the center of the target."""
     if not row_count or not features:
         return constant_model(0)
-    labelled = _laid_out(rows, row_count).select(feature_vector(features).alias("features"), F.col(TARGET).alias("label"))
+    labelled = rows.select(feature_vector(features).alias("features"), F.col(TARGET).alias("label"))
     return GBTRegressor(lossType="squared", **_tree_options(size, seed)).fit(labelled)
 
 
@@ -111,12 +122,6 @@ def _run_fits(training: DataFrame, by: tuple[str, ...], features: Sequence[str],
     return ModelGroup(by, tuple(features), dict(zip(fits, models, strict=True)))
 
 
-def _laid_out(rows: DataFrame, row_count: int) -> DataFrame:
-    """Even partitions in a fixed order. Split points are sampled by position, so this makes fits repeatable."""
-    tasks = min(math.ceil(row_count / MIN_ROWS_PER_TASK), shuffle_partitions(rows.sparkSession))
-    return rows.repartition(tasks, "order_id").sortWithinPartitions("order_id")
-
-
 def _tree_options(size: ModelSize, seed: int) -> dict:
     return {
         "maxIter": size.trees,

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions.dates import day_of, in_window, month_of
+from ledgercast.functions.keys import SORT_HASH, sortable
 from ledgercast.operators.joins import find_hot_keys, lookup
 from ledgercast.operators.relational import union_all
 from ledgercast.settings import DateWindow
@@ -164,7 +165,8 @@ def _mobile_rows(mobile: DataFrame) -> DataFrame:
 
 
 def _per_order(evidence: list[DataFrame], *totals: str) -> DataFrame:
-    return union_all(evidence).where("order_id IS NOT NULL").groupBy("order_id").agg(*map(F.expr, totals))
+    named = union_all(evidence).where("order_id IS NOT NULL")
+    return named.groupBy(*sortable("order_id")).agg(*map(F.expr, totals)).drop(SORT_HASH)
 
 
 def _with_fixed_account(totals: DataFrame) -> DataFrame:

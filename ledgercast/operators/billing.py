@@ -15,8 +15,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgercast.functions.amounts import MONEY, from_cents, net_amount, to_cents
+from ledgercast.functions.amounts import cents_as_money, from_cents, net_amount
 from ledgercast.functions.horizons import at_horizon, horizon_array, per_horizon
+from ledgercast.functions.keys import sortable
 from ledgercast.operators.relational import union_all
 
 # The gain and the loss column of each ledger. An account that is billed in several ledgers is
@@ -26,19 +27,19 @@ LEDGERS = {
     "fixed": ("amount_billed", "amount_unsettled"),
 }
 
-_PRECEDENCE = f"array_position(array({', '.join(map(repr, LEDGERS))}), ledger)"
+_PRECEDENCE = f"CASE ledger {' '.join(f'WHEN {name!r} THEN {place}' for place, name in enumerate(LEDGERS))} END"
 
 
 def ledger_lines(ledgers: Mapping[str, DataFrame]) -> DataFrame:
-    """The lines of several ledgers under common names, with their signed ``gain`` and ``loss``."""
+    """The lines of several ledgers under common names, with their signed ``gain`` and ``loss`` in cents."""
     return union_all(
         lines.selectExpr(
             f"'{ledger}' AS ledger",
             "account_id",
             "bill_date",
             "1L AS line_count",
-            f"{LEDGERS[ledger][0]} AS gain",
-            f"{LEDGERS[ledger][1]} AS loss",
+            f"CAST({LEDGERS[ledger][0]} * 100 AS BIGINT) AS gain",
+            f"CAST({LEDGERS[ledger][1]} * 100 AS BIGINT) AS loss",
             *(name for name in lines.columns if name.lower() == "loaded_at"),
         )
         for ledger, lines in ledgers.items()
@@ -47,17 +48,14 @@ def ledger_lines(ledgers: Mapping[str, DataFrame]) -> DataFrame:
 
 def sum_bills(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One bill per ledger, account and date. Sums keep their signs, so bills can be summed again."""
-    return lines.groupBy("account_id", *by, "ledger", "bill_date").agg(
-        F.expr("sum(line_count) AS line_count"),
-        F.expr(f"CAST(sum(gain) AS {MONEY}) AS gain"),
-        F.expr(f"CAST(sum(loss) AS {MONEY}) AS loss"),
-    )
+    totals = (F.expr(f"sum({name}) AS {name}") for name in ("line_count", "gain", "loss"))
+    return lines.groupBy("account_id", *by, "ledger", "bill_date").agg(*totals)
 
 
 def with_bill_amounts(bills: DataFrame) -> DataFrame:
-    """Replace the signed sums by ``gains``, ``losses`` and ``net``. Credits have offset charges by then."""
-    net = net_amount(F.col("gain"), F.col("loss")).cast(MONEY)
-    return bills.withColumns({"gains": F.abs("gain"), "losses": F.abs("loss"), "net": net}).drop("gain", "loss")
+    """Replace the signed sums by decimal ``gains``, ``losses`` and ``net``. Credits have offset charges by then."""
+    cents = {"gains": F.abs("gain"), "losses": F.abs("loss"), "net": net_amount(F.col("gain"), F.col("loss"))}
+    return bills.withColumns({name: cents_as_money(value) for name, value in cents.items()}).drop("gain", "loss")
 
 
 def number_bills(bills: DataFrame) -> DataFrame:
@@ -65,15 +63,15 @@ def number_bills(bills: DataFrame) -> DataFrame:
 
     The result is partitioned by account alone, so that joins on the account need no further shuffle.
     """
-    by_date = Window.partitionBy("account_id", "ledger").orderBy(F.asc_nulls_first("bill_date"))
+    by_date = Window.partitionBy(*sortable("account_id"), "ledger").orderBy(F.asc_nulls_first("bill_date"))
     return bills.repartition("account_id").withColumn("bill_no", F.row_number().over(by_date))
 
 
 def with_running_risk(numbered: DataFrame) -> DataFrame:
     """Add ``running_risk``: gains minus losses of the ledger's bills so far, each total skipping nulls."""
-    so_far = Window.partitionBy("account_id", "ledger").orderBy("bill_no")
+    so_far = Window.partitionBy(*sortable("account_id"), "ledger").orderBy("bill_no")
     running = F.sum(F.abs("gain")).over(so_far) - F.sum(F.abs("loss")).over(so_far)
-    return numbered.withColumn("running_risk", running.cast(MONEY))
+    return numbered.withColumn("running_risk", cents_as_money(running))
 
 
 def label_bills(bills: DataFrame, horizons: int, by: Sequence[str] = ()) -> DataFrame:
@@ -88,11 +86,9 @@ def cumulative_risks(numbered: DataFrame, horizons: int, by: Sequence[str] = (),
     A short history thereby keeps its last total. Each side skips nulls on its own, so a bill without
     a gain still adds its loss.
     """
-    cents = numbered.where(f"bill_no <= {horizons}").withColumns(
-        {"_gain": to_cents(F.abs("gain")), "_loss": to_cents(F.abs("loss"))}
-    )
-    risk = "sum(IF(bill_no <= {horizon}, _gain, NULL)) - sum(IF(bill_no <= {horizon}, _loss, NULL))"
-    return cents.groupBy("account_id", *by, "ledger").agg(
+    risk = "sum(IF(bill_no <= {horizon}, abs(gain), NULL)) - sum(IF(bill_no <= {horizon}, abs(loss), NULL))"
+    first = numbered.where(f"bill_no <= {horizons}")
+    return first.groupBy("account_id", *by, "ledger").agg(
         F.expr("max(bill_no) AS bill_count"), horizon_array(risk, horizons).alias("risks"), *more
     )
 
@@ -164,7 +160,7 @@ def risks_from_days(order_days: DataFrame, bills: DataFrame, horizons: int) -> D
     Days and bills share one timeline per account. Each bill notes the few bills from itself onward, and
     each day takes the note of the next bill, so days are never paired with all of an account's bills.
     """
-    account = Window.partitionBy("account_id")
+    account = Window.partitionBy(*sortable("account_id"))
     timeline = union_all(
         [
             bills.where("account_id IS NOT NULL").selectExpr("*", "bill_date AS day", "true AS is_bill"),
@@ -176,7 +172,7 @@ def risks_from_days(order_days: DataFrame, bills: DataFrame, horizons: int) -> D
             "first_order": F.min(F.expr("IF(is_bill, NULL, day)")).over(account),
         }
     )
-    bills_ahead = Window.partitionBy("account_id", "is_bill").orderBy("day").rowsBetween(0, horizons - 1)
+    bills_ahead = Window.partitionBy(*sortable("account_id"), "is_bill").orderBy("day").rowsBetween(0, horizons - 1)
     from_the_end = account.orderBy(F.desc("day"), F.desc("is_bill")).rowsBetween(Window.unboundedPreceding, 0)
     following = (
         timeline.where(f"NOT is_bill OR ({_PRECEDENCE} = label_ledger AND day >= first_order)")
@@ -205,9 +201,10 @@ def bill_dispositions(bills: DataFrame, accounts: DataFrame, horizons: int) -> D
 def _rank_for_labels(bills: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Number the labelling ledger's bills first, and mark those of other ledgers as ``overwritten``."""
     order = (
-        Window.partitionBy("account_id", *by)
+        Window.partitionBy(*sortable("account_id"), *by)
         .orderBy(F.desc("_precedence"), F.asc_nulls_first("bill_date"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     ranks = {"bill_no": F.row_number().over(order), "overwritten": F.first("ledger").over(order) != F.col("ledger")}
-    return bills.withColumn("_precedence", F.expr(_PRECEDENCE)).withColumns(ranks).drop("_precedence")
+    by_account = bills.repartition("account_id").withColumn("_precedence", F.expr(_PRECEDENCE))
+    return by_account.withColumns(ranks).drop("_precedence")

@@ -14,8 +14,10 @@ from ledgercast.session import shuffle_partitions
 HotKeys = Mapping[int, int]
 """For the hash of each hot key, the number of pieces that its rows are split into."""
 
-# A hot key is cut into pieces of at most this share of what one task would get in an even shuffle.
-PIECE_OF_A_TASK = 0.25
+# A key is hot from this share of what one task would get in an even shuffle.
+HOT_SHARE_OF_A_TASK = 0.25
+# Its pieces land in tasks at random, so they must be much smaller than that to even out.
+PIECE_SHARE_OF_A_TASK = 1 / 32
 # Keys with fewer rows are not worth splitting, however small the table.
 MIN_HOT_ROWS = 100
 # The hottest keys are split here. Any further one holds under 0.1%, which adaptive execution can split.
@@ -28,8 +30,12 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """Find the keys that would overload a task, with one pass and a frequent-items sketch of fixed size."""
     sketch = f"approx_top_k({_key_hash(key)}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
     total, frequent = rows.selectExpr("count(*)", sketch).first()
-    piece = max(MIN_HOT_ROWS, PIECE_OF_A_TASK * total / shuffle_partitions(rows.sparkSession))
-    return {key_hash: math.ceil(count / piece) for key_hash, count in frequent or () if count > piece}
+    task = total / shuffle_partitions(rows.sparkSession)
+    return {
+        key_hash: math.ceil(count / (PIECE_SHARE_OF_A_TASK * task))
+        for key_hash, count in frequent or ()
+        if count > max(MIN_HOT_ROWS, HOT_SHARE_OF_A_TASK * task)
+    }
 
 
 def lookup(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgercast.functions.amounts import NEG, POS, SIGNS, from_cents, log_magnitude, loss_label, sign_label
 from ledgercast.functions.horizons import all_horizons, at_horizon, horizon_array, per_horizon
 from ledgercast.operators.encoding import CATEGORY_KEY, LOSS_RATE, MEAN_RISK, Encoder, encoded_columns, sign_counts
-from ledgercast.operators.sampling import mark_sample
+from ledgercast.operators.sampling import draw_sample
 from ledgercast.operators.scaling import apply_scalers, robust_scalers
 
 TARGET = "target"
@@ -41,7 +41,8 @@ def mark_outliers(pool: DataFrame, horizons: int, bound: float) -> DataFrame:
     so an order right on the bound is judged the same on every run.
     """
     values = per_horizon(pool, horizons).select("horizon", at_horizon("risks").alias("value"))
-    fitted = {row.horizon: (row.center, row.scale) for row in robust_scalers(values, ["horizon"]).collect()}
+    statistics = robust_scalers(values, ["horizon"], unit=100.0)
+    fitted = {row.horizon: (row.center, row.scale) for row in statistics.collect()}
     scalers = [fitted.get(horizon, (0.0, 1.0)) for horizon in range(1, horizons + 1)]
     scaled = ", ".join(f"(risks[{index}] - {center!r}D) / {scale!r}D" for index, (center, scale) in enumerate(scalers))
     complete = " AND ".join(f"risks[{index}] IS NOT NULL" for index in range(horizons))
@@ -61,7 +62,7 @@ def drop_outliers(pool: DataFrame, horizons: int, bound: float) -> DataFrame:
 def mark_signed_sample(pool: DataFrame, horizons: int, size: int, seed: int) -> DataFrame:
     """The labels with a known risk, ``sampled`` being true for up to ``size`` per horizon and sign."""
     known = labels_by_horizon(pool, horizons).where("sign IS NOT NULL")
-    return mark_sample(known, "sampled", size, seed, REGRESSOR_GROUP)
+    return draw_sample(known, size, seed, REGRESSOR_GROUP).mark(known, "sampled")
 
 
 def signed_sample_pool(pool: DataFrame, horizons: int, size: int, seed: int) -> DataFrame:

@@ -11,6 +11,7 @@ a null in ``by`` or fails the SQL condition ``among``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,39 +21,46 @@ from ledgercast.operators.ordered import SLICE, rows_at_ranks
 from ledgercast.session import shuffle_partitions
 
 
-def mark_sample(
-    rows: DataFrame, flag: str, size: int, seed: int, by: Sequence[str] = (), among: str = "true"
-) -> DataFrame:
-    """Add ``flag``: true for exactly ``size`` orders of each group, or for all of a smaller group."""
-    return _mark_lowest_draws(rows, flag, f"least(row_count, {size:d}L)", f"sample:{seed:d}", by, among)
+@dataclass(frozen=True)
+class Draw:
+    """A sample or hold-out, known by the last order that each group took."""
 
+    number: str
+    by: tuple[str, ...]
+    cutoffs: DataFrame
 
-def mark_holdout(
-    rows: DataFrame, flag: str, percent: int, seed: int, by: Sequence[str] = (), among: str = "true"
-) -> DataFrame:
-    """Add ``flag``: true for exactly ``percent`` percent of each group's orders, rounded up."""
-    return _mark_lowest_draws(rows, flag, f"(row_count * {percent:d} + 99) DIV 100", f"holdout:{seed:d}", by, among)
+    def mark(self, rows: DataFrame, flag: str) -> DataFrame:
+        """Add ``flag`` to the rows that were drawn from, or to any frame with the same keys."""
+        rows = rows.withColumn("_draw", F.expr(self.number))
+        if self.by:
+            rows = rows.join(self.cutoffs, list(self.by), "left")
+        else:
+            last_draw, last_order = self.cutoffs.first() or (None, None)
+            rows = rows.withColumns({"_last_draw": F.lit(last_draw), "_last_order": F.lit(last_order)})
+        taken = "coalesce(_draw < _last_draw OR (_draw = _last_draw AND order_id <= _last_order), false)"
+        marked = rows.withColumn(flag, F.expr(f"IF(_draw IS NULL, NULL, {taken})"))
+        return marked.drop("_draw", "_last_draw", "_last_order")
 
 
-def _mark_lowest_draws(
-    rows: DataFrame, flag: str, quota: str, purpose: str, by: Sequence[str], among: str
-) -> DataFrame:
+def draw_sample(rows: DataFrame, size: int, seed: int, by: Sequence[str] = (), among: str = "true") -> Draw:
+    """Exactly ``size`` orders of each group, or all of a smaller group."""
+    return _draw(rows, f"least(row_count, {size:d}L)", f"sample:{seed:d}", by, among)
+
+
+def draw_holdout(rows: DataFrame, percent: int, seed: int, by: Sequence[str] = (), among: str = "true") -> Draw:
+    """Exactly ``percent`` percent of each group's orders, rounded up."""
+    return _draw(rows, f"(row_count * {percent:d} + 99) DIV 100", f"holdout:{seed:d}", by, among)
+
+
+def _draw(rows: DataFrame, quota: str, purpose: str, by: Sequence[str], among: str) -> Draw:
     takes_part = " AND ".join([f"({among})", *(f"{name} IS NOT NULL" for name in by)])
-    draw = f"xxhash64('{purpose}', {', '.join([*by, 'order_id'])})"
-    drawn = rows.withColumn("_draw", F.expr(f"IF({takes_part}, {draw}, NULL)"))
+    number = f"IF({takes_part}, xxhash64('{purpose}', {', '.join([*by, 'order_id'])}), NULL)"
     # Draws are uniform, so their leading bits give even slices, each smaller than a shuffle partition.
     slice_bits = shuffle_partitions(rows.sparkSession).bit_length() + 2
-    sliced = drawn.where("_draw IS NOT NULL").selectExpr(
-        *by, "_draw", "order_id", f"shiftright(_draw, {64 - slice_bits}) AS {SLICE}", "1L AS weight"
+    sliced = rows.where(takes_part).selectExpr(
+        *by, "order_id", f"{number} AS _draw", f"shiftright({number}, {64 - slice_bits}) AS {SLICE}", "1L AS weight"
     )
     cutoffs = rows_at_ranks(sliced, by, ["_draw", "order_id"], F.expr(f"array({quota})")).selectExpr(
         *by, "_draw AS _last_draw", "order_id AS _last_order"
     )
-    if by:
-        drawn = drawn.join(broadcast_if_small(cutoffs), list(by), "left")
-    else:
-        last_draw, last_order = cutoffs.first() or (None, None)
-        drawn = drawn.withColumns({"_last_draw": F.lit(last_draw), "_last_order": F.lit(last_order)})
-    taken = "coalesce(_draw < _last_draw OR (_draw = _last_draw AND order_id <= _last_order), false)"
-    marked = drawn.withColumn(flag, F.expr(f"IF(_draw IS NULL, NULL, {taken})"))
-    return marked.drop("_draw", "_last_draw", "_last_order")
+    return Draw(number, tuple(by), broadcast_if_small(cutoffs))

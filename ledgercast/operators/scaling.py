@@ -16,21 +16,21 @@ from ledgercast.operators.ordered import exact_quantiles
 from ledgercast.operators.sketches import estimate_quantiles
 
 _QUARTILES = {"q25": 0.25, "center": 0.5, "q75": 0.75}
-_SCALE = "IF(q75 = q25, 1D, q75 - q25) AS scale"
+_SCALE = "IF(q75 = q25, {unit!r}D, q75 - q25) AS scale"
 
 
-def robust_scalers(values: DataFrame, by: Sequence[str]) -> DataFrame:
+def robust_scalers(values: DataFrame, by: Sequence[str], unit: float = 1.0) -> DataFrame:
     """The exact median and interquartile range of ``value``, which may have a ``weight``, per group.
 
-    A range of zero scales by 1.
+    A range of zero scales by ``unit`` instead.
     """
-    return exact_quantiles(values, by, _QUARTILES).selectExpr(*by, "row_count", "center", _SCALE)
+    return exact_quantiles(values, by, _QUARTILES).selectExpr(*by, "row_count", "center", _SCALE.format(unit=unit))
 
 
 def estimate_robust_scalers(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Like :func:`robust_scalers` for several columns, from sketches in a single pass."""
     quartiles = estimate_quantiles(rows, columns, by, _QUARTILES)
-    return quartiles.selectExpr(*by, "col_name", "row_count", *_QUARTILES, _SCALE)
+    return quartiles.selectExpr(*by, "col_name", "row_count", *_QUARTILES, _SCALE.format(unit=1.0))
 
 
 def minmax_scalers(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.functions.amounts import MONEY
+from ledgercast.functions.amounts import cents_as_money
 from ledgercast.functions.dates import month_of
 from ledgercast.operators.accounts import order_verdicts, resolution_outcomes
 from ledgercast.operators.billing import bill_dispositions, sum_bills
@@ -72,7 +72,7 @@ def ledger_reconciliation(spark: SparkSession, source: Source, settings: Setting
         .groupBy("ledger", month_of("bill_date").alias("bill_month"), "disposition")
         .agg(
             F.expr("sum(line_count) AS line_count"),
-            F.expr(f"CAST(coalesce(sum(gain), 0) AS {MONEY}) AS gain_total"),
-            F.expr(f"CAST(coalesce(sum(loss), 0) AS {MONEY}) AS loss_total"),
+            cents_as_money(F.expr("coalesce(sum(gain), 0)")).alias("gain_total"),
+            cents_as_money(F.expr("coalesce(sum(loss), 0)")).alias("loss_total"),
         )
     )

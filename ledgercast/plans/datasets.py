@@ -11,7 +11,7 @@ from ledgercast.functions.horizons import all_horizons, at_horizon, per_horizon,
 from ledgercast.operators import labels
 from ledgercast.operators.encoding import LOSS_RATE, MEAN_RISK, encoded_columns
 from ledgercast.operators.labels import REGRESSOR_GROUP, TARGET
-from ledgercast.operators.sampling import mark_holdout, mark_sample
+from ledgercast.operators.sampling import draw_holdout, draw_sample
 from ledgercast.operators.scaling import apply_scalers, minmax_scalers
 from ledgercast.plans.portfolio import Portfolio
 from ledgercast.settings import DEFAULTS, Settings
@@ -34,7 +34,7 @@ def sample_labelled_orders(spark: SparkSession, source: Source, settings: Settin
     Returns every order of the pool, with whether it was ``sampled``.
     """
     portfolio = Portfolio(spark, source, settings)
-    drawn = mark_sample(portfolio.pool, "sampled", settings.classifier_sample, settings.seed)
+    drawn = draw_sample(portfolio.pool, settings.classifier_sample, settings.seed).mark(portfolio.pool, "sampled")
     sample = drawn.where("sampled").select("*", *widen("risks", settings.horizons, convert=from_cents))
     portfolio.outputs.table("order_sample", key=["order_id"]).replace(sample.drop("risks", "sampled"))
     return drawn.select("order_id", "account_id", "sampled")
@@ -69,11 +69,11 @@ def scaled_risk_targets(spark: SparkSession, source: Source, settings: Settings
 def holdout_split(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The hold-outs that training uses: ``class_test`` for all classifiers, ``amount_test`` per regressor."""
     judged = _judged_orders(Portfolio(spark, source, settings))
-    orders = mark_holdout(judged, "class_test", settings.holdout_percent, settings.seed, among="kept")
-    rows = labels.labels_by_horizon(orders, settings.horizons)
-    return mark_holdout(rows, "amount_test", settings.holdout_percent, settings.seed, REGRESSOR_GROUP).select(
-        "order_id", "horizon", "sign", "kept", "class_test", "amount_test"
-    )
+    rows = labels.labels_by_horizon(judged, settings.horizons)
+    for_classifiers = draw_holdout(judged, settings.holdout_percent, settings.seed, among="kept")
+    for_regressors = draw_holdout(rows, settings.holdout_percent, settings.seed, REGRESSOR_GROUP)
+    split = for_regressors.mark(for_classifiers.mark(rows, "class_test"), "amount_test")
+    return split.select("order_id", "horizon", "sign", "kept", "class_test", "amount_test")
 
 
 def class_weights(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -127,8 +127,9 @@ def minmax_scale_loss_rates(spark: SparkSession, source: Source, settings: Setti
     portfolio = Portfolio(spark, source, settings)
     features = portfolio.selected_features
     rates = _encoded(portfolio, materialize(portfolio.forecast_orders), LOSS_RATE)
-    scaled = apply_scalers(rates, minmax_scalers(rates, features, ["horizon"]), features, ["horizon"])
-    return scaled.select("order_id", "horizon", *portfolio.feature_columns())
+    if features:
+        rates = apply_scalers(rates, minmax_scalers(rates, features, ["horizon"]), features, ["horizon"])
+    return rates.select("order_id", "horizon", *portfolio.feature_columns())
 
 
 def stored_scalers(portfolio: Portfolio) -> DataFrame:

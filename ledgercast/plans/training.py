@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from ledgercast.functions.horizons import at_horizon, pack, per_horizon
 from ledgercast.functions.keys import quoted
 from ledgercast.models.scoring import ModelGroup, TwoStageModel, predict_classes
-from ledgercast.models.training import fit_classifiers, fit_regressors
+from ledgercast.models.training import fit_classifiers, fit_regressors, lay_out
 from ledgercast.operators import labels, metrics
 from ledgercast.operators.joins import broadcast_if_small
 from ledgercast.operators.labels import REGRESSOR_GROUP, TARGET
 from ledgercast.operators.relational import union_all
-from ledgercast.operators.sampling import mark_holdout, mark_sample
+from ledgercast.operators.sampling import Draw, draw_holdout, draw_sample
 from ledgercast.plans.labelling import LabelledPortfolio
 from ledgercast.plans.portfolio import Portfolio
 from ledgercast.session import concurrently
@@ -108,10 +108,10 @@ def split_classifier_orders(portfolio: Portfolio) -> DataFrame:
     """The orders that classifiers use, sampled if so set and trimmed of outliers, marked with ``is_test``."""
     settings, pool = portfolio.settings, portfolio.pool
     if settings.train_on_samples:
-        drawn = mark_sample(pool, "sampled", settings.classifier_sample, settings.seed)
+        drawn = draw_sample(pool, settings.classifier_sample, settings.seed).mark(pool, "sampled")
         pool = materialize(drawn.where("sampled").drop("sampled"))
     kept = labels.drop_outliers(pool, settings.horizons, settings.outlier_bound)
-    return mark_holdout(kept, "is_test", settings.holdout_percent, settings.seed)
+    return draw_holdout(kept, settings.holdout_percent, settings.seed).mark(kept, "is_test")
 
 
 def stored_classifier_orders(portfolio: Portfolio) -> DataFrame:
@@ -126,35 +126,35 @@ def classifier_matrix(portfolio: Portfolio, orders: DataFrame, features: list[st
 
 
 def train_classifiers(portfolio: Portfolio) -> Trained:
-    """Fit the classifiers, write their report, and store them."""
+    """Fit the classifiers, store them, and write their report."""
     portfolio.prepare_training()
     features, table = portfolio.selected_features, _classifier_orders(portfolio)
     orders = table.replace(split_classifier_orders(portfolio))
-    rows = materialize(classifier_matrix(portfolio, orders, features), partition_by=["horizon"])
+    rows = lay_out(classifier_matrix(portfolio, orders, features), ["horizon"], orders.count())
     models = fit_classifiers(rows.where("NOT is_test"), features, portfolio.settings)
     predictions = predict_classes(rows, models)
-    report = metrics.classifier_report(predictions.where("is_test"), portfolio.horizons)
-    portfolio.outputs.report(CLASSIFIER_REPORT).write(report, portfolio.horizons)
-    portfolio.model_store.classifiers.save(models, orders_version=table.version)
+
+    def write_report() -> None:
+        report = metrics.classifier_report(predictions.where("is_test"), portfolio.horizons)
+        portfolio.outputs.report(CLASSIFIER_REPORT).write(report, portfolio.horizons)
+
+    save = partial(portfolio.model_store.classifiers.save, models, orders_version=table.version)
+    concurrently(portfolio.spark, [save, write_report])
     return Trained(models, predictions)
 
 
 def train_regressors(portfolio: Portfolio) -> Trained:
-    """Fit the scalers and the regressors, write their report, and store them."""
+    """Fit the scalers and the regressors, store them, and write their report."""
     portfolio.prepare_training()
-    settings, pool, store = portfolio.settings, portfolio.pool, portfolio.model_store
-    encoder, features = portfolio.encoder, portfolio.selected_features
-    if settings.train_on_samples:
-        pool = materialize(labels.signed_sample_pool(pool, settings.horizons, settings.regressor_sample, settings.seed))
-    scalers = store.scalers.replace(labels.regressor_scalers(pool, settings.horizons, encoder, features))
-    scaled = labels.regressor_rows(pool, encoder, features, scalers)
-    matrix = materialize(scaled.select("order_id", *REGRESSOR_GROUP, TARGET, *map(quoted, features)), ["horizon"])
-    rows = mark_holdout(matrix, "is_test", settings.holdout_percent, settings.seed, REGRESSOR_GROUP)
-    models = fit_regressors(rows.where("NOT is_test"), features, settings)
+    rows = _regressor_matrix(portfolio)
+    models = fit_regressors(rows.where("NOT is_test"), portfolio.selected_features, portfolio.settings)
     predictions = models.predict(rows, "prediction")
-    report = metrics.regressor_report(predictions.where("is_test"), settings.horizons)
-    portfolio.outputs.report(REGRESSOR_REPORT).write(report, settings.horizons)
-    store.save_regressors(models)
+
+    def write_report() -> None:
+        report = metrics.regressor_report(predictions.where("is_test"), portfolio.horizons)
+        portfolio.outputs.report(REGRESSOR_REPORT).write(report, portfolio.horizons)
+
+    concurrently(portfolio.spark, [partial(portfolio.model_store.save_regressors, models), write_report])
     return Trained(models, predictions)
 
 
@@ -175,5 +175,26 @@ def evaluate_system(portfolio: Portfolio, held_out_only: bool = False) -> DataFr
     return outcomes
 
 
+def _regressor_matrix(portfolio: Portfolio) -> DataFrame:
+    """The scaled and split rows of all regressors. The scalers are stored on the way."""
+    settings, pool = portfolio.settings, portfolio.pool
+    encoder, features = portfolio.encoder, portfolio.selected_features
+    if settings.train_on_samples:
+        pool = materialize(labels.signed_sample_pool(pool, settings.horizons, settings.regressor_sample, settings.seed))
+
+    def store_scalers() -> DataFrame:
+        fitted = labels.regressor_scalers(pool, settings.horizons, encoder, features)
+        return portfolio.model_store.scalers.replace(fitted)
+
+    def hold_out() -> Draw:
+        signed = labels.labels_by_horizon(pool, settings.horizons)
+        return draw_holdout(signed, settings.holdout_percent, settings.seed, REGRESSOR_GROUP)
+
+    scalers, holdout, orders = concurrently(portfolio.spark, [store_scalers, hold_out, pool.count])
+    split = holdout.mark(labels.regressor_rows(pool, encoder, features, scalers), "is_test")
+    matrix = split.select("order_id", *REGRESSOR_GROUP, TARGET, "is_test", *map(quoted, features))
+    return lay_out(matrix, REGRESSOR_GROUP, orders)
+
+
 def _classifier_orders(portfolio: Portfolio) -> Table:
     return portfolio.outputs.table("classifier_orders", key=["order_id"])

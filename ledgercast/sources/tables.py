@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from ledgercast.functions.keys import quoted
 from ledgercast.operators.relational import duplicate_keys, exclude_keys, union_all
@@ -16,6 +16,7 @@ from ledgercast.sources.versions import Versioned
 
 DELETED = "_deleted"
 _VERSION = "_version"
+_CHANGE_FIELDS = (StructField(DELETED, BooleanType()), StructField(_VERSION, IntegerType()))
 
 # Merged changes lie beside the table and are applied on reading; after this many it is rewritten.
 MAX_PENDING_MERGES = 16
@@ -40,8 +41,7 @@ class Table(Versioned):
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect the result."""
-        record = self.record(version)
-        return self._apply_changes(record["rows"], record["changes"], StructType.fromJson(record["schema"]))
+        return self._rows_of(self.record(version))
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows that were appended after a version."""
@@ -53,7 +53,7 @@ class Table(Versioned):
     def create(self, schema: StructType) -> None:
         """Store an empty table, unless there is a table already."""
         if not self.exists():
-            self.publish(_first_record(schema, [], {}), 1)
+            self.publish(self._new_record(schema, [], {}), 1)
 
     def replace(
         self, rows: DataFrame, describe: Callable[[DataFrame], dict[str, Any]] | None = None, **properties: Any
@@ -67,7 +67,7 @@ class Table(Versioned):
         written = self._scan(folders, rows.schema)
         if describe:
             properties.update(describe(written))
-        self.publish(_first_record(rows.schema, folders, properties), version)
+        self.publish(self._new_record(rows.schema, folders, properties), version)
         return written
 
     def append(self, rows: DataFrame, **properties: Any) -> None:
@@ -84,6 +84,8 @@ class Table(Versioned):
 
         Only the changes are written, so the cost follows the batch rather than the table.
         """
+        if not self.key:
+            raise ValueError(f"{self.location} has no key to merge by")
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
         if not self.exists():
@@ -92,9 +94,7 @@ class Table(Versioned):
         version, record = self._start_update(changes.drop(DELETED), properties)
         record["changes"].append(self._write(changes.withColumn(_VERSION, F.lit(version))))
         if len(record["changes"]) >= MAX_PENDING_MERGES:
-            schema = StructType.fromJson(record["schema"])
-            merged = self._apply_changes(record["rows"], record["changes"], schema)
-            record.update(rows=[self._write(merged)], changes=[])
+            record.update(rows=[self._write(self._rows_of(record))], changes=[])
         self.publish(record, version)
 
     def _start_update(self, rows: DataFrame, properties: dict[str, Any]) -> tuple[int, dict[str, Any]]:
@@ -125,15 +125,15 @@ class Table(Versioned):
         parts = [self.spark.read.schema(schema).parquet(path) for path in paths]
         return union_all(parts).selectExpr(*map(quoted, schema.names))
 
-    def _apply_changes(self, row_folders: list[str], change_folders: list[str], schema: StructType) -> DataFrame:
-        rows = self._scan(row_folders, schema)
-        if not change_folders:
+    def _rows_of(self, record: dict[str, Any]) -> DataFrame:
+        schema, key = StructType.fromJson(record["schema"]), record["key"]
+        rows = self._scan(record["rows"], schema)
+        if not record["changes"]:
             return rows
-        changes = self._scan(change_folders, StructType(list(schema)).add(DELETED, "boolean").add(_VERSION, "integer"))
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
+        changes = self._scan(record["changes"], StructType([*schema, *_CHANGE_FIELDS]))
+        newest_first = Window.partitionBy(*key).orderBy(F.desc(_VERSION))
         current = changes.withColumn("_age", F.row_number().over(newest_first)).where(f"_age = 1 AND NOT {DELETED}")
-        return exclude_keys(rows, changes, self.key).unionByName(current.drop("_age", DELETED, _VERSION))
-
+        return exclude_keys(rows, changes, key).unionByName(current.drop("_age", DELETED, _VERSION))
 
-def _first_record(schema: StructType, folders: list[str], properties: dict[str, Any]) -> dict[str, Any]:
-    return {"schema": schema.jsonValue(), "rows": folders, "changes": [], "properties": properties}
+    def _new_record(self, schema: StructType, folders: list[str], properties: dict[str, Any]) -> dict[str, Any]:
+        return {"key": self.key, "rows": folders, "changes": [], "properties": properties, "schema": schema.jsonValue()}

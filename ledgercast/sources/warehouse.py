@@ -38,10 +38,16 @@ class Warehouse:
 
         Spark pushes later filters and projections down to the warehouse.
         """
-        first, last = self.query(spark, f"SELECT MIN({split_on}) AS lo, MAX({split_on}) AS hi FROM {table}").first()
+        columns = spark.read.jdbc(self.url, table, properties=self._spark_options()).columns
+        spelled = next((name for name in columns if name.lower() == split_on), None)
+        if spelled is None:
+            raise ValueError(f"{table} has no column {split_on} to split its rows on")
+        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        column = dialect.quoteIdentifier(spelled)
+        first, last = self.query(spark, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").first()
         steps = range(1, self.connections) if first != last else ()
         bounds = sorted({first + (last - first) * step / self.connections for step in steps})
-        return self.read_parts(spark, table, _spans(split_on, bounds))
+        return self.read_parts(spark, table, _spans(column, bounds))
 
     def read_parts(self, spark: SparkSession, table: str, predicates: Sequence[str]) -> DataFrame:
         """A table read by one task per SQL predicate. Every row must meet exactly one of them."""

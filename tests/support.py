@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgercast.plans import sql
 from ledgercast.sources.schemas import INPUT_TABLES
@@ -38,9 +41,35 @@ class Definitions:
         return self.result(name).to_pandas()
 
 
-def rows(frame: DataFrame, *columns: str) -> Counter:
+@contextmanager
+def options(spark, values: dict[str, str]):
+    """Change session options for a while."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def frame(spark, schema: str, values) -> DataFrame:
+    """A small frame from tuples."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, value, strict=True)) for value in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with options(result.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return result._jdf.queryExecution().executedPlan().treeString(False, False, 1000, False, False)
+
+
+def rows(result: DataFrame, *columns: str) -> Counter:
     """The rows of a frame as a bag of tuples, arrays becoming tuples too."""
-    chosen = frame.select(*columns) if columns else frame
+    chosen = result.select(*columns) if columns else result
     return Counter(tuple(tuple(cell) if isinstance(cell, list) else cell for cell in row) for row in chosen.collect())
 
 
