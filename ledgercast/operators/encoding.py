@@ -137,11 +137,11 @@ class Encoder:
         broadcast = self._fitting(features, budget)
         given = " + ".join(["0", *(f"CAST({quoted(name)} IS NOT NULL AS INT)" for name in features)])
         encoded = orders.withColumn("_given_features", F.expr(given))
-        kinds = ", ".join(kind for kind in (MEAN_RISK, LOSS_RATE) if kind in self.table.columns)
+        kinds = [kind for kind in (MEAN_RISK, LOSS_RATE) if kind in self.table.columns]
         # Shuffles come first, while the rows are still narrow.
         for name in sorted(features, key=lambda name: name in broadcast):
             values = self.table.where(F.col("feature") == name).selectExpr(
-                f"category AS {quoted(name)}", f"struct({kinds}) AS {_encoded(name)}"
+                f"category AS {quoted(name)}", *(f"{kind} AS {_encoded(name, kind)}" for kind in kinds)
             )
             if name in broadcast:
                 encoded = encoded.join(F.broadcast(values), name, "left")
@@ -178,13 +178,13 @@ def both_encodings(encoded: DataFrame, features: Sequence[str], horizons: int) -
 
 def unseen_features(features: Sequence[str]) -> Column:
     """How many of an encoded order's non-null categories have no encoding at the row's ``horizon``."""
-    seen = (f"CAST({_encoded(name)}.{LOSS_RATE}[horizon - 1] IS NOT NULL AS INT)" for name in features)
+    seen = (f"CAST({_encoded(name, LOSS_RATE)}[horizon - 1] IS NOT NULL AS INT)" for name in features)
     return F.expr(" - ".join(["_given_features", *seen])).alias("unseen_features")
 
 
-def _encoded(feature: str) -> str:
-    return quoted(f"_encoded_{feature}")
+def _encoded(feature: str, kind: str) -> str:
+    return quoted(f"_{kind}_{feature}")
 
 
 def _value(feature: str, kind: str) -> str:
-    return f"coalesce({_encoded(feature)}.{kind}[horizon - 1], 0D)"
+    return f"coalesce({_encoded(feature, kind)}[horizon - 1], 0D)"

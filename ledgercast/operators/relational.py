@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgercast.functions.keys import fold_key, quoted
@@ -30,6 +30,12 @@ def drop_duplicate_columns(rows: DataFrame) -> DataFrame:
     return numbered.selectExpr(*(f"_{place} AS {quoted(rows.columns[place])}" for place in first.values()))
 
 
+def columns_as_rows(columns: Sequence[str], name: str, value: str) -> Column:
+    """A generator of one row per column, with its ``name`` and its ``value``. The columns share a type."""
+    values = F.expr(f"array({', '.join(map(quoted, columns))})")
+    return F.explode(F.map_from_arrays(F.lit(list(columns)), values)).alias(name, value)
+
+
 def fold_ids(rows: DataFrame) -> DataFrame:
     """Fold every order and account id, so that ids differing in case or trailing spaces match."""
     return rows.withColumns({name: fold_key(name) for name in rows.columns if name.lower() in ID_COLUMNS})
@@ -40,6 +46,11 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
 
 
+def any_row(rows: DataFrame) -> Row | None:
+    """A row of a frame that is expected to be empty. Unlike ``first``, it searches all partitions at once."""
+    return rows.selectExpr("first(struct(*))").first()[0]
+
+
 def keep_unambiguous(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose non-null key occurs exactly once. Every copy of a repeated key goes.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgercast.functions.keys import quoted
 from ledgercast.operators.joins import broadcast_if_small
 from ledgercast.operators.ordered import exact_quantiles
+from ledgercast.operators.relational import columns_as_rows
 from ledgercast.operators.sketches import estimate_quantiles
 
 _QUARTILES = {"q25": 0.25, "center": 0.5, "q75": 0.75}
@@ -37,7 +38,7 @@ def minmax_scalers(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -
     """Scalers that map each column onto 0 to 1 within each group. A constant column becomes 0."""
     names = list(map(quoted, columns))
     ranges = rows.groupBy(*by).agg(*(F.expr(f"array(min({name}), max({name})) AS {name}") for name in names))
-    return ranges.unpivot(list(by), names, "col_name", "ends").selectExpr(
+    return ranges.select(*by, columns_as_rows(columns, "col_name", "ends")).selectExpr(
         *by, "col_name", "ends[0] AS center", "IF(ends[1] = ends[0], 1D, ends[1] - ends[0]) AS scale"
     )
 

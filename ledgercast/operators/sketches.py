@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.dates import month_of
 from ledgercast.functions.keys import quoted
+from ledgercast.operators.relational import columns_as_rows
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%, so 5% is six standard errors away.
 REGISTER_BITS = 14
@@ -26,7 +27,7 @@ def estimate_quantiles(
         F.expr("count(*) AS row_count"),
         *(F.expr(f"percentile_approx({name}, array({shares}), {QUANTILE_ACCURACY}) AS {name}") for name in names),
     )
-    return sketches.unpivot([*by, "row_count"], names, "col_name", "estimates").selectExpr(
+    return sketches.select(*by, "row_count", columns_as_rows(columns, "col_name", "estimates")).selectExpr(
         *by, "col_name", "row_count", *(f"estimates[{place}] AS {name}" for place, name in enumerate(quantiles))
     )
 
@@ -41,7 +42,7 @@ def estimate_category_growth(orders: DataFrame, features: Sequence[str]) -> Data
         orders.where("recorded_at IS NOT NULL")
         .groupBy(month_of("recorded_at").alias("order_month"))
         .agg(*(F.expr(f"hll_sketch_agg(xxhash64({name}), {REGISTER_BITS}) AS {name}") for name in names))
-        .unpivot("order_month", names, "feature", "sketch")
+        .select("order_month", columns_as_rows(features, "feature", "sketch"))
     )
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("feature").orderBy("order_month"))
     return monthly.select(

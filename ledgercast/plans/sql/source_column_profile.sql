@@ -18,12 +18,14 @@ WITH cells AS (
     SELECT 'fixed_ledger' AS table_name, * FROM (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM fixed_ledger)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))),
 typed AS (
-    SELECT *, ends_with(column_name, '_id') OR column_name IN (SELECT feature FROM features) AS is_text FROM cells)
+    SELECT table_name, column_name, data_type = 'VARCHAR' AS is_text FROM information_schema.columns
+    WHERE table_name IN (
+        'scoring_orders', 'ecom_orders', 'fixed_access', 'mobile_accounts', 'mobile_ledger', 'fixed_ledger'))
 SELECT table_name, column_name,
-       count(*) AS row_count,
-       count(*) - count(value) AS null_count,
+       count(cells.column_name) AS row_count,
+       count(cells.column_name) - count(value) AS null_count,
        count(DISTINCT value) AS distinct_count,
        IF(is_text, count(*) FILTER (rtrim(value, ' ') = ''), NULL) AS blank_count,
        IF(is_text, CAST(max(length(value)) AS INTEGER), NULL) AS max_length
-FROM typed
+FROM typed LEFT JOIN cells USING (table_name, column_name)
 GROUP BY table_name, column_name, is_text

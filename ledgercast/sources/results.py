@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from ledgercast.functions.horizons import AMOUNT_SUFFIX, CLASS_SUFFIX, horizon_names
 from ledgercast.functions.keys import RESULT_KEY, result_key
 from ledgercast.operators.forecasts import CONFLICT, INSERTED, INVALID, judge_uploads, widen_scores
+from ledgercast.operators.relational import any_row
 from ledgercast.sources.files import Location
 from ledgercast.sources.tables import Table
 
@@ -75,13 +76,12 @@ class ResultTables:
         """Check that both tables hold the same keys, each once."""
         amounts = self.amounts.read().selectExpr(*_IDS, "true AS is_amount")
         classes = self.classes.read().selectExpr(*_IDS, "false AS is_amount")
-        wrong = (
+        wrong = any_row(
             amounts.unionByName(classes)
             .withColumns(result_key())
             .groupBy(*RESULT_KEY)
             .agg(F.expr("count_if(is_amount) AS amount_rows"), F.expr("count_if(NOT is_amount) AS class_rows"))
             .where("amount_rows != 1 OR class_rows != 1")
-            .first()
         )
         if wrong:
             raise InconsistentResultsError(f"The result tables disagree, for instance on {wrong}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from ledgercast.functions.keys import quoted
-from ledgercast.operators.relational import duplicate_keys, exclude_keys, union_all
+from ledgercast.operators.relational import any_row, duplicate_keys, exclude_keys, union_all
 from ledgercast.sources.files import Location
 from ledgercast.sources.versions import Versioned
 
@@ -110,7 +110,7 @@ class Table(Versioned):
         folder = self.location.new_child("rows")
         rows.write.partitionBy(*self.partition_by).parquet(folder.path)
         if self.key:
-            repeated = duplicate_keys(self._scan([folder.name], rows.schema), self.key).first()
+            repeated = any_row(duplicate_keys(self._scan([folder.name], rows.schema), self.key))
             if repeated:
                 raise DuplicateKeyError(f"{self.location} must be unique by {self.key}, but got {repeated}")
         return folder.name

@@ -24,22 +24,28 @@ def replay(
     """Deliver source tables to ``landing`` period by period, and let a streaming job catch up each time.
 
     ``start`` receives one stream per table, and returns a query that ends once it has caught up. It is
-    called anew for every period and resumes from its checkpoint. A period appears in the landing folder
-    in one step and only once, so a replay that was stopped can simply be run again.
+    called anew for every period and resumes from its checkpoint. The history is cut once, and a period
+    appears in the landing folder in one step, so a replay that was stopped can simply be run again.
     """
-    spark = landing.spark
-    prepared = landing.new_child("prepared")
-
-    def prepare(name: str) -> None:
-        dated = history[name].withColumn("period", arrival_periods(history[name], arrival_column(name), periods))
-        dated.write.partitionBy("period").parquet((prepared / name).path)
+    spark, waiting = landing.spark, landing / "waiting"
+    if not waiting.exists():
+        draft = landing.new_child("draft")
+        concurrently(spark, [partial(_cut, rows, name, draft / name, periods) for name, rows in history.items()])
+        draft.publish_as(waiting)
+    for name in history:
         (landing / name).make_folder()
-
-    concurrently(spark, [partial(prepare, name) for name in history])
     streams = {name: read_stream(spark, (landing / name).path, rows.schema) for name, rows in history.items()}
     for period in range(periods):
         for name in history:
-            files, delivery = prepared / name / f"period={period}", landing / name / f"period-{period}"
-            if files.exists() and not delivery.exists():
-                files.publish_as(delivery)
+            files = waiting / name / f"period={period}"
+            if files.exists():
+                files.publish_as(landing / name / f"period-{period}")
         start(streams).awaitTermination()
+
+
+def _cut(rows: DataFrame, table: str, folder: Location, periods: int) -> None:
+    dated = rows.withColumn("period", arrival_periods(rows, arrival_column(table), periods))
+    dated.write.partitionBy("period").parquet(folder.path)
+    if not (folder / "period=0").exists():
+        # An empty history still delivers a file, so that the job gets a batch and creates its table.
+        rows.limit(0).write.parquet((folder / "period=0").path)
