@@ -33,11 +33,6 @@ def finite_or_null(value: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
-def zero_if_missing(value: Column) -> Column:
-    """Zero in place of null and NaN."""
-    return F.nanvl(F.coalesce(value, F.lit(0.0)), F.lit(0.0))
-
-
 def net_amount(gain: Column, loss: Column) -> Column:
     """The size of the gain minus the size of the loss, whichever sign a ledger books them with."""
     return F.abs(gain) - F.abs(loss)

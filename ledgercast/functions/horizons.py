@@ -17,6 +17,12 @@ LOSS_RATE_SUFFIX = "_b"
 CLASS_SUFFIX = "_c"
 AMOUNT_SUFFIX = "_r"
 
+Conversion = Callable[[Column], Column]
+
+
+def _unchanged(value: Column) -> Column:
+    return value
+
 
 def horizon_names(horizons: int, suffix: str = "") -> list[str]:
     """The wide column names for horizons 1 to ``horizons``."""
@@ -29,14 +35,12 @@ def horizon_array(template: str, horizons: int) -> Column:
     return F.expr(f"array({', '.join(elements)})")
 
 
-def pack(horizons: int, suffix: str = "") -> Column:
+def pack(horizons: int, suffix: str = "", convert: Conversion = _unchanged) -> Column:
     """Wide columns as one array."""
-    return F.expr(f"array({', '.join(horizon_names(horizons, suffix))})")
+    return F.array(*(convert(F.expr(name)) for name in horizon_names(horizons, suffix)))
 
 
-def widen(
-    packed: str, horizons: int, suffix: str = "", convert: Callable[[Column], Column] = lambda value: value
-) -> list[Column]:
+def widen(packed: str, horizons: int, suffix: str = "", convert: Conversion = _unchanged) -> list[Column]:
     """An array as wide columns."""
     return [
         convert(F.expr(f"{packed}[{index}]")).alias(name)
@@ -54,6 +58,11 @@ def at_horizon(packed: str) -> Column:
     return F.expr(f"{packed}[horizon - 1]")
 
 
+def known_throughout(packed: str, horizons: int) -> Column:
+    """Whether an array has a value at every horizon."""
+    return F.expr(" AND ".join(f"{packed}[{index}] IS NOT NULL" for index in range(horizons)))
+
+
 def all_horizons(spark: SparkSession, horizons: int) -> DataFrame:
     """One row per ``horizon``, for reports that also list horizons without data."""
     return spark.range(1, horizons + 1, numPartitions=1).selectExpr("CAST(id AS INT) AS horizon")

@@ -30,9 +30,10 @@ def permutation_importance(holdout: DataFrame, classifiers: ModelGroup, seed: in
         .withColumn("_draw", F.xxhash64(F.lit(f"importance:{seed}"), "order_id"))
         .withColumn("_borrowed", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring)))
     )
-    shuffled = paired.select("*", F.posexplode(F.lit(features)).alias("_place", "feature")).withColumns(
-        {name: F.expr(f"IF(_place = {place}, _borrowed[{place}], {quoted(name)})") for place, name in enumerate(features)}
-    )
+    one_borrowed = {
+        name: F.expr(f"IF(_place = {place}, _borrowed[{place}], {quoted(name)})") for place, name in enumerate(features)
+    }
+    shuffled = paired.select("*", F.posexplode(F.lit(features)).alias("_place", "feature")).withColumns(one_borrowed)
     effects = (
         predict_classes(shuffled, classifiers)
         .groupBy("horizon", "feature", "_place")

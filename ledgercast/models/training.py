@@ -25,7 +25,7 @@ from ledgercast.settings import ModelSize, Settings
 from ledgercast.sources.scratch import materialize
 
 # Below this many rows a task costs more to start than to run.
-MIN_ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK = 10_000
 
 
 def constant_model(value: float) -> Transformer:
@@ -94,12 +94,9 @@ def fit_classifier(
     rows: DataFrame, features: Sequence[str], balance: Row | None, size: ModelSize, seed: int
 ) -> Transformer:
     """Boosted trees with logistic loss, both classes weighing the same. ``balance`` describes the rows."""
-    if balance is None or balance.loss_count == 0:
-        return constant_model(0)
-    if balance.loss_count == balance.order_count:
-        return constant_model(1)
-    if not features:
-        return constant_model(0)
+    losses, orders = (balance.loss_count, balance.order_count) if balance else (0, 0)
+    if losses in (0, orders) or not features:
+        return constant_model(0 < losses == orders)
     weighted = rows.select(
         feature_vector(features).alias("features"),
         F.expr("CAST(is_loss AS DOUBLE) AS label"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgercast.functions.amounts import cents_as_money, from_cents, net_amount
@@ -63,13 +63,12 @@ def number_bills(bills: DataFrame) -> DataFrame:
 
     The result is partitioned by account alone, so that joins on the account need no further shuffle.
     """
-    by_date = Window.partitionBy(*sortable("account_id"), "ledger").orderBy(F.asc_nulls_first("bill_date"))
-    return bills.repartition("account_id").withColumn("bill_no", F.row_number().over(by_date))
+    return bills.repartition("account_id").withColumn("bill_no", F.row_number().over(_by_date()))
 
 
 def with_running_risk(numbered: DataFrame) -> DataFrame:
     """Add ``running_risk``: gains minus losses of the ledger's bills so far, each total skipping nulls."""
-    so_far = Window.partitionBy(*sortable("account_id"), "ledger").orderBy("bill_no")
+    so_far = _by_date()
     running = F.sum(F.abs("gain")).over(so_far) - F.sum(F.abs("loss")).over(so_far)
     return numbered.withColumn("running_risk", cents_as_money(running))
 
@@ -121,7 +120,7 @@ def times_resolved_orders(rows: DataFrame, horizons: int) -> DataFrame:
 
 
 def absorb_bills(new_bills: DataFrame, histories: DataFrame | None, horizons: int) -> DataFrame:
-    """The up-to-date history of every account that ``new_bills`` touches.
+    """The up-to-date history of every account in ``new_bills``, given those accounts' earlier ``histories``.
 
     A *history* is an account risk row that also keeps the signed sums of its ``label_bills``. These are
     all that later lines can need: lines only ever add bills, so a bill that has dropped beyond the last
@@ -129,8 +128,7 @@ def absorb_bills(new_bills: DataFrame, histories: DataFrame | None, horizons: in
     """
     bills = new_bills
     if histories is not None:
-        touched = histories.join(new_bills, "account_id", "left_semi")
-        earlier = touched.selectExpr("account_id", "ledger", "inline(label_bills)")
+        earlier = histories.selectExpr("account_id", "ledger", "inline(label_bills)")
         bills = sum_bills(new_bills.unionByName(earlier).repartition("account_id"))
     kept = F.expr("sort_array(collect_list(struct(bill_date, line_count, gain, loss))) AS label_bills")
     return cumulative_risks(label_bills(bills, horizons), horizons, (), kept)
@@ -161,12 +159,10 @@ def risks_from_days(order_days: DataFrame, bills: DataFrame, horizons: int) -> D
     each day takes the note of the next bill, so days are never paired with all of an account's bills.
     """
     account = Window.partitionBy(*sortable("account_id"))
-    timeline = union_all(
-        [
-            bills.where("account_id IS NOT NULL").selectExpr("*", "bill_date AS day", "true AS is_bill"),
-            order_days.selectExpr("account_id", "ordered_on AS day", "false AS is_bill"),
-        ]
-    ).withColumns(
+    billed = bills.where("account_id IS NOT NULL").selectExpr("*", "bill_date AS day", "true AS is_bill")
+    ordered = order_days.selectExpr("account_id", "ordered_on AS day", "false AS is_bill")
+    events = union_all([billed, ordered]).repartition("account_id")
+    timeline = events.withColumns(
         {
             "label_ledger": F.max(F.expr(_PRECEDENCE)).over(account),
             "first_order": F.min(F.expr("IF(is_bill, NULL, day)")).over(account),
@@ -198,6 +194,10 @@ def bill_dispositions(bills: DataFrame, accounts: DataFrame, horizons: int) -> D
     return _rank_for_labels(bills).join(resolved, "account_id", "left").withColumn("disposition", F.expr(disposition))
 
 
+def _by_date() -> WindowSpec:
+    return Window.partitionBy(*sortable("account_id"), "ledger").orderBy(F.asc_nulls_first("bill_date"))
+
+
 def _rank_for_labels(bills: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Number the labelling ledger's bills first, and mark those of other ledgers as ``overwritten``."""
     order = (

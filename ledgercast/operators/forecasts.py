@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.amounts import finite_or_null, from_cents, loss_label
 from ledgercast.functions.dates import day_of, in_window
-from ledgercast.functions.horizons import AMOUNT_SUFFIX, CLASS_SUFFIX, at_horizon, pack, per_horizon, widen
+from ledgercast.functions.horizons import (
+    AMOUNT_SUFFIX,
+    CLASS_SUFFIX,
+    at_horizon,
+    known_throughout,
+    pack,
+    per_horizon,
+    widen,
+)
 from ledgercast.functions.keys import RESULT_KEY, fold_key, key_defect, result_key
 from ledgercast.operators.joins import HotKeys, lookup
 from ledgercast.operators.relational import duplicate_keys, keep_unambiguous
@@ -50,8 +58,8 @@ def pack_uploads(wide: DataFrame, horizons: int) -> DataFrame:
         "order_id",
         "account_id",
         key_defect().isNull().alias("valid"),
-        F.transform(pack(horizons, CLASS_SUFFIX), finite_or_null).alias("classes"),
-        F.transform(pack(horizons, AMOUNT_SUFFIX), finite_or_null).alias("amounts"),
+        pack(horizons, CLASS_SUFFIX, finite_or_null).alias("classes"),
+        pack(horizons, AMOUNT_SUFFIX, finite_or_null).alias("amounts"),
     ).withColumns(result_key())
 
 
@@ -94,9 +102,9 @@ def judge_uploads(uploads: DataFrame, stored: DataFrame | None) -> DataFrame:
     return lookup(uploads, holders, key, spread_by="upload_id").selectExpr(*uploads.columns, status)
 
 
-def attach_real_risks(published: DataFrame, risks: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def attach_real_risks(published: DataFrame, risks: DataFrame, horizons: int, hot: HotKeys | None = None) -> DataFrame:
     """The published forecasts of accounts whose risk is known at every horizon, with those ``risks``."""
-    known = risks.where("forall(risks, risk -> risk IS NOT NULL)").select("account_id", "risks")
+    known = risks.where(known_throughout("risks", horizons)).select("account_id", "risks")
     return lookup(published, known, ["account_id"], "upload_id", "inner", hot)
 
 

@@ -22,18 +22,31 @@ PIECE_SHARE_OF_A_TASK = 1 / 32
 MIN_HOT_ROWS = 100
 # The hottest keys are split here. Any further one holds under 0.1%, which adaptive execution can split.
 MAX_HOT_KEYS = 1_000
+SKETCH_GROUPS = 256
 # The most rows of per-group statistics that are copied to every executor.
 MAX_BROADCAST_ROWS = 100_000
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
-    """Find the keys that would overload a task, with one pass and a frequent-items sketch of fixed size."""
-    sketch = f"approx_top_k({_key_hash(key)}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
-    total, frequent = rows.selectExpr("count(*)", sketch).first()
-    task = total / shuffle_partitions(rows.sparkSession)
+    """Find the keys that would overload a task, with one pass and frequent-items sketches of fixed size.
+
+    The sketches are merged in several groups, so no single task receives one from every input partition.
+    """
+    frequent = f"approx_top_k({_key_hash(key)}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
+    everything = "array(struct(CAST(NULL AS BIGINT) AS item, count(*) AS count))"
+    counts = dict(
+        rows.groupBy(F.spark_partition_id() % SKETCH_GROUPS)
+        .agg(F.expr(f"concat({everything}, {frequent}) AS counts"))
+        .selectExpr("inline(counts)")
+        .groupBy("item")
+        .agg(F.expr("sum(count) AS count"))
+        .orderBy(F.desc("count"))
+        .take(MAX_HOT_KEYS + 1)
+    )
+    task = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
     return {
         key_hash: math.ceil(count / (PIECE_SHARE_OF_A_TASK * task))
-        for key_hash, count in frequent or ()
+        for key_hash, count in counts.items()
         if count > max(MIN_HOT_ROWS, HOT_SHARE_OF_A_TASK * task)
     }
 

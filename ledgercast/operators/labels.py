@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions.amounts import NEG, POS, SIGNS, from_cents, log_magnitude, loss_label, sign_label
-from ledgercast.functions.horizons import all_horizons, at_horizon, horizon_array, per_horizon
+from ledgercast.functions.horizons import all_horizons, at_horizon, horizon_array, known_throughout, per_horizon
 from ledgercast.operators.encoding import CATEGORY_KEY, LOSS_RATE, MEAN_RISK, Encoder, encoded_columns, sign_counts
 from ledgercast.operators.sampling import draw_sample
 from ledgercast.operators.scaling import apply_scalers, robust_scalers
@@ -45,11 +45,10 @@ def mark_outliers(pool: DataFrame, horizons: int, bound: float) -> DataFrame:
     fitted = {row.horizon: (row.center, row.scale) for row in statistics.collect()}
     scalers = [fitted.get(horizon, (0.0, 1.0)) for horizon in range(1, horizons + 1)]
     scaled = ", ".join(f"(risks[{index}] - {center!r}D) / {scale!r}D" for index, (center, scale) in enumerate(scalers))
-    complete = " AND ".join(f"risks[{index}] IS NOT NULL" for index in range(horizons))
-    extreme = "greatest(abs(array_min(scaled_risks)), abs(array_max(scaled_risks)))"
+    extreme = F.expr("greatest(abs(array_min(scaled_risks)), abs(array_max(scaled_risks)))")
     return (
         pool.withColumn("scaled_risks", F.expr(f"array({scaled})"))
-        .withColumn("max_abs_scaled", F.expr(f"IF({complete}, {extreme}, NULL)"))
+        .withColumn("max_abs_scaled", F.when(known_throughout("risks", horizons), extreme))
         .withColumn("kept", F.coalesce(F.col("max_abs_scaled") < bound, F.lit(False)))
     )
 
@@ -129,4 +128,5 @@ def regressor_scalers(
         .withColumn("sign", F.explode(F.lit(list(SIGNS))))
         .withColumn("col_name", F.explode(F.lit([TARGET, *features])))
     )
-    return groups.join(robust_scalers(values, group), group, "left").fillna({"row_count": 0, "center": 0.0, "scale": 1.0})
+    fitted = groups.join(robust_scalers(values, group), group, "left")
+    return fitted.fillna({"row_count": 0, "center": 0.0, "scale": 1.0})

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgercast.operators.joins import broadcast_if_small
@@ -92,5 +92,5 @@ def _slice_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def _so_far(by: Sequence[str], order: Sequence[str]):
+def _so_far(by: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*by, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

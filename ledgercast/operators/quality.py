@@ -36,7 +36,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         F.expr("sum(IF(rtrim(_text) = '', _copies, 0)) AS blank_count"),
         F.expr("max(length(_text)) AS max_length"),
     )
-    described = F.arrays_zip(F.lit(rows.columns).alias("name"), F.lit([name in texts for name in names]).alias("is_text"))
+    is_text = [name in texts for name in names]
+    described = F.arrays_zip(F.lit(rows.columns).alias("name"), F.lit(is_text).alias("is_text"))
     columns = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(described).alias("_place", "column"))
     return (
         columns.join(counted, "_place", "left")

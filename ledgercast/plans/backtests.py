@@ -111,4 +111,4 @@ def _paired(portfolio: Portfolio) -> DataFrame:
     risks, hot = concurrently(
         portfolio.spark, [lambda: portfolio.account_risk, lambda: find_hot_keys(portfolio.uploads, ["account_id"])]
     )
-    return attach_real_risks(first_uploads(portfolio.uploads), risks, hot)
+    return attach_real_risks(first_uploads(portfolio.uploads), risks, portfolio.horizons, hot)

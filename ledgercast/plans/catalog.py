@@ -22,4 +22,5 @@ def _is_job(candidate: object) -> bool:
     if not inspect.isfunction(candidate):
         return False
     signature = inspect.signature(candidate)
-    return list(signature.parameters)[:3] == ["spark", "source", "settings"] and signature.return_annotation == "DataFrame"
+    takes_a_source = list(signature.parameters)[:3] == ["spark", "source", "settings"]
+    return takes_a_source and signature.return_annotation == "DataFrame"

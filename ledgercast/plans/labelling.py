@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgercast.functions.amounts import from_cents, to_cents
 from ledgercast.functions.horizons import horizon_names, pack, widen
@@ -46,7 +45,7 @@ class LabelledPortfolio(Portfolio):
         if self.order_risk.properties["horizons"] < self.horizons:
             raise StaleOutputError(f"{self.order_risk.location} has too few horizons; run the labelling job again")
         wide = self.order_risk.read().select("account_id", *horizon_names(self.horizons))
-        risks = F.transform(pack(self.horizons), to_cents)
+        risks = pack(self.horizons, convert=to_cents)
         return wide.dropDuplicates(["account_id"]).select("account_id", risks.alias("risks"))
 
     @cached_property

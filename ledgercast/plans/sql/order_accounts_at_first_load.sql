@@ -18,7 +18,8 @@ placed AS (
     SELECT order_id FROM order_rows
     WHERE order_id IS NOT NULL AND recorded_at >= DATE '2021-06-01' AND recorded_at < DATE '2023-01-01'
     GROUP BY ALL HAVING count(*) = 1),
-fixed AS (SELECT order_id, count(DISTINCT account_id) AS accounts, max(account_id) AS account_id FROM found GROUP BY ALL),
+fixed AS (
+    SELECT order_id, count(DISTINCT account_id) AS accounts, max(account_id) AS account_id FROM found GROUP BY ALL),
 mobile AS (SELECT order_id, count(*) AS records, max(account_id) AS account_id FROM mobile_rows GROUP BY ALL),
 decided AS (
     SELECT order_id, IF(records = 1, mobile.account_id, fixed.account_id) AS account_id

@@ -69,9 +69,15 @@ class Location:
         if target.exists() or not self._system.rename(self._path, target._path):
             raise FileExistsError(f"Cannot publish {self} as {target}")
 
-    def new_scratch_child(self, prefix: str) -> Location:
-        """Make a new folder inside this one. That new folder is removed when the application ends."""
-        child = self.new_child(prefix)
-        child.make_folder()
-        child._system.deleteOnExit(child._path)
-        return child
+
+class ScratchFolder(Location):
+    """A new, uniquely named folder. It is made here, and removed at the latest when the application ends."""
+
+    def __init__(self, parent: Location) -> None:
+        super().__init__(parent.spark, parent.new_child("ledgercast-scratch").path)
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

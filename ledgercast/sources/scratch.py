@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.functions.keys import quoted
-from ledgercast.sources.files import Location
+from ledgercast.sources.files import Location, ScratchFolder
+
+_short_lived: ContextVar[list[ScratchFolder]] = ContextVar("short_lived_scratch")
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -30,7 +34,20 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     also lets later steps read only the columns they need, and tells the planner the real size.
     """
     spark = rows.sparkSession
-    folder = shared_folder(spark).new_scratch_child("ledgercast-scratch")
+    folder = ScratchFolder(shared_folder(spark))
+    _short_lived.get([]).append(folder)
     rows.write.partitionBy(*partition_by).mode("append").parquet(folder.path)
     written = spark.read.schema(rows.schema).parquet(folder.path)
     return written.selectExpr(*map(quoted, rows.columns)) if partition_by else written
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove what is materialized within the block when it ends, for applications that never do."""
+    token = _short_lived.set([])
+    try:
+        yield
+    finally:
+        for folder in _short_lived.get():
+            folder.discard()
+        _short_lived.reset(token)

@@ -1,7 +1,8 @@
 """Folding one batch of new rows into a stored table. Refresh jobs and streams share these steps.
 
 Each step writes only the keys that the batch touches, and records ``properties`` in the same commit,
-so that the caller can tell afterwards whether a batch is in.
+so that the caller can tell afterwards whether a batch is in. A batch is written out before it meets the
+table: Spark then knows its size, and finds the keys of a small one without shuffling the table.
 """
 
 from __future__ import annotations
@@ -19,12 +20,17 @@ from ledgercast.sources.scratch import materialize
 from ledgercast.sources.tables import Table
 
 
-def merge_bills(histories: Table, bills: DataFrame, horizons: int, **properties: Any) -> None:
-    """Add newly summed bills to the stored account histories."""
-    if histories.exists():
-        histories.merge(absorb_bills(materialize(bills), histories.read(), horizons), **properties)
-    else:
+def merge_bills(
+    histories: Table, bills: DataFrame, horizons: int, add_accounts: bool = True, **properties: Any
+) -> None:
+    """Add newly summed bills to the stored histories. Unless ``add_accounts``, other accounts are ignored."""
+    if not histories.exists():
         histories.replace(absorb_bills(bills, None, horizons), **properties)
+        return
+    bills = materialize(bills)
+    touched = histories.read().join(bills, "account_id", "left_semi")
+    updated = absorb_bills(bills, touched, horizons)
+    histories.merge(updated if add_accounts else updated.join(touched, "account_id", "left_semi"), **properties)
 
 
 def merge_category_totals(encodings: Table, totals: DataFrame, horizons: int, **properties: Any) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ledgercast.sources.schemas import declared_schema
+from ledgercast.sources.scratch import short_lived_scratch
 from ledgercast.sources.tables import Table
 
 # No row is ever too late to count, so state never expires and must not have to fit in memory.
@@ -53,7 +54,8 @@ def keep_current(
         if has_batch(table, batch):
             # The rows are still computed, because that is what brings Spark's own state up to date.
             rows.write.format("noop").mode("append").save()
-        else:
+            return
+        with short_lived_scratch():
             update(rows, batch)
 
     writer = (

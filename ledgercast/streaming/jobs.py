@@ -22,6 +22,7 @@ from ledgercast.operators.encoding import Encoder, category_totals
 from ledgercast.operators.forecasts import first_uploads, forecast_exposure, pack_uploads
 from ledgercast.operators.joins import lookup
 from ledgercast.settings import Settings
+from ledgercast.sources.scratch import materialize
 from ledgercast.sources.tables import DELETED, Table
 from ledgercast.sources.updates import merge_bills, merge_category_totals, merge_uploads
 from ledgercast.streaming.io import has_batch, keep_current
@@ -41,11 +42,9 @@ def maintain_account_risk(
         columns = absorb_bills(sum_bills(lines), None, settings.horizons).drop("account_id").schema
         unbilled = accounts.select("account_id", *(F.lit(None).cast(c.dataType).alias(c.name) for c in columns))
         table.replace(unbilled.fillna({"bill_count": 0}))
-    known = table.read(version=1).select("account_id")
 
     def update(new_lines: DataFrame, batch: int) -> None:
-        bills = sum_bills(new_lines).join(known, "account_id", "left_semi")
-        merge_bills(table, bills, settings.horizons, batch=batch)
+        merge_bills(table, sum_bills(new_lines), settings.horizons, add_accounts=False, batch=batch)
 
     return keep_current(table, lines, update, every)
 
@@ -119,8 +118,10 @@ def score_arriving_orders(
     features = ", ".join(map(quoted, encoder.names))
 
     def update(new_orders: DataFrame, batch: int) -> None:
-        single = new_orders.groupBy("order_id").agg(F.expr(f"min(struct({features})) AS version"))
-        due = single.join(table.read().where("horizon = 1"), "order_id", "left_anti") if table.exists() else single
+        due = materialize(new_orders.groupBy("order_id").agg(F.expr(f"min(struct({features})) AS version")))
+        if table.exists():
+            scored = table.read().where("horizon = 1").join(due, "order_id", "left_semi")
+            due = due.join(scored, "order_id", "left_anti")
         forecasts = model.forecast(due.select("order_id", "version.*"), encoder)
         table.append(forecasts.select("order_id", "horizon", "predicted_class", "predicted_amount"), batch=batch)
 

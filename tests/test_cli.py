@@ -37,7 +37,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_a_job_runs_with_a_settings_file(spark, messy, tmp_path):
     (tmp_path / "settings.json").write_text(json.dumps({"horizons": 2}))
     places = {"--source": messy, "--output": tmp_path / "out", "--settings": tmp_path / "settings.json"}
-    cli.main(["build_order_risk_table", f"--save={tmp_path}/result", *(f"{flag}={path}" for flag, path in places.items())])
+    flags = [f"{flag}={path}" for flag, path in places.items()]
+    cli.main(["build_order_risk_table", f"--save={tmp_path}/result", *flags])
     assert spark.read.parquet(f"{tmp_path}/result").columns == ["order_id", "account_id", "mtt_rk_01", "mtt_rk_02"]
     assert (tmp_path / "out" / "order_risk").is_dir()
 

@@ -34,7 +34,7 @@ def test_null_counts_as_a_category(encoder):
 
 
 @pytest.mark.parametrize(("budget", "broadcasts"), [(10_000, 2), (400, 1), (0, 0)])
-def test_null_and_unseen_categories_give_zero_whichever_join_is_used(spark, like_a_cluster, encoder, budget, broadcasts):
+def test_null_and_unseen_categories_give_zero_with_either_join(spark, like_a_cluster, encoder, budget, broadcasts):
     orders = frame(spark, SCHEMA, [("N1", "web", None), ("N2", "Web", "Z2")] + [("N3", "", "Z9")] * 500)
     encoded = encoder.encode(orders, FEATURES, budget)
     assert plan_of(encoded).count("BroadcastHashJoin") == broadcasts

@@ -39,9 +39,9 @@ def test_category_growth(spark, source):
     assert len(found) == seen.groupby(["feature", "month"]).ngroups
     by_feature = dict(list(seen.groupby("feature")))
     for row in found:
-        of_feature = by_feature[row.feature]
-        assert close_count(row.month_categories, of_feature.category[of_feature.month == row.order_month].nunique(False))
-        assert close_count(row.categories_so_far, of_feature.category[of_feature.month <= row.order_month].nunique(False))
+        categories, months = by_feature[row.feature].category, by_feature[row.feature].month
+        assert close_count(row.month_categories, categories[months == row.order_month].nunique(dropna=False))
+        assert close_count(row.categories_so_far, categories[months <= row.order_month].nunique(dropna=False))
         assert row.below_limit
 
 
@@ -61,7 +61,8 @@ def test_accounts_in_arrears(spark, source):
 def test_robust_scalers(spark, source):
     values = Definitions(source).frame("regressor_values")
     quartiles = {"q25": 0.25, "center": 0.5, "q75": 0.75}
-    assert_within_ranks(estimates.approx_robust_scalers(spark, source), values, ["horizon", "sign", "col_name"], quartiles)
+    found = estimates.approx_robust_scalers(spark, source)
+    assert_within_ranks(found, values, ["horizon", "sign", "col_name"], quartiles)
 
 
 def test_error_quantiles(spark, source):

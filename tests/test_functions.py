@@ -31,7 +31,6 @@ def test_zero_is_no_loss_but_a_missing_amount_is(spark):
 
 def test_missing_and_infinite_values(spark):
     assert evaluate(spark, "double", [1.5, None, NAN, INF, -INF], amounts.finite_or_null) == [1.5, *[None] * 4]
-    assert evaluate(spark, "double", [1.5, None, NAN], amounts.zero_if_missing) == [1.5, 0, 0]
 
 
 def test_amounts_round_as_numpy_does(spark):

@@ -67,9 +67,12 @@ def portfolio(spark, source, settings, run) -> LabelledPortfolio:
 def forecasts(portfolio) -> pd.DataFrame:
     """The result tables, one row per order and horizon."""
     wide = pandas(portfolio.outputs.results.read())
-    names = {"c": "predicted_class", "r": "predicted_amount"}
     return pd.concat(
-        wide[["order_id"]].assign(horizon=horizon, **{name: wide[f"mtt_rk_{horizon:02d}_{s}"] for s, name in names.items()})
+        wide[["order_id"]].assign(
+            horizon=horizon,
+            predicted_class=wide[f"mtt_rk_{horizon:02d}_c"],
+            predicted_amount=wide[f"mtt_rk_{horizon:02d}_r"],
+        )
         for horizon in range(1, 12)
     )
 
@@ -207,7 +210,8 @@ def test_later_orders_are_predicted_from_earlier_ones_alone(spark, source, expec
 def test_tuning_stores_the_best_size(spark, source, settings, portfolio, expected):
     found = pandas(validation.tune_loss_classifier(spark, source, settings))
     assert set(found[["trees", "depth"]].itertuples(index=False)) == set(product((5, 20), (3, 6)))
-    assert set(found.tp + found.tn + found.fp + found.fn) == {held_out(expected.frame("trim_outlier_orders").kept.sum())}
+    kept = expected.frame("trim_outlier_orders").kept.sum()
+    assert set(found.tp + found.tn + found.fp + found.fn) == {held_out(kept)}
     assert (found.tp + found.fn).nunique() == 1
     (best,) = found[found.chosen].itertuples()
     assert best.f1_score == found.f1_score.max()

@@ -29,7 +29,8 @@ def test_weighted_quantiles_equal_numpy(spark):
     weights = {name: chance.integers(1, 4, len(values)) for name, values in groups.items()}
     values = [(name, *pair) for name in groups for pair in zip(groups[name], weights[name], strict=True)]
     values += [("spread", None, 5), ("unknown", None, 1)]
-    found = ordered.exact_quantiles(frame(spark, "name string, value double, weight bigint", values), ["name"], QUANTILES)
+    weighted = frame(spark, "name string, value double, weight bigint", values)
+    found = ordered.exact_quantiles(weighted, ["name"], QUANTILES)
     assert {name: tuple(rest) for name, *rest in found.collect()} == {
         name: pytest.approx((weights[name].sum(), *np.quantile(group.repeat(weights[name]), list(QUANTILES.values()))))
         for name, group in groups.items()
@@ -96,7 +97,8 @@ def test_samples_and_holdouts_have_exact_sizes(orders):
 
 def test_a_sample_is_uniform_and_depends_on_the_seed_but_not_on_the_layout(orders):
     def drawn(rows_in, seed: int) -> set[int]:
-        return {row.id for row in sampling.draw_sample(rows_in, 3000, seed).mark(rows_in, "flag").where("flag").collect()}
+        marked = sampling.draw_sample(rows_in, 3000, seed).mark(rows_in, "flag")
+        return {row.id for row in marked.where("flag").collect()}
 
     sample = drawn(orders, 42)
     assert drawn(orders.repartition(5).sortWithinPartitions(F.desc("id")), 42) == sample

@@ -92,4 +92,5 @@ def test_accepted_and_rejected_orders_make_up_the_window(spark, messy, tmp_path)
     window = portfolio.orders.where(in_window("recorded_at", settings.forecast_window))
     columns = ["order_id", "account_id", *portfolio.features]
     assert rows(accepted, *columns) + rows(rejected, *columns) == rows(window, *columns)
-    assert {reason for (reason,) in rows(rejected, "reason")} >= {"no_order_id", "account_id_too_long", "repeated_order_id"}
+    reasons = {reason for (reason,) in rows(rejected, "reason")}
+    assert reasons >= {"no_order_id", "account_id_too_long", "repeated_order_id"}

@@ -20,7 +20,8 @@ def test_every_copy_of_a_repeated_key_goes(spark):
 def test_key_filters_treat_null_as_a_key(spark):
     pairs, keys = frame(spark, "key string, value int", PAIRS), frame(spark, "key string", [("b",), ("b",), (None,)])
     assert rows(relational.exclude_keys(pairs, keys, ["key"])) == Counter([("a", 1), ("c", None)])
-    assert rows(relational.restrict_to_keys(pairs, keys, ["key"])) == Counter([("b", 2), ("b", 2), (None, 4), (None, 5)])
+    kept = relational.restrict_to_keys(pairs, keys, ["key"])
+    assert rows(kept) == Counter([("b", 2), ("b", 2), (None, 4), (None, 5)])
 
 
 def test_the_first_of_equally_named_columns_stays(spark):

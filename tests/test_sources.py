@@ -8,9 +8,10 @@ import pytest
 
 from ledgercast import Settings
 from ledgercast.plans import labelling
+from ledgercast.sources.files import Location
 from ledgercast.sources.inputs import read_source
 from ledgercast.sources.schemas import SchemaError, check_schema
-from ledgercast.sources.scratch import materialize, shared_folder
+from ledgercast.sources.scratch import materialize, shared_folder, short_lived_scratch
 from ledgercast.sources.warehouse import Warehouse
 from tests.made_up import write_tables
 from tests.support import frame, rows
@@ -32,8 +33,9 @@ def test_nothing_is_written_when_a_source_is_wrong(spark, tmp_path):
 
 def test_sources_can_be_catalog_tables(spark, messy):
     spark.sql("CREATE DATABASE telecom")
-    read_source(spark, messy, "scoring_orders").write.saveAsTable("telecom.scoring_orders")
-    assert rows(read_source(spark, "catalog:telecom", "scoring_orders")) == rows(read_source(spark, messy, "scoring_orders"))
+    orders = read_source(spark, messy, "scoring_orders")
+    orders.write.saveAsTable("telecom.scoring_orders")
+    assert rows(read_source(spark, "catalog:telecom", "scoring_orders")) == rows(orders)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -41,6 +43,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).path.removeprefix("file:") in file
 
 
+def test_short_lived_intermediates_go_and_earlier_ones_stay(spark):
+    lasting = materialize(spark.range(3, numPartitions=1))
+    with short_lived_scratch():
+        (file,) = materialize(lasting).inputFiles()
+    assert not Location(spark, file).exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

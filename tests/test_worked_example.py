@@ -58,7 +58,8 @@ def source(tmp_path_factory):
         return [dict(zip(columns.split(), value, strict=True)) for value in values]
 
     def lines(values):
-        return [(who, date.fromisoformat(day), gain and Decimal(gain), Decimal(loss)) for who, day, gain, loss in values]
+        for account, day, gain, loss in values:
+            yield account, date.fromisoformat(day), gain and Decimal(gain), Decimal(loss)
 
     placed = [(order, account, datetime.fromisoformat(time), channel) for order, account, time, channel in ORDERS]
     orders = named("order_id account_id recorded_at channel", placed)
