@@ -49,13 +49,21 @@ def widen(packed: str, horizons: int, suffix: str = "", convert: Conversion = _u
 
 
 def per_horizon(rows: DataFrame, horizons: int) -> DataFrame:
-    """Each row once per ``horizon``, without a shuffle."""
-    return rows.selectExpr("*", f"explode(sequence(1, {horizons})) AS horizon")
+    """Each row once per ``horizon``, without a shuffle. ``horizon_index`` is its place in packed arrays."""
+    return rows.selectExpr("*", f"posexplode(sequence(1, {horizons})) AS (horizon_index, horizon)")
+
+
+def element(packed: str) -> str:
+    """SQL for the element of an array that belongs to a row of :func:`per_horizon`.
+
+    ``get`` with a ready index generates no overflow or bounds errors, which keeps wide projections fast.
+    """
+    return f"get({packed}, horizon_index)"
 
 
 def at_horizon(packed: str) -> Column:
-    """The element of an array that belongs to the row's ``horizon``."""
-    return F.expr(f"{packed}[horizon - 1]")
+    """:func:`element` as a column."""
+    return F.expr(element(packed))
 
 
 def known_throughout(packed: str, horizons: int) -> Column:

@@ -52,7 +52,10 @@ class ModelGroup:
             chained = model.transform(chained).selectExpr(*kept, f"CAST(prediction AS DOUBLE) AS _model{number}")
             kept.append(f"_model{number}")
             branches.append(f"WHEN {' OR '.join(conditions)} THEN _model{number}")
-        return chained.selectExpr(*map(quoted, rows.columns), f"CASE {' '.join(branches)} END AS {output}")
+        # The lambda keeps the CASE out of whole-stage code generation. That would put all models into one
+        # method too large for the JVM to compile, and make scoring several times slower.
+        own_prediction = f"transform(array(0), once -> CASE {' '.join(branches)} END)[0]"
+        return chained.selectExpr(*map(quoted, rows.columns), f"{own_prediction} AS {output}")
 
 
 def predict_classes(rows: DataFrame, classifiers: ModelGroup) -> DataFrame:
@@ -77,14 +80,13 @@ class TwoStageModel:
         """
         features = list(dict.fromkeys([*self.classifiers.features, *self.regressors.features]))
         rows = per_horizon(encoder.encode(orders, features), encoder.horizons)
-        means = F.struct(*(value.alias(name) for name, value in encoded_columns(features, MEAN_RISK).items()))
-        rates = (value.alias(name) for name, value in encoded_columns(features, LOSS_RATE).items())
-        classified = predict_classes(rows.select(*keep, "horizon", means.alias("_means"), *rates), self.classifiers)
-        routed = classified.select(
-            *keep, "horizon", "predicted_class", branch_of(F.col("predicted_class")).alias("sign"), "_means.*"
+        means = {f"_mean_{name}": value for name, value in encoded_columns(features, MEAN_RISK).items()}
+        encoded = rows.withColumns(encoded_columns(features, LOSS_RATE) | means)
+        inputs = encoded.selectExpr(*map(quoted, [*keep, "horizon", *features, *means]))
+        routed = predict_classes(inputs, self.classifiers).withColumn("sign", branch_of(F.col("predicted_class")))
+        inputs = attach_scalers(routed, self.scalers, [TARGET, *self.regressors.features], REGRESSOR_GROUP).withColumns(
+            {name: scaled(name, F.expr(quoted(f"_mean_{name}"))) for name in self.regressors.features}
         )
-        inputs = attach_scalers(routed, self.scalers, [TARGET, *self.regressors.features], REGRESSOR_GROUP)
-        inputs = inputs.withColumns({name: scaled(name) for name in self.regressors.features})
         return (
             self.regressors.predict(inputs, "_scaled_amount")
             .withColumn("log_amount", unscaled(TARGET, F.col("_scaled_amount")))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.functions.horizons import at_horizon, horizon_array, per_horizon
+from ledgercast.functions.horizons import at_horizon, element, horizon_array, per_horizon
 from ledgercast.functions.keys import quoted
 from ledgercast.operators.categories import Feature, MissingFeatureError, measure_features, per_feature
 from ledgercast.operators.joins import find_hot_keys, lookup
@@ -61,11 +61,11 @@ def add_totals(totals: DataFrame, horizons: int) -> DataFrame:
 
 
 def with_encodings(totals: DataFrame, horizons: int) -> DataFrame:
-    """Add the ``mean_risk`` and ``loss_rate`` arrays. The null category matches no order and gets none."""
-    named = F.isnotnull("category")
-    means = horizon_array("CAST(risk_totals[{index}] AS DOUBLE) / (100D * row_count)", horizons)
-    rates = horizon_array("loss_counts[{index}] / row_count", horizons)
-    return totals.withColumns({MEAN_RISK: F.when(named, means), LOSS_RATE: F.when(named, rates)})
+    """Add the ``mean_risk`` and ``loss_rate`` arrays. The null category matches no order and gets nulls."""
+    means = horizon_array("try_divide(CAST(get(risk_totals, {index}) AS DOUBLE), 100 * _matches)", horizons)
+    rates = horizon_array("try_divide(get(loss_counts, {index}), _matches)", horizons)
+    counted = totals.withColumn("_matches", F.expr("IF(category IS NULL, NULL, CAST(row_count AS DOUBLE))"))
+    return counted.withColumns({MEAN_RISK: means, LOSS_RATE: rates}).drop("_matches")
 
 
 def encodings_by_horizon(totals: DataFrame, horizons: int) -> DataFrame:
@@ -178,7 +178,7 @@ def both_encodings(encoded: DataFrame, features: Sequence[str], horizons: int) -
 
 def unseen_features(features: Sequence[str]) -> Column:
     """How many of an encoded order's non-null categories have no encoding at the row's ``horizon``."""
-    seen = (f"CAST({_encoded(name, LOSS_RATE)}[horizon - 1] IS NOT NULL AS INT)" for name in features)
+    seen = (f"CAST({element(_encoded(name, LOSS_RATE))} IS NOT NULL AS INT)" for name in features)
     return F.expr(" - ".join(["_given_features", *seen])).alias("unseen_features")
 
 
@@ -187,4 +187,4 @@ def _encoded(feature: str, kind: str) -> str:
 
 
 def _value(feature: str, kind: str) -> str:
-    return f"coalesce({_encoded(feature, kind)}[horizon - 1], 0D)"
+    return f"coalesce({element(_encoded(feature, kind))}, 0D)"

@@ -113,7 +113,7 @@ def outcomes_by_horizon(paired: DataFrame, horizons: int) -> DataFrame:
     cents = at_horizon("risks")
     return (
         per_horizon(paired, horizons)
-        .where("classes[horizon - 1] IN (0, 1) AND amounts[horizon - 1] IS NOT NULL")
+        .where(at_horizon("classes").isin(0, 1) & at_horizon("amounts").isNotNull())
         .withColumns(
             {
                 "predicted_class": at_horizon("classes").cast("int"),
@@ -135,7 +135,7 @@ def forecast_exposure(published: DataFrame, horizons: int, by: Sequence[str]) ->
         .groupBy(*by, "horizon")
         .agg(
             F.expr("count(*) AS forecasts"),
-            F.expr("count_if(classes[horizon - 1] = 1) AS predicted_losses"),
+            F.count_if(at_horizon("classes") == 1).alias("predicted_losses"),
             F.expr("sum(greatest(_amount, 0D)) AS expected_gain"),
             F.expr("sum(greatest(-_amount, 0D)) AS expected_loss"),
         )

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions.amounts import NEG, POS, SIGNS, from_cents, log_magnitude, loss_label, sign_label
-from ledgercast.functions.horizons import all_horizons, at_horizon, horizon_array, known_throughout, per_horizon
+from ledgercast.functions.horizons import (
+    all_horizons,
+    at_horizon,
+    element,
+    horizon_array,
+    known_throughout,
+    per_horizon,
+)
 from ledgercast.operators.encoding import CATEGORY_KEY, LOSS_RATE, MEAN_RISK, Encoder, encoded_columns, sign_counts
 from ledgercast.operators.sampling import draw_sample
 from ledgercast.operators.scaling import apply_scalers, robust_scalers
@@ -44,12 +51,14 @@ def mark_outliers(pool: DataFrame, horizons: int, bound: float) -> DataFrame:
     statistics = robust_scalers(values, ["horizon"], unit=100.0)
     fitted = {row.horizon: (row.center, row.scale) for row in statistics.collect()}
     scalers = [fitted.get(horizon, (0.0, 1.0)) for horizon in range(1, horizons + 1)]
-    scaled = ", ".join(f"(risks[{index}] - {center!r}D) / {scale!r}D" for index, (center, scale) in enumerate(scalers))
-    extreme = F.expr("greatest(abs(array_min(scaled_risks)), abs(array_max(scaled_risks)))")
-    return (
-        pool.withColumn("scaled_risks", F.expr(f"array({scaled})"))
-        .withColumn("max_abs_scaled", F.when(known_throughout("risks", horizons), extreme))
-        .withColumn("kept", F.coalesce(F.col("max_abs_scaled") < bound, F.lit(False)))
+    scaled = [f"(get(risks, {index}) - {center!r}D) / {scale!r}D" for index, (center, scale) in enumerate(scalers)]
+    sizes = [f"abs({value})" for value in scaled]
+    return pool.withColumns(
+        {
+            "scaled_risks": F.expr(f"array({', '.join(scaled)})"),
+            "max_abs_scaled": F.when(known_throughout("risks", horizons), F.expr(f"greatest(0D, {', '.join(sizes)})")),
+            "kept": F.expr(" AND ".join(f"coalesce({size} < {bound!r}D, false)" for size in sizes)),
+        }
     )
 
 
@@ -118,8 +127,8 @@ def regressor_scalers(
         weighted = per_horizon(categories, horizons).selectExpr(
             "horizon",
             "feature AS col_name",
-            f"coalesce({MEAN_RISK}[horizon - 1], 0D) AS value",
-            f"stack(2, '{POS}', in_profit[horizon - 1], '{NEG}', in_loss[horizon - 1]) AS (sign, weight)",
+            f"coalesce({element(MEAN_RISK)}, 0D) AS value",
+            f"stack(2, '{POS}', {element('in_profit')}, '{NEG}', {element('in_loss')}) AS (sign, weight)",
         )
         values = values.unionByName(weighted.where("weight > 0"))
     group = [*REGRESSOR_GROUP, "col_name"]

@@ -54,7 +54,7 @@ def draw_holdout(rows: DataFrame, percent: int, seed: int, by: Sequence[str] = (
 
 def _draw(rows: DataFrame, quota: str, purpose: str, by: Sequence[str], among: str) -> Draw:
     takes_part = " AND ".join([f"({among})", *(f"{name} IS NOT NULL" for name in by)])
-    number = f"IF({takes_part}, xxhash64('{purpose}', {', '.join([*by, 'order_id'])}), NULL)"
+    number = f"xxhash64('{purpose}', {', '.join([*by, 'order_id'])})"
     # Draws are uniform, so their leading bits give even slices, each smaller than a shuffle partition.
     slice_bits = shuffle_partitions(rows.sparkSession).bit_length() + 2
     sliced = rows.where(takes_part).selectExpr(
@@ -63,4 +63,4 @@ def _draw(rows: DataFrame, quota: str, purpose: str, by: Sequence[str], among: s
     cutoffs = rows_at_ranks(sliced, by, ["_draw", "order_id"], F.expr(f"array({quota})")).selectExpr(
         *by, "_draw AS _last_draw", "order_id AS _last_order"
     )
-    return Draw(number, tuple(by), broadcast_if_small(cutoffs))
+    return Draw(f"IF({takes_part}, {number}, NULL)", tuple(by), broadcast_if_small(cutoffs))

@@ -45,30 +45,33 @@ def minmax_scalers(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -
 
 def attach_scalers(rows: DataFrame, scalers: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Give each row its group's scalers for ``columns``, for :func:`scaled` and :func:`unscaled`."""
-    per_group = scalers.groupBy(*by).agg(
-        F.expr("map_from_entries(collect_list(struct(col_name, struct(center, scale)))) AS by_name")
+    numbered = scalers.withColumn("_place", F.array_position(F.lit(list(columns)), F.col("col_name")))
+    statistics = (
+        F.expr(f"max(IF(_place = {place}, {part}, NULL)) AS {_attached(column, part)}")
+        for place, column in enumerate(columns, 1)
+        for part in ("center", "scale")
     )
-    fields = F.struct(*(F.col("by_name")[name].alias(name) for name in columns))
-    return rows.join(broadcast_if_small(per_group.select(*by, fields.alias("_scalers"))), list(by), "left")
+    return rows.join(broadcast_if_small(numbered.groupBy(*by).agg(*statistics)), list(by), "left")
 
 
 def scaled(column: str, value: Column | None = None) -> Column:
     """A column, or another ``value`` in its units, minus the column's center and divided by its scale."""
-    center, scale = _scaler(column)
-    return ((F.expr(quoted(column)) if value is None else value) - center) / scale
+    value = F.expr(quoted(column)) if value is None else value
+    return (value - F.expr(_attached(column, "center"))) / F.expr(_attached(column, "scale"))
 
 
 def unscaled(column: str, value: Column) -> Column:
     """A ``value`` in the scaled units of a column, returned to the column's own units."""
-    center, scale = _scaler(column)
-    return value * scale + center
+    return value * F.expr(_attached(column, "scale")) + F.expr(_attached(column, "center"))
 
 
 def apply_scalers(rows: DataFrame, scalers: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Scale ``columns`` in place. Nothing is refitted or clipped."""
+    if not columns:
+        return rows
     attached = attach_scalers(rows, scalers, columns, by)
-    return attached.withColumns({name: scaled(name) for name in columns}).drop("_scalers")
+    return attached.withColumns({name: scaled(name) for name in columns}).selectExpr(*map(quoted, rows.columns))
 
 
-def _scaler(column: str) -> tuple[Column, Column]:
-    return F.expr(f"_scalers.{quoted(column)}.center"), F.expr(f"_scalers.{quoted(column)}.scale")
+def _attached(column: str, part: str) -> str:
+    return quoted(f"_{part}_{column}")

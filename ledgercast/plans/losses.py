@@ -41,7 +41,8 @@ def loss_state_transitions(spark: SparkSession, source: Source, settings: Settin
     moves = (
         per_horizon(risks, settings.horizons)
         .where("bill_count > horizon")
-        .groupBy("ledger", "horizon", state("horizon - 1").alias("from_state"), state("horizon").alias("to_state"))
+        .withColumns({"from_state": state("horizon_index"), "to_state": state("horizon_index + 1")})
+        .groupBy("ledger", "horizon", "from_state", "to_state")
         .agg(F.expr("count(*) AS accounts"))
     )
     origin = Window.partitionBy("ledger", "horizon", "from_state")

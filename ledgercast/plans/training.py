@@ -162,9 +162,9 @@ def evaluate_system(portfolio: Portfolio, held_out_only: bool = False) -> DataFr
     """Score the classifiers' orders with the models as reloaded, and write the whole-system report."""
     model = stored_model(portfolio)
     orders = stored_classifier_orders(portfolio)
-    scores = model.score(
-        orders.where("is_test") if held_out_only else orders, portfolio.encoder, keep=["order_id", "is_test", "risks"]
-    )
+    if held_out_only:
+        orders = orders.where("is_test")
+    scores = model.score(orders, portfolio.encoder, keep=["order_id", "is_test", "risks", "horizon_index"])
     outcomes = materialize(
         labels.with_labels(scores).select(
             "order_id", "horizon", "risk", "is_loss", "is_test", "predicted_class", "predicted_amount"

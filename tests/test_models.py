@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import replace
 from datetime import date
 from itertools import product
@@ -19,10 +20,11 @@ from ledgercast.operators.categories import MissingFeatureError
 from ledgercast.plans import datasets, forecasting, full_run, streams, training, validation
 from ledgercast.plans.labelling import LabelledPortfolio
 from tests.made_up import FEATURES, write_tables
-from tests.support import Definitions, data_folder, plan_of, rows
+from tests.support import Definitions, data_folder, options, plan_of, rows
 
 KEY = ["order_id", "horizon"]
 TWO_HORIZONS = Settings(horizons=2)
+JVM_COMPILES_UP_TO = 8000
 
 
 def pandas(result) -> pd.DataFrame:
@@ -118,12 +120,15 @@ def test_forecasting_again_adds_nothing(spark, source, settings, portfolio):
     assert portfolio.outputs.results.quarantine.read().isEmpty()
 
 
-def test_scoring_is_one_pass_with_one_model_per_row(portfolio):
+def test_scoring_is_one_pass_with_one_model_per_row(portfolio, capsys):
     model = training.stored_model(portfolio)
     plan = plan_of(model.forecast(portfolio.orders, portfolio.encoder))
     assert "Exchange hashpartitioning" not in plan
     assert plan.count("scoring_orders") == 1
     assert plan.count("THEN UDF(") == 33
+    with options(portfolio.spark, {"spark.sql.adaptive.enabled": "false"}):
+        model.forecast(portfolio.orders, portfolio.encoder).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JVM_COMPILES_UP_TO
     with pytest.raises(MissingFeatureError, match="offer"):
         model.forecast(portfolio.orders.drop("offer"), portfolio.encoder)
 
