@@ -40,7 +40,8 @@ def lay_out(rows: DataFrame, by: Sequence[str], orders: int) -> DataFrame:
     position, so the fixed order also makes fits repeatable. ``orders`` is roughly the rows per model.
     """
     parts = min(max(math.ceil(orders / MIN_ROWS_PER_TASK), 1), shuffle_partitions(rows.sparkSession))
-    return materialize(rows.repartition(parts, "order_id").sortWithinPartitions(*by, "order_id"), partition_by=by)
+    arranged = rows.repartition(parts, "order_id").sortWithinPartitions(*by, "order_id")
+    return materialize(arranged, partition_by=by, keep_order=True)
 
 
 def fit_classifiers(training: DataFrame, features: Sequence[str], settings: Settings) -> ModelGroup:
@@ -114,7 +115,9 @@ def fit_regressor(rows: DataFrame, features: Sequence[str], row_count: int, size
     return GBTRegressor(lossType="squared", **_tree_options(size, seed)).fit(labelled)
 
 
-def _run_fits(training: DataFrame, by: tuple[str, ...], features: Sequence[str], fits: dict, settings: Settings):
+def _run_fits(
+    training: DataFrame, by: tuple[str, ...], features: Sequence[str], fits: dict, settings: Settings
+) -> ModelGroup:
     models = concurrently(training.sparkSession, fits.values(), settings.concurrent_fits)
     return ModelGroup(by, tuple(features), dict(zip(fits, models, strict=True)))
 
@@ -125,5 +128,6 @@ def _tree_options(size: ModelSize, seed: int) -> dict:
         "maxDepth": size.depth,
         "stepSize": size.learning_rate,
         "minInstancesPerNode": size.min_leaf_rows,
+        "minInfoGain": size.min_gain,
         "seed": seed,
     }

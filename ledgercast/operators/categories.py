@@ -18,6 +18,15 @@ from ledgercast.sources.scratch import materialize
 # Ids are never features: a model would learn the label of each account by heart.
 NEVER_FEATURES = ("order_id", "account_id", "client_id")
 
+# Columns that the jobs put beside the features, like all names that start with an underscore.
+RESERVED_NAMES = frozenset(
+    """
+    bill_count depth feature features horizon horizon_index is_loss is_test kept kind ledger log_magnitude
+    max_abs_scaled order_key order_month predicted_class prediction reason recorded_date resolved_orders
+    risk risks sampled scaled_risks sign target trees unseen_features
+    """.split()
+)
+
 
 class MissingFeatureError(ValueError):
     """Orders lack a feature that the encodings or models were fitted on."""
@@ -35,11 +44,12 @@ class Feature:
 def discover_features(orders: DataFrame, excluded: Iterable[str] = ()) -> list[str]:
     """The text columns of the orders, in column order, which is also the order of model inputs."""
     skipped = {name.lower() for name in (*NEVER_FEATURES, *excluded)}
-    return [
-        field.name
-        for field in orders.schema
-        if isinstance(field.dataType, StringType) and field.name.lower() not in skipped
-    ]
+    text_columns = (field.name for field in orders.schema if isinstance(field.dataType, StringType))
+    features = [name for name in text_columns if name.lower() not in skipped]
+    reserved = [name for name in features if name.lower() in RESERVED_NAMES or name.startswith("_")]
+    if reserved:
+        raise ValueError(f"The features {reserved} have reserved names; rename or exclude them")
+    return features
 
 
 def feature_number(features: Sequence[str]) -> Column:

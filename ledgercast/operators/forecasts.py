@@ -53,8 +53,8 @@ def rejected_orders(orders: DataFrame, window: DateWindow) -> DataFrame:
 def pack_uploads(wide: DataFrame, horizons: int) -> DataFrame:
     """Wide forecasts as an uploads frame. NaN and infinite scores become null."""
     return wide.select(
-        "upload_id",
-        "uploaded_at",
+        F.col("upload_id").cast("bigint"),
+        F.col("uploaded_at").cast("timestamp_ntz"),
         "order_id",
         "account_id",
         key_defect().isNull().alias("valid"),

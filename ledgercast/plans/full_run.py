@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +22,9 @@ from ledgercast.sources.versions import Versioned
 def run_stages(spark: SparkSession, source: Source, settings: Settings, stop_after: str | None = None) -> list[str]:
     """Run the stages that have not finished in ``settings.output_dir``, and return their names.
 
-    Stages hand over data only through stored outputs, and each is recorded once its outputs are
-    published. The record holds for one set of settings; a run with others starts from the beginning.
+    Stages hand over data only through stored outputs, and each is recorded with its settings once its
+    outputs are published. If those settings change, it runs again, and so does every later stage. A new
+    forecast window therefore keeps the labels and the models.
     """
     portfolio = LabelledPortfolio(spark, source, settings)
     portfolio.check_sources()
@@ -29,14 +32,14 @@ def run_stages(spark: SparkSession, source: Source, settings: Settings, stop_aft
     if stop_after is not None and stop_after not in stages:
         raise ValueError(f"stop_after must be one of {list(stages)}")
     progress = Versioned(portfolio.outputs.folder / "progress")
-    resumed = progress.exists() and progress.record()["settings"] == settings.to_dict()
-    finished = progress.record()["finished"] if resumed else []
-    started = []
+    recorded = progress.record()["finished"] if progress.exists() else []
+    finished, started = [], []
     for name, stage in stages.items():
-        if name not in finished:
+        finished.append({"stage": name, "settings": _deciding_settings(name, settings)})
+        if finished != recorded[: len(finished)]:
             stage()
             started.append(name)
-            progress.publish({"settings": settings.to_dict(), "finished": finished + started})
+            progress.publish({"finished": finished})
         if name == stop_after:
             break
     return started
@@ -92,6 +95,15 @@ def _stages(portfolio: LabelledPortfolio) -> dict[str, Callable[[], object]]:
     }
 
 
+def _deciding_settings(stage: str, settings: Settings) -> dict[str, Any]:
+    """The settings that a stage's outputs depend on. A window that runs to today changes every day."""
+    values = settings.to_dict()
+    for window in (values["label_window"], values["forecast_window"]):
+        window["end"] = window["end"] or date.today().isoformat()
+    ignored = {"output_dir", "concurrent_fits"} | (set() if stage == "scoring" else {"forecast_window"})
+    return {name: value for name, value in values.items() if name not in ignored}
+
+
 def _entries(spark: SparkSession, output: str, parts: list) -> DataFrame:
     """One row per entry that is found in storage."""
     if output == "models":

@@ -1,7 +1,8 @@
 """Bringing stored risks and encodings up to date from the rows that were loaded since the last time.
 
 Each table records the latest ``loaded_at`` that it covers, in the same commit as its rows. A refresh
-reads only what came after that, so running it twice changes nothing.
+reads only what came after that, so running it twice changes nothing. This presumes that the sources
+receive whole loads, in the order of their ``loaded_at``.
 """
 
 from __future__ import annotations

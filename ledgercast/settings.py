@@ -22,12 +22,13 @@ class DateWindow:
 
 @dataclass(frozen=True)
 class ModelSize:
-    """The size of one boosted-tree model."""
+    """The size of one boosted-tree model. A split needs ``min_leaf_rows`` on each side, and ``min_gain``."""
 
     trees: int
     depth: int
     learning_rate: float = 0.1
     min_leaf_rows: int = 20
+    min_gain: float = 0.0
 
 
 @dataclass(frozen=True)

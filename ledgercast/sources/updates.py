@@ -48,8 +48,7 @@ def merge_uploads(table: Table, offered: DataFrame, keep_latest: bool, **propert
     ``replaced_at`` tells when the row that had to give way was uploaded.
     """
     if not table.exists():
-        never = F.lit(None).cast(offered.schema["uploaded_at"].dataType)
-        table.replace(offered.withColumn("replaced_at", never), **properties)
+        table.replace(offered.withColumn("replaced_at", F.lit(None).cast("timestamp_ntz")), **properties)
         return
     key = list(RESULT_KEY)
     offered = materialize(offered)

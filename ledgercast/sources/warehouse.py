@@ -24,7 +24,7 @@ class Warehouse:
     """Connection settings.
 
     Attributes:
-        url: The JDBC URL. Every executor must be able to reach it.
+        url: The JDBC URL. Every executor must be able to reach it, and its jar must be on the class path.
         options: Spark JDBC options and connection properties, such as ``user`` and ``password``.
         connections: The most connections that one read or write opens at a time.
     """

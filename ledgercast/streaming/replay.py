@@ -37,15 +37,15 @@ def replay(
     streams = {name: read_stream(spark, (landing / name).path, rows.schema) for name, rows in history.items()}
     for period in range(periods):
         for name in history:
-            files = waiting / name / f"period={period}"
+            files = waiting / name / f"arrival_period={period}"
             if files.exists():
                 files.publish_as(landing / name / f"period-{period}")
         start(streams).awaitTermination()
 
 
 def _cut(rows: DataFrame, table: str, folder: Location, periods: int) -> None:
-    dated = rows.withColumn("period", arrival_periods(rows, arrival_column(table), periods))
-    dated.write.partitionBy("period").parquet(folder.path)
-    if not (folder / "period=0").exists():
+    dated = rows.withColumn("arrival_period", arrival_periods(rows, arrival_column(table), periods))
+    dated.write.partitionBy("arrival_period").parquet(folder.path)
+    if not (folder / "arrival_period=0").exists():
         # An empty history still delivers a file, so that the job gets a batch and creates its table.
-        rows.limit(0).write.parquet((folder / "period=0").path)
+        rows.limit(0).write.parquet((folder / "arrival_period=0").path)

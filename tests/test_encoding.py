@@ -28,6 +28,13 @@ def test_only_text_columns_other_than_ids_are_features(spark):
     assert categories.discover_features(orders, excluded=["SKIP"]) == ["b", "A"]
 
 
+def test_a_feature_must_not_be_named_like_a_working_column(spark):
+    orders = frame(spark, "order_id string, Sign string, category string", [])
+    with pytest.raises(ValueError, match="Sign"):
+        categories.discover_features(orders)
+    assert categories.discover_features(orders, excluded=["sign"]) == ["category"]
+
+
 def test_null_counts_as_a_category(encoder):
     assert [(feature.name, feature.cardinality) for feature in encoder.features] == [("channel", 2), ("zip.code", 3)]
     assert encoder.selected(cardinality_limit=3) == ["channel"]

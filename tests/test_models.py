@@ -14,7 +14,7 @@ import pytest
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.linalg import Vectors
 
-from ledgercast import Settings
+from ledgercast import DateWindow, Settings
 from ledgercast.models.store import IncompleteModelsError, ModelStore, StoredModels
 from ledgercast.operators.categories import MissingFeatureError
 from ledgercast.plans import datasets, forecasting, full_run, streams, training, validation
@@ -94,6 +94,20 @@ def test_a_resumed_run_writes_only_what_was_missing(spark, source, settings, run
     assert full_run.run_stages(spark, source, settings) == []
 
 
+def test_a_new_forecast_window_keeps_the_models_but_other_settings_do_not(spark, messy, folder):
+    autumn, spring = DateWindow(date(2021, 9, 1), date(2021, 12, 31)), DateWindow(date(2021, 12, 1), date(2022, 5, 31))
+    first = Settings(folder.path, horizons=1, forecast_window=autumn)
+    second = replace(first, forecast_window=spring)
+    stages = full_run.run_stages(spark, messy, first)
+    assert full_run.run_stages(spark, messy, second) == stages[stages.index("scoring") :]
+    portfolios = [LabelledPortfolio(spark, messy, settings) for settings in (first, second)]
+    both_windows = rows(portfolios[0].forecast_orders, "order_id") | rows(portfolios[1].forecast_orders, "order_id")
+    assert rows(portfolios[0].outputs.results.read(), "order_id") == both_windows
+    mobile_only = replace(second, ledgers=("mobile",))
+    assert full_run.run_stages(spark, messy, mobile_only, stop_after="order_risk") == ["order_risk"]
+    assert full_run.run_stages(spark, messy, mobile_only, stop_after="encodings") == ["encodings"]
+
+
 def test_forecasts_are_whole_cents_and_tell_losses_apart(forecasts, expected):
     assert set(forecasts.predicted_class) == {0, 1}
     assert np.isfinite(forecasts.predicted_amount).all()
