@@ -10,7 +10,7 @@ from pathlib import Path
 
 from ledgercast.plans.catalog import all_jobs
 from ledgercast.plans.full_run import run_stages
-from ledgercast.session import start_session
+from ledgercast.runtime.session import start_session
 from ledgercast.settings import Settings
 
 
@@ -40,8 +40,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = parser.parse_args(argv)
     if arguments.job == "list":
-        for name, job in sorted(all_jobs().items()):
-            print(f"{name:34}{job.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:34}{job.__doc__.splitlines()[0]}" for name, job in sorted(all_jobs().items())))
         return
     settings = read_settings(arguments)
     if not arguments.source:

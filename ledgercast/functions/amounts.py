@@ -1,7 +1,8 @@
 """Money, loss labels and the transformations between amounts and regression targets.
 
 Money travels as whole cents in a ``bigint``. Sums are exact, so they do not depend on the partitioning,
-and cost a fraction of what Spark's wide decimals do. They hold up to 9 * 10^16 currency units.
+and cost a fraction of what Spark's wide decimals do. They hold 9 * 10^16 currency units, which is enough
+for all the money in a ledger. Sums that count an account once per order need :func:`exact_sum`.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 POS, NEG = "POS", "NEG"
 SIGNS = (POS, NEG)
 
+_LOW_BITS = 22
+
 
 def to_cents(amount: Column) -> Column:
     """An amount with at most two decimals as whole cents."""
@@ -28,6 +31,16 @@ def cents_as_money(cents: Column) -> Column:
     return (cents * F.expr("0.01BD")).cast("decimal(28,2)")
 
 
+def exact_sum(cents: str) -> str:
+    """SQL for the sum of a ``bigint`` as a decimal, good for 10^12 rows and a total of 10^25.
+
+    A reseller's risk, added once for each of its orders, outgrows a ``bigint`` on large data. The high
+    and the low bits are therefore summed apart, and become a decimal only once per group.
+    """
+    high, low = f"sum(shiftright({cents}, {_LOW_BITS}))", f"sum(({cents}) & {2**_LOW_BITS - 1})"
+    return f"(CAST({high} AS DECIMAL(38, 0)) * {2**_LOW_BITS} + {low})"
+
+
 def finite_or_null(value: Column) -> Column:
     """Null in place of NaN and the infinities. Spark orders NaN above infinity, so one test does."""
     return F.when(F.abs(value) < float("inf"), value)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.keys import quoted
 from ledgercast.models.scoring import ModelGroup, predict_classes
-from ledgercast.session import shuffle_partitions
+from ledgercast.runtime.session import shuffle_partitions
 
 
 def permutation_importance(holdout: DataFrame, classifiers: ModelGroup, seed: int) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.ml.regression import GBTRegressionModel
 from ledgercast.functions.amounts import SIGNS
 from ledgercast.models.scoring import ModelGroup, TwoStageModel
 from ledgercast.operators.labels import REGRESSOR_GROUP, TARGET
-from ledgercast.session import concurrently
-from ledgercast.sources.files import Location
+from ledgercast.runtime.files import Location
+from ledgercast.runtime.session import concurrently
 from ledgercast.sources.tables import Table
 from ledgercast.sources.versions import Versioned
 

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from ledgercast.functions.amounts import SIGNS
 from ledgercast.models.scoring import ModelGroup, feature_vector
 from ledgercast.operators.labels import REGRESSOR_GROUP, TARGET, class_balance
-from ledgercast.session import concurrently, shuffle_partitions
+from ledgercast.runtime.scratch import materialize
+from ledgercast.runtime.session import concurrently, shuffle_partitions
 from ledgercast.settings import ModelSize, Settings
-from ledgercast.sources.scratch import materialize
 
 # Below this many rows a task costs more to start than to run.
 MIN_ROWS_PER_TASK = 10_000
@@ -39,7 +39,7 @@ def lay_out(rows: DataFrame, by: Sequence[str], orders: int) -> DataFrame:
     Every fit then scans only its own folder, without a shuffle. Trees sample their split points by
     position, so the fixed order also makes fits repeatable. ``orders`` is roughly the rows per model.
     """
-    parts = min(max(math.ceil(orders / MIN_ROWS_PER_TASK), 1), shuffle_partitions(rows.sparkSession))
+    parts = min(max(math.ceil(orders / MIN_ROWS_PER_TASK), 2), shuffle_partitions(rows.sparkSession))
     arranged = rows.repartition(parts, "order_id").sortWithinPartitions(*by, "order_id")
     return materialize(arranged, partition_by=by, keep_order=True)
 

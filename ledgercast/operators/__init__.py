@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
+"""Transformations from DataFrames to DataFrames. Some first measure their input, or write an intermediate result."""

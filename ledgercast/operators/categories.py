@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType
 from ledgercast.functions.dates import day_of, month_of
 from ledgercast.functions.keys import quoted
 from ledgercast.operators.joins import broadcast_if_small
-from ledgercast.sources.scratch import materialize
+from ledgercast.runtime.scratch import materialize
 
 # Ids are never features: a model would learn the label of each account by heart.
 NEVER_FEATURES = ("order_id", "account_id", "client_id")

@@ -12,13 +12,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from ledgercast.functions.amounts import exact_sum
 from ledgercast.functions.horizons import at_horizon, element, horizon_array, per_horizon
 from ledgercast.functions.keys import quoted
 from ledgercast.operators.categories import Feature, MissingFeatureError, measure_features, per_feature
 from ledgercast.operators.joins import find_hot_keys, lookup
 from ledgercast.operators.relational import drop_duplicate_columns
-from ledgercast.sources.scratch import materialize
+from ledgercast.runtime.scratch import materialize
 
 LOSS_RATE, MEAN_RISK = "loss_rate", "mean_risk"
 CATEGORY_KEY = ("feature", "category")
@@ -35,6 +37,8 @@ def category_totals(
     ``orders`` carries ``risks``. A missing risk adds 0 to the total but counts as a loss. ``weight`` is
     an SQL expression; a weight of -1 takes an order back out.
     """
+    in_bigints = isinstance(orders.schema["risks"].dataType.elementType, LongType)
+    risk_total = exact_sum("_risk{index}") if in_bigints else "sum(_risk{index})"
     parts = {"_rows": F.expr(weight)}
     for index in range(horizons):
         parts[f"_risk{index}"] = F.expr(f"{weight} * coalesce(risks[{index}], 0)")
@@ -44,7 +48,7 @@ def category_totals(
         .groupBy(*CATEGORY_KEY)
         .agg(
             F.expr("sum(_rows) AS row_count"),
-            horizon_array("sum(_risk{index})", horizons).alias("risk_totals"),
+            horizon_array(risk_total, horizons).alias("risk_totals"),
             horizon_array("sum(_loss{index})", horizons).alias("loss_counts"),
             *more,
         )

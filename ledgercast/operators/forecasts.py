@@ -25,8 +25,8 @@ from ledgercast.functions.horizons import (
 from ledgercast.functions.keys import RESULT_KEY, fold_key, key_defect, result_key
 from ledgercast.operators.joins import HotKeys, lookup
 from ledgercast.operators.relational import duplicate_keys, keep_unambiguous
+from ledgercast.runtime.scratch import materialize
 from ledgercast.settings import DateWindow
-from ledgercast.sources.scratch import materialize
 
 INSERTED, REPEAT, CONFLICT, INVALID = "inserted", "repeat", "conflict", "invalid"
 EXPOSURE_COLUMNS = ("forecasts", "predicted_losses", "expected_gain", "expected_loss")
@@ -78,7 +78,7 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
     return _one_per_key(uploads, "max_by")
 
 
-def judge_uploads(uploads: DataFrame, stored: DataFrame | None) -> DataFrame:
+def with_statuses(uploads: DataFrame, stored: DataFrame | None) -> DataFrame:
     """Add each upload's ``status``, given the ``stored`` uploads that already hold their keys.
 
     The earliest upload of a free key is inserted. Any other is a repeat if all its scores equal those

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.operators.joins import find_hot_keys, lookup
 from ledgercast.operators.relational import union_all
-from ledgercast.sources.scratch import materialize
+from ledgercast.runtime.scratch import materialize
 
 
 def follow_chains(successors: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions.keys import quoted
-from ledgercast.session import shuffle_partitions
+from ledgercast.runtime.session import shuffle_partitions
 
 HotKeys = Mapping[int, int]
 """For the hash of each hot key, the number of pieces that its rows are split into."""

@@ -45,7 +45,7 @@ def mark_outliers(pool: DataFrame, horizons: int, bound: float) -> DataFrame:
     """Add ``scaled_risks``, their ``max_abs_scaled``, and ``kept``: known and within the bound throughout.
 
     Risks are robustly scaled per horizon. That is done in cents, where medians and quartiles are exact,
-    so an order right on the bound is judged the same on every run.
+    so an order right on the bound is treated the same on every run.
     """
     values = per_horizon(pool, horizons).select("horizon", at_horizon("risks").alias("value"))
     statistics = robust_scalers(values, ["horizon"], unit=100.0)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.functions.amounts import SIGNS, branch_of, to_cents
+from ledgercast.functions.amounts import SIGNS, branch_of, exact_sum, to_cents
 from ledgercast.functions.horizons import all_horizons
 from ledgercast.functions.keys import quoted
 from ledgercast.operators.ordered import exact_quantiles
@@ -95,7 +95,8 @@ def amount_ratios(outcomes: DataFrame, horizons: int) -> DataFrame:
     """
 
     def captured(condition: str) -> str:
-        return f"try_divide(sum(IF({condition}, predicted_amount, NULL)), sum(IF({condition}, cents, NULL)) / 100)"
+        actual = exact_sum(f"IF({condition}, cents, NULL)")
+        return f"try_divide(sum(IF({condition}, predicted_amount, NULL)), CAST({actual} AS DOUBLE) / 100)"
 
     ratios = (
         outcomes.withColumn("cents", to_cents(F.col("risk")))

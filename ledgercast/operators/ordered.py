@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgercast.operators.joins import broadcast_if_small
-from ledgercast.sources.scratch import materialize
+from ledgercast.runtime.scratch import materialize
 
 SLICE = "_slice"
 

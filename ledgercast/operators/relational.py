@@ -77,10 +77,12 @@ def exclude_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFr
 
 
 def arrival_periods(rows: DataFrame, time: str, periods: int) -> Column:
-    """Which of ``periods`` equal spans of the ``time`` column a row falls in, from 0. Null times come first."""
+    """Number ``periods`` runs of days from 0, each with about as many rows. Null times come first."""
     day = f"unix_date(CAST({time} AS DATE))"
-    first, last = rows.selectExpr(f"coalesce(min({day}), 0)", f"coalesce(max({day}), 0)").first()
-    return F.expr(f"coalesce(({day} - {first}L) * {periods} DIV {last - first + 1}, 0)")
+    shares = ", ".join(f"{period / periods!r}D" for period in range(1, periods + 1))
+    last_days = rows.selectExpr(f"percentile_approx({day}, array({shares}), 100)").first()[0] or []
+    passed = " + ".join(["0", *(f"CAST({day} > {last} AS INT)" for last in last_days[:-1])])
+    return F.expr(f"coalesce({passed}, 0)")
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.operators.joins import broadcast_if_small
 from ledgercast.operators.ordered import SLICE, rows_at_ranks
-from ledgercast.session import shuffle_partitions
+from ledgercast.runtime.session import shuffle_partitions
 
 
 @dataclass(frozen=True)

@@ -13,11 +13,11 @@ from ledgercast.operators.accounts import attach_fixed_accounts, fixed_candidate
 from ledgercast.operators.graph import connected_components, follow_chains
 from ledgercast.operators.joins import lookup
 from ledgercast.plans.portfolio import Portfolio
-from ledgercast.session import concurrently
+from ledgercast.runtime.scratch import materialize
+from ledgercast.runtime.session import concurrently
 from ledgercast.settings import DEFAULTS, Settings
 from ledgercast.sources.inputs import Source
 from ledgercast.sources.schemas import ORDER_TABLES
-from ledgercast.sources.scratch import materialize
 
 
 def resolve_order_accounts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

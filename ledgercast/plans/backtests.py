@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.functions.amounts import cents_as_money, log_magnitude, sign_label
+from ledgercast.functions.amounts import cents_as_money, exact_sum, log_magnitude, sign_label
 from ledgercast.operators import metrics
 from ledgercast.operators.forecasts import attach_real_risks, first_uploads, outcomes_by_horizon
 from ledgercast.operators.joins import find_hot_keys
@@ -14,10 +14,10 @@ from ledgercast.operators.ordered import running_totals
 from ledgercast.operators.scaling import attach_scalers, scaled
 from ledgercast.plans.portfolio import Portfolio
 from ledgercast.plans.publishing import with_month_and_channel
-from ledgercast.session import concurrently
+from ledgercast.runtime.scratch import materialize
+from ledgercast.runtime.session import concurrently
 from ledgercast.settings import DEFAULTS, Settings
 from ledgercast.sources.inputs import Source
-from ledgercast.sources.scratch import materialize
 
 
 def forecast_outcomes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,8 +87,8 @@ def refusal_cutoff_curve(spark: SparkSession, source: Source, settings: Settings
     steps = {
         "refused": "count(*)",
         "refused_losses": "count_if(risk_cents < 0)",
-        "loss_avoided": "sum(greatest(-risk_cents, 0))",
-        "gain_forgone": "sum(greatest(risk_cents, 0))",
+        "loss_avoided": exact_sum("greatest(-risk_cents, 0)"),
+        "gain_forgone": exact_sum("greatest(risk_cents, 0)"),
     }
     at_cutoff = (
         outcomes(Portfolio(spark, source, settings))

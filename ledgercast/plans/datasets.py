@@ -14,9 +14,9 @@ from ledgercast.operators.labels import REGRESSOR_GROUP, TARGET
 from ledgercast.operators.sampling import draw_holdout, draw_sample
 from ledgercast.operators.scaling import apply_scalers, minmax_scalers
 from ledgercast.plans.portfolio import Portfolio
+from ledgercast.runtime.scratch import materialize
 from ledgercast.settings import DEFAULTS, Settings
 from ledgercast.sources.inputs import Source
-from ledgercast.sources.scratch import materialize
 
 
 def labelled_orders(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,12 +49,12 @@ def balanced_signed_sample(spark: SparkSession, source: Source, settings: Settin
 
 def trim_outlier_orders(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Mark the orders that classifiers skip because their risk is missing or extreme at some horizon."""
-    return _judged_orders(Portfolio(spark, source, settings)).select("order_id", "max_abs_scaled", "kept")
+    return _marked_orders(Portfolio(spark, source, settings)).select("order_id", "max_abs_scaled", "kept")
 
 
 def scaled_risk_targets(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The kept orders' risk in three forms: as a loss label, robustly scaled, and scaled from 0 to 1."""
-    kept = _judged_orders(Portfolio(spark, source, settings)).where("kept")
+    kept = _marked_orders(Portfolio(spark, source, settings)).where("kept")
     targets = labels.labels_by_horizon(kept, settings.horizons).select(
         "order_id",
         "horizon",
@@ -68,9 +68,9 @@ def scaled_risk_targets(spark: SparkSession, source: Source, settings: Settings
 
 def holdout_split(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The hold-outs that training uses: ``class_test`` for all classifiers, ``amount_test`` per regressor."""
-    judged = _judged_orders(Portfolio(spark, source, settings))
-    rows = labels.labels_by_horizon(judged, settings.horizons)
-    for_classifiers = draw_holdout(judged, settings.holdout_percent, settings.seed, among="kept")
+    marked = _marked_orders(Portfolio(spark, source, settings))
+    rows = labels.labels_by_horizon(marked, settings.horizons)
+    for_classifiers = draw_holdout(marked, settings.holdout_percent, settings.seed, among="kept")
     for_regressors = draw_holdout(rows, settings.holdout_percent, settings.seed, REGRESSOR_GROUP)
     split = for_regressors.mark(for_classifiers.mark(rows, "class_test"), "amount_test")
     return split.select("order_id", "horizon", "sign", "kept", "class_test", "amount_test")
@@ -80,8 +80,8 @@ def class_weights(spark: SparkSession, source: Source, settings: Settings = DEFA
     """The class balance per horizon before and after trimming, with the weight that evens it out."""
     group = ["population", "horizon"]
     populations = F.expr("explode(array('all', 'kept'))")
-    judged = _judged_orders(Portfolio(spark, source, settings)).withColumn("population", populations)
-    rows = labels.labels_by_horizon(judged.where("population = 'all' OR kept"), settings.horizons)
+    marked = _marked_orders(Portfolio(spark, source, settings)).withColumn("population", populations)
+    rows = labels.labels_by_horizon(marked.where("population = 'all' OR kept"), settings.horizons)
     return (
         all_horizons(spark, settings.horizons)
         .withColumn("population", populations)
@@ -143,7 +143,7 @@ def _fit_scalers(portfolio: Portfolio) -> DataFrame:
     return labels.regressor_scalers(portfolio.pool, portfolio.horizons, portfolio.encoder, portfolio.selected_features)
 
 
-def _judged_orders(portfolio: Portfolio) -> DataFrame:
+def _marked_orders(portfolio: Portfolio) -> DataFrame:
     return labels.mark_outliers(portfolio.labels, portfolio.horizons, portfolio.settings.outlier_bound)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgercast.functions.amounts import from_cents, sign_label
+from ledgercast.functions.amounts import exact_sum, from_cents, sign_label
 from ledgercast.functions.dates import month_of
 from ledgercast.functions.horizons import per_horizon
 from ledgercast.operators.billing import risk_by_horizon
@@ -26,7 +26,7 @@ def vintage_loss_curves(spark: SparkSession, source: Source, settings: Settings
             F.expr("count(risk_cents) AS known_orders"),
             F.expr("count_if(risk_cents < 0) AS loss_orders"),
             F.expr("try_divide(count_if(risk_cents < 0), count(risk_cents)) AS loss_rate"),
-            F.expr("try_divide(sum(risk_cents), 100 * count(risk_cents)) AS mean_risk"),
+            F.expr(f"try_divide({exact_sum('risk_cents')}, 100D * count(risk_cents)) AS mean_risk"),
         )
     )
 

@@ -18,12 +18,12 @@ from ledgercast.operators.encoding import Encoder, category_totals, with_encodin
 from ledgercast.operators.forecasts import accepted_orders, pack_uploads
 from ledgercast.operators.joins import HotKeys, find_hot_keys, lookup
 from ledgercast.operators.relational import fold_ids, keep_unambiguous
-from ledgercast.session import concurrently
+from ledgercast.runtime.scratch import materialize
+from ledgercast.runtime.session import concurrently
 from ledgercast.settings import DEFAULTS, Settings
 from ledgercast.sources.inputs import Source, read_source
 from ledgercast.sources.outputs import Outputs
 from ledgercast.sources.schemas import ORDER_TABLES
-from ledgercast.sources.scratch import materialize
 
 
 class Portfolio:

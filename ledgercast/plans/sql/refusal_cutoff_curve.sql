@@ -1,6 +1,7 @@
 -- What refusing every forecast up to each cut-off would have avoided and forgone.
 WITH exact AS (
-    SELECT horizon, predicted_amount + 0 AS cutoff, CAST(risk AS DECIMAL(28, 2)) AS risk FROM forecast_outcomes)
+    SELECT horizon, predicted_amount + 0 AS cutoff, account.risk
+    FROM forecast_outcomes JOIN exact_account_risk account USING (account_id, horizon))
 SELECT DISTINCT horizon, cutoff,
        count(*) OVER refusing AS refused,
        count(*) FILTER (risk < 0) OVER refusing AS refused_losses,

@@ -20,10 +20,10 @@ from ledgercast.operators.relational import union_all
 from ledgercast.operators.sampling import Draw, draw_holdout, draw_sample
 from ledgercast.plans.labelling import LabelledPortfolio
 from ledgercast.plans.portfolio import Portfolio
-from ledgercast.session import concurrently
+from ledgercast.runtime.scratch import materialize
+from ledgercast.runtime.session import concurrently
 from ledgercast.settings import DEFAULTS, Settings
 from ledgercast.sources.inputs import Source
-from ledgercast.sources.scratch import materialize
 from ledgercast.sources.tables import Table
 
 CLASSIFIER_REPORT, REGRESSOR_REPORT, SYSTEM_REPORT = REPORTS = ("Classifiers", "Regressors", "Complete_System")

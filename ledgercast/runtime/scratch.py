@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.functions.keys import quoted
-from ledgercast.sources.files import Location, ScratchFolder
+from ledgercast.runtime.files import Location, ScratchFolder
 
 _short_lived: ContextVar[list[ScratchFolder]] = ContextVar("short_lived_scratch")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from ledgercast.functions.horizons import LOSS_RATE_SUFFIX, pack, widen
 from ledgercast.operators.categories import Feature, feature_number, measure_features
 from ledgercast.operators.encoding import CATEGORY_KEY, LOSS_RATE, MEAN_RISK, Encoder, with_encodings
-from ledgercast.sources.files import Location
+from ledgercast.runtime.files import Location
 from ledgercast.sources.tables import Table
 
 

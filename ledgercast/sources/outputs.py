@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from ledgercast.runtime.files import Location
+from ledgercast.runtime.scratch import shared_folder
 from ledgercast.settings import Settings
-from ledgercast.sources.files import Location
 from ledgercast.sources.reports import Report
 from ledgercast.sources.results import ResultTables
-from ledgercast.sources.scratch import shared_folder
 from ledgercast.sources.tables import Table
 
 

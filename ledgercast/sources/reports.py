@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgercast.functions.amounts import round_metric
 from ledgercast.functions.horizons import horizon_names
 from ledgercast.functions.keys import quoted
-from ledgercast.sources.files import Location
+from ledgercast.runtime.files import Location
 from ledgercast.sources.versions import Versioned
 
 _FORMAT = {"sep": ";", "header": "true"}

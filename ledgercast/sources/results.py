@@ -8,9 +8,9 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ledgercast.functions.horizons import AMOUNT_SUFFIX, CLASS_SUFFIX, horizon_names
 from ledgercast.functions.keys import RESULT_KEY, result_key
-from ledgercast.operators.forecasts import CONFLICT, INSERTED, INVALID, judge_uploads, widen_scores
+from ledgercast.operators.forecasts import CONFLICT, INSERTED, INVALID, widen_scores, with_statuses
 from ledgercast.operators.relational import any_row
-from ledgercast.sources.files import Location
+from ledgercast.runtime.files import Location
 from ledgercast.sources.tables import Table
 
 _IDS = ["order_id", "account_id"]
@@ -29,7 +29,7 @@ def result_schema(horizons: int, suffix: str) -> StructType:
 class ResultTables:
     """Two tables that must agree, although they cannot be written in one step.
 
-    A load is first judged and added to the ``log``, which settles for good which row holds each key.
+    A load is first checked and added to the ``log``, which settles for good which row holds each key.
     Each table then copies its part of the log and notes how far it got. After a stop, the table that
     is behind catches up from the same rows, whatever is offered next.
     """
@@ -55,13 +55,13 @@ class ResultTables:
         self.verify()
 
     def stage(self, uploads: DataFrame) -> None:
-        """Judge uploads against everything loaded before, and add them to the log with their status."""
+        """Check uploads against everything loaded before, and add them to the log with their status."""
         logged_horizons = self.log.properties.get("horizons", self.horizons)
         if logged_horizons != self.horizons:
             raise ValueError(f"The result tables hold {logged_horizons} horizons, not {self.horizons}")
         self.create()
         stored = self.log.read().where(F.col("status") == INSERTED) if self.log.exists() else None
-        self.log.append(judge_uploads(uploads, stored), horizons=self.horizons)
+        self.log.append(with_statuses(uploads, stored), horizons=self.horizons)
 
     def deliver_amounts(self) -> None:
         self._deliver(self.amounts, [INSERTED], [*_IDS, *horizon_names(self.horizons, AMOUNT_SUFFIX)])

@@ -11,7 +11,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from ledgercast.functions.keys import quoted
 from ledgercast.operators.relational import any_row, duplicate_keys, exclude_keys, union_all
-from ledgercast.sources.files import Location
+from ledgercast.runtime.files import Location
 from ledgercast.sources.versions import Versioned
 
 DELETED = "_deleted"

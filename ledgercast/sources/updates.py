@@ -16,7 +16,7 @@ from ledgercast.functions.keys import RESULT_KEY
 from ledgercast.operators.billing import absorb_bills
 from ledgercast.operators.encoding import CATEGORY_KEY, add_totals, with_encodings
 from ledgercast.operators.relational import restrict_to_keys
-from ledgercast.sources.scratch import materialize
+from ledgercast.runtime.scratch import materialize
 from ledgercast.sources.tables import Table
 
 

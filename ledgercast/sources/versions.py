@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from typing import Any
 
-from ledgercast.sources.files import Location
+from ledgercast.runtime.files import Location
 
 
 class MissingOutputError(LookupError):

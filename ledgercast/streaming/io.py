@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgercast.runtime.scratch import short_lived_scratch
 from ledgercast.sources.schemas import declared_schema
-from ledgercast.sources.scratch import short_lived_scratch
 from ledgercast.sources.tables import Table
 
 # No row is ever too late to count, so state never expires and must not have to fit in memory.

@@ -20,9 +20,9 @@ from ledgercast.operators.accounts import order_verdicts
 from ledgercast.operators.billing import absorb_bills, sum_bills, with_bill_amounts
 from ledgercast.operators.encoding import Encoder, category_totals
 from ledgercast.operators.forecasts import first_uploads, forecast_exposure, pack_uploads
-from ledgercast.operators.joins import lookup
+from ledgercast.operators.joins import broadcast_if_small, lookup
+from ledgercast.runtime.scratch import materialize
 from ledgercast.settings import Settings
-from ledgercast.sources.scratch import materialize
 from ledgercast.sources.tables import DELETED, Table
 from ledgercast.sources.updates import merge_bills, merge_category_totals, merge_uploads
 from ledgercast.streaming.io import has_batch, keep_current
@@ -98,10 +98,12 @@ def maintain_weekly_exposure(
             offered = first_uploads(pack_uploads(new_uploads, settings.horizons))
             merge_uploads(firsts, offered.withColumn("batch", F.lit(batch)), keep_latest=False, batch=batch)
         counted = firsts.read().withColumn("week_start", week_of("uploaded_at"))
-        touched = counted.where(f"batch = {batch}").select(F.explode(F.array("week_start", week_of("replaced_at"))))
-        stale = F.col("week_start").isin([week for (week,) in touched.dropna().distinct().collect()])
-        totals = forecast_exposure(counted.where(stale), settings.horizons, ["week_start"])
-        table.replace(totals.unionByName(table.read().where(~stale)) if table.exists() else totals, batch=batch)
+        weeks = F.explode(F.array("week_start", week_of("replaced_at"))).alias("week_start")
+        stale = broadcast_if_small(counted.where(f"batch = {batch}").select(weeks).distinct())
+        totals = forecast_exposure(counted.join(stale, "week_start", "left_semi"), settings.horizons, ["week_start"])
+        if table.exists():
+            totals = totals.unionByName(table.read().join(stale, "week_start", "left_anti"))
+        table.replace(totals, batch=batch)
 
     return keep_current(table, uploads, update, every)
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgercast.operators.relational import arrival_periods
-from ledgercast.session import concurrently
-from ledgercast.sources.files import Location
+from ledgercast.runtime.files import Location
+from ledgercast.runtime.session import concurrently
 from ledgercast.sources.schemas import arrival_column
 from ledgercast.streaming.io import read_stream
 

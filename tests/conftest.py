@@ -2,8 +2,8 @@ from __future__ import annotations
 
 import pytest
 
-from ledgercast.session import start_session
-from ledgercast.sources.files import Location
+from ledgercast.runtime.files import Location
+from ledgercast.runtime.session import start_session
 from tests import made_up
 from tests.support import Definitions, options
 

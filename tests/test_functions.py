@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -50,6 +50,13 @@ def test_cents_survive_doubles_and_decimals(spark, cents):
     assert evaluate(spark, "bigint", cents, lambda x: amounts.to_cents(amounts.cents_as_money(x))) == cents
 
 
+@FEW_EXAMPLES
+@given(st.lists(st.integers(-(2**63), 2**63 - 1), min_size=1, max_size=50))
+@example([2**63 - 1] * 50)
+def test_an_exact_sum_may_outgrow_a_bigint(spark, cents):
+    assert evaluate(spark, "bigint", [*cents, None], lambda _: F.expr(amounts.exact_sum("x"))) == [sum(cents)]
+
+
 @FEW_EXAMPLES
 @given(CENTS)
 def test_signed_amount_undoes_log_magnitude(spark, cents):

@@ -65,16 +65,16 @@ def test_an_order_is_dropped_whole_if_it_is_on_the_bound_or_unknown_at_any_horiz
     second = [None, 5, 5, 5, 5, 5]
     orders = [(f"O{number}", list(risks)) for number, risks in enumerate(zip(first, second, strict=True))]
     pool = frame(spark, "order_id string, risks array<bigint>", [*orders, ("unbilled", None)])
-    judged = {row.order_id: (row.max_abs_scaled, row.kept) for row in labels.mark_outliers(pool, 2, 5.0).collect()}
-    assert judged["O5"] == (5.0, False)
-    assert judged["O0"] == judged["unbilled"] == (None, False)
-    assert judged["O4"] == (0.6, True)
+    marked = {row.order_id: (row.max_abs_scaled, row.kept) for row in labels.mark_outliers(pool, 2, 5.0).collect()}
+    assert marked["O5"] == (5.0, False)
+    assert marked["O0"] == marked["unbilled"] == (None, False)
+    assert marked["O4"] == (0.6, True)
 
 
 def test_equal_quartiles_scale_risks_by_one_currency_unit(spark):
     orders = [(f"O{number}", [cents]) for number, cents in enumerate([1000] * 8 + [1499, 1500])]
-    judged = labels.mark_outliers(frame(spark, "order_id string, risks array<bigint>", orders), 1, 5.0)
-    assert rows(judged, "max_abs_scaled", "kept") == Counter({(0, True): 8, (4.99, True): 1, (5, False): 1})
+    marked = labels.mark_outliers(frame(spark, "order_id string, risks array<bigint>", orders), 1, 5.0)
+    assert rows(marked, "max_abs_scaled", "kept") == Counter({(0, True): 8, (4.99, True): 1, (5, False): 1})
 
 
 @pytest.fixture

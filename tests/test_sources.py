@@ -8,10 +8,10 @@ import pytest
 
 from ledgercast import Settings
 from ledgercast.plans import labelling
-from ledgercast.sources.files import Location
+from ledgercast.runtime.files import Location
+from ledgercast.runtime.scratch import materialize, shared_folder, short_lived_scratch
 from ledgercast.sources.inputs import read_source
 from ledgercast.sources.schemas import SchemaError, check_schema
-from ledgercast.sources.scratch import materialize, shared_folder, short_lived_scratch
 from ledgercast.sources.warehouse import Warehouse
 from tests.made_up import write_tables
 from tests.support import frame, rows
