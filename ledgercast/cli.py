@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from ledgercast.plans.catalog import all_jobs
 from ledgercast.plans.full_run import run_stages
 from ledgercast.runtime.session import start_session
 from ledgercast.settings import Settings
+from ledgercast.sources.inputs import CATALOG
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -26,7 +30,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--output", help="the folder for stored tables, models and reports")
     parser.add_argument("--settings", type=Path, help="a JSON file with the settings that differ from the defaults")
     parser.add_argument("--full-size", action="store_true", help="train the large models")
-    parser.add_argument("--save", metavar="FOLDER", help="write the job's result to this new folder, not the screen")
+    parser.add_argument("--save", help="a new folder or catalog:TABLE for the job's result, instead of the screen")
     return parser
 
 
@@ -36,6 +40,15 @@ def read_settings(arguments: argparse.Namespace) -> Settings:
     return settings.with_full_size_models() if arguments.full_size else settings
 
 
+def deliver(result: DataFrame, target: str | None) -> None:
+    if not target:
+        result.show(truncate=40)
+    elif target.startswith(CATALOG):
+        result.write.saveAsTable(target.removeprefix(CATALOG))
+    else:
+        result.write.parquet(target)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     arguments = parser.parse_args(argv)
@@ -47,11 +60,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--source is required")
     if arguments.job == "run" and not settings.output_dir:
         parser.error("'run' needs --output, or output_dir in the settings")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ledgercast").setLevel(logging.INFO)
     spark = start_session()
     if arguments.job == "run":
         stages = run_stages(spark, arguments.source, settings)
         print(f"Ran {', '.join(stages)}" if stages else "Every stage had already finished")
-    elif arguments.save:
-        all_jobs()[arguments.job](spark, arguments.source, settings).write.parquet(arguments.save)
     else:
-        all_jobs()[arguments.job](spark, arguments.source, settings).show(truncate=40)
+        deliver(all_jobs()[arguments.job](spark, arguments.source, settings), arguments.save)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
@@ -18,6 +19,8 @@ from ledgercast.settings import DEFAULTS, Settings
 from ledgercast.sources.inputs import Source
 from ledgercast.sources.versions import Versioned
 
+logger = logging.getLogger(__name__)
+
 
 def run_stages(spark: SparkSession, source: Source, settings: Settings, stop_after: str | None = None) -> list[str]:
     """Run the stages that have not finished in ``settings.output_dir``, and return their names.
@@ -37,6 +40,7 @@ def run_stages(spark: SparkSession, source: Source, settings: Settings, stop_aft
     for name, stage in stages.items():
         finished.append({"stage": name, "settings": _deciding_settings(name, settings)})
         if finished != recorded[: len(finished)]:
+            logger.info("Starting the stage %s", name)
             stage()
             started.append(name)
             progress.publish({"finished": finished})

@@ -65,10 +65,6 @@ class Portfolio:
             earlier._tables[name] = rows.where(F.col("loaded_at") < F.lit(day)) if timed else rows
         return earlier
 
-    def prepare(self, *parts: str) -> None:
-        """Build several parts that do not depend on each other side by side."""
-        concurrently(self.spark, [partial(getattr, self, part) for part in parts if part not in vars(self)])
-
     @property
     def orders(self) -> DataFrame:
         return self.table("scoring_orders")
@@ -119,9 +115,8 @@ class Portfolio:
 
     def attach_risks(self, orders: DataFrame, how: str = "left") -> DataFrame:
         """Join orders to the account risk of their own ``account_id``, not the resolved one."""
-        self.check_sources()
-        self.prepare("account_risk", "hot_accounts")
-        return lookup(orders, self.account_risk, ["account_id"], "order_id", how, self.hot_accounts)
+        risks, hot = self._risks_and_hot_accounts()
+        return lookup(orders, risks, ["account_id"], "order_id", how, hot)
 
     def total_categories(self, orders: DataFrame | None = None) -> DataFrame:
         """The category totals of all order rows, or of the given ones."""
@@ -165,10 +160,9 @@ class Portfolio:
         return materialize(labelled.select("order_id", "account_id", *map(quoted, columns), "risks"))
 
     def prepare_training(self) -> None:
-        """Build the pool and the encoder, which both rest on the account risk."""
-        self.check_sources()
-        self.prepare("account_risk", "hot_accounts")
-        self.prepare("pool", "encoder")
+        """Build the pool and the encoder side by side, after the account risk that both rest on."""
+        self._risks_and_hot_accounts()
+        concurrently(self.spark, [lambda: self.pool, lambda: self.encoder])
 
     @cached_property
     def forecast_orders(self) -> DataFrame:
@@ -179,3 +173,7 @@ class Portfolio:
     def uploads(self) -> DataFrame:
         """The staged forecasts."""
         return pack_uploads(self.table("forecast_uploads"), self.horizons)
+
+    def _risks_and_hot_accounts(self) -> tuple[DataFrame, HotKeys]:
+        self.check_sources()
+        return tuple(concurrently(self.spark, [lambda: self.account_risk, lambda: self.hot_accounts]))

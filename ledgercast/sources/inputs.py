@@ -12,7 +12,7 @@ from ledgercast.sources.warehouse import Warehouse
 Source = str | Warehouse
 """A folder that holds ``<table>.parquet``, ``catalog:<database>``, a JDBC URL, or a ``Warehouse``."""
 
-_CATALOG = "catalog:"
+CATALOG = "catalog:"
 
 
 def read_source(spark: SparkSession, source: Source, table: str, horizons: int = DEFAULTS.horizons) -> DataFrame:
@@ -21,8 +21,8 @@ def read_source(spark: SparkSession, source: Source, table: str, horizons: int =
         source = Warehouse(source)
     if isinstance(source, Warehouse):
         rows = source.read(spark, table, split_on=arrival_column(table))
-    elif str(source).startswith(_CATALOG):
-        rows = spark.table(f"{source.removeprefix(_CATALOG)}.{table}")
+    elif str(source).startswith(CATALOG):
+        rows = spark.table(f"{source.removeprefix(CATALOG)}.{table}")
     else:
         rows = spark.read.parquet(f"{source}/{table}.parquet")
     rows = drop_duplicate_columns(rows)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ledgercast.functions.horizons import AMOUNT_SUFFIX, CLASS_SUFFIX, horizon_names
 from ledgercast.functions.keys import RESULT_KEY, result_key
-from ledgercast.operators.forecasts import CONFLICT, INSERTED, INVALID, widen_scores, with_statuses
+from ledgercast.operators.forecasts import CONFLICT, INSERTED, INVALID, REPEAT, widen_scores, with_statuses
 from ledgercast.operators.relational import any_row
 from ledgercast.runtime.files import Location
+from ledgercast.runtime.session import concurrently
 from ledgercast.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 _IDS = ["order_id", "account_id"]
 
 
@@ -49,9 +54,7 @@ class ResultTables:
     def load(self, uploads: DataFrame) -> None:
         """Append new keys, skip identical rows, and quarantine invalid and conflicting ones."""
         self.stage(uploads)
-        self.deliver_amounts()
-        self.deliver_classes()
-        self.deliver_refusals()
+        concurrently(uploads.sparkSession, [self.deliver_amounts, self.deliver_classes, self.deliver_refusals])
         self.verify()
 
     def stage(self, uploads: DataFrame) -> None:
@@ -61,7 +64,9 @@ class ResultTables:
             raise ValueError(f"The result tables hold {logged_horizons} horizons, not {self.horizons}")
         self.create()
         stored = self.log.read().where(F.col("status") == INSERTED) if self.log.exists() else None
-        self.log.append(with_statuses(uploads, stored), horizons=self.horizons)
+        # Scoring a window again repeats all its forecasts. Only staged uploads need their repeats recorded.
+        worth_logging = (F.col("status") != REPEAT) | F.isnotnull("upload_id")
+        self.log.append(with_statuses(uploads, stored).where(worth_logging), horizons=self.horizons)
 
     def deliver_amounts(self) -> None:
         self._deliver(self.amounts, [INSERTED], [*_IDS, *horizon_names(self.horizons, AMOUNT_SUFFIX)])
@@ -70,7 +75,10 @@ class ResultTables:
         self._deliver(self.classes, [INSERTED], [*_IDS, *horizon_names(self.horizons, CLASS_SUFFIX)])
 
     def deliver_refusals(self) -> None:
+        before = self.quarantine.version
         self._deliver(self.quarantine, [INVALID, CONFLICT], ["*"])
+        if refused := self.quarantine.appended_since(before).count():
+            logger.warning("Refused %d forecasts; they are in %s", refused, self.quarantine.location)
 
     def verify(self) -> None:
         """Check that both tables hold the same keys, each once."""

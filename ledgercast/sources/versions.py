@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import logging
 from typing import Any
 
 from ledgercast.runtime.files import Location
 
+logger = logging.getLogger(__name__)
+
 
 class MissingOutputError(LookupError):
     """A stored output was asked for before any job finished writing it."""
@@ -28,13 +31,15 @@ class Versioned:
 
     @property
     def version(self) -> int:
-        """The number of the current version, 0 before the first."""
-        if not self._seen:
-            names = self._records.children()
-            self._seen = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
-        while self._record_file(self._seen + 1).exists():
-            self._seen += 1
-        return self._seen
+        """The number of the current version, 0 before the first. Several threads may ask at once."""
+        version = self._seen
+        if not version:
+            records = (name for name in self._records.children() if name.endswith(".json"))
+            version = max((int(name.removesuffix(".json")) for name in records), default=0)
+        while self._record_file(version + 1).exists():
+            version += 1
+        self._seen = version
+        return version
 
     def exists(self) -> bool:
         return self.version > 0
@@ -48,9 +53,11 @@ class Versioned:
 
     def publish(self, record: dict[str, Any], version: int | None = None) -> None:
         """Make ``record`` the current version. Pass the expected number if it builds on the last one."""
+        version = version or self.version + 1
         draft = self._records.new_child("draft")
         draft.write_text(json.dumps(record, indent=1))
-        draft.publish_as(self._record_file(version or self.version + 1))
+        draft.publish_as(self._record_file(version))
+        logger.info("Published version %d of %s", version, self.location)
 
     def _record_file(self, version: int) -> Location:
         return self._records / f"{version:08d}.json"

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from ledgercast import DateWindow, ModelSize, Settings, cli
+from tests.support import assert_matches
 
 
 def test_settings_survive_json():
@@ -43,6 +44,11 @@ def test_a_job_runs_with_a_settings_file(spark, messy, tmp_path):
     assert (tmp_path / "out" / "order_risk").is_dir()
 
 
+def test_a_result_can_be_saved_as_a_catalog_table(spark, messy, messy_sql):
+    cli.main(["category_domains", "--source", messy, "--save", "catalog:saved_domains"])
+    assert_matches(spark.table("saved_domains").toArrow(), messy_sql.result("category_domains"))
+
+
 def test_a_run_needs_a_place_to_resume_from(messy):
     with pytest.raises(SystemExit):
         cli.main(["run", "--source", messy])

@@ -11,8 +11,11 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Transformer
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from ledgercast import DateWindow, Settings
 from ledgercast.models.store import IncompleteModelsError, ModelStore, StoredModels
@@ -20,7 +23,7 @@ from ledgercast.operators.categories import MissingFeatureError
 from ledgercast.plans import datasets, forecasting, full_run, streams, training, validation
 from ledgercast.plans.labelling import LabelledPortfolio
 from tests.made_up import FEATURES, write_tables
-from tests.support import Definitions, data_folder, options, plan_of, rows
+from tests.support import Definitions, assert_matches, data_folder, options, plan_of, rows
 
 KEY = ["order_id", "horizon"]
 TWO_HORIZONS = Settings(horizons=2)
@@ -132,6 +135,7 @@ def test_forecasting_again_adds_nothing(spark, source, settings, portfolio):
     before = rows(portfolio.outputs.results.read())
     assert rows(forecasting.forecast_orders_job(spark, source, settings)) == before
     assert portfolio.outputs.results.quarantine.read().isEmpty()
+    assert portfolio.outputs.results.log.read().count() == before.total()
 
 
 def test_scoring_is_one_pass_with_one_model_per_row(portfolio, capsys):
@@ -284,3 +288,18 @@ def test_the_callers_own_models_are_routed_by_class(spark, messy):
     never = model("IF(horizon > 0, raise_error('the gain model got a row'), 0)")
     scores = forecasting.route_and_restore_amounts(spark, messy, TWO_HORIZONS, model("1"), (never, model("-1000")))
     assert set(rows(scores, "predicted_class", "branch", "predicted_amount")) == {(1, "NEG", 1.0)}
+
+
+class PandasModel(Transformer):
+    """Stands for a model from another library, which is applied through a pandas UDF."""
+
+    def _transform(self, dataset):
+        return dataset.withColumn("prediction", F.pandas_udf(lambda offer: offer.clip(-5, 5), "double")("offer"))
+
+
+def test_other_kinds_of_model_can_take_the_scorecards_place(spark, messy, messy_sql):
+    place = FEATURES.index("payment_method")
+    examples = [(Vectors.sparse(len(FEATURES), {place: rate}), rate) for rate in (0.0, 1.0)]
+    split_at_half = DecisionTreeClassifier().fit(spark.createDataFrame(examples, ["features", "label"]))
+    scores = forecasting.route_and_restore_amounts(spark, messy, Settings(), split_at_half, (PandasModel(),) * 2)
+    assert_matches(scores.toArrow(), messy_sql.result("route_and_restore_amounts"))

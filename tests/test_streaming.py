@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgercast import Settings
+from ledgercast.operators.billing import LEDGERS, ledger_lines
 from ledgercast.plans import streams
+from ledgercast.sources.tables import Table
 from ledgercast.sources.versions import Versioned
-from ledgercast.streaming import replay
-from tests.support import assert_matches
+from ledgercast.streaming import jobs, replay
+from ledgercast.streaming.io import read_stream, stream_schema
+from tests.made_up import write_tables
+from tests.support import Definitions, assert_matches, frame
 
 JOBS = [
     streams.stream_bill_totals,
@@ -45,3 +52,36 @@ def test_no_row_is_lost_or_counted_twice(spark, messy, messy_sql, tmp_path, monk
             job(spark, messy, settings)
     assert_matches(job(spark, messy, settings).toArrow(), messy_sql.result(job.__name__))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_a_stream_without_history_gives_an_empty_table(spark, tmp_path, job):
+    source = write_tables(tmp_path, {})
+    assert_matches(job(spark, source).toArrow(), Definitions(source).result(job.__name__))
+
+
+def test_a_running_stream_follows_late_and_overriding_lines(spark, folder):
+    schemas = {ledger: stream_schema(f"{ledger}_ledger", horizons=2) for ledger in LEDGERS}
+    for ledger in LEDGERS:
+        (folder / ledger).make_folder()
+    lines = ledger_lines({ledger: read_stream(spark, (folder / ledger).path, schemas[ledger]) for ledger in LEDGERS})
+    table = Table(folder / "risks", key=["account_id"])
+    accounts = frame(spark, "account_id string", [("A1",), ("A2",)])
+    query = jobs.maintain_account_risk(table, lines, accounts, Settings(horizons=2), every="100 milliseconds")
+
+    def risks_after(ledger: str, account: str, month: int, gain: int, loss: int) -> dict:
+        line = (account, date(2022, month, 1), Decimal(gain), Decimal(loss), None, None, None)
+        draft = folder.new_child("draft")
+        frame(spark, schemas[ledger].toDDL(), [line]).write.parquet(draft.path)
+        draft.publish_as(folder / ledger / draft.name)
+        query.processAllAvailable()
+        return dict(table.read().select("account_id", "risks").collect())
+
+    try:
+        assert risks_after("mobile", "A1", 3, -30, 0) == {"A1": [3000, 3000], "A2": None}
+        assert risks_after("mobile", "A1", 4, -30, 100) == {"A1": [3000, -4000], "A2": None}
+        assert risks_after("mobile", "A1", 1, -5, 0) == {"A1": [500, 3500], "A2": None}
+        assert risks_after("fixed", "A1", 9, 0, 7) == {"A1": [-700, -700], "A2": None}
+        assert risks_after("fixed", "unknown", 9, 1, 0) == {"A1": [-700, -700], "A2": None}
+    finally:
+        query.stop()

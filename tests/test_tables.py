@@ -5,9 +5,10 @@ from collections import Counter
 import pytest
 from pyspark.errors import PySparkException
 
+from ledgercast.runtime.session import concurrently
 from ledgercast.sources import tables
 from ledgercast.sources.tables import DELETED, DuplicateKeyError, Table
-from ledgercast.sources.versions import MissingOutputError
+from ledgercast.sources.versions import MissingOutputError, Versioned
 from tests.support import frame, rows
 
 SCHEMA = "name string, value int"
@@ -79,3 +80,10 @@ def test_merging_inserts_updates_and_deletes(spark, monkeypatch, table, rewrite_
 def test_a_second_writer_cannot_take_a_published_version(table):
     with pytest.raises(FileExistsError):
         Table(table.location).publish({}, version=1)
+
+
+def test_threads_agree_on_the_current_version(spark, folder):
+    output = Versioned(folder)
+    for version in range(1, 20):
+        output.publish({})
+        assert set(concurrently(spark, [lambda: output.version] * 8)) == {version}
