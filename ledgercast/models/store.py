@@ -36,6 +36,7 @@ class StoredModels(Versioned):
         self._loaded: dict[str, Transformer] = {}
 
     def save(self, group: ModelGroup, **properties: Any) -> None:
+        """Write the models in their own format, then publish them with their feature order and ``properties``."""
         folder = self.location.new_child("models")
         entries, writes = [], []
         for key, model in group.models.items():
@@ -74,13 +75,14 @@ class ModelStore:
         self.scalers = Table(folder / "scalers", key=[*REGRESSOR_GROUP, "col_name"])
 
     def save(self, model: TwoStageModel) -> None:
+        """Store a whole set, such as models that were trained elsewhere, for the forecasting job to use."""
         self.scalers.replace(model.scalers)
         self.classifiers.save(model.classifiers)
         self.save_regressors(model.regressors)
 
-    def save_regressors(self, regressors: ModelGroup, **properties: Any) -> None:
+    def save_regressors(self, regressors: ModelGroup) -> None:
         """Store regressors and tie them to the current scalers, which a later refit then cannot disturb."""
-        self.regressors.save(regressors, scalers_version=self.scalers.version, **properties)
+        self.regressors.save(regressors, scalers_version=self.scalers.version)
 
     def load(self, horizons: int) -> TwoStageModel:
         """Everything that scoring needs, from storage alone. Refuses an incomplete set."""

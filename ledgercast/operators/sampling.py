@@ -5,7 +5,7 @@ Only the group's cut-off is searched for; each row is then compared with it, so
 neither sorted nor shuffled.
 
 Rows must be unique by ``order_id`` within a group. A row takes no part, and gets a null flag, if it has
-a null in ``by`` or fails the SQL condition ``among``.
+a null there or in ``by``, or fails the SQL condition ``among``.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgercast.functions.keys import quoted
 from ledgercast.operators.joins import broadcast_if_small
 from ledgercast.operators.ordered import SLICE, rows_at_ranks
 from ledgercast.runtime.session import shuffle_partitions
@@ -25,21 +26,18 @@ from ledgercast.runtime.session import shuffle_partitions
 class Draw:
     """A sample or hold-out, known by the last order that each group took."""
 
-    number: str
-    by: tuple[str, ...]
+    lot: dict[str, Column]
+    group: list[str]
     cutoffs: DataFrame
 
     def mark(self, rows: DataFrame, flag: str) -> DataFrame:
         """Add ``flag`` to the rows that were drawn from, or to any frame with the same keys."""
-        rows = rows.withColumn("_draw", F.expr(self.number))
-        if self.by:
-            rows = rows.join(self.cutoffs, list(self.by), "left")
-        else:
-            last_draw, last_order = self.cutoffs.first() or (None, None)
-            rows = rows.withColumns({"_last_draw": F.lit(last_draw), "_last_order": F.lit(last_order)})
         taken = "coalesce(_draw < _last_draw OR (_draw = _last_draw AND order_id <= _last_order), false)"
-        marked = rows.withColumn(flag, F.expr(f"IF(_draw IS NULL, NULL, {taken})"))
-        return marked.drop("_draw", "_last_draw", "_last_order")
+        return (
+            rows.withColumns(self.lot)
+            .join(self.cutoffs, self.group, "left")
+            .selectExpr(*map(quoted, rows.columns), f"IF(_takes_part, {taken}, NULL) AS {flag}")
+        )
 
 
 def draw_sample(rows: DataFrame, size: int, seed: int, by: Sequence[str] = (), among: str = "true") -> Draw:
@@ -53,14 +51,20 @@ def draw_holdout(rows: DataFrame, percent: int, seed: int, by: Sequence[str] = (
 
 
 def _draw(rows: DataFrame, quota: str, purpose: str, by: Sequence[str], among: str) -> Draw:
-    takes_part = " AND ".join([f"({among})", *(f"{name} IS NOT NULL" for name in by)])
-    number = f"xxhash64('{purpose}', {', '.join([*by, 'order_id'])})"
+    keys = [*by, "order_id"]
+    lot = {
+        "_takes_part": F.expr(" AND ".join([f"({among})", *(f"{name} IS NOT NULL" for name in keys)])),
+        "_draw": F.expr(f"xxhash64('{purpose}', {', '.join(keys)})"),
+    }
+    group = [*by, "_takes_part"]
     # Draws are uniform, so their leading bits give even slices, each smaller than a shuffle partition.
     slice_bits = shuffle_partitions(rows.sparkSession).bit_length() + 2
-    sliced = rows.where(takes_part).selectExpr(
-        *by, "order_id", f"{number} AS _draw", f"shiftright({number}, {64 - slice_bits}) AS {SLICE}", "1L AS weight"
+    sliced = (
+        rows.withColumns(lot)
+        .where("_takes_part")
+        .selectExpr(*group, "_draw", "order_id", f"shiftright(_draw, {64 - slice_bits}) AS {SLICE}", "1L AS weight")
     )
-    cutoffs = rows_at_ranks(sliced, by, ["_draw", "order_id"], F.expr(f"array({quota})")).selectExpr(
-        *by, "_draw AS _last_draw", "order_id AS _last_order"
+    cutoffs = rows_at_ranks(sliced, group, ["_draw", "order_id"], F.expr(f"array({quota})")).selectExpr(
+        *group, "_draw AS _last_draw", "order_id AS _last_order"
     )
-    return Draw(f"IF({takes_part}, {number}, NULL)", tuple(by), broadcast_if_small(cutoffs))
+    return Draw(lot, group, broadcast_if_small(cutoffs))

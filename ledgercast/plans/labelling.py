@@ -30,11 +30,13 @@ class LabelledPortfolio(Portfolio):
         self.encodings = StoredEncodings(self.outputs.folder / "encodings")
 
     def store_order_risk(self) -> DataFrame:
+        """Build the per-order risk table from the sources, replacing an earlier one."""
         orders = _orders_with_risks(self)
         wide = orders.select("order_id", "account_id", *widen("risks", self.horizons, convert=from_cents))
         return self.order_risk.replace(wide, horizons=self.horizons)
 
     def store_encodings(self) -> DataFrame:
+        """Fit the encodings on the stored risks, replacing earlier ones."""
         return self.encodings.save(self.total_categories(), self.features, self.horizons)
 
     @cached_property

@@ -9,7 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.functions.keys import quoted
+from ledgercast.functions.keys import fold_key, quoted
 from ledgercast.models.store import ModelStore
 from ledgercast.operators.accounts import resolve_accounts
 from ledgercast.operators.billing import account_risk, ledger_lines
@@ -17,7 +17,7 @@ from ledgercast.operators.categories import discover_features
 from ledgercast.operators.encoding import Encoder, category_totals, with_encodings
 from ledgercast.operators.forecasts import accepted_orders, pack_uploads
 from ledgercast.operators.joins import HotKeys, find_hot_keys, lookup
-from ledgercast.operators.relational import fold_ids, keep_unambiguous
+from ledgercast.operators.relational import ID_COLUMNS, keep_unambiguous
 from ledgercast.runtime.scratch import materialize
 from ledgercast.runtime.session import concurrently
 from ledgercast.settings import DEFAULTS, Settings
@@ -46,7 +46,7 @@ class Portfolio:
         unread = [name for name in names if name not in self._tables]
         reads = [partial(read_source, self.spark, self.source, name, self.horizons) for name in unread]
         for name, rows in zip(unread, concurrently(self.spark, reads), strict=True):
-            self._tables[name] = fold_ids(rows) if self.settings.ignore_id_case else rows
+            self._tables[name] = self._folded(name, rows)
         return [self._tables[name] for name in names]
 
     def table(self, name: str) -> DataFrame:
@@ -174,6 +174,12 @@ class Portfolio:
         """The staged forecasts."""
         return pack_uploads(self.table("forecast_uploads"), self.horizons)
 
+    def _folded(self, table: str, rows: DataFrame) -> DataFrame:
+        columns = [name for name in rows.columns if name.lower() in ID_COLUMNS and self.settings.ignore_id_case]
+        if table == "scoring_orders" and self.settings.ignore_category_case:
+            columns += discover_features(rows, self.settings.excluded_features)
+        return rows.withColumns({name: fold_key(quoted(name)) for name in columns}) if columns else rows
+
     def _risks_and_hot_accounts(self) -> tuple[DataFrame, HotKeys]:
         self.check_sources()
         return tuple(concurrently(self.spark, [lambda: self.account_risk, lambda: self.hot_accounts]))

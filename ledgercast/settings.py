@@ -43,6 +43,7 @@ class Settings:
         forecast_window: Orders recorded in it are scored.
         ledgers: The ledgers to read.
         ignore_id_case: Fold the ids of the sources on reading, as a case-insensitive warehouse would.
+        ignore_category_case: Fold the categories of the orders likewise.
         excluded_features: Text columns of the orders to leave out, besides the ids.
         cardinality_limit: Models use only features with strictly fewer categories.
         outlier_bound: Classifiers skip orders this many interquartile ranges from the median risk.
@@ -59,6 +60,7 @@ class Settings:
     forecast_window: DateWindow = DateWindow(date(2021, 9, 1), date(2022, 12, 31))
     ledgers: tuple[str, ...] = ("mobile", "fixed")
     ignore_id_case: bool = False
+    ignore_category_case: bool = False
     excluded_features: tuple[str, ...] = ()
     cardinality_limit: int = 1_000_000
     outlier_bound: float = 5.0

@@ -69,12 +69,15 @@ class ResultTables:
         self.log.append(with_statuses(uploads, stored).where(worth_logging), horizons=self.horizons)
 
     def deliver_amounts(self) -> None:
+        """Append the logged rows that the amount table still lacks."""
         self._deliver(self.amounts, [INSERTED], [*_IDS, *horizon_names(self.horizons, AMOUNT_SUFFIX)])
 
     def deliver_classes(self) -> None:
+        """Append the logged rows that the class table still lacks."""
         self._deliver(self.classes, [INSERTED], [*_IDS, *horizon_names(self.horizons, CLASS_SUFFIX)])
 
     def deliver_refusals(self) -> None:
+        """Append the invalid and conflicting rows to the quarantine, with their status."""
         before = self.quarantine.version
         self._deliver(self.quarantine, [INVALID, CONFLICT], ["*"])
         if refused := self.quarantine.appended_since(before).count():

@@ -4,7 +4,9 @@ from collections import Counter
 
 import pytest
 
+from ledgercast import Settings
 from ledgercast.operators import categories, encoding
+from ledgercast.plans.encodings import category_domains
 from tests.support import frame, plan_of, rows
 
 FEATURES = ["channel", "zip.code"]
@@ -35,6 +37,11 @@ def test_a_feature_must_not_be_named_like_a_working_column(spark):
     assert categories.discover_features(orders, excluded=["sign"]) == ["category"]
 
 
+def test_spelling_variants_can_be_merged(spark, messy):
+    domains = category_domains(spark, messy, Settings(ignore_category_case=True)).where("feature = 'channel'")
+    assert {category for (category,) in rows(domains, "category")} == {"WEB", "SHOP", "PHONE", "", None}
+
+
 def test_null_counts_as_a_category(encoder):
     assert [(feature.name, feature.cardinality) for feature in encoder.features] == [("channel", 2), ("zip.code", 3)]
     assert encoder.selected(cardinality_limit=3) == ["channel"]
