@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.operators.relational import drop_duplicate_columns
 from ledgercast.settings import DEFAULTS
-from ledgercast.sources.schemas import arrival_column, check_schema
+from ledgercast.sources.schemas import check_schema
 from ledgercast.sources.warehouse import Warehouse
 
 Source = str | Warehouse
@@ -20,7 +20,7 @@ def read_source(spark: SparkSession, source: Source, table: str, horizons: int =
     if isinstance(source, str) and source.startswith("jdbc:"):
         source = Warehouse(source)
     if isinstance(source, Warehouse):
-        rows = source.read(spark, table, split_on=arrival_column(table))
+        rows = source.read(spark, table)
     elif str(source).startswith(CATALOG):
         rows = spark.table(f"{source.removeprefix(CATALOG)}.{table}")
     else:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date, datetime
 from itertools import pairwise
 from uuid import uuid4
 
@@ -26,32 +27,25 @@ class Warehouse:
     Attributes:
         url: The JDBC URL. Every executor must be able to reach it, and its jar must be on the class path.
         options: Spark JDBC options and connection properties, such as ``user`` and ``password``.
-        connections: The most connections that one read or write opens at a time.
+        connections: How many connections one read or write opens at a time.
+        views: For a source table that the warehouse keeps under other names, the ``SELECT`` that gives it.
+        splits: For a source table, SQL predicates that each take one task's share of the rows. Every
+            row must meet exactly one. Needed where no time column spreads the rows evenly.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    views: Mapping[str, str] = field(default_factory=dict)
+    splits: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, table: str, split_on: str) -> DataFrame:
-        """A whole table, read in parallel over equal spans of the time column ``split_on``.
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """A whole table, read in parallel: by its ``splits``, or else over equal spans of a time column.
 
         Spark pushes later filters and projections down to the warehouse.
         """
-        columns = spark.read.jdbc(self.url, table, properties=self._spark_options()).columns
-        spelled = next((name for name in columns if name.lower() == split_on), None)
-        if spelled is None:
-            raise ValueError(f"{table} has no column {split_on} to split its rows on")
-        dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        column = dialect.quoteIdentifier(spelled)
-        first, last = self.query(spark, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").first()
-        steps = range(1, self.connections) if first != last else ()
-        bounds = sorted({first + (last - first) * step / self.connections for step in steps})
-        return self.read_parts(spark, table, _spans(column, bounds))
-
-    def read_parts(self, spark: SparkSession, table: str, predicates: Sequence[str]) -> DataFrame:
-        """A table read by one task per SQL predicate. Every row must meet exactly one of them."""
-        rows = spark.read.jdbc(self.url, table, predicates=list(predicates), properties=self._spark_options())
+        predicates = list(self.splits.get(table) or self._time_spans(spark, table))
+        rows = spark.read.jdbc(self.url, self._relation(table), predicates=predicates, properties=self._spark_options())
         return rows.toDF(*(name.lower() for name in rows.columns))
 
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
@@ -60,7 +54,7 @@ class Warehouse:
 
     def count(self, spark: SparkSession, table: str) -> int:
         """The warehouse's own count of a table's rows."""
-        return int(self.query(spark, f"SELECT CAST(COUNT(*) AS BIGINT) AS n FROM {table}").first()[0])
+        return int(self.query(spark, f"SELECT COUNT(*) AS n FROM {self._relation(table)}").first()[0])
 
     def load_forecasts(self, forecasts: DataFrame, horizons: int) -> dict[str, int]:
         """Append forecasts to both result tables, and return how many rows each table gained.
@@ -98,6 +92,20 @@ class Warehouse:
             with self._transaction(spark) as sql:
                 sql.executeUpdate(f"DROP TABLE {staging}")
 
+    def _relation(self, table: str) -> str:
+        return f"({self.views[table]}) {table}" if table in self.views else table
+
+    def _time_spans(self, spark: SparkSession, table: str) -> list[str]:
+        relation = self._relation(table)
+        columns = spark.read.jdbc(self.url, relation, properties=self._spark_options()).dtypes
+        times = [name for name, kind in columns if kind.startswith(("date", "timestamp"))]
+        if not times:
+            raise ValueError(f"{table} has no time column to split its rows on, so it needs an entry in splits")
+        column = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(times[-1])
+        first, last = self.query(spark, f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {relation}").first()
+        steps = range(1, self.connections) if first != last else ()
+        return _spans(column, sorted({first + (last - first) * step / self.connections for step in steps}))
+
     def _spark_options(self) -> dict[str, str]:
         return {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000", **self.options}
 
@@ -119,9 +127,9 @@ class Warehouse:
             connection.close()
 
 
-def _spans(column: str, bounds: Sequence) -> list[str]:
+def _spans(column: str, bounds: Sequence[date]) -> list[str]:
     """Predicates that cut a time column at ``bounds`` and together take every row once."""
-    times = [f"{{ts '{bound.year:04d}-{bound:%m-%d %H:%M:%S}'}}" for bound in bounds]
+    times = [f"{{{'ts' if isinstance(bound, datetime) else 'd'} '{bound}'}}" for bound in bounds]
     if not times:
         return ["1 = 1"]
     between = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(times)]

@@ -22,6 +22,8 @@ from ledgercast.models.store import IncompleteModelsError, ModelStore, StoredMod
 from ledgercast.operators.categories import MissingFeatureError
 from ledgercast.plans import datasets, forecasting, full_run, streams, training, validation
 from ledgercast.plans.labelling import LabelledPortfolio
+from ledgercast.sources.inputs import read_source
+from ledgercast.sources.schemas import INPUT_TABLES
 from tests.made_up import FEATURES, write_tables
 from tests.support import Definitions, assert_matches, data_folder, options, plan_of, rows
 
@@ -303,3 +305,11 @@ def test_other_kinds_of_model_can_take_the_scorecards_place(spark, messy, messy_
     split_at_half = DecisionTreeClassifier().fit(spark.createDataFrame(examples, ["features", "label"]))
     scores = forecasting.route_and_restore_amounts(spark, messy, Settings(), split_at_half, (PandasModel(),) * 2)
     assert_matches(scores.toArrow(), messy_sql.result("route_and_restore_amounts"))
+
+
+def test_a_run_needs_only_the_required_columns_in_any_case(spark, messy, tmp_path):
+    for name in INPUT_TABLES:
+        table = read_source(spark, messy, name).drop("client_id", "loaded_at", "bill_ref_no", "line_no")
+        table.toDF(*map(str.upper, table.columns)).write.parquet(f"{tmp_path}/{name}.parquet")
+    bare = forecasting.forecast_orders_job(spark, str(tmp_path), Settings(horizons=1))
+    assert rows(bare) == rows(forecasting.forecast_orders_job(spark, messy, Settings(horizons=1)))

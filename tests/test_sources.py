@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from uuid import uuid4
@@ -72,6 +73,19 @@ def test_a_parallel_read_takes_every_row_once(spark, messy, warehouse, kept, tas
     assert rows(copy) == rows(orders)
 
 
+def test_a_warehouse_may_use_its_own_names_and_have_no_load_times(spark, messy, warehouse):
+    ledger = read_source(spark, messy, "mobile_ledger").select("account_id", "bill_date", "total_paid", "balance_due")
+    records = read_source(spark, messy, "mobile_accounts").drop("loaded_at")
+    ledger.toDF("ACCT", "BILLED", "PAID", "DUE").write.jdbc(warehouse.url, "invoices")
+    records.toDF("ORDER_ID", "ACCOUNT_ID").write.jdbc(warehouse.url, "mobile_accounts")
+    view = "SELECT acct AS account_id, billed AS bill_date, paid AS total_paid, due AS balance_due FROM invoices"
+    assert rows(read_source(spark, replace(warehouse, views={"mobile_ledger": view}), "mobile_ledger")) == rows(ledger)
+    with pytest.raises(ValueError, match="splits"):
+        read_source(spark, warehouse, "mobile_accounts")
+    splits = {"mobile_accounts": ["LENGTH(order_id) < 4", "LENGTH(order_id) >= 4", "order_id IS NULL"]}
+    assert rows(read_source(spark, replace(warehouse, splits=splits), "mobile_accounts")) == rows(records)
+
+
 def test_forecasts_reach_both_warehouse_tables_once(spark, warehouse):
     schema = "order_id string, account_id string, mtt_rk_01_c double, mtt_rk_01_r double"
     first = [("O1", "A1", 1.0, -2.5), ("O1", None, None, 4.0), ("O1", "", 0.0, None)]
