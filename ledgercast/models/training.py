@@ -7,7 +7,7 @@ between levels, so several fits run side by side to keep the executors busy.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.ml import Transformer
@@ -33,15 +33,17 @@ def constant_model(value: float) -> Transformer:
     return SQLTransformer(statement=f"SELECT *, {float(value)!r}D AS prediction FROM __THIS__")
 
 
-def lay_out(rows: DataFrame, by: Sequence[str], orders: int) -> DataFrame:
-    """Write model rows once: a folder per model, each in even parts and in a fixed order.
+def lay_out(orders: DataFrame, to_rows: Callable[[DataFrame], DataFrame], by: Sequence[str]) -> DataFrame:
+    """Turn orders into model rows and write them once: a folder per model, in even parts and a fixed order.
 
     Every fit then scans only its own folder, without a shuffle. Trees sample their split points by
-    position, so the fixed order also makes fits repeatable. ``orders`` is roughly the rows per model.
+    position, so the fixed order also makes fits repeatable.
     """
-    parts = min(max(math.ceil(orders / MIN_ROWS_PER_TASK), 2), shuffle_partitions(rows.sparkSession))
-    arranged = rows.repartition(parts, "order_id").sortWithinPartitions(*by, "order_id")
-    return materialize(arranged, partition_by=by, keep_order=True)
+    parts = min(max(math.ceil(orders.count() / MIN_ROWS_PER_TASK), 2), shuffle_partitions(orders.sparkSession))
+    # Orders are shuffled before they become one row per horizon. Spark drops the second repartition
+    # unless ``to_rows`` had to shuffle them again.
+    rows = to_rows(orders.repartition(parts, "order_id")).repartition(parts, "order_id")
+    return materialize(rows.sortWithinPartitions(*by, "order_id"), partition_by=by, keep_order=True)
 
 
 def fit_classifiers(training: DataFrame, features: Sequence[str], settings: Settings) -> ModelGroup:

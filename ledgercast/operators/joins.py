@@ -22,6 +22,7 @@ PIECE_SHARE_OF_A_TASK = 1 / 32
 MIN_HOT_ROWS = 100
 # The hottest keys are split here. Any further one holds under 0.1%, which adaptive execution can split.
 MAX_HOT_KEYS = 1_000
+# How many tasks share the merging of the input partitions' sketches.
 SKETCH_GROUPS = 256
 # The most rows of per-group statistics that are copied to every executor.
 MAX_BROADCAST_ROWS = 100_000
@@ -33,6 +34,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     The sketches are merged in several groups, so no single task receives one from every input partition.
     """
     frequent = f"approx_top_k({_key_hash(key)}, {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
+    # The number of all rows travels along as a null item, which always ranks first.
     everything = "array(struct(CAST(NULL AS BIGINT) AS item, count(*) AS count))"
     counts = dict(
         rows.groupBy(F.spark_partition_id() % SKETCH_GROUPS)
@@ -40,7 +42,7 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
         .selectExpr("inline(counts)")
         .groupBy("item")
         .agg(F.expr("sum(count) AS count"))
-        .orderBy(F.desc("count"))
+        .orderBy(F.desc("count"), "item")
         .take(MAX_HOT_KEYS + 1)
     )
     task = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -119,7 +120,7 @@ def stored_classifier_orders(portfolio: Portfolio) -> DataFrame:
     return _classifier_orders(portfolio).read(portfolio.model_store.classifiers.record()["orders_version"])
 
 
-def classifier_matrix(portfolio: Portfolio, orders: DataFrame, features: list[str]) -> DataFrame:
+def classifier_matrix(portfolio: Portfolio, features: Sequence[str], orders: DataFrame) -> DataFrame:
     """Label, hold-out flag and loss rates of split orders, by horizon."""
     rows = labels.classifier_rows(orders, portfolio.encoder, features)
     return rows.select("order_id", "horizon", "is_loss", "is_test", *map(quoted, features))
@@ -130,7 +131,7 @@ def train_classifiers(portfolio: Portfolio) -> Trained:
     portfolio.prepare_training()
     features, table = portfolio.selected_features, _classifier_orders(portfolio)
     orders = table.replace(split_classifier_orders(portfolio))
-    rows = lay_out(classifier_matrix(portfolio, orders, features), ["horizon"], orders.count())
+    rows = lay_out(orders, partial(classifier_matrix, portfolio, features), ["horizon"])
     models = fit_classifiers(rows.where("NOT is_test"), features, portfolio.settings)
     predictions = predict_classes(rows, models)
 
@@ -190,10 +191,13 @@ def _regressor_matrix(portfolio: Portfolio) -> DataFrame:
         signed = labels.labels_by_horizon(pool, settings.horizons)
         return draw_holdout(signed, settings.holdout_percent, settings.seed, REGRESSOR_GROUP)
 
-    scalers, holdout, orders = concurrently(portfolio.spark, [store_scalers, hold_out, pool.count])
-    split = holdout.mark(labels.regressor_rows(pool, encoder, features, scalers), "is_test")
-    matrix = split.select("order_id", *REGRESSOR_GROUP, TARGET, "is_test", *map(quoted, features))
-    return lay_out(matrix, REGRESSOR_GROUP, orders)
+    scalers, holdout = concurrently(portfolio.spark, [store_scalers, hold_out])
+
+    def to_rows(orders: DataFrame) -> DataFrame:
+        split = holdout.mark(labels.regressor_rows(orders, encoder, features, scalers), "is_test")
+        return split.select("order_id", *REGRESSOR_GROUP, TARGET, "is_test", *map(quoted, features))
+
+    return lay_out(pool, to_rows, REGRESSOR_GROUP)
 
 
 def _classifier_orders(portfolio: Portfolio) -> Table:

@@ -76,7 +76,9 @@ def maintain_encodings(
     """Keep the totals and encodings of every category, against a constant account risk."""
 
     def update(new_orders: DataFrame, batch: int) -> None:
-        labelled = lookup(new_orders, risks.select("account_id", "risks"), ["account_id"], spread_by="order_id")
+        accounts = materialize(new_orders.select("account_id").distinct())
+        needed = risks.select("account_id", "risks").join(accounts, "account_id", "left_semi")
+        labelled = lookup(new_orders, needed, ["account_id"], spread_by="order_id")
         totals = category_totals(labelled, features, settings.horizons)
         merge_category_totals(table, totals, settings.horizons, batch=batch, features=list(features))
 
