@@ -89,8 +89,8 @@ class HashArrays:
         weights[absent] = 0
         return weights, absent
 
-    def log_perplexities(self, texts: pa.Array, langs: pa.Array, order: int) -> np.ndarray:
-        """The mean negative log probability of each text's bytes and its end."""
+    def surprisals(self, texts: pa.Array, langs: pa.Array, order: int) -> np.ndarray:
+        """The negative log probability of each text: of all its bytes, and of its end."""
         grams = ngrams(texts, order)
         seeds = np.repeat(_language_seeds(langs), grams.lengths)
         logs, unseen = self.find(_hash(seeds, order + _PROBABILITY, grams.values))
@@ -101,7 +101,7 @@ class HashArrays:
             logs[unseen] += shorter
             unseen = unseen[absent]
         logs[unseen] -= math.log(256)
-        return -row_sums(logs, grams.offsets, np.float64) / grams.lengths
+        return -row_sums(logs, grams.offsets, np.float64)
 
 
 def keys_needed(texts: pa.Array, langs: pa.Array, order: int) -> np.ndarray:

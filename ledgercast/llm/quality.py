@@ -24,6 +24,8 @@ from ledgercast.runtime.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
+# Perplexity is per word. In scripts without spaces, so many bytes count as one.
+MAX_WORD_BYTES = 16
 # A model of up to this many entries, of about 30 bytes each in memory, is broadcast.
 MAX_BROADCAST_ENTRIES = 8_000_000
 # With a larger model, about this much text is scored against one slice of it.
@@ -44,9 +46,9 @@ class QualityRules:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    below: float = 4.0
-    above: float = 6.0
-    min_deviation: float = 0.03
+    below: float = 3.0
+    above: float = 5.0
+    min_deviation: float = 0.3
 
 
 def filter_by_perplexity(
@@ -58,7 +60,7 @@ def filter_by_perplexity(
     lang_col: str = "lang",
     max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
 ) -> DataFrame:
-    """Each row's id, ``lang``, word statistics, ``perplexity`` per byte, its band, and whether it is ``kept``.
+    """Each row's id, ``lang``, word statistics, ``perplexity`` per word, its band, and whether it is ``kept``.
 
     ``base_failed`` rows have too few words, or too many inside repeated 8-word windows. Each language's band
     comes from the exact quartiles of all its other rows. It is wider for texts shorter than the median,
@@ -145,13 +147,19 @@ def _in_repeated_window(words: Ragged) -> np.ndarray:
     return covered
 
 
+def _measures(texts: pa.Array, langs: pa.Array, model: HashArrays, order: int) -> list[np.ndarray]:
+    statistics = word_statistics(texts)
+    words_and_end = np.maximum(statistics[0], pc.binary_length(texts).to_numpy() / MAX_WORD_BYTES) + 1
+    return [*statistics, model.surprisals(texts, langs, order) / words_and_end]
+
+
 def _measure_all(texts: DataFrame, model: LanguageModel, max_broadcast_entries: int) -> DataFrame:
     if model.entries.count() > max_broadcast_entries:
         return _measure_in_blocks(texts, model)
     arrays, order = texts.sparkSession.sparkContext.broadcast(HashArrays(model.entries.toArrow())), model.order
 
     def measure(batch: pa.Array, langs: pa.Array) -> list[np.ndarray]:
-        return [*word_statistics(batch), arrays.value.log_perplexities(batch, langs, order)]
+        return _measures(batch, langs, arrays.value, order)
 
     return map_texts(texts, measure, [F.col("text"), F.col("lang")], _MEASURES, ["id", "lang"])
 
@@ -174,8 +182,8 @@ def _measure_in_blocks(texts: DataFrame, model: LanguageModel) -> DataFrame:
     def measure(block: pa.Table, entries: pa.Table) -> pa.Table:
         arrays, measured = HashArrays(entries), []
         for batch in bounded_batches(block.to_batches(), "text", BATCH_BYTES):
-            scores = arrays.log_perplexities(batch["text"], batch["lang"], order)
-            measured.append(pa.table([batch["id"], batch["lang"], *word_statistics(batch["text"]), scores], names))
+            measures = _measures(batch["text"], batch["lang"], arrays, order)
+            measured.append(pa.table([batch["id"], batch["lang"], *measures], names))
         return pa.concat_tables(measured)
 
     slices = blocks.applyInArrow(ask, "asker long, key long").join(model.entries, "key")
