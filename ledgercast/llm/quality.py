@@ -66,11 +66,18 @@ def filter_by_perplexity(
     comes from the exact quartiles of all its other rows. It is wider for texts shorter than the median,
     whose perplexity varies more by chance. ``reason`` says why a row is not kept.
 
-    The ``model`` is fitted on all of ``docs`` unless one is given, such as one of a trusted corpus. A null text
-    is empty and too short. A null language is the language ``und``. A value on the edge of a band is kept.
+    Unless a ``model`` is given, such as one of a trusted corpus, all of ``docs`` are counted, in two halves that
+    copies never straddle. Each half is scored by the other's counts, because a model finds even noise likely
+    once it has seen it. A null text is empty and too short. A null language is the language ``und``. A value
+    on the edge of a band is kept.
     """
     texts = labelled_texts(docs, text_col, lang_col, F.col(quoted(id_col)).alias("id"))
-    measured = materialize(_measure_all(texts, model or LanguageModel.fit(texts), max_broadcast_entries)).withColumn(
+    if model is None:
+        own, other = (F.expr(f"concat(lang, '/', pmod(hash(text) + {shift}L, 2))") for shift in (0, 1))
+        model, texts = LanguageModel.fit(texts.withColumn("lang", own)), texts.withColumn("judge", other)
+    else:
+        texts = texts.withColumn("judge", F.col("lang"))
+    measured = materialize(_measure_all(texts, model, max_broadcast_entries)).withColumn(
         "reason",
         F.when(F.col("n_words") < rules.min_words, "too_short").when(
             100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"), "repetitive"
@@ -161,7 +168,7 @@ def _measure_all(texts: DataFrame, model: LanguageModel, max_broadcast_entries:
     def measure(batch: pa.Array, langs: pa.Array) -> list[np.ndarray]:
         return _measures(batch, langs, arrays.value, order)
 
-    return map_texts(texts, measure, [F.col("text"), F.col("lang")], _MEASURES, ["id", "lang"])
+    return map_texts(texts, measure, [F.col("text"), F.col("judge")], _MEASURES, ["id", "lang"])
 
 
 def _measure_in_blocks(texts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -176,13 +183,13 @@ def _measure_in_blocks(texts: DataFrame, model: LanguageModel) -> DataFrame:
     def ask(block: pa.Table) -> pa.Table:
         keys = pa.array([], pa.int64())
         for batch in bounded_batches(block.to_batches(), "text", BATCH_BYTES):
-            keys = pc.unique(pa.chunked_array([keys, keys_needed(batch["text"], batch["lang"], order)]))
+            keys = pc.unique(pa.chunked_array([keys, keys_needed(batch["text"], batch["judge"], order)]))
         return pa.table({"asker": pa.repeat(block["block"][0], len(keys)), "key": keys})
 
     def measure(block: pa.Table, entries: pa.Table) -> pa.Table:
         arrays, measured = HashArrays(entries), []
         for batch in bounded_batches(block.to_batches(), "text", BATCH_BYTES):
-            measures = _measures(batch["text"], batch["lang"], arrays, order)
+            measures = _measures(batch["text"], batch["judge"], arrays, order)
             measured.append(pa.table([batch["id"], batch["lang"], *measures], names))
         return pa.concat_tables(measured)
 
