@@ -67,7 +67,8 @@ def write_token_files(
 
     blocks = _encode(staged.drop("counts"), spark.sparkContext.broadcast((table, starts)))
     writer = blocks.sortWithinPartitions("shard", "first_token").write.options(**_SMALL_ROW_GROUPS)
-    writer.partitionBy("shard").parquet(f"{path}/blocks")
+    # Without rows there would be no shard folder, and so no file that tells the schema.
+    writer.partitionBy(["shard"] if shards else []).parquet(f"{path}/blocks")
     frequencies = pa.table({"id": np.arange(len(counts)), "frequency": table.frequencies.view(np.int64)})
     spark.createDataFrame(frequencies).coalesce(1).write.parquet(f"{path}/frequencies")
 
