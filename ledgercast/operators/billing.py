@@ -73,9 +73,12 @@ def with_running_risk(numbered: DataFrame) -> DataFrame:
     return numbered.withColumn("running_risk", cents_as_money(running))
 
 
-def label_bills(bills: DataFrame, horizons: int, by: Sequence[str] = ()) -> DataFrame:
-    """The bills that labels rest on: each account's earliest ones in the ledger that labels it."""
-    ranked = _rank_for_labels(bills.where("account_id IS NOT NULL"), by)
+def label_bills(bills: DataFrame, horizons: int, by: Sequence[str] = (), placed: bool = False) -> DataFrame:
+    """The bills that labels rest on: each account's earliest ones in the ledger that labels it.
+
+    ``placed`` tells that the bills are already partitioned by account.
+    """
+    ranked = _rank_for_labels(bills.where("account_id IS NOT NULL"), by, placed)
     return ranked.where(f"bill_no <= {horizons} AND NOT overwritten").drop("overwritten")
 
 
@@ -94,7 +97,11 @@ def cumulative_risks(numbered: DataFrame, horizons: int, by: Sequence[str] = (),
 
 def account_risk(accounts: DataFrame, lines: DataFrame, horizons: int) -> DataFrame:
     """The account risk of ``accounts``, which is unique by ``account_id`` and keeps its other columns."""
-    return with_risks(accounts, cumulative_risks(label_bills(sum_bills(lines), horizons), horizons))
+    others = [name for name in accounts.columns if name != "account_id"]
+    # Other accounts' bills drop out before the sort. An account without bills is left with one empty row.
+    own_bills = accounts.hint("shuffle_hash").join(sum_bills(lines).repartition("account_id"), "account_id", "left")
+    risks = cumulative_risks(label_bills(own_bills, horizons, placed=True), horizons, others)
+    return risks.withColumn("bill_count", F.expr("IF(ledger IS NULL, 0, bill_count)"))
 
 
 def with_risks(accounts: DataFrame, billed: DataFrame) -> DataFrame:
@@ -198,13 +205,14 @@ def _by_date() -> WindowSpec:
     return Window.partitionBy(*sortable("account_id"), "ledger").orderBy(F.asc_nulls_first("bill_date"))
 
 
-def _rank_for_labels(bills: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def _rank_for_labels(bills: DataFrame, by: Sequence[str] = (), placed: bool = False) -> DataFrame:
     """Number the labelling ledger's bills first, and mark those of other ledgers as ``overwritten``."""
     order = (
         Window.partitionBy(*sortable("account_id"), *by)
         .orderBy(F.desc("_precedence"), F.asc_nulls_first("bill_date"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ranks = {"bill_no": F.row_number().over(order), "overwritten": F.first("ledger").over(order) != F.col("ledger")}
-    by_account = bills.repartition("account_id").withColumn("_precedence", F.expr(_PRECEDENCE))
-    return by_account.withColumns(ranks).drop("_precedence")
+    overwritten = ~F.first("ledger").over(order).eqNullSafe(F.col("ledger"))
+    ranks = {"bill_no": F.row_number().over(order), "overwritten": overwritten}
+    by_account = bills if placed else bills.repartition("account_id")
+    return by_account.withColumn("_precedence", F.expr(_PRECEDENCE)).withColumns(ranks).drop("_precedence")

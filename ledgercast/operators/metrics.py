@@ -6,9 +6,9 @@ beside the ``predicted_class`` and ``predicted_amount``. "Positive" always means
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions.amounts import SIGNS, branch_of, exact_sum, to_cents
@@ -42,25 +42,34 @@ RATIO_LABELS = {
     "% of total amount": "total_ratio",
 }
 
+_CONFUSION = {
+    cell: f"count_if(is_loss = {actual} AND predicted_class = {predicted})"
+    for cell, (actual, predicted) in {"tp": (1, 1), "tn": (0, 0), "fp": (0, 1), "fn": (1, 0)}.items()
+}
+_CLASS_METRICS = {
+    "positives": "tp + fn",
+    "negatives": "tn + fp",
+    **{cell: cell for cell in _CONFUSION},
+    "loss_precision": "coalesce(try_divide(tp, tp + fp), 0D)",
+    "loss_recall": "coalesce(try_divide(tp, tp + fn), 0D)",
+    "f1_score": "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0D)",
+}
+_SIDES = {"positive": "cents >= 0", "negative": "cents < 0", "total": "true"}
+_AMOUNTS = {
+    **{f"{side}_predicted": f"sum(IF({rows}, predicted_amount, NULL))" for side, rows in _SIDES.items()},
+    **{f"{side}_cents": exact_sum(f"IF({rows}, cents, NULL)") for side, rows in _SIDES.items()},
+}
+_CAPTURED = "try_divide({0}_predicted, CAST({0}_cents AS DOUBLE) / 100)".format
+_RATIOS = {
+    "positive_ratio": _CAPTURED("positive"),
+    "negative_ratio": _CAPTURED("negative"),
+    "total_ratio": f"2 - {_CAPTURED('total')}",
+}
+
 
 def class_metrics(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Confusion counts, and precision, recall and F1 of the loss class. A zero denominator gives 0."""
-    cells = {"tp": (1, 1), "tn": (0, 0), "fp": (0, 1), "fn": (1, 0)}
-    counts = outcomes.groupBy(*by).agg(
-        *(
-            F.expr(f"count_if(is_loss = {actual} AND predicted_class = {predicted}) AS {cell}")
-            for cell, (actual, predicted) in cells.items()
-        )
-    )
-    return counts.selectExpr(
-        *by,
-        "tp + fn AS positives",
-        "tn + fp AS negatives",
-        *cells,
-        "coalesce(try_divide(tp, tp + fp), 0D) AS loss_precision",
-        "coalesce(try_divide(tp, tp + fn), 0D) AS loss_recall",
-        "coalesce(try_divide(2 * tp, 2 * tp + fp + fn), 0D) AS f1_score",
-    )
+    return outcomes.groupBy(*by).agg(*_named(_CONFUSION)).select(*by, *_named(_CLASS_METRICS))
 
 
 def class_metrics_by_horizon(outcomes: DataFrame, horizons: int) -> DataFrame:
@@ -69,23 +78,30 @@ def class_metrics_by_horizon(outcomes: DataFrame, horizons: int) -> DataFrame:
     return all_horizons(outcomes.sparkSession, horizons).join(metrics, "horizon", "left").fillna(0)
 
 
-def error_metrics(rows: DataFrame, by: Sequence[str], actual: str, predicted: str) -> DataFrame:
-    """Mean and exact median absolute error, squared error and R², which is null for constant actuals."""
-    errors = rows.selectExpr(*by, f"{actual} AS actual", f"abs({actual} - {predicted}) AS value")
+def error_metrics(
+    rows: DataFrame, by: Sequence[str], actual: str, predicted: str, more: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Mean and exact median absolute error, squared error and R², which is null for constant actuals.
+
+    ``more`` names further SQL aggregates to take in the same pass.
+    """
+    more = more or {}
+    errors = rows.withColumns({"actual": F.expr(actual), "value": F.expr(f"abs({actual} - {predicted})")})
     moments = errors.groupBy(*by).agg(
         F.expr("avg(value) AS mae"),
         F.expr("avg(value * value) AS mse"),
         F.expr("IF(min(actual) < max(actual), var_pop(actual), NULL) AS variance"),
+        *_named(more),
     )
     return moments.join(exact_quantiles(errors, by, {"median_ae": 0.5}), list(by)).selectExpr(
-        *by, "row_count", "mae", "median_ae", "mse", "sqrt(mse) AS rmse", "1 - try_divide(mse, variance) AS r2"
+        *by, "row_count", "mae", "median_ae", "mse", "sqrt(mse) AS rmse", "1 - try_divide(mse, variance) AS r2", *more
     )
 
 
-def branch_errors(outcomes: DataFrame) -> DataFrame:
+def branch_errors(outcomes: DataFrame, more: Mapping[str, str] | None = None) -> DataFrame:
     """Errors in currency per horizon and predicted ``branch``, so that wrong routing shows in them."""
     routed = outcomes.withColumn("branch", branch_of(F.col("predicted_class")))
-    return error_metrics(routed, ["horizon", "branch"], "risk", "predicted_amount")
+    return error_metrics(routed, ["horizon", "branch"], "risk", "predicted_amount", more)
 
 
 def amount_ratios(outcomes: DataFrame, horizons: int) -> DataFrame:
@@ -93,20 +109,7 @@ def amount_ratios(outcomes: DataFrame, horizons: int) -> DataFrame:
 
     ``total_ratio`` is 2 minus that quotient over all rows, so predicting 80% of the total gives 1.2.
     """
-
-    def captured(condition: str) -> str:
-        actual = exact_sum(f"IF({condition}, cents, NULL)")
-        return f"try_divide(sum(IF({condition}, predicted_amount, NULL)), CAST({actual} AS DOUBLE) / 100)"
-
-    ratios = (
-        outcomes.withColumn("cents", to_cents(F.col("risk")))
-        .groupBy("horizon")
-        .agg(
-            F.expr(f"{captured('cents >= 0')} AS positive_ratio"),
-            F.expr(f"{captured('cents < 0')} AS negative_ratio"),
-            F.expr(f"2 - {captured('true')} AS total_ratio"),
-        )
-    )
+    ratios = _in_cents(outcomes).groupBy("horizon").agg(*_named(_AMOUNTS)).select("horizon", *_named(_RATIOS))
     return all_horizons(outcomes.sparkSession, horizons).join(ratios, "horizon", "left")
 
 
@@ -123,23 +126,40 @@ def regressor_report(predictions: DataFrame, horizons: int) -> DataFrame:
 
 
 def system_report(outcomes: DataFrame, horizons: int) -> DataFrame:
-    """The 22 metrics of classifier and regressors together, one row per horizon."""
-    return (
-        classifier_report(outcomes, horizons)
-        .join(_side_by_side(branch_errors(outcomes), "branch", BRANCH_LABELS), "horizon", "left")
-        .join(_relabel(amount_ratios(outcomes, horizons), RATIO_LABELS), "horizon")
+    """The 22 metrics of classifier and regressors together, one row per horizon.
+
+    One aggregation by horizon and branch gives everything but the medians.
+    """
+    sums = _CONFUSION | _AMOUNTS
+    branches = branch_errors(_in_cents(outcomes), sums)
+    totals = _side_by_side(branches, "branch", BRANCH_LABELS, *(F.sum(name).alias(name) for name in sums))
+    complete = all_horizons(outcomes.sparkSession, horizons).join(totals, "horizon", "left").fillna(0, list(_CONFUSION))
+    return complete.select(
+        "horizon",
+        *_named({label: _CLASS_METRICS[name] for label, name in CLASS_LABELS.items()}),
+        *(label.format(sign) for sign in SIGNS for label in BRANCH_LABELS),
+        *_named({label: _RATIOS[name] for label, name in RATIO_LABELS.items()}),
     )
 
 
+def _named(expressions: Mapping[str, str]) -> list[Column]:
+    return [F.expr(expression).alias(name) for name, expression in expressions.items()]
+
+
+def _in_cents(outcomes: DataFrame) -> DataFrame:
+    return outcomes.withColumn("cents", to_cents(F.col("risk")))
+
+
 def _relabel(metrics: DataFrame, labels: dict[str, str]) -> DataFrame:
     return metrics.selectExpr("horizon", *(f"{column} AS {quoted(label)}" for label, column in labels.items()))
 
 
-def _side_by_side(errors: DataFrame, side: str, labels: dict[str, str]) -> DataFrame:
+def _side_by_side(errors: DataFrame, side: str, labels: dict[str, str], *more: Column) -> DataFrame:
     return errors.groupBy("horizon").agg(
         *(
             F.expr(f"max(IF({side} = '{sign}', {column}, NULL)) AS {quoted(label.format(sign))}")
             for sign in SIGNS
             for label, column in labels.items()
-        )
+        ),
+        *more,
     )
