@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.keys import quoted
 from ledgercast.models.scoring import ModelGroup, predict_classes
-from ledgercast.runtime.session import shuffle_partitions
+from ledgercast.operators.sampling import number_randomly
+from ledgercast.runtime.scratch import materialize
+
+RING_SIZE = 1_000
 
 
 def permutation_importance(holdout: DataFrame, classifiers: ModelGroup, seed: int) -> DataFrame:
@@ -17,17 +20,20 @@ def permutation_importance(holdout: DataFrame, classifiers: ModelGroup, seed: in
     recall, the mean of both classes' recalls, and is null if a class is absent. ``split_share`` is the
     trees' own view: the feature's share of their gain on the training rows.
 
-    Orders are dealt into random rings, and each borrows the values of the next one in its ring. That
-    is a true permutation, and needs neither a global numbering nor a join.
+    Orders are numbered in a random order and cut into rings of ``RING_SIZE``, in which each borrows the values
+    of the next one. The last ring also takes the rest, so no order is left to borrow from itself.
     """
     features = list(classifiers.features)
-    rings = shuffle_partitions(holdout.sparkSession)
-    ring = Window.partitionBy("horizon", F.expr(f"pmod(_draw, {rings})")).orderBy("_draw", "order_id")
+    rows = materialize(holdout.select("order_id", "horizon", "is_loss", *map(quoted, features)))
+    orders = number_randomly(rows, "order_id", f"importance:{seed:d}", "_number")
+    last_ring = max(orders.count() // RING_SIZE - 1, 0)
+    ring_number = F.expr(f"least((_number - 1) DIV {RING_SIZE}, {last_ring})")
+    ring = Window.partitionBy("horizon", ring_number).orderBy("_number")
     own = F.array(*map(quoted, features))
     paired = (
-        predict_classes(holdout.select("order_id", "horizon", "is_loss", *map(quoted, features)), classifiers)
+        predict_classes(rows, classifiers)
         .withColumnRenamed("predicted_class", "_own_class")
-        .withColumn("_draw", F.xxhash64(F.lit(f"importance:{seed}"), "order_id"))
+        .join(orders, "order_id")
         .withColumn("_borrowed", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring)))
     )
     one_borrowed = {

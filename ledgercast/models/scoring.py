@@ -7,7 +7,7 @@ one column per feature and as the vector ``features``.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
@@ -19,7 +19,12 @@ from ledgercast.functions.horizons import per_horizon
 from ledgercast.functions.keys import quoted
 from ledgercast.operators.encoding import LOSS_RATE, MEAN_RISK, Encoder, encoded_columns
 from ledgercast.operators.labels import REGRESSOR_GROUP, TARGET
+from ledgercast.operators.relational import union_all
 from ledgercast.operators.scaling import attach_scalers, scaled, unscaled
+from ledgercast.runtime.scratch import materialize
+
+# The most tree nodes, of some 200 bytes each, that one group of models sends to a scoring task.
+MAX_SHIPPED_NODES = 500_000
 
 
 def feature_vector(features: Sequence[str]) -> Column:
@@ -38,13 +43,35 @@ class ModelGroup:
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add ``output``: the prediction of each row's own model.
 
-        All models are chained in one projection and a ``CASE`` picks among them. Catalyst moves each
-        model into its branch, so the rows are read once and each passes through one model only.
+        Models that are too large to travel together are applied in turns, each to its own rows.
+        """
+        turns = self._turns()
+        if len(turns) == 1:
+            return self._predict_at_once(rows, output)
+        rows = materialize(rows, partition_by=self.by)
+        own_rows = (rows.where(" OR ".join(map(self._condition, turn.models))) for turn in turns)
+        return union_all(materialize(turn._predict_at_once(own, output)) for turn, own in zip(turns, own_rows))
+
+    def _turns(self) -> list[ModelGroup]:
+        turns, room = [{}], MAX_SHIPPED_NODES
+        for group, model in self.models.items():
+            nodes = getattr(model, "totalNumNodes", 0)
+            if nodes > room and turns[-1]:
+                turns, room = [*turns, {}], MAX_SHIPPED_NODES
+            turns[-1][group], room = model, room - nodes
+        return [replace(self, models=models) for models in turns]
+
+    def _condition(self, group: tuple) -> str:
+        return f"({' AND '.join(f'{name} = {value!r}' for name, value in zip(self.by, group, strict=True))})"
+
+    def _predict_at_once(self, rows: DataFrame, output: str) -> DataFrame:
+        """Chain all models in one projection, and let a ``CASE`` pick among them.
+
+        Catalyst moves each model into its branch, so the rows are read once and each meets one model only.
         """
         served: dict[int, tuple[Transformer, list[str]]] = {}
         for group, model in self.models.items():
-            condition = " AND ".join(f"{name} = {value!r}" for name, value in zip(self.by, group, strict=True))
-            served.setdefault(id(model), (model, []))[1].append(f"({condition})")
+            served.setdefault(id(model), (model, []))[1].append(self._condition(group))
         chained = rows.withColumn("features", feature_vector(self.features))
         kept = list(map(quoted, chained.columns))
         branches = []
@@ -64,6 +91,13 @@ def predict_classes(rows: DataFrame, classifiers: ModelGroup) -> DataFrame:
     return predicted.withColumn("predicted_class", F.expr("CAST(predicted_class AS INT)"))
 
 
+def named_scores(scores: DataFrame, name: str) -> DataFrame:
+    """Scores as ``<name>_class`` and ``<name>_amount``, to be put beside others."""
+    return scores.selectExpr(
+        "order_id", "horizon", f"predicted_class AS {name}_class", f"predicted_amount AS {name}_amount"
+    )
+
+
 @dataclass(frozen=True)
 class TwoStageModel:
     """A classifier per horizon, and a regressor with its scalers per horizon and sign."""

@@ -1,8 +1,8 @@
-"""Storing models with their feature order, and loading them again."""
+"""Storing models with everything that they were trained with, and choosing which of them score."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from itertools import product
 from typing import Any
@@ -14,15 +14,19 @@ from pyspark.ml.regression import GBTRegressionModel
 
 from ledgercast.functions.amounts import SIGNS
 from ledgercast.models.scoring import ModelGroup, TwoStageModel
+from ledgercast.operators.encoding import Encoder
 from ledgercast.operators.labels import REGRESSOR_GROUP, TARGET
 from ledgercast.runtime.files import Location
 from ledgercast.runtime.session import concurrently
+from ledgercast.sources.encodings import StoredEncodings
 from ledgercast.sources.tables import Table
 from ledgercast.sources.versions import Versioned
 
 # Models of other types are stored as a pipeline of one stage, which can reload any of them.
 _TYPES = {kind.__name__: kind for kind in (GBTClassificationModel, GBTRegressionModel, SQLTransformer, PipelineModel)}
 
+CLASSIFIERS, REGRESSORS = ROLES = ("classifiers", "regressors")
+
 
 class IncompleteModelsError(RuntimeError):
     """A stored set lacks a model or a scaler, or its parts do not belong together."""
@@ -42,14 +46,14 @@ class StoredModels(Versioned):
         for key, model in group.models.items():
             model = model if type(model) in _TYPES.values() else PipelineModel([model])
             path = "/".join([folder.name, *(f"{name}={value}" for name, value in zip(group.by, key, strict=True))])
-            entries.append({"key": key, "type": type(model).__name__, "path": path})
+            entries.append({"key": key, "type": type(model).__name__, "path": path, **_reached(model)})
             writes.append(partial(model.save, (self.location / path).path))
         concurrently(self.spark, writes)
         self.publish({"by": group.by, "features": group.features, "models": entries, **properties})
 
-    def load(self, required: Iterable[tuple] = ()) -> ModelGroup:
-        """The current models. Refuses a set that lacks one of the ``required`` keys, or any model's files."""
-        record = self.record()
+    def load(self, required: Iterable[tuple] = (), version: int | None = None) -> ModelGroup:
+        """The models of a version. Refuses a set that lacks one of the ``required`` keys, or any model's files."""
+        record = self.record(version)
         entries = {tuple(entry["key"]): entry for entry in record["models"]}
         lacking = [key for key in required if key not in entries]
         lacking += [key for key, entry in entries.items() if not (self.location / entry["path"]).exists()]
@@ -67,31 +71,73 @@ class StoredModels(Versioned):
 
 
 class ModelStore:
-    """The classifiers, the regressors, and the scalers that the regressors were trained with."""
+    """Every version of the classifiers and the regressors, and the releases that say which are in use.
+
+    Stored models name the versions of the encodings and scalers that they were trained with, so fitting those
+    again disturbs nothing. New models score only once they are released, which is a single step.
+    """
 
     def __init__(self, folder: Location) -> None:
-        self.classifiers = StoredModels(folder / "classifiers")
-        self.regressors = StoredModels(folder / "regressors")
+        self.classifiers = StoredModels(folder / CLASSIFIERS)
+        self.regressors = StoredModels(folder / REGRESSORS)
         self.scalers = Table(folder / "scalers", key=[*REGRESSOR_GROUP, "col_name"])
+        self.encodings = StoredEncodings(folder / "encodings")
+        self.releases = Versioned(folder / "releases")
 
     def save(self, model: TwoStageModel) -> None:
-        """Store a whole set, such as models that were trained elsewhere, for the forecasting job to use."""
+        """Store and release a whole set that reads the current encodings, such as one trained elsewhere."""
         self.scalers.replace(model.scalers)
-        self.classifiers.save(model.classifiers)
-        self.save_regressors(model.regressors)
-
-    def save_regressors(self, regressors: ModelGroup) -> None:
-        """Store regressors and tie them to the current scalers, which a later refit then cannot disturb."""
-        self.regressors.save(regressors, scalers_version=self.scalers.version)
-
-    def load(self, horizons: int) -> TwoStageModel:
-        """Everything that scoring needs, from storage alone. Refuses an incomplete set."""
-        numbers = range(1, horizons + 1)
-        classifiers = self.classifiers.load(product(numbers))
-        regressors = self.regressors.load(product(numbers, SIGNS))
-        scalers = self.scalers.read(self.regressors.record()["scalers_version"])
+        encodings = {"encodings_version": self.encodings.version}
+        self.classifiers.save(model.classifiers, **encodings)
+        self.regressors.save(model.regressors, scalers_version=self.scalers.version, **encodings)
+        self.release(self.newest())
+
+    def newest(self, roles: Sequence[str] = ROLES) -> dict[str, int]:
+        """The versions that were stored last, released or not."""
+        return {role: getattr(self, role).version for role in roles}
+
+    def in_use(self) -> dict[str, int]:
+        """The version of each role that the current release names."""
+        return self.releases.record()["versions"] if self.releases.exists() else {}
+
+    def release(self, versions: Mapping[str, int], **facts: Any) -> int:
+        """Switch scoring to these versions, keeping that of any other role, and return the release's number."""
+        number = self.releases.version + 1
+        self.releases.publish({"versions": self.in_use() | dict(versions), **facts}, number)
+        return number
+
+    def roll_back(self, release: int) -> None:
+        """Put an earlier release back in use. Later ones stay stored, and can be returned to in the same way."""
+        self.releases.publish(self.releases.record(release) | {"restores": release})
+
+    def load(self, horizons: int | Sequence[int], versions: Mapping[str, int] | None = None) -> TwoStageModel:
+        """The models in use, or of the given versions, for some horizons or the first so many.
+
+        Everything comes from storage alone, and an incomplete set is refused.
+        """
+        numbers = range(1, horizons + 1) if isinstance(horizons, int) else horizons
+        versions = versions or self.in_use()
+        if lacking := [role for role in ROLES if role not in versions]:
+            raise IncompleteModelsError(f"{self.releases.location} has no {' and no '.join(lacking)}")
+        classifiers = self.classifiers.load(product(numbers), versions[CLASSIFIERS])
+        regressors = self.regressors.load(product(numbers, SIGNS), versions[REGRESSORS])
+        scalers = self.scalers.read(self.regressors.record(versions[REGRESSORS])["scalers_version"])
         stored = set(map(tuple, scalers.dropna().select(*self.scalers.key).collect()))
         lacking = [key for key in product(numbers, SIGNS, [TARGET, *regressors.features]) if key not in stored]
         if lacking:
             raise IncompleteModelsError(f"{self.scalers.location} lacks {len(lacking)} scalers, such as {lacking[0]}")
         return TwoStageModel(classifiers, regressors, scalers)
+
+    def encoder(self, versions: Mapping[str, int] | None = None) -> Encoder:
+        """The loss rates that the classifiers were trained on, with the mean risks that the regressors were."""
+        versions = versions or self.in_use()
+        tied = [getattr(self, role).record(versions[role])["encodings_version"] for role in ROLES if role in versions]
+        encoder = self.encodings.encoder(tied[0])
+        return encoder if tied[0] == tied[-1] else encoder.with_mean_risks_of(self.encodings.encoder(tied[-1]))
+
+
+def _reached(model: Transformer) -> dict[str, int]:
+    """How large boosted trees have really grown."""
+    if not isinstance(model, (GBTClassificationModel, GBTRegressionModel)):
+        return {}
+    return {"trees": model.getNumTrees, "depth": max(tree.depth for tree in model.trees), "nodes": model.totalNumNodes}

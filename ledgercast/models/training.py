@@ -2,30 +2,41 @@
 
 Every fit is a distributed job of its own. Trees are grown one level at a time, with a short wait
 between levels, so several fits run side by side to keep the executors busy.
+
+Left to itself, Spark takes a tree's cut points from a sample of each partition, so the model would depend on
+the layout of its rows. Features are therefore rounded to a fixed grid, and Spark is made to look at all rows.
+It then cuts midway between the grid values in use. The trees keep those cuts, and score unrounded features.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.ml import Transformer
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgercast.functions.amounts import SIGNS
+from ledgercast.functions.keys import quoted
 from ledgercast.models.scoring import ModelGroup, feature_vector
 from ledgercast.operators.labels import REGRESSOR_GROUP, TARGET, class_balance
 from ledgercast.runtime.scratch import materialize
-from ledgercast.runtime.session import concurrently, shuffle_partitions
+from ledgercast.runtime.session import concurrently
 from ledgercast.settings import ModelSize, Settings
 
 # Below this many rows a task costs more to start than to run.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 100_000
+# The grids of loss rates and of scaled mean risks: the steps from one power of two to the next, and the size
+# below which steps shrink no further.
+RATE_GRID = (32, 1 / 64)
+SCALED_GRID = (8, 1 / 2)
+# Spark samples the square of this number of rows to find cut points. It is the largest that it can square.
+UNSAMPLED_BINS = 46_340
 
 
 def constant_model(value: float) -> Transformer:
@@ -33,21 +44,15 @@ def constant_model(value: float) -> Transformer:
     return SQLTransformer(statement=f"SELECT *, {float(value)!r}D AS prediction FROM __THIS__")
 
 
-def lay_out(orders: DataFrame, to_rows: Callable[[DataFrame], DataFrame], by: Sequence[str]) -> DataFrame:
-    """Turn orders into model rows and write them once: a folder per model, in even parts and a fixed order.
-
-    Every fit then scans only its own folder, without a shuffle. Trees sample their split points by
-    position, so the fixed order also makes fits repeatable.
-    """
-    parts = min(max(math.ceil(orders.count() / MIN_ROWS_PER_TASK), 2), shuffle_partitions(orders.sparkSession))
-    # Orders are shuffled before they become one row per horizon. Spark drops the second repartition
-    # unless ``to_rows`` had to shuffle them again.
-    rows = to_rows(orders.repartition(parts, "order_id")).repartition(parts, "order_id")
-    return materialize(rows.sortWithinPartitions(*by, "order_id"), partition_by=by, keep_order=True)
+def lay_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Write model rows once, in a folder per model, so that every fit scans only its own and needs no shuffle."""
+    return materialize(rows, partition_by=by)
 
 
-def fit_classifiers(training: DataFrame, features: Sequence[str], settings: Settings) -> ModelGroup:
-    """One classifier of ``is_loss`` per horizon, from rows that went through :func:`lay_out`."""
+def fit_classifiers(
+    training: DataFrame, features: Sequence[str], settings: Settings, horizons: Sequence[int] = ()
+) -> ModelGroup:
+    """One classifier of ``is_loss`` for each of ``horizons``, by default all, from rows that were laid out."""
     balance = {row.horizon: row for row in class_balance(training, ["horizon"]).collect()}
     fits = {
         (horizon,): partial(
@@ -58,7 +63,7 @@ def fit_classifiers(training: DataFrame, features: Sequence[str], settings: Sett
             settings.classifier,
             settings.seed,
         )
-        for horizon in range(1, settings.horizons + 1)
+        for horizon in horizons or range(1, settings.horizons + 1)
     }
     return _run_fits(training, ("horizon",), features, fits, settings)
 
@@ -75,8 +80,10 @@ def fit_classifier_sizes(
     return _run_fits(training, ("trees", "depth"), features, fits, settings)
 
 
-def fit_regressors(training: DataFrame, features: Sequence[str], settings: Settings) -> ModelGroup:
-    """One regressor of ``target`` per horizon and sign, from rows that went through :func:`lay_out`."""
+def fit_regressors(
+    training: DataFrame, features: Sequence[str], settings: Settings, horizons: Sequence[int] = ()
+) -> ModelGroup:
+    """One regressor of ``target`` per sign for each of ``horizons``, by default all, from rows that were laid out."""
     counts = {(horizon, sign): count for horizon, sign, count in training.groupBy(*REGRESSOR_GROUP).count().collect()}
     fits = {
         (horizon, sign): partial(
@@ -88,7 +95,7 @@ def fit_regressors(training: DataFrame, features: Sequence[str], settings: Setti
             settings.seed,
         )
         for sign in SIGNS
-        for horizon in range(1, settings.horizons + 1)
+        for horizon in horizons or range(1, settings.horizons + 1)
     }
     return _run_fits(training, REGRESSOR_GROUP, features, fits, settings)
 
@@ -100,11 +107,8 @@ def fit_classifier(
     losses, orders = (balance.loss_count, balance.order_count) if balance else (0, 0)
     if losses in (0, orders) or not features:
         return constant_model(0 < losses == orders)
-    weighted = rows.select(
-        feature_vector(features).alias("features"),
-        F.expr("CAST(is_loss AS DOUBLE) AS label"),
-        F.expr(f"IF(is_loss = 1, {balance.loss_weight!r}D, 1D) AS weight"),
-    )
+    examples = _examples(rows, orders, features, RATE_GRID, "is_loss", size, seed)
+    weighted = examples.withColumn("weight", F.expr(f"IF(label = 1, {balance.loss_weight!r}D, 1D)"))
     model = GBTClassifier(lossType="logistic", weightCol="weight", **_tree_options(size, seed)).fit(weighted)
     return model.setRawPredictionCol("").setProbabilityCol("")
 
@@ -113,8 +117,28 @@ def fit_regressor(rows: DataFrame, features: Sequence[str], row_count: int, size
     """Boosted trees with squared error. Without rows the model predicts 0, the center of the target."""
     if not row_count or not features:
         return constant_model(0)
-    labelled = rows.select(feature_vector(features).alias("features"), F.col(TARGET).alias("label"))
-    return GBTRegressor(lossType="squared", **_tree_options(size, seed)).fit(labelled)
+    examples = _examples(rows, row_count, features, SCALED_GRID, TARGET, size, seed)
+    return GBTRegressor(lossType="squared", **_tree_options(size, seed)).fit(examples)
+
+
+def _examples(
+    rows: DataFrame, count: int, features: Sequence[str], grid: tuple, label: str, size: ModelSize, seed: int
+) -> DataFrame:
+    watching = f"pmod(xxhash64('validation:{seed:d}', order_id), 100) < {size.validation_percent:d}"
+    return (
+        rows.withColumns({name: _on_grid(quoted(name), *grid) for name in features})
+        .select(
+            feature_vector(features).alias("features"),
+            F.expr(f"CAST({label} AS DOUBLE) AS label"),
+            F.expr(f"{watching} AS is_validation"),
+        )
+        .coalesce(math.ceil(count / MIN_ROWS_PER_TASK))
+    )
+
+
+def _on_grid(value: str, steps: int, smallest: float) -> Column:
+    step = f"(pow(2, floor(log2(greatest(abs({value}), {smallest!r}D)))) / {steps})"
+    return F.expr(f"rint({value} / {step}) * {step}")
 
 
 def _run_fits(
@@ -130,6 +154,9 @@ def _tree_options(size: ModelSize, seed: int) -> dict:
         "maxDepth": size.depth,
         "stepSize": size.learning_rate,
         "minInstancesPerNode": size.min_leaf_rows,
+        "minWeightFractionPerNode": size.min_leaf_share,
         "minInfoGain": size.min_gain,
+        "maxBins": UNSAMPLED_BINS,
         "seed": seed,
+        **({"validationIndicatorCol": "is_validation", "validationTol": 0.0001} if size.validation_percent else {}),
     }

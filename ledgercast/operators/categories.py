@@ -21,7 +21,7 @@ NEVER_FEATURES = ("order_id", "account_id", "client_id")
 # Columns that the jobs put beside the features, like all names that start with an underscore.
 RESERVED_NAMES = frozenset(
     """
-    bill_count depth feature features horizon horizon_index is_loss is_test kept kind ledger log_magnitude
+    bill_count depth feature features fold horizon horizon_index is_loss is_test kept kind ledger log_magnitude
     max_abs_scaled order_key order_month predicted_class prediction reason recorded_date resolved_orders
     risk risks sampled scaled_risks sign target trees unseen_features
     """.split()
@@ -43,15 +43,19 @@ class Feature:
 
 def discover_features(orders: DataFrame, excluded: Iterable[str] = ()) -> list[str]:
     """The text columns of the orders, in column order, which is also the order of model inputs."""
-    skipped = {name.lower() for name in (*NEVER_FEATURES, *excluded)}
+    skipped = {name.lower() for name in (*NEVER_FEATURES, *map(free_name, excluded))}
     text_columns = (field.name for field in orders.schema if isinstance(field.dataType, StringType))
-    features = [name for name in text_columns if name.lower() not in skipped]
-    reserved = [name for name in features if name.lower() in RESERVED_NAMES or name.startswith("_")]
-    if reserved:
-        raise ValueError(f"The features {reserved} have reserved names; rename or exclude them")
+    features = [name for name in text_columns if free_name(name).lower() not in skipped]
+    if reserved := [name for name in features if name != free_name(name)]:
+        raise ValueError(f"The features {reserved} have reserved names; give them their free_name, as the jobs do")
     return features
 
 
+def free_name(column: str) -> str:
+    """The name under which the jobs know a column of the orders: ``feature_kind`` for a reserved ``kind``."""
+    return f"feature_{column}" if column.lower() in RESERVED_NAMES or column.startswith("_") else column
+
+
 def feature_number(features: Sequence[str]) -> Column:
     """The place of the row's ``feature`` among ``features``, from 1."""
     return F.array_position(F.lit(list(features)), F.col("feature")).cast("int").alias("feature_no")

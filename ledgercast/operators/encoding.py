@@ -19,7 +19,7 @@ from ledgercast.functions.horizons import at_horizon, element, horizon_array, pe
 from ledgercast.functions.keys import quoted
 from ledgercast.operators.categories import Feature, MissingFeatureError, measure_features, per_feature
 from ledgercast.operators.joins import find_hot_keys, lookup
-from ledgercast.operators.relational import drop_duplicate_columns
+from ledgercast.operators.relational import drop_duplicate_columns, union_all
 from ledgercast.runtime.scratch import materialize
 
 LOSS_RATE, MEAN_RISK = "loss_rate", "mean_risk"
@@ -105,11 +105,13 @@ class Encoder:
         table: One row per feature and category, with a ``loss_rate`` array, a ``mean_risk`` array or both.
         features: The features in model order, with their measured sizes.
         horizons: The length of the arrays.
+        version: The stored version that they were read from, if any.
     """
 
     table: DataFrame
     features: tuple[Feature, ...]
     horizons: int
+    version: int | None = None
 
     @classmethod
     def of(cls, encodings: DataFrame, features: Sequence[str], horizons: int) -> Encoder:
@@ -118,6 +120,12 @@ class Encoder:
         table = materialize(encodings.select(*CATEGORY_KEY, *kinds), partition_by=["feature"])
         return cls(table, measure_features(table, features), horizons)
 
+    def with_mean_risks_of(self, other: Encoder) -> Encoder:
+        """These loss rates beside the mean risks of encodings that were fitted at another time."""
+        both = union_all([self.table.drop(MEAN_RISK), other.table.drop(LOSS_RATE)]).groupBy(*CATEGORY_KEY)
+        merged = both.agg(*(F.first(kind, ignorenulls=True).alias(kind) for kind in (MEAN_RISK, LOSS_RATE)))
+        return Encoder.of(merged, list(dict.fromkeys([*self.names, *other.names])), min(self.horizons, other.horizons))
+
     @property
     def names(self) -> list[str]:
         return [feature.name for feature in self.features]
@@ -186,6 +194,12 @@ def unseen_features(features: Sequence[str]) -> Column:
     return F.expr(" - ".join(["_given_features", *seen])).alias("unseen_features")
 
 
+def count_unseen(orders: DataFrame, encoder: Encoder) -> DataFrame:
+    """Each ``order_id`` with the number of its non-null categories that the encodings lack."""
+    encoded = per_horizon(encoder.encode(orders, encoder.names), 1)
+    return encoded.select("order_id", unseen_features(encoder.names))
+
+
 def _encoded(feature: str, kind: str) -> str:
     return quoted(f"_{kind}_{feature}")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.keys import quoted
 from ledgercast.operators.joins import broadcast_if_small
-from ledgercast.operators.ordered import SLICE, rows_at_ranks
+from ledgercast.operators.ordered import SLICE, rows_at_ranks, running_totals
 from ledgercast.runtime.session import shuffle_partitions
 
 
@@ -50,6 +50,13 @@ def draw_holdout(rows: DataFrame, percent: int, seed: int, by: Sequence[str] = (
     return _draw(rows, f"(row_count * {percent:d} + 99) DIV 100", f"holdout:{seed:d}", by, among)
 
 
+def number_randomly(rows: DataFrame, key: str, purpose: str, number: str) -> DataFrame:
+    """The distinct values of ``key``, numbered from 1 in a random order that ``purpose`` fixes."""
+    draw = F.struct(F.xxhash64(F.lit(purpose), key).alias("draw"), key)
+    drawn = rows.select(key).distinct().withColumns({"_draw": draw, number: F.lit(1)})
+    return running_totals(drawn, [], "_draw", [number]).drop("_draw")
+
+
 def _draw(rows: DataFrame, quota: str, purpose: str, by: Sequence[str], among: str) -> Draw:
     keys = [*by, "order_id"]
     lot = {

@@ -13,12 +13,8 @@ from ledgercast.operators.encoding import Encoder
 from ledgercast.operators.joins import lookup
 from ledgercast.plans.portfolio import Portfolio
 from ledgercast.settings import DEFAULTS, Settings
-from ledgercast.sources.encodings import StoredEncodings
 from ledgercast.sources.inputs import Source
-
-
-class StaleOutputError(RuntimeError):
-    """A stored output was made for another number of horizons."""
+from ledgercast.sources.versions import StaleOutputError
 
 
 class LabelledPortfolio(Portfolio):
@@ -27,7 +23,7 @@ class LabelledPortfolio(Portfolio):
     def __init__(self, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, source, settings)
         self.order_risk = self.outputs.table("order_risk", key=["order_id"])
-        self.encodings = StoredEncodings(self.outputs.folder / "encodings")
+        self.encodings = self.model_store.encodings
 
     def store_order_risk(self) -> DataFrame:
         """Build the per-order risk table from the sources, replacing an earlier one."""

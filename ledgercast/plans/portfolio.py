@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import cached_property, partial
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +16,25 @@ from ledgercast.functions.keys import fold_key, quoted
 from ledgercast.models.store import ModelStore
 from ledgercast.operators.accounts import resolve_accounts
 from ledgercast.operators.billing import account_risk, ledger_lines
-from ledgercast.operators.categories import discover_features
+from ledgercast.operators.categories import discover_features, free_name
 from ledgercast.operators.encoding import Encoder, category_totals, with_encodings
 from ledgercast.operators.forecasts import accepted_orders, pack_uploads
 from ledgercast.operators.joins import HotKeys, find_hot_keys, lookup
-from ledgercast.operators.relational import ID_COLUMNS, keep_unambiguous
+from ledgercast.operators.relational import ID_COLUMNS, keep_unambiguous, union_all
 from ledgercast.runtime.scratch import materialize
 from ledgercast.runtime.session import concurrently
 from ledgercast.settings import DEFAULTS, Settings
-from ledgercast.sources.inputs import Source, read_source
+from ledgercast.sources.inputs import Source, read_source, source_name
 from ledgercast.sources.outputs import Outputs
 from ledgercast.sources.schemas import ORDER_TABLES
+from ledgercast.sources.tables import Table
+from ledgercast.sources.versions import pin
+
+logger = logging.getLogger(__name__)
+
+# The settings that decide stored account risks, and stored category totals.
+RISK_SETTINGS = ("horizons", "ledgers")
+CATEGORY_SETTINGS = (*RISK_SETTINGS, "ignore_category_case", "excluded_features")
 
 
 class Portfolio:
@@ -56,14 +67,30 @@ class Portfolio:
         """Fail before anything is written if a table that labels need has the wrong columns."""
         self.tables(*ORDER_TABLES, *self.ledger_tables.values())
 
-    def loaded_before(self, day: date) -> Portfolio:
+    def loaded_before(self, day: date) -> Self:
         """The portfolio as it was known before ``day``. A table without load times counts whole."""
         self.check_sources()
-        earlier = Portfolio(self.spark, self.source, self.settings)
-        for name, rows in self._tables.items():
-            timed = "loaded_at" in map(str.lower, rows.columns)
-            earlier._tables[name] = rows.where(F.col("loaded_at") < F.lit(day)) if timed else rows
-        return earlier
+        timed = {name: rows for name, rows in self._tables.items() if "loaded_at" in map(str.lower, rows.columns)}
+        return self.with_tables({name: rows.where(F.col("loaded_at") < F.lit(day)) for name, rows in timed.items()})
+
+    def with_tables(self, tables: Mapping[str, DataFrame]) -> Self:
+        """A portfolio with the same outputs, in which these rows stand for some of the source tables."""
+        other = type(self)(self.spark, self.source, replace(self.settings, output_dir=self.outputs.folder.path))
+        other._tables = self._tables | dict(tables)
+        return other
+
+    def latest_load(self) -> str | None:
+        """When the newest row that labels rest on was loaded."""
+        tables = self.tables(*ORDER_TABLES, *self.ledger_tables.values())
+        times = [rows.select("loaded_at") for rows in tables if "loaded_at" in map(str.lower, rows.columns)]
+        return union_all(times).selectExpr("CAST(max(loaded_at) AS STRING)").first()[0] if times else None
+
+    def maintained_table(self, name: str, key: Sequence[str], *deciding: str) -> Table:
+        """A table that later runs update. They must have the same source, id rule and ``deciding`` settings."""
+        table, settings = self.outputs.table(name, key), self.settings.to_dict()
+        chosen = {setting: settings[setting] for setting in ("ignore_id_case", *deciding)}
+        pin(table.location, source=source_name(self.source), **chosen)
+        return table
 
     @property
     def orders(self) -> DataFrame:
@@ -129,8 +156,16 @@ class Portfolio:
         return Encoder.of(with_encodings(self.total_categories(), self.horizons), self.features, self.horizons)
 
     @property
+    def oversized_features(self) -> dict[str, int]:
+        """The features that models leave out for reaching the cardinality limit, with their cardinality."""
+        limit = self.settings.cardinality_limit
+        return {feature.name: feature.cardinality for feature in self.encoder.features if feature.cardinality >= limit}
+
+    @cached_property
     def selected_features(self) -> list[str]:
         """The features that models use, in model order: encoded, below the cardinality limit, and present."""
+        if self.oversized_features:
+            logger.warning("Models leave out features with too many categories: %s", self.oversized_features)
         present = {name.lower() for name in self.features}
         return [name for name in self.encoder.selected(self.settings.cardinality_limit) if name.lower() in present]
 
@@ -175,6 +210,8 @@ class Portfolio:
         return pack_uploads(self.table("forecast_uploads"), self.horizons)
 
     def _folded(self, table: str, rows: DataFrame) -> DataFrame:
+        if table == "scoring_orders":
+            rows = rows.toDF(*map(free_name, rows.columns))
         columns = [name for name in rows.columns if name.lower() in ID_COLUMNS and self.settings.ignore_id_case]
         if table == "scoring_orders" and self.settings.ignore_category_case:
             columns += discover_features(rows, self.settings.excluded_features)

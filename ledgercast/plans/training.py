@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, replace
 from functools import partial
-from typing import NamedTuple
+from itertools import product
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from ledgercast.functions.horizons import at_horizon, pack, per_horizon
 from ledgercast.functions.keys import quoted
 from ledgercast.models.scoring import ModelGroup, TwoStageModel, predict_classes
+from ledgercast.models.store import CLASSIFIERS, REGRESSORS
 from ledgercast.models.training import fit_classifiers, fit_regressors, lay_out
 from ledgercast.operators import labels, metrics
+from ledgercast.operators.encoding import Encoder
 from ledgercast.operators.joins import broadcast_if_small
 from ledgercast.operators.labels import REGRESSOR_GROUP, TARGET
 from ledgercast.operators.relational import union_all
@@ -26,6 +29,7 @@ from ledgercast.runtime.session import concurrently
 from ledgercast.settings import DEFAULTS, Settings
 from ledgercast.sources.inputs import Source
 from ledgercast.sources.tables import Table
+from ledgercast.sources.versions import StaleOutputError
 
 CLASSIFIER_REPORT, REGRESSOR_REPORT, SYSTEM_REPORT = REPORTS = ("Classifiers", "Regressors", "Complete_System")
 
@@ -44,7 +48,7 @@ def train_models_job(spark: SparkSession, source: Source, settings: Settings = D
     """
     portfolio = LabelledPortfolio(spark, source, settings)
     train_all(portfolio)
-    evaluate_system(portfolio, held_out_only=True)
+    evaluate_and_release(portfolio)
     reports = union_all(portfolio.outputs.report(name).read().withColumn("report", F.lit(name)) for name in REPORTS)
     cells = per_horizon(reports.withColumn("cells", pack(settings.horizons)), settings.horizons)
     return cells.select("report", "metric", "horizon", at_horizon("cells").alias("value"))
@@ -60,7 +64,9 @@ def train_loss_classifiers(spark: SparkSession, source: Source, settings: Settin
 
     Encodings include the held-out orders, so hold-out quality is optimistic.
     """
-    predictions = train_classifiers(LabelledPortfolio(spark, source, settings)).predictions
+    portfolio = LabelledPortfolio(spark, source, settings)
+    predictions = train_classifiers(portfolio).predictions
+    release(portfolio, [CLASSIFIERS])
     weights = broadcast_if_small(labels.class_balance(predictions.where("NOT is_test"), ["horizon"]))
     return predictions.join(weights, "horizon", "left").selectExpr(
         "order_id", "horizon", "is_loss", "is_test", "coalesce(loss_weight, 1D) AS loss_weight", "predicted_class"
@@ -69,7 +75,9 @@ def train_loss_classifiers(spark: SparkSession, source: Source, settings: Settin
 
 def train_amount_regressors(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Train and store a regressor for gains and one for losses per horizon, and predict in scaled log units."""
-    predictions = train_regressors(LabelledPortfolio(spark, source, settings)).predictions
+    portfolio = LabelledPortfolio(spark, source, settings)
+    predictions = train_regressors(portfolio).predictions
+    release(portfolio, [REGRESSORS])
     return predictions.select("order_id", *REGRESSOR_GROUP, TARGET, "is_test", "prediction")
 
 
@@ -79,30 +87,51 @@ def evaluate_two_stage_system(spark: SparkSession, source: Source, settings: Set
 
 
 def train_all(portfolio: Portfolio) -> TwoStageModel:
-    """Train and store classifiers and regressors side by side, and return them as trained."""
+    """Train and store classifiers and regressors side by side, without releasing them, and return them."""
     portfolio.prepare_training()
     steps = [partial(train_classifiers, portfolio), partial(train_regressors, portfolio)]
     classifiers, regressors = concurrently(portfolio.spark, steps)
     return TwoStageModel(classifiers.models, regressors.models, portfolio.model_store.scalers.read())
 
 
+def evaluate_and_release(portfolio: Portfolio, **facts: Any) -> int:
+    """Write the whole-system report of the newest models, as reloaded, and only then put them in use."""
+    evaluate_system(portfolio, held_out_only=True, versions=portfolio.model_store.newest())
+    return release(portfolio, [CLASSIFIERS, REGRESSORS], **facts)
+
+
+def release(portfolio: Portfolio, roles: Sequence[str], **facts: Any) -> int:
+    """Put the newest models of some roles in use, noting the settings and the reports that go with them."""
+    store, reports = portfolio.model_store, {name: portfolio.outputs.report(name).version for name in REPORTS}
+    return store.release(store.newest(roles), settings=portfolio.settings.to_dict(), reports=reports, **facts)
+
+
 def stored_model(portfolio: Portfolio) -> TwoStageModel:
-    """The models and scalers as loaded from storage, training whichever part is absent."""
-    store = portfolio.model_store
-    parts = {train_classifiers: store.classifiers, train_regressors: store.regressors}
-    steps = [partial(train, portfolio) for train, stored in parts.items() if not stored.exists()]
-    if steps:
+    """The models and scalers in use, as loaded from storage, training whichever part is absent."""
+    trainers = {CLASSIFIERS: train_classifiers, REGRESSORS: train_regressors}
+    if absent := [role for role in trainers if role not in portfolio.model_store.in_use()]:
         portfolio.prepare_training()
-        concurrently(portfolio.spark, steps)
-    return store.load(portfolio.horizons)
+        concurrently(portfolio.spark, [partial(trainers[role], portfolio) for role in absent])
+        release(portfolio, absent)
+    return portfolio.model_store.load(portfolio.horizons)
 
 
 def stored_classifiers(portfolio: Portfolio) -> ModelGroup:
-    """The stored classifiers, training them if they are absent."""
-    stored = portfolio.model_store.classifiers
-    if not stored.exists():
-        return train_classifiers(portfolio).models
-    return stored.load((horizon,) for horizon in range(1, portfolio.horizons + 1))
+    """The classifiers in use, training them if they are absent."""
+    store = portfolio.model_store
+    if CLASSIFIERS not in store.in_use():
+        trained = train_classifiers(portfolio)
+        release(portfolio, [CLASSIFIERS])
+        return trained.models
+    return store.classifiers.load(product(range(1, portfolio.horizons + 1)), store.in_use()[CLASSIFIERS])
+
+
+def stored_encoder(portfolio: Portfolio, versions: Mapping[str, int] | None = None) -> Encoder:
+    """The encodings that the models in use were trained on, however often labelling has run since."""
+    encoder = portfolio.model_store.encoder(versions)
+    if encoder.horizons != portfolio.horizons:
+        raise StaleOutputError(f"The stored models have {encoder.horizons} horizons; run the training job again")
+    return encoder
 
 
 def split_classifier_orders(portfolio: Portfolio) -> DataFrame:
@@ -115,89 +144,110 @@ def split_classifier_orders(portfolio: Portfolio) -> DataFrame:
     return draw_holdout(kept, settings.holdout_percent, settings.seed).mark(kept, "is_test")
 
 
-def stored_classifier_orders(portfolio: Portfolio) -> DataFrame:
-    """The very orders and hold-out that the stored classifiers were made with, whatever has arrived since."""
-    return _classifier_orders(portfolio).read(portfolio.model_store.classifiers.record()["orders_version"])
+def stored_classifier_orders(portfolio: Portfolio, versions: Mapping[str, int] | None = None) -> DataFrame:
+    """The very orders and hold-out that stored classifiers were made with, whatever has arrived since."""
+    store = portfolio.model_store
+    record = store.classifiers.record((versions or store.in_use())[CLASSIFIERS])
+    return _classifier_orders(portfolio).read(record["orders_version"])
 
 
-def classifier_matrix(portfolio: Portfolio, features: Sequence[str], orders: DataFrame) -> DataFrame:
+def classifier_matrix(encoder: Encoder, features: Sequence[str], orders: DataFrame) -> DataFrame:
     """Label, hold-out flag and loss rates of split orders, by horizon."""
-    rows = labels.classifier_rows(orders, portfolio.encoder, features)
+    rows = labels.classifier_rows(orders, encoder, features)
     return rows.select("order_id", "horizon", "is_loss", "is_test", *map(quoted, features))
 
 
+def lay_out_classifier_rows(portfolio: Portfolio, orders: DataFrame) -> DataFrame:
+    """The matrix of split orders, ready to be fitted."""
+    return lay_out(classifier_matrix(portfolio.encoder, portfolio.selected_features, orders), ["horizon"])
+
+
+def lay_out_regressor_rows(
+    portfolio: Portfolio, keep_scalers: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The scaled and split rows of all regressors, and their scalers as ``keep_scalers`` has written them."""
+    settings, pool = portfolio.settings, portfolio.pool
+    encoder, features = portfolio.encoder, portfolio.selected_features
+    if settings.train_on_samples:
+        pool = materialize(labels.signed_sample_pool(pool, settings.horizons, settings.regressor_sample, settings.seed))
+
+    def fit_scalers() -> DataFrame:
+        return keep_scalers(labels.regressor_scalers(pool, settings.horizons, encoder, features))
+
+    def hold_out() -> Draw:
+        signed = labels.labels_by_horizon(pool, settings.horizons)
+        return draw_holdout(signed, settings.holdout_percent, settings.seed, REGRESSOR_GROUP)
+
+    scalers, holdout = concurrently(portfolio.spark, [fit_scalers, hold_out])
+    split = holdout.mark(labels.regressor_rows(pool, encoder, features, scalers), "is_test")
+    rows = split.select("order_id", *REGRESSOR_GROUP, TARGET, "is_test", *map(quoted, features))
+    return lay_out(rows, REGRESSOR_GROUP), scalers
+
+
+def made_with(portfolio: Portfolio, size: ModelSize) -> dict[str, Any]:
+    """What is recorded with every set of models."""
+    return {
+        "size": asdict(size),
+        "encodings_version": portfolio.encoder.version,
+        "oversized_features": portfolio.oversized_features,
+    }
+
+
 def train_classifiers(portfolio: Portfolio) -> Trained:
     """Fit the classifiers, store them, and write their report."""
     portfolio.prepare_training()
-    features, table = portfolio.selected_features, _classifier_orders(portfolio)
-    orders = table.replace(split_classifier_orders(portfolio))
-    rows = lay_out(orders, partial(classifier_matrix, portfolio, features), ["horizon"])
-    models = fit_classifiers(rows.where("NOT is_test"), features, portfolio.settings)
+    table = _classifier_orders(portfolio)
+    rows = lay_out_classifier_rows(portfolio, table.replace(split_classifier_orders(portfolio)))
+    models = fit_classifiers(rows.where("NOT is_test"), portfolio.selected_features, portfolio.settings)
     predictions = predict_classes(rows, models)
 
     def write_report() -> None:
         report = metrics.classifier_report(predictions.where("is_test"), portfolio.horizons)
         portfolio.outputs.report(CLASSIFIER_REPORT).write(report, portfolio.horizons)
 
-    save = partial(portfolio.model_store.classifiers.save, models, orders_version=table.version)
-    concurrently(portfolio.spark, [save, write_report])
+    facts = made_with(portfolio, portfolio.settings.classifier) | {"orders_version": table.version}
+    concurrently(portfolio.spark, [partial(portfolio.model_store.classifiers.save, models, **facts), write_report])
     return Trained(models, predictions)
 
 
 def train_regressors(portfolio: Portfolio) -> Trained:
     """Fit the scalers and the regressors, store them, and write their report."""
     portfolio.prepare_training()
-    rows = _regressor_matrix(portfolio)
+    store = portfolio.model_store
+    rows, _ = lay_out_regressor_rows(portfolio, store.scalers.replace)
     models = fit_regressors(rows.where("NOT is_test"), portfolio.selected_features, portfolio.settings)
     predictions = models.predict(rows, "prediction")
 
     def write_report() -> None:
-        report = metrics.regressor_report(predictions.where("is_test"), portfolio.horizons)
+        held_out = materialize(predictions.where("is_test").select(*REGRESSOR_GROUP, TARGET, "prediction"))
+        report = metrics.regressor_report(held_out, portfolio.horizons)
         portfolio.outputs.report(REGRESSOR_REPORT).write(report, portfolio.horizons)
 
-    concurrently(portfolio.spark, [partial(portfolio.model_store.save_regressors, models), write_report])
+    facts = made_with(portfolio, portfolio.settings.regressor) | {"scalers_version": store.scalers.version}
+    concurrently(portfolio.spark, [partial(store.regressors.save, models, **facts), write_report])
     return Trained(models, predictions)
 
 
-def evaluate_system(portfolio: Portfolio, held_out_only: bool = False) -> DataFrame:
+def evaluate_system(
+    portfolio: Portfolio, held_out_only: bool = False, versions: Mapping[str, int] | None = None
+) -> DataFrame:
     """Score the classifiers' orders with the models as reloaded, and write the whole-system report."""
-    model = stored_model(portfolio)
-    orders = stored_classifier_orders(portfolio)
+    model = portfolio.model_store.load(portfolio.horizons, versions) if versions else stored_model(portfolio)
+    orders = stored_classifier_orders(portfolio, versions)
     if held_out_only:
         orders = orders.where("is_test")
-    scores = model.score(orders, portfolio.encoder, keep=["order_id", "is_test", "risks", "horizon_index"])
-    outcomes = materialize(
-        labels.with_labels(scores).select(
-            "order_id", "horizon", "risk", "is_loss", "is_test", "predicted_class", "predicted_amount"
-        )
-    )
+    outcomes = materialize(outcomes_of(model, stored_encoder(portfolio, versions), orders, ["is_test"]))
     report = metrics.system_report(outcomes.where("is_test"), portfolio.horizons)
     portfolio.outputs.report(SYSTEM_REPORT).write(report, portfolio.horizons)
     return outcomes
 
 
-def _regressor_matrix(portfolio: Portfolio) -> DataFrame:
-    """The scaled and split rows of all regressors. The scalers are stored on the way."""
-    settings, pool = portfolio.settings, portfolio.pool
-    encoder, features = portfolio.encoder, portfolio.selected_features
-    if settings.train_on_samples:
-        pool = materialize(labels.signed_sample_pool(pool, settings.horizons, settings.regressor_sample, settings.seed))
-
-    def store_scalers() -> DataFrame:
-        fitted = labels.regressor_scalers(pool, settings.horizons, encoder, features)
-        return portfolio.model_store.scalers.replace(fitted)
-
-    def hold_out() -> Draw:
-        signed = labels.labels_by_horizon(pool, settings.horizons)
-        return draw_holdout(signed, settings.holdout_percent, settings.seed, REGRESSOR_GROUP)
-
-    scalers, holdout = concurrently(portfolio.spark, [store_scalers, hold_out])
-
-    def to_rows(orders: DataFrame) -> DataFrame:
-        split = holdout.mark(labels.regressor_rows(orders, encoder, features, scalers), "is_test")
-        return split.select("order_id", *REGRESSOR_GROUP, TARGET, "is_test", *map(quoted, features))
-
-    return lay_out(pool, to_rows, REGRESSOR_GROUP)
+def outcomes_of(model: TwoStageModel, encoder: Encoder, orders: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Labelled orders by horizon, with their real risk beside the predicted class and amount."""
+    scores = model.score(orders, encoder, keep=["order_id", *keep, "risks", "horizon_index"])
+    return labels.with_labels(scores).select(
+        "order_id", "horizon", "risk", "is_loss", *keep, "predicted_class", "predicted_amount"
+    )
 
 
 def _classifier_orders(portfolio: Portfolio) -> Table:

@@ -25,10 +25,6 @@ class Location:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
-    @property
-    def is_local(self) -> bool:
-        return self._system.getUri().getScheme() == "file"
-
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -23,27 +24,23 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not context.getCheckpointDir():
-        if not folder and not context.master.startswith("local"):
+        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ledgercast-"))
     return Location(spark, folder or context.getCheckpointDir())
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = (), keep_order: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once, write them to the shared folder, and continue from the written table.
 
     This cuts the lineage and survives the loss of executors. Unlike a cache or an RDD checkpoint it
     also lets later steps read only the columns they need, and tells the planner the real size.
-    With ``keep_order``, equal input is always read back in the same order.
     """
     spark = rows.sparkSession
     folder = ScratchFolder(shared_folder(spark))
     _short_lived.get([]).append(folder)
     rows.write.partitionBy(*partition_by).mode("append").parquet(folder.path)
     written = spark.read.schema(rows.schema).parquet(folder.path)
-    if keep_order and folder.is_local and (files := sorted(written.inputFiles())):
-        # Unlike cluster file systems, a local disk lists its files in no fixed order.
-        written = spark.read.schema(rows.schema).option("basePath", folder.path).parquet(*files)
     return written.selectExpr(*map(quoted, rows.columns)) if partition_by else written
 
 

@@ -22,13 +22,20 @@ class DateWindow:
 
 @dataclass(frozen=True)
 class ModelSize:
-    """The size of one boosted-tree model. A split needs ``min_leaf_rows`` on each side, and ``min_gain``."""
+    """The size of one boosted-tree model.
+
+    A split needs ``min_gain``, and on each side ``min_leaf_rows`` and ``min_leaf_share`` of the training rows.
+    That share bounds a tree's leaves however large the data is. With ``validation_percent``, that many of the
+    training rows only watch the fit, and end it once a further tree no longer helps them.
+    """
 
     trees: int
     depth: int
     learning_rate: float = 0.1
     min_leaf_rows: int = 20
     min_gain: float = 0.0
+    min_leaf_share: float = 0.0
+    validation_percent: int = 0
 
 
 @dataclass(frozen=True)
@@ -82,12 +89,9 @@ class Settings:
             raise ValueError("At least one ledger is needed")
 
     def with_full_size_models(self) -> Settings:
-        """These settings with the large models, which take a cluster to train in reasonable time."""
-        return replace(
-            self,
-            classifier=ModelSize(trees=250, depth=20),
-            regressor=ModelSize(trees=500, depth=20),
-        )
+        """These settings with large, regularised models, which grow for as long as further trees help."""
+        large = ModelSize(trees=250, depth=20, min_gain=0.0005, min_leaf_share=0.002, validation_percent=10)
+        return replace(self, classifier=large, regressor=replace(large, trees=500))
 
     def to_dict(self) -> dict[str, Any]:
         """The settings as JSON values."""

@@ -35,12 +35,12 @@ class StoredEncodings(Table):
             horizons=horizons,
         )
 
-    def encoder(self) -> Encoder:
-        """The stored encodings, ready to be applied."""
-        version = self.version
+    def encoder(self, version: int | None = None) -> Encoder:
+        """The encodings of a version, by default the current one, ready to be applied."""
+        version = version or self.version
         properties = self.record(version)["properties"]
         horizons = properties["horizons"]
         table = self.read(version).select(
             *CATEGORY_KEY, pack(horizons).alias(MEAN_RISK), pack(horizons, LOSS_RATE_SUFFIX).alias(LOSS_RATE)
         )
-        return Encoder(table, tuple(Feature(**feature) for feature in properties["features"]), horizons)
+        return Encoder(table, tuple(Feature(**feature) for feature in properties["features"]), horizons, version)

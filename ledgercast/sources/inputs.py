@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.operators.relational import drop_duplicate_columns
@@ -15,6 +17,12 @@ Source = str | Warehouse
 CATALOG = "catalog:"
 
 
+def source_name(source: Source) -> str:
+    """What tells one source from another in stored records. A JDBC URL may hold a password, and is hashed."""
+    name = source.url if isinstance(source, Warehouse) else str(source).rstrip("/")
+    return f"jdbc:{sha256(name.encode()).hexdigest()[:16]}" if name.startswith("jdbc:") else name
+
+
 def read_source(spark: SparkSession, source: Source, table: str, horizons: int = DEFAULTS.horizons) -> DataFrame:
     """One source table, after checking that it has the required columns and types."""
     if isinstance(source, str) and source.startswith("jdbc:"):

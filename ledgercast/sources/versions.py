@@ -15,6 +15,10 @@ class MissingOutputError(LookupError):
     """A stored output was asked for before any job finished writing it."""
 
 
+class StaleOutputError(RuntimeError):
+    """A stored output was made from another source or with other settings than the job has now."""
+
+
 class Versioned:
     """An output whose files go to new folders and count only once a numbered record names them.
 
@@ -61,3 +65,14 @@ class Versioned:
 
     def _record_file(self, version: int) -> Location:
         return self._records / f"{version:08d}.json"
+
+
+def pin(location: Location, **deciding: Any) -> None:
+    """Note what an output that is kept up to date was first made with, and refuse to go on with anything else."""
+    pinned, deciding = Versioned(location / "made_with"), json.loads(json.dumps(deciding))
+    recorded = pinned.record() if pinned.exists() else {}
+    if changed := {name: recorded[name] for name in deciding if recorded.get(name, deciding[name]) != deciding[name]}:
+        now = {name: deciding[name] for name in changed}
+        raise StaleOutputError(f"{location} was made with {changed}, not {now}; give the job a new output folder")
+    if deciding.keys() - recorded.keys():
+        pinned.publish(recorded | deciding)
