@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Sequence
@@ -28,6 +29,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--source", help="a folder of Parquet tables, catalog:DATABASE, or a JDBC URL")
     parser.add_argument("--output", help="the folder for stored tables, models and reports")
+    parser.add_argument("--warehouse", help="the JDBC URL of a warehouse to deliver forecasts to")
     parser.add_argument("--settings", type=Path, help="a JSON file with the settings that differ from the defaults")
     parser.add_argument("--full-size", action="store_true", help="train the large models")
     parser.add_argument("--save", help="a new folder or catalog:TABLE for the job's result, instead of the screen")
@@ -60,11 +62,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--source is required")
     if arguments.job == "run" and not settings.output_dir:
         parser.error("'run' needs --output, or output_dir in the settings")
+    job = run_stages if arguments.job == "run" else all_jobs()[arguments.job]
+    delivery = {"warehouse": arguments.warehouse} if arguments.warehouse else {}
+    try:
+        inspect.signature(job).bind(None, arguments.source, settings, **delivery)
+    except TypeError:
+        parser.error(f"'{arguments.job}' {'does not take' if delivery else 'needs'} --warehouse")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgercast").setLevel(logging.INFO)
-    spark = start_session()
+    result = job(start_session(), arguments.source, settings, **delivery)
     if arguments.job == "run":
-        stages = run_stages(spark, arguments.source, settings)
-        print(f"Ran {', '.join(stages)}" if stages else "Every stage had already finished")
+        print(f"Ran {', '.join(result)}" if result else "Every stage had already finished")
     else:
-        deliver(all_jobs()[arguments.job](spark, arguments.source, settings), arguments.save)
+        deliver(result, arguments.save)

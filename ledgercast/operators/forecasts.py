@@ -24,11 +24,12 @@ from ledgercast.functions.horizons import (
 )
 from ledgercast.functions.keys import RESULT_KEY, fold_key, key_defect, result_key
 from ledgercast.operators.joins import HotKeys, lookup
-from ledgercast.operators.relational import duplicate_keys, keep_unambiguous
+from ledgercast.operators.relational import duplicate_keys, exclude_keys, keep_unambiguous, restrict_to_keys
 from ledgercast.runtime.scratch import materialize
 from ledgercast.settings import DateWindow
 
-INSERTED, REPEAT, CONFLICT, INVALID = "inserted", "repeat", "conflict", "invalid"
+INSERTED, REPEAT, CONFLICT, INVALID = STATUSES = ("inserted", "repeat", "conflict", "invalid")
+REFUSED = (CONFLICT, INVALID)
 EXPOSURE_COLUMNS = ("forecasts", "predicted_losses", "expected_gain", "expected_loss")
 
 
@@ -102,6 +103,15 @@ def with_statuses(uploads: DataFrame, stored: DataFrame | None) -> DataFrame:
     return lookup(uploads, holders, key, spread_by="upload_id").selectExpr(*uploads.columns, status)
 
 
+def not_yet_recorded(uploads: DataFrame, recorded: DataFrame) -> DataFrame:
+    """The uploads that are not among ``recorded`` with the same number, key and scores, whenever they came.
+
+    The recorded rows are first cut down to those that matter, so a small batch does not shuffle them.
+    """
+    identity = [name for name in ("upload_id", *RESULT_KEY, "classes", "amounts") if name in uploads.columns]
+    return exclude_keys(uploads, restrict_to_keys(recorded, uploads, identity), identity)
+
+
 def attach_real_risks(published: DataFrame, risks: DataFrame, horizons: int, hot: HotKeys | None = None) -> DataFrame:
     """The published forecasts of accounts whose risk is known at every horizon, with those ``risks``."""
     known = risks.where(known_throughout("risks", horizons)).select("account_id", "risks")

@@ -10,40 +10,55 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgercast.operators.forecasts import INSERTED
 from ledgercast.operators.labels import REGRESSOR_GROUP
 from ledgercast.operators.relational import union_all
 from ledgercast.plans import training
-from ledgercast.plans.forecasting import score_forecast_window
+from ledgercast.plans.forecasting import stage_new_forecasts
 from ledgercast.plans.labelling import LabelledPortfolio
 from ledgercast.settings import DEFAULTS, Settings
-from ledgercast.sources.inputs import Source
+from ledgercast.sources.inputs import Source, source_name
+from ledgercast.sources.outputs import Outputs
 from ledgercast.sources.versions import Versioned
+from ledgercast.sources.warehouse import Warehouse
+from ledgercast.sources.warehouse_results import WarehouseResults
 
 logger = logging.getLogger(__name__)
 
 
-def run_stages(spark: SparkSession, source: Source, settings: Settings, stop_after: str | None = None) -> list[str]:
+def run_stages(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings,
+    stop_after: str | None = None,
+    warehouse: Warehouse | str | None = None,
+) -> list[str]:
     """Run the stages that have not finished in ``settings.output_dir``, and return their names.
 
-    Stages hand over data only through stored outputs, and each is recorded with its settings once its
-    outputs are published. If those settings change, it runs again, and so does every later stage. A new
-    forecast window therefore keeps the labels and the models.
+    Stages hand over data only through stored outputs, and each is recorded with its source and settings once
+    its outputs are published. If those change, it runs again, and so does every later stage. A new forecast
+    window therefore keeps the labels and the models. A window that runs to today keeps the day on which an
+    unfinished run began. With a ``warehouse``, a last stage loads the forecasts into its result tables.
     """
+    folder = Outputs(spark, settings).folder
+    progress = Versioned(folder / "progress")
+    recorded = progress.record() if progress.exists() else {"finished": []}
+    today = recorded.get("unfinished_since") or date.today().isoformat()
+    settings = _with_closed_windows(replace(settings, output_dir=folder.path), date.fromisoformat(today))
     portfolio = LabelledPortfolio(spark, source, settings)
     portfolio.check_sources()
-    stages = _stages(portfolio)
+    stages = _stages(portfolio, warehouse)
     if stop_after is not None and stop_after not in stages:
         raise ValueError(f"stop_after must be one of {list(stages)}")
-    progress = Versioned(portfolio.outputs.folder / "progress")
-    recorded = progress.record()["finished"] if progress.exists() else []
     finished, started = [], []
     for name, stage in stages.items():
-        finished.append({"stage": name, "settings": _deciding_settings(name, settings)})
-        if finished != recorded[: len(finished)]:
+        place = source_name(warehouse if name == "warehouse" else source)
+        finished.append({"stage": name, "place": place, "settings": _deciding_settings(name, settings)})
+        if finished != recorded["finished"][: len(finished)]:
             logger.info("Starting the stage %s", name)
             stage()
             started.append(name)
-            progress.publish({"finished": finished})
+            progress.publish({"finished": finished, "unfinished_since": today if len(finished) < len(stages) else None})
         if name == stop_after:
             break
     return started
@@ -84,28 +99,41 @@ def full_scoring_run(
     )
 
 
-def _stages(portfolio: LabelledPortfolio) -> dict[str, Callable[[], object]]:
+def _stages(portfolio: LabelledPortfolio, warehouse: Warehouse | str | None) -> dict[str, Callable[[], object]]:
     results = portfolio.outputs.results
     return {
         "order_risk": portfolio.store_order_risk,
         "encodings": portfolio.store_encodings,
         "models": lambda: training.train_all(portfolio),
-        "evaluation": lambda: training.evaluate_system(portfolio, held_out_only=True),
-        "scoring": lambda: results.stage(score_forecast_window(portfolio)),
+        "evaluation": lambda: training.evaluate_and_release(portfolio),
+        "scoring": lambda: stage_new_forecasts(portfolio),
         "forecast_amount": results.deliver_amounts,
         "forecast_class": results.deliver_classes,
         "quarantine": results.deliver_refusals,
         "verification": results.verify,
+        **({"warehouse": lambda: _deliver_to(warehouse, portfolio.outputs)} if warehouse else {}),
     }
 
 
+def _deliver_to(warehouse: Warehouse | str, outputs: Outputs) -> None:
+    """Load the forecasts that the result tables have gained since this warehouse last got any."""
+    log, deliveries = outputs.results.log, Versioned(outputs.folder / "warehouse_deliveries")
+    delivered = deliveries.record() if deliveries.exists() else {}
+    due = log.appended_since(delivered.get(source_name(warehouse), 0)).where(f"status = '{INSERTED}'").drop("status")
+    WarehouseResults(warehouse, outputs.folder, outputs.results.horizons).load(due)
+    deliveries.publish(delivered | {source_name(warehouse): log.version})
+
+
+def _with_closed_windows(settings: Settings, today: date) -> Settings:
+    windows = {name: getattr(settings, name) for name in ("label_window", "forecast_window")}
+    closed = {name: replace(window, end=window.end or max(today, window.start)) for name, window in windows.items()}
+    return replace(settings, **closed)
+
+
 def _deciding_settings(stage: str, settings: Settings) -> dict[str, Any]:
-    """The settings that a stage's outputs depend on. A window that runs to today changes every day."""
-    values = settings.to_dict()
-    for window in (values["label_window"], values["forecast_window"]):
-        window["end"] = window["end"] or date.today().isoformat()
+    """The settings that a stage's outputs depend on."""
     ignored = {"output_dir", "concurrent_fits"} | (set() if stage == "scoring" else {"forecast_window"})
-    return {name: value for name, value in values.items() if name not in ignored}
+    return {name: value for name, value in settings.to_dict().items() if name not in ignored}
 
 
 def _entries(spark: SparkSession, output: str, parts: list) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,13 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ledgercast.functions.horizons import AMOUNT_SUFFIX, CLASS_SUFFIX, horizon_names
 from ledgercast.functions.keys import RESULT_KEY, result_key
-from ledgercast.operators.forecasts import CONFLICT, INSERTED, INVALID, REPEAT, widen_scores, with_statuses
+from ledgercast.operators.forecasts import INSERTED, REFUSED, REPEAT, not_yet_recorded, widen_scores, with_statuses
 from ledgercast.operators.relational import any_row
 from ledgercast.runtime.files import Location
+from ledgercast.runtime.scratch import materialize
 from ledgercast.runtime.session import concurrently
 from ledgercast.sources.tables import Table
+from ledgercast.sources.versions import Versioned
 
 logger = logging.getLogger(__name__)
 
@@ -45,6 +48,7 @@ class ResultTables:
         self.amounts = Table(folder / "forecast_amount")
         self.classes = Table(folder / "forecast_class")
         self.quarantine = Table(folder / "forecast_quarantine")
+        self._verified = Versioned(folder / "forecast_log" / "verified")
 
     def create(self) -> None:
         """Create whichever result table is absent."""
@@ -54,19 +58,28 @@ class ResultTables:
     def load(self, uploads: DataFrame) -> None:
         """Append new keys, skip identical rows, and quarantine invalid and conflicting ones."""
         self.stage(uploads)
-        concurrently(uploads.sparkSession, [self.deliver_amounts, self.deliver_classes, self.deliver_refusals])
+        self.deliver()
+
+    def deliver(self) -> None:
+        """Bring both tables and the quarantine up to the log."""
+        concurrently(self.log.spark, [self.deliver_amounts, self.deliver_classes, self.deliver_refusals])
         self.verify()
 
-    def stage(self, uploads: DataFrame) -> None:
-        """Check uploads against everything loaded before, and add them to the log with their status."""
+    def stage(self, uploads: DataFrame, **properties: Any) -> None:
+        """Check uploads against everything loaded before, and add those that it lacks to the log with their status."""
         logged_horizons = self.log.properties.get("horizons", self.horizons)
         if logged_horizons != self.horizons:
             raise ValueError(f"The result tables hold {logged_horizons} horizons, not {self.horizons}")
         self.create()
-        stored = self.log.read().where(F.col("status") == INSERTED) if self.log.exists() else None
+        stored = None
+        if self.log.exists():
+            stored = self.log.read().where(F.col("status") == INSERTED)
+            uploads = materialize(not_yet_recorded(materialize(uploads), self.log.read()))
+            if uploads.isEmpty() and properties.items() <= self.log.properties.items():
+                return
         # Scoring a window again repeats all its forecasts. Only staged uploads need their repeats recorded.
         worth_logging = (F.col("status") != REPEAT) | F.isnotnull("upload_id")
-        self.log.append(with_statuses(uploads, stored).where(worth_logging), horizons=self.horizons)
+        self.log.append(with_statuses(uploads, stored).where(worth_logging), horizons=self.horizons, **properties)
 
     def deliver_amounts(self) -> None:
         """Append the logged rows that the amount table still lacks."""
@@ -79,14 +92,18 @@ class ResultTables:
     def deliver_refusals(self) -> None:
         """Append the invalid and conflicting rows to the quarantine, with their status."""
         before = self.quarantine.version
-        self._deliver(self.quarantine, [INVALID, CONFLICT], ["*"])
+        self._deliver(self.quarantine, list(REFUSED), ["*"])
         if refused := self.quarantine.appended_since(before).count():
             logger.warning("Refused %d forecasts; they are in %s", refused, self.quarantine.location)
 
-    def verify(self) -> None:
-        """Check that both tables hold the same keys, each once."""
-        amounts = self.amounts.read().selectExpr(*_IDS, "true AS is_amount")
-        classes = self.classes.read().selectExpr(*_IDS, "false AS is_amount")
+    def verify(self, from_start: bool = False) -> None:
+        """Check that both tables have gained the same keys, each once, since the last check or ``from_start``."""
+        since = self._verified.record() if self._verified.exists() and not from_start else {"amounts": 0, "classes": 0}
+        now = {"amounts": self.amounts.version, "classes": self.classes.version}
+        if now == since:
+            return
+        amounts = self.amounts.appended_since(since["amounts"]).selectExpr(*_IDS, "true AS is_amount")
+        classes = self.classes.appended_since(since["classes"]).selectExpr(*_IDS, "false AS is_amount")
         wrong = any_row(
             amounts.unionByName(classes)
             .withColumns(result_key())
@@ -96,6 +113,7 @@ class ResultTables:
         )
         if wrong:
             raise InconsistentResultsError(f"The result tables disagree, for instance on {wrong}")
+        self._verified.publish(now)
 
     def read(self) -> DataFrame:
         """Both tables side by side: the ids, every class, then every amount."""

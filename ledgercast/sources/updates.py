@@ -42,18 +42,13 @@ def merge_category_totals(encodings: Table, totals: DataFrame, horizons: int, **
     encodings.merge(with_encodings(totals, horizons), **properties)
 
 
-def merge_uploads(table: Table, offered: DataFrame, keep_latest: bool, **properties: Any) -> None:
-    """Store the ``offered`` upload of each key, unless the stored one is later (or earlier) than it.
-
-    ``replaced_at`` tells when the row that had to give way was uploaded.
-    """
+def merge_uploads(table: Table, offered: DataFrame, **properties: Any) -> None:
+    """Store the ``offered`` upload of each key, unless the stored one is later than it."""
     if not table.exists():
-        table.replace(offered.withColumn("replaced_at", F.lit(None).cast("timestamp_ntz")), **properties)
+        table.replace(offered, **properties)
         return
     key = list(RESULT_KEY)
     offered = materialize(offered)
     stored = table.read().join(offered, key, "left_semi").selectExpr(*key, "struct(uploaded_at, upload_id) AS _held")
-    winners = offered.join(stored, key, "left").where(
-        f"_held IS NULL OR struct(uploaded_at, upload_id) {'>' if keep_latest else '<'} _held"
-    )
-    table.merge(winners.withColumn("replaced_at", F.col("_held.uploaded_at")).drop("_held"), **properties)
+    winners = offered.join(stored, key, "left").where("_held IS NULL OR struct(uploaded_at, upload_id) > _held")
+    table.merge(winners.drop("_held"), **properties)

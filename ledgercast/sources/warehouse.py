@@ -1,4 +1,4 @@
-"""A SQL warehouse reached over JDBC: parallel reads, and bulk loads through a staging table."""
+"""A SQL warehouse reached over JDBC: parallel reads and writes, and transactions."""
 
 from __future__ import annotations
 
@@ -7,17 +7,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from itertools import pairwise
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from ledgercast.functions.horizons import AMOUNT_SUFFIX, CLASS_SUFFIX, horizon_names
-from ledgercast.functions.keys import ACCOUNT_ID_WIDTH, ORDER_ID_WIDTH
-
-RESULT_TABLES = {"forecast_amount": AMOUNT_SUFFIX, "forecast_class": CLASS_SUFFIX}
-
-_KEY_COLUMNS = f"order_id VARCHAR({ORDER_ID_WIDTH}) NOT NULL, account_id VARCHAR({ACCOUNT_ID_WIDTH})"
 
 
 @dataclass(frozen=True)
@@ -56,41 +47,24 @@ class Warehouse:
         """The warehouse's own count of a table's rows."""
         return int(self.query(spark, f"SELECT COUNT(*) AS n FROM {self._relation(table)}").first()[0])
 
-    def load_forecasts(self, forecasts: DataFrame, horizons: int) -> dict[str, int]:
-        """Append forecasts to both result tables, and return how many rows each table gained.
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Add rows to a table in parallel batches. A task that is run again adds its rows again."""
+        writer = rows.write.option("numPartitions", self.connections)
+        writer.jdbc(self.url, table, mode="append", properties=self._spark_options())
 
-        ``forecasts`` is unique by order and account, and has the wide class and amount columns.
-        Executors fill a staging table of this call's own. One transaction then copies the rows with
-        new keys to both tables, so neither a retried task nor a second run stores anything twice.
-        """
-        spark = forecasts.sparkSession
-        scores = {table: horizon_names(horizons, suffix) for table, suffix in RESULT_TABLES.items()}
-        all_scores = [name for names in scores.values() for name in names]
-        staging = f"forecast_stage_{uuid4().hex[:12]}"
-        # Several JDBC dialects bind a null string as a CLOB, which a VARCHAR column refuses.
-        staged = forecasts.select(
-            "order_id",
-            F.coalesce("account_id", F.lit("")).alias("account_id"),
-            F.isnotnull("account_id").cast("int").alias("has_account"),
-            *all_scores,
-        )
+    def create(self, spark: SparkSession, table: str, columns: str, index: str | None = None) -> None:
+        """Create a table, perhaps with an index on one column, unless it exists."""
         with self._transaction(spark) as sql:
-            for table, names in scores.items():
-                if not _has_table(sql, table):
-                    columns = f"{_KEY_COLUMNS}, {_doubles(names)}, UNIQUE (order_id, account_id)"
-                    sql.executeUpdate(f"CREATE TABLE {table} ({columns})")
-            sql.executeUpdate(f"CREATE TABLE {staging} ({_KEY_COLUMNS}, has_account INTEGER, {_doubles(all_scores)})")
-        try:
-            writer = staged.write.option("numPartitions", self.connections)
-            writer.jdbc(self.url, staging, mode="append", properties=self._spark_options())
-            with self._transaction(spark) as sql:
-                return {
-                    table: sql.executeLargeUpdate(_copy_new_rows(staging, table, names))
-                    for table, names in scores.items()
-                }
-        finally:
-            with self._transaction(spark) as sql:
-                sql.executeUpdate(f"DROP TABLE {staging}")
+            if not _has_table(sql, table):
+                sql.executeUpdate(f"CREATE TABLE {table} ({columns})")
+                if index:
+                    sql.executeUpdate(f"CREATE INDEX {table}_index ON {table} ({index})")
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements in the warehouse, as one transaction."""
+        with self._transaction(spark) as sql:
+            for statement in statements:
+                sql.execute(statement)
 
     def _relation(self, table: str) -> str:
         return f"({self.views[table]}) {table}" if table in self.views else table
@@ -136,25 +110,7 @@ def _spans(column: str, bounds: Sequence[date]) -> list[str]:
     return [f"{column} < {times[0]} OR {column} IS NULL", *between, f"{column} >= {times[-1]}"]
 
 
-def _doubles(names: Sequence[str]) -> str:
-    return ", ".join(f"{name} DOUBLE PRECISION" for name in names)
-
-
 def _has_table(statement, table: str) -> bool:
     connection = statement.getConnection()
     catalog = connection.getMetaData()
     return any(catalog.getTables(None, connection.getSchema(), name, None).next() for name in (table, table.upper()))
-
-
-def _copy_new_rows(staging: str, table: str, scores: Sequence[str]) -> str:
-    columns = ", ".join(scores)
-    return f"""
-        INSERT INTO {table} (order_id, account_id, {columns})
-        SELECT DISTINCT order_id, CASE WHEN has_account = 1 THEN account_id END, {columns}
-        FROM {staging} staged
-        WHERE NOT EXISTS (
-            SELECT 1 FROM {table} held
-            WHERE held.order_id = staged.order_id
-              AND (staged.has_account = 1 AND held.account_id = staged.account_id
-                   OR staged.has_account = 0 AND held.account_id IS NULL))
-    """
