@@ -1,13 +1,15 @@
 """Bringing stored risks and encodings up to date from the rows that were loaded since the last time.
 
-Each table records the latest ``loaded_at`` that it covers, in the same commit as its rows. A refresh
-reads only what came after that, so running it twice changes nothing. This presumes that the sources
-receive whole loads, in the order of their ``loaded_at``.
+Each table records the latest ``loaded_at`` that it covers, in the same commit as its rows. More rows may
+still arrive with that very time, so those that were counted at it are kept beside the table. A refresh reads
+from that instant on and leaves them out, so running it twice changes nothing. This presumes that no row
+arrives with an earlier ``loaded_at`` than one that is already there.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +20,14 @@ from ledgercast.functions.keys import quoted
 from ledgercast.operators.billing import sum_bills, with_risks
 from ledgercast.operators.encoding import CATEGORY_KEY, LOSS_RATE, MEAN_RISK, category_totals
 from ledgercast.operators.joins import lookup
-from ledgercast.plans.portfolio import Portfolio
+from ledgercast.operators.relational import keep_unambiguous, union_all
+from ledgercast.plans.portfolio import CATEGORY_SETTINGS, RISK_SETTINGS, Portfolio
+from ledgercast.runtime.scratch import materialize
 from ledgercast.settings import DEFAULTS, Settings
 from ledgercast.sources.inputs import Source
 from ledgercast.sources.tables import DELETED, Table
 from ledgercast.sources.updates import merge_bills, merge_category_totals
+from ledgercast.sources.versions import StaleOutputError, pin
 
 # An absent table is first built from the rows that were loaded before this day.
 FIRST_LOAD_END = date(2023, 1, 1)
@@ -34,7 +39,7 @@ def refresh_account_risk(
     """Merge newly loaded ledger lines into the stored account risk, and show which labels moved."""
     portfolio = Portfolio(spark, source, settings)
     portfolio.share_order_accounts()
-    table = portfolio.outputs.table("account_risk", key=["account_id"])
+    table = portfolio.maintained_table("account_risk", ["account_id"], *RISK_SETTINGS)
     if not table.exists():
         update_account_risk(table, portfolio.accounts, portfolio.loaded_before(first_load_end).lines, settings.horizons)
     before = table.read().selectExpr("account_id", "risks AS old_risks")
@@ -54,7 +59,7 @@ def refresh_category_encodings(
 ) -> DataFrame:
     """Merge the effect of new orders, account links and ledger lines into the stored encodings."""
     portfolio = Portfolio(spark, source, settings)
-    table = portfolio.outputs.table("category_totals", key=CATEGORY_KEY)
+    table = portfolio.maintained_table("category_totals", CATEGORY_KEY, *CATEGORY_SETTINGS)
     if not table.exists():
         update_encodings(table, portfolio.loaded_before(first_load_end))
     shown = [*CATEGORY_KEY, "row_count", MEAN_RISK, LOSS_RATE]
@@ -72,23 +77,33 @@ def refresh_category_encodings(
 
 
 def update_account_risk(table: Table, accounts: DataFrame, lines: DataFrame, horizons: int) -> None:
-    """Make ``table`` the account risk of ``accounts``, writing only the accounts that differ.
+    """Make ``table`` the account risk of ``accounts``, from the accounts with new lines or a changed link.
 
     Histories are kept for all billed accounts, so one that is resolved later needs no old lines either.
     """
+    pin(table.location, horizons=horizons)
     histories = Table(table.location / "histories", key=["account_id"])
-    covered = histories.properties.get("loaded_through")
-    latest = _latest_load(lines, covered)
-    if latest != covered or not histories.exists():
-        new_lines = lines.where(_loaded_by(latest) & ~_loaded_by(covered))
-        merge_bills(histories, sum_bills(new_lines), horizons, loaded_through=latest)
-    current = with_risks(accounts.select("account_id"), histories.read().drop("label_bills"))
+    loads = _split_loads(histories, lines)
+    if not histories.exists() or not loads.new.isEmpty():
+        merge_bills(histories, sum_bills(loads.new), horizons, **loads.covered)
+    accounts, billed, before = materialize(accounts.select("account_id")), histories.read(), table.properties
+    state = {
+        "loaded_through": histories.properties["loaded_through"],
+        "histories_version": histories.version,
+        "accounts": _digest(accounts),
+    }
     if not table.exists():
-        table.replace(current, loaded_through=latest)
-        return
-    stored = table.read().selectExpr("account_id", "struct(ledger, bill_count, risks) AS stored")
-    differing = current.join(stored, "account_id", "full").where("NOT stored <=> struct(ledger, bill_count, risks)")
-    table.merge(differing.selectExpr(*current.columns, f"bill_count IS NULL AS {DELETED}"), loaded_through=latest)
+        table.replace(with_risks(accounts, billed.drop("label_bills")), **state)
+    elif not state.items() <= before.items():
+        touched = [lines.where(_loaded_from(before["loaded_through"])).select("account_id")]
+        if state["accounts"] != before["accounts"]:
+            touched.append(keep_unambiguous(accounts.union(table.read().select("account_id")), "account_id"))
+        due = materialize(union_all(touched).distinct())
+        accounts, billed, stored = (rows.join(due, "account_id", "left_semi") for rows in (accounts, billed, table.read()))
+        current = with_risks(accounts, billed.drop("label_bills"))
+        stored = stored.selectExpr("account_id", "struct(ledger, bill_count, risks) AS stored")
+        differing = current.join(stored, "account_id", "full").where("NOT stored <=> struct(ledger, bill_count, risks)")
+        table.merge(differing.selectExpr(*current.columns, f"bill_count IS NULL AS {DELETED}"), **state)
 
 
 def update_encodings(table: Table, portfolio: Portfolio) -> None:
@@ -97,30 +112,58 @@ def update_encodings(table: Table, portfolio: Portfolio) -> None:
     risks = Table(table.location / "account_risk", key=["account_id"])
     update_account_risk(risks, portfolio.accounts, portfolio.lines, portfolio.horizons)
     state = table.properties
-    features, covered = state.get("features", portfolio.features), state.get("loaded_through")
-    latest = _latest_load(portfolio.orders, covered)
-    current = risks.read().select("account_id", "risks")
+    features = state.get("features", portfolio.features)
+    loads = _split_loads(table, portfolio.orders.select("order_id", "account_id", "loaded_at", *map(quoted, features)))
 
-    def orders_with(risk: DataFrame, loaded: Column, how: str, weighted: str) -> DataFrame:
-        joined = lookup(portfolio.orders.where(loaded), risk, ["account_id"], "order_id", how, portfolio.hot_accounts)
+    def risks_of(accounts: DataFrame, version: int | None = None) -> DataFrame:
+        return risks.read(version).select("account_id", "risks").join(accounts, "account_id", "left_semi")
+
+    def orders_with(risk: DataFrame, orders: DataFrame, how: str, weighted: str) -> DataFrame:
+        joined = lookup(orders, risk, ["account_id"], "order_id", how, portfolio.hot_accounts)
         return joined.selectExpr(*map(quoted, features), f"{weighted} AS (risks, _weight)")
 
-    changes = orders_with(current, _loaded_by(latest) & ~_loaded_by(covered), "left", "stack(1, risks, 1L)")
-    if table.exists():
-        counted = risks.read(state["risk_version"]).selectExpr("account_id", "risks AS old_risks")
-        moved = current.join(counted, "account_id", "full").where("NOT risks <=> old_risks")
-        exchanged = orders_with(moved, _loaded_by(covered), "inner", "stack(2, risks, 1L, old_risks, -1L)")
-        changes = changes.unionByName(exchanged)
+    ordering = materialize(loads.new.select("account_id").distinct())
+    changes = orders_with(risks_of(ordering), loads.new, "left", "stack(1, risks, 1L)")
+    if table.exists() and state["risk_version"] != risks.version:
+        merged = materialize(risks.keys_merged_since(state["risk_version"]))
+        counted = risks_of(merged, state["risk_version"]).withColumnRenamed("risks", "old_risks")
+        moved = materialize(risks_of(merged).join(counted, "account_id", "full").where("NOT risks <=> old_risks"))
+        changes = changes.unionByName(orders_with(moved, loads.counted, "inner", "stack(2, risks, 1L, old_risks, -1L)"))
     totals = category_totals(changes, features, portfolio.horizons, weight="_weight")
     merge_category_totals(
-        table, totals, portfolio.horizons, features=features, loaded_through=latest, risk_version=risks.version
+        table, totals, portfolio.horizons, features=features, risk_version=risks.version, **loads.covered
     )
 
 
-def _latest_load(rows: DataFrame, covered: str | None) -> str | None:
-    newer = rows.where(~_loaded_by(covered)).selectExpr("CAST(max(loaded_at) AS STRING)").first()[0]
-    return newer or covered
+class _Loads(NamedTuple):
+    """The source rows that a table has counted, the others, and the properties that record them as counted."""
+
+    counted: DataFrame
+    new: DataFrame
+    covered: dict[str, Any]
+
+
+def _split_loads(table: Table, rows: DataFrame) -> _Loads:
+    state, last_instants, time = table.properties, Table(table.location / "last_instant"), F.col("loaded_at")
+    covered = state.get("loaded_through")
+    recent = rows.where(_loaded_from(covered))
+    latest = recent.selectExpr("CAST(max(loaded_at) AS STRING)").first()[0]
+    if covered and not latest:
+        raise StaleOutputError(f"{table.location} covers loads through {covered}, which the source no longer reaches")
+    # The newest rows are read back as written, so that exactly those are counted even while more arrive.
+    recent = recent.where(time < latest).unionByName(last_instants.replace(recent.where(time == latest)))
+    properties = {"loaded_through": latest, "last_instant": last_instants.version}
+    if not covered:
+        return _Loads(rows.limit(0), recent, properties)
+    seen = last_instants.read(state["last_instant"])
+    new = recent.where(time > covered).unionByName(materialize(recent.where(time == covered).exceptAll(seen)))
+    return _Loads(rows.where(time < covered).unionByName(seen), new, properties)
+
+
+def _loaded_from(time: str | None) -> Column:
+    return F.col("loaded_at") >= time if time else F.lit(True)
 
 
-def _loaded_by(time: str | None) -> Column:
-    return F.col("loaded_at") <= time if time else F.lit(False)
+def _digest(accounts: DataFrame) -> list[int]:
+    """Tells whether a set of accounts has changed, without a join."""
+    return list(accounts.selectExpr("count(*)", "bit_xor(xxhash64(account_id))").first())

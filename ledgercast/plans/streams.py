@@ -1,6 +1,7 @@
 """Backfills of the streaming jobs: each replays the source tables in order of arrival and returns its table.
 
-Afterwards the same job can go on from its checkpoint, as new files arrive in its landing folder.
+Afterwards the same job can go on from its checkpoint, as new files arrive in its landing folder or new rows
+in the source. Another source, or other settings that decide its table, raise ``StaleOutputError``.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from ledgercast.operators.billing import ledger_lines, risk_by_horizon
 from ledgercast.operators.encoding import CATEGORY_KEY, encodings_by_horizon
 from ledgercast.plans.billing import ACCOUNT_RISK_COLUMNS
 from ledgercast.plans.labelling import LabelledPortfolio
-from ledgercast.plans.portfolio import Portfolio
-from ledgercast.plans.training import stored_model
+from ledgercast.plans.portfolio import CATEGORY_SETTINGS, RISK_SETTINGS, Portfolio
+from ledgercast.plans.training import stored_encoder, stored_model
+from ledgercast.runtime.session import concurrently
 from ledgercast.settings import DEFAULTS, Settings
 from ledgercast.sources.inputs import Source
 from ledgercast.sources.schemas import ORDER_TABLES
 from ledgercast.sources.tables import Table
+from ledgercast.sources.versions import pin
 from ledgercast.streaming import jobs
 from ledgercast.streaming.io import stream_schema
 from ledgercast.streaming.replay import replay
@@ -32,7 +35,7 @@ def stream_bill_totals(
 ) -> DataFrame:
     """Keep a table of bills current as invoice lines stream in, however late they come."""
     portfolio = Portfolio(spark, source, settings)
-    table = portfolio.outputs.table("live_bills", key=["ledger", "account_id", "bill_date"])
+    table = portfolio.maintained_table("live_bills", ["ledger", "account_id", "bill_date"], "ledgers")
     bills = _backfill_ledgers(portfolio, table, batches, lambda lines: jobs.maintain_bills(table, lines))
     return bills.select(*table.key, "line_count", "gains", "losses", "net")
 
@@ -43,7 +46,8 @@ def stream_account_risk(
     """Keep every resolved account's labels current, renumbering its bills when an earlier one comes late."""
     portfolio = Portfolio(spark, source, settings)
     portfolio.check_sources()
-    table = portfolio.outputs.table("live_account_risk", key=["account_id"])
+    table = portfolio.maintained_table("live_account_risk", ["account_id"], *RISK_SETTINGS, "label_window")
+    _pin_sizes(portfolio, table, ORDER_TABLES)
     risks = _backfill_ledgers(
         portfolio, table, batches, lambda lines: jobs.maintain_account_risk(table, lines, portfolio.accounts, settings)
     )
@@ -55,7 +59,7 @@ def stream_account_resolution(
 ) -> DataFrame:
     """Keep the order-to-account table current, withdrawing matches that turn ambiguous."""
     portfolio = Portfolio(spark, source, settings)
-    table = portfolio.outputs.table("live_order_accounts", key=["order_id"])
+    table = portfolio.maintained_table("live_order_accounts", ["order_id"], "label_window")
     return _backfill(
         portfolio, table, ORDER_TABLES, batches, lambda *streams: jobs.maintain_order_accounts(table, streams, settings)
     )
@@ -66,7 +70,8 @@ def stream_category_encodings(
 ) -> DataFrame:
     """Keep the encodings current as orders stream in, against a stored table of account risks."""
     portfolio = Portfolio(spark, source, settings)
-    table = portfolio.outputs.table("live_encodings", key=CATEGORY_KEY)
+    table = portfolio.maintained_table("live_encodings", CATEGORY_KEY, *CATEGORY_SETTINGS, "label_window")
+    _pin_sizes(portfolio, table, [*ORDER_TABLES, *portfolio.ledger_tables.values()])
     risks = Table(table.location / "account_risk", key=["account_id"])
     if not risks.exists():
         risks.replace(portfolio.derive_account_risk())
@@ -82,7 +87,7 @@ def stream_forecast_exposure(
 ) -> DataFrame:
     """Keep weekly totals of forecast gains and losses current, counting each key once despite retries."""
     portfolio = Portfolio(spark, source, settings)
-    table = portfolio.outputs.table("live_weekly_exposure", key=["week_start", "horizon"])
+    table = portfolio.maintained_table("live_weekly_exposure", ["week_start", "horizon"], "horizons")
 
     def start(uploads: DataFrame) -> StreamingQuery:
         return jobs.maintain_weekly_exposure(table, uploads, settings)
@@ -95,15 +100,21 @@ def stream_order_scoring(
 ) -> DataFrame:
     """Score orders as they arrive with the stored encodings and models, each order exactly once."""
     portfolio = LabelledPortfolio(spark, source, settings)
-    model = stored_model(portfolio)
-    table = portfolio.outputs.table("live_forecasts", key=["order_id", "horizon"])
+    table = portfolio.maintained_table("live_forecasts", ["order_id", "horizon"], "horizons")
+    model, encoder = stored_model(portfolio), stored_encoder(portfolio)
 
     def start(orders: DataFrame) -> StreamingQuery:
-        return jobs.score_arriving_orders(table, orders, model, portfolio.encoder, settings)
+        return jobs.score_arriving_orders(table, orders, model, encoder, settings)
 
     return _backfill(portfolio, table, ["scoring_orders"], batches, start)
 
 
+def _pin_sizes(portfolio: Portfolio, table: Table, names: Sequence[str]) -> None:
+    """Refuse to go on once the tables have grown from which a stream has taken what it holds constant."""
+    counts = concurrently(portfolio.spark, [rows.count for rows in portfolio.tables(*names)])
+    pin(table.location, **{f"{name}_rows": count for name, count in zip(names, counts, strict=True)})
+
+
 def _backfill(
     portfolio: Portfolio, table: Table, names: Sequence[str], batches: int, start: Callable[..., StreamingQuery]
 ) -> DataFrame:

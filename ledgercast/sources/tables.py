@@ -50,6 +50,13 @@ class Table(Versioned):
         folders = [folder for folder in record["rows"] if folder not in earlier]
         return self._scan(folders, StructType.fromJson(record["schema"]))
 
+    def keys_merged_since(self, version: int) -> DataFrame:
+        """The keys whose rows may differ from those of a version; all keys if the table was rewritten since."""
+        now, then = self.record(), self.record(version)
+        if now["rows"] != then["rows"]:
+            return self.read().select(self.key).union(self.read(version).select(self.key))
+        return self._scan(now["changes"][len(then["changes"]) :], StructType.fromJson(now["schema"])).select(self.key)
+
     def create(self, schema: StructType) -> None:
         """Store an empty table, unless there is a table already."""
         if not self.exists():

@@ -9,22 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgercast.functions.dates import week_of
+from ledgercast.functions.dates import month_of, week_of
 from ledgercast.functions.keys import RESULT_KEY, quoted
 from ledgercast.models.scoring import TwoStageModel
 from ledgercast.operators.accounts import order_verdicts
 from ledgercast.operators.billing import absorb_bills, sum_bills, with_bill_amounts
 from ledgercast.operators.encoding import Encoder, category_totals
-from ledgercast.operators.forecasts import first_uploads, forecast_exposure, pack_uploads
-from ledgercast.operators.joins import broadcast_if_small, lookup
+from ledgercast.operators.forecasts import forecast_exposure, pack_uploads
+from ledgercast.operators.joins import lookup
 from ledgercast.runtime.scratch import materialize
 from ledgercast.settings import Settings
 from ledgercast.sources.tables import DELETED, Table
-from ledgercast.sources.updates import merge_bills, merge_category_totals, merge_uploads
+from ledgercast.sources.updates import merge_bills, merge_category_totals
+from ledgercast.sources.versions import pin
 from ledgercast.streaming.io import has_batch, keep_current
 
 
@@ -38,6 +39,7 @@ def maintain_account_risk(
     table: Table, lines: DataFrame, accounts: DataFrame, settings: Settings, every: str | None = None
 ) -> StreamingQuery:
     """Keep the account risk of ``accounts``. The only state is the few bills that each label rests on."""
+    pin(table.location, horizons=settings.horizons)
     if not table.exists():
         columns = absorb_bills(sum_bills(lines), None, settings.horizons).drop("account_id").schema
         unbilled = accounts.select("account_id", *(F.lit(None).cast(c.dataType).alias(c.name) for c in columns))
@@ -74,6 +76,7 @@ def maintain_encodings(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the totals and encodings of every category, against a constant account risk."""
+    pin(table.location, horizons=settings.horizons, features=features)
 
     def update(new_orders: DataFrame, batch: int) -> None:
         accounts = materialize(new_orders.select("account_id").distinct())
@@ -88,26 +91,33 @@ def maintain_encodings(
 def maintain_weekly_exposure(
     table: Table, uploads: DataFrame, settings: Settings, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the weekly totals of each key's first upload.
+    """Keep the weekly totals of each key's first upload, which Spark's state knows.
 
-    An upload that arrives late can displace one that was counted in another week. The weeks concerned
-    are summed anew rather than corrected, because subtracting doubles would leave a residue.
+    An upload that arrives late can displace one that was counted in another week. The weeks concerned are
+    summed anew rather than corrected, because subtracting doubles would leave a residue. The first uploads are
+    stored by the month in which their week starts, so only those months are read.
     """
-    firsts = Table(table.location / "first_uploads", key=RESULT_KEY)
-
-    def update(new_uploads: DataFrame, batch: int) -> None:
+    pin(table.location, horizons=settings.horizons)
+    firsts = Table(table.location / "first_uploads", key=RESULT_KEY, partition_by=["month"])
+    offered = pack_uploads(uploads, settings.horizons).where("valid").withColumn("week_start", week_of("uploaded_at"))
+    changes = _new_firsts(
+        offered.withColumn("month", month_of("week_start")),
+        RESULT_KEY,
+        "uploaded_at, upload_id, _batch_time, week_start, month, classes, amounts",
+        F.expr("collect_set(month) AS months"),
+    )
+
+    def update(changed: DataFrame, batch: int) -> None:
+        changed = materialize(changed)
         if not has_batch(firsts, batch):
-            offered = first_uploads(pack_uploads(new_uploads, settings.horizons))
-            merge_uploads(firsts, offered.withColumn("batch", F.lit(batch)), keep_latest=False, batch=batch)
-        counted = firsts.read().withColumn("week_start", week_of("uploaded_at"))
-        weeks = F.explode(F.array("week_start", week_of("replaced_at"))).alias("week_start")
-        stale = broadcast_if_small(counted.where(f"batch = {batch}").select(weeks).distinct())
-        totals = forecast_exposure(counted.join(stale, "week_start", "left_semi"), settings.horizons, ["week_start"])
+            firsts.merge(changed.drop("months").hint("rebalance", "month"), batch=batch)
+        stale = [month for (month,) in changed.select(F.explode("months")).distinct().collect()]
+        totals = forecast_exposure(firsts.read().where(F.col("month").isin(stale)), settings.horizons, ["week_start"])
         if table.exists():
-            totals = totals.unionByName(table.read().join(stale, "week_start", "left_anti"))
+            totals = totals.unionByName(table.read().where(~month_of("week_start").isin(stale)))
         table.replace(totals, batch=batch)
 
-    return keep_current(table, uploads, update, every)
+    return keep_current(table, changes, update, every)
 
 
 def score_arriving_orders(
@@ -118,16 +128,32 @@ def score_arriving_orders(
     settings: Settings,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the forecast of every order recorded since the forecast window opened, once per order."""
-    features = ", ".join(map(quoted, encoder.names))
+    """Append the forecast of every order recorded since the forecast window opened, once per order.
+
+    Spark's state knows the orders that were seen, so the stored forecasts are never read.
+    """
+    pin(table.location, horizons=settings.horizons, scored_from=settings.forecast_window.start.isoformat())
 
     def update(new_orders: DataFrame, batch: int) -> None:
-        due = materialize(new_orders.groupBy("order_id").agg(F.expr(f"min(struct({features})) AS version")))
-        if table.exists():
-            scored = table.read().where("horizon = 1").join(due, "order_id", "left_semi")
-            due = due.join(scored, "order_id", "left_anti")
-        forecasts = model.forecast(due.select("order_id", "version.*"), encoder)
+        forecasts = model.forecast(materialize(new_orders), encoder)
         table.append(forecasts.select("order_id", "horizon", "predicted_class", "predicted_amount"), batch=batch)
 
     wanted = F.isnotnull("order_id") & (F.col("recorded_at") >= F.lit(settings.forecast_window.start))
-    return keep_current(table, orders.where(wanted), update, every)
+    earliest = ", ".join(["_batch_time", *map(quoted, encoder.names)])
+    return keep_current(table, _new_firsts(orders.where(wanted), ["order_id"], earliest), update, every)
+
+
+def _new_firsts(stream: DataFrame, key: Sequence[str], order: str, *more: Column) -> DataFrame:
+    """The columns ``order`` of each key's first row in that order, in the batch that brings that row.
+
+    ``order`` must list ``_batch_time``, which is the same throughout a batch and when it is run again. Unlike
+    ``dropDuplicates``, an aggregation collapses the copies of a frequent key before the shuffle.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*key)
+        .agg(F.expr(f"min(struct({order})) AS _first"), F.expr("max(_batch_time) AS _last_seen"), *more)
+        .where("_first._batch_time = _last_seen")
+        .select("*", "_first.*")
+        .drop("_first", "_last_seen", "_batch_time")
+    )

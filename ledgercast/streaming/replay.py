@@ -12,8 +12,12 @@ from ledgercast.operators.relational import arrival_periods
 from ledgercast.runtime.files import Location
 from ledgercast.runtime.session import concurrently
 from ledgercast.sources.schemas import arrival_column
+from ledgercast.sources.versions import StaleOutputError, Versioned
 from ledgercast.streaming.io import read_stream
 
+# A period with more Parquet than this is taken in several batches, so that a stop loses little work.
+MAX_BATCH_BYTES = 64 << 30
+
 
 def replay(
     history: Mapping[str, DataFrame],
@@ -26,21 +30,42 @@ def replay(
     ``start`` receives one stream per table, and returns a query that ends once it has caught up. It is
     called anew for every period and resumes from its checkpoint. The history is cut once, and a period
     appears in the landing folder in one step, so a replay that was stopped can simply be run again.
+    Rows that the history has gained since it was cut come as one more delivery; lost ones are an error.
     """
     spark, waiting = landing.spark, landing / "waiting"
+    sizes = dict(zip(history, concurrently(spark, [rows.count for rows in history.values()]), strict=True))
     if not waiting.exists():
         draft = landing.new_child("draft")
         concurrently(spark, [partial(_cut, rows, name, draft / name, periods) for name, rows in history.items()])
+        Versioned(draft / "sizes").publish(sizes)
         draft.publish_as(waiting)
     for name in history:
         (landing / name).make_folder()
-    streams = {name: read_stream(spark, (landing / name).path, rows.schema) for name, rows in history.items()}
+    streams = {
+        name: read_stream(spark, (landing / name).path, rows.schema, maxBytesPerTrigger=str(MAX_BATCH_BYTES))
+        for name, rows in history.items()
+    }
     for period in range(periods):
         for name in history:
             files = waiting / name / f"arrival_period={period}"
             if files.exists():
                 files.publish_as(landing / name / f"period-{period}")
         start(streams).awaitTermination()
+    replayed = Versioned(waiting / "sizes")
+    if grown := [name for name in history if sizes[name] != replayed.record()[name]]:
+        concurrently(spark, [partial(_deliver_growth, history[name], landing, name) for name in grown])
+        replayed.publish(sizes)
+        start(streams).awaitTermination()
+
+
+def _deliver_growth(rows: DataFrame, landing: Location, table: str) -> None:
+    folder, reader = landing / table, landing.spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+    replayed = reader.parquet(*((folder / name).path for name in folder.children() if name.startswith("period-")))
+    if not replayed.exceptAll(rows).isEmpty():
+        raise StaleOutputError(f"{table} has lost rows that were streamed; give the job a new output folder")
+    draft = landing.new_child("period")
+    rows.exceptAll(reader.parquet(folder.path)).write.parquet(draft.path)
+    draft.publish_as(folder / draft.name)
 
 
 def _cut(rows: DataFrame, table: str, folder: Location, periods: int) -> None:
