@@ -16,11 +16,14 @@ from pyspark.sql.types import StructType
 
 from ledgercast.plans import sql
 from ledgercast.sources.schemas import INPUT_TABLES
+from ledgercast.sources.versions import Versioned
 
 SOURCE_TABLES = (*INPUT_TABLES, "forecast_uploads")
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -54,6 +57,20 @@ def options(spark, values: dict[str, str]):
             spark.conf.set(name, value)
 
 
+def die_at_batch(monkeypatch, batch: int, after_commit: bool) -> None:
+    """Stop the job at the first commit of a batch, before Spark has recorded that batch as done."""
+    publish = Versioned.publish
+
+    def dying(self, record, version=None):
+        due = record.get("properties", {}).get("batch") == batch
+        if after_commit or not due:
+            publish(self, record, version)
+        if due:
+            raise InterruptedError
+
+    monkeypatch.setattr(Versioned, "publish", dying)
+
+
 def frame(spark, schema: str, values) -> DataFrame:
     """A small frame from tuples."""
     struct = StructType.fromDDL(schema)

@@ -12,7 +12,16 @@ from tests.support import assert_matches
 def test_settings_survive_json():
     settings = Settings(forecast_window=DateWindow(date(2022, 1, 1)), ledgers=("mobile",)).with_full_size_models()
     assert Settings.from_dict(json.loads(json.dumps(settings.to_dict()))) == settings
-    assert (settings.classifier, settings.regressor) == (ModelSize(250, 20), ModelSize(500, 20))
+    regularised = {"min_gain": 0.0005, "min_leaf_share": 0.002, "validation_percent": 10}
+    assert settings.classifier == ModelSize(250, 20, **regularised)
+    assert settings.regressor == ModelSize(500, 20, **regularised)
+
+
+@pytest.mark.parametrize("arguments", [["forecast_into_warehouse"], ["ledger_bills", "--warehouse", "jdbc:example"]])
+def test_only_the_jobs_that_deliver_take_a_warehouse(arguments, capsys):
+    with pytest.raises(SystemExit):
+        cli.main([*arguments, "--source", "anywhere"])
+    assert "--warehouse" in capsys.readouterr().err.splitlines()[-1]
 
 
 @pytest.mark.parametrize(

@@ -63,6 +63,7 @@ def test_robust_scalers(spark, source):
     quartiles = {"q25": 0.25, "center": 0.5, "q75": 0.75}
     found = estimates.approx_robust_scalers(spark, source)
     assert_within_ranks(found, values, ["horizon", "sign", "col_name"], quartiles)
+    assert all(row.scale == (row.q75 - row.q25 or 1) for row in found.collect())
 
 
 def test_error_quantiles(spark, source):

@@ -11,6 +11,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.ml import Transformer
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import SQLTransformer
@@ -25,7 +26,7 @@ from ledgercast.plans.labelling import LabelledPortfolio
 from ledgercast.sources.inputs import read_source
 from ledgercast.sources.schemas import INPUT_TABLES
 from tests.made_up import FEATURES, write_tables
-from tests.support import Definitions, assert_matches, data_folder, options, plan_of, rows
+from tests.support import Definitions, assert_matches, data_folder, die_at_batch, options, plan_of, rows
 
 KEY = ["order_id", "horizon"]
 TWO_HORIZONS = Settings(horizons=2)
@@ -172,7 +173,11 @@ def test_evaluation_and_reports_rest_on_the_classifiers_holdout(spark, source, s
     assert reported["% of total amount"] == round(2 - last.predicted_amount.sum() / last.risk.sum(), 2)
 
 
-def test_streamed_orders_get_the_batch_scores_once(spark, source, settings, forecasts, expected):
+def test_streamed_orders_get_the_batch_scores_once_despite_stops(spark, source, settings, forecasts, expected, monkeypatch):
+    for batch, after_commit in ((1, True), (2, False)):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+            die_at_batch(patch, batch, after_commit)
+            streams.stream_order_scoring(spark, source, settings)
     streamed = pandas(streams.stream_order_scoring(spark, source, settings))
     orders = expected.frame("order_categories").query("recorded_at >= '2021-09-01'").order_id.dropna()
     assert sorted(streamed[KEY].itertuples(index=False, name=None)) == sorted(product(set(orders), range(1, 12)))
@@ -260,6 +265,7 @@ def test_reloaded_models_score_the_same_and_incomplete_ones_are_refused(spark, m
         store.load(horizons=2)
     record = json.loads(json.dumps(store.classifiers.record()).replace("horizon=2", "lost"))
     store.classifiers.publish(record)
+    store.release(store.newest())
     with pytest.raises(IncompleteModelsError, match="lacks the models"):
         store.load(horizons=2)
 

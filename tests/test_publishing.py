@@ -80,7 +80,7 @@ def test_publishing_twice_changes_neither_the_tables_nor_the_statuses(spark, mes
 def test_the_latest_upload_wins_in_any_order_of_batches(spark, folder, days):
     table = Table(folder / "latest", key=RESULT_KEY)
     for day in days:
-        merge_uploads(table, latest_uploads(uploads(spark, day)), keep_latest=True)
+        merge_uploads(table, latest_uploads(uploads(spark, day)))
     assert rows(table.read(), "upload_id") == Counter([(1,), (3,), (4,), (9,)])
 
 

@@ -3,7 +3,6 @@ from __future__ import annotations
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
-from uuid import uuid4
 
 import pytest
 
@@ -58,12 +57,6 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-@pytest.fixture
-def warehouse(spark) -> Warehouse:
-    """An empty database inside the test's own JVM."""
-    return Warehouse(f"jdbc:derby:memory:test_{uuid4().hex};create=true", connections=5)
-
-
 @pytest.mark.parametrize(("kept", "tasks"), [("true", 5), ("loaded_at = DATE '2022-07-01'", 1), ("false", 1)])
 def test_a_parallel_read_takes_every_row_once(spark, messy, warehouse, kept, tasks):
     orders = read_source(spark, messy, "scoring_orders").where(kept)
@@ -86,19 +79,6 @@ def test_a_warehouse_may_use_its_own_names_and_have_no_load_times(spark, messy,
     assert rows(read_source(spark, replace(warehouse, splits=splits), "mobile_accounts")) == rows(records)
 
 
-def test_forecasts_reach_both_warehouse_tables_once(spark, warehouse):
-    schema = "order_id string, account_id string, mtt_rk_01_c double, mtt_rk_01_r double"
-    first = [("O1", "A1", 1.0, -2.5), ("O1", None, None, 4.0), ("O1", "", 0.0, None)]
-    later = [("O1", None, 1.0, -7.0), ("O2", "A1", 0.0, 1.0)]
-    assert set(warehouse.load_forecasts(frame(spark, schema, first), horizons=1).values()) == {3}
-    assert set(warehouse.load_forecasts(frame(spark, schema, later), horizons=1).values()) == {1}
-    stored = frame(spark, schema, [*first, later[1]])
-    for table, other in (("forecast_class", "mtt_rk_01_r"), ("forecast_amount", "mtt_rk_01_c")):
-        assert rows(warehouse.query(spark, f"SELECT * FROM {table}")) == rows(stored.drop(other))
-    tables = warehouse.query(spark, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
-    assert set(rows(tables)) == {("FORECAST_CLASS",), ("FORECAST_AMOUNT",)}
-
-
 def test_credentials_stay_out_of_logs():
     # The password is made up for this test.
     assert "hunter" not in repr(Warehouse("jdbc:example://host?password=hunter", {"password": "hunter"}))

@@ -13,11 +13,10 @@ from ledgercast import Settings
 from ledgercast.operators.billing import LEDGERS, ledger_lines
 from ledgercast.plans import streams
 from ledgercast.sources.tables import Table
-from ledgercast.sources.versions import Versioned
 from ledgercast.streaming import jobs, replay
 from ledgercast.streaming.io import read_stream, stream_schema
 from tests.made_up import write_tables
-from tests.support import Definitions, assert_matches, frame
+from tests.support import Definitions, assert_matches, die_at_batch, frame
 
 JOBS = [
     streams.stream_bill_totals,
@@ -28,20 +27,6 @@ JOBS = [
 ]
 
 
-def die_at_batch(monkeypatch, batch: int, after_commit: bool) -> None:
-    """Stop the job at the first commit of a batch, before Spark has recorded that batch as done."""
-    publish = Versioned.publish
-
-    def dying(self, record, version=None):
-        due = record.get("properties", {}).get("batch") == batch
-        if after_commit or not due:
-            publish(self, record, version)
-        if due:
-            raise InterruptedError
-
-    monkeypatch.setattr(Versioned, "publish", dying)
-
-
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_no_row_is_lost_or_counted_twice(spark, messy, messy_sql, tmp_path, monkeypatch, job):
     monkeypatch.setattr(replay, "arrival_periods", lambda rows, _, periods: F.pmod(F.hash(*rows.columns), periods))
