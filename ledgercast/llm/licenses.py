@@ -8,16 +8,18 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions.keys import quoted
 from ledgercast.llm.license_templates import CATEGORIES, TEMPLATES, Template
-from ledgercast.operators.joins import broadcast_if_small
+
+# Templates are broadcast while their shingles and signatures take about this much; beyond it Spark chooses the join.
+MAX_BROADCAST_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -68,8 +70,9 @@ def scan_licenses(
     ranked = "struct(containment, end - start AS n_words, -start AS earliness, start, end, category)"
     best = found.groupBy("document", "license").agg(F.expr(f"max({ranked}) AS best"))
     categories = F.lit(list(CATEGORIES))
+    strictest = F.max(F.array_position(categories, F.col("best.category")))
     findings = best.groupBy("document").agg(
-        F.get(categories, F.max(F.array_position(categories, F.col("best.category"))).cast("int") - 1).alias("category"),
+        F.element_at(categories, strictest.cast("int")).alias("category"),
         F.expr("sort_array(collect_list(struct(license, best.containment, best.start, best.end))) AS matches"),
     )
     return (
@@ -82,11 +85,16 @@ def scan_licenses(
 
 def find_templates(texts: DataFrame, templates: Sequence[Template], settings: ScanSettings) -> DataFrame:
     """The confirmed matches in ``document, words``: ``license, category, containment, start, end``."""
-    known = texts.sparkSession.createDataFrame(
-        pa.table({"template": range(len(templates)), **dict(zip(Template._fields, zip(*templates)))})
-    ).select("template", "license", "category", _words("text"))
-    if short := known.where(F.size("words") < settings.shingle_words).first():
-        raise ValueError(f"A template of {short.license} has fewer than {settings.shingle_words} words")
+    _check(templates, settings)
+    fields = (F.lit([getattr(template, name) for template in templates]).alias(name) for name in Template._fields)
+    known = (
+        texts.sparkSession.range(1, numPartitions=1)
+        .select(F.posexplode(F.arrays_zip(*fields)).alias("template", "fields"))
+        .select("template", "fields.*")
+        .select("template", "license", "category", _words("text"))
+    )
+    size = sum(10 * len(template.text) + 50 * settings.bands for template in templates)
+    shipped = F.broadcast if size <= MAX_BROADCAST_BYTES else lambda rows: rows
     signatures = (
         _with_hashes(known, settings)
         .select("template", "hashes", _bands(settings))
@@ -97,12 +105,13 @@ def find_templates(texts: DataFrame, templates: Sequence[Template], settings: Sc
         )
     )
     in_window = (_permuted(f"hashes[least(at + {place}, size(hashes) - 1)]") for place in range(settings.window))
+    starts = f"IF(size(hashes) > 0, sequence(0, size(hashes) - 1, {settings.stride}), NULL)"
     collisions = (
         _with_hashes(texts, settings)
-        .withColumn("at", F.expr(f"explode(IF(size(hashes) > 0, sequence(0, size(hashes) - 1, {settings.stride}), NULL))"))
+        .withColumn("at", F.explode(F.expr(starts)))
         .select("*", _bands(settings))
         .withColumn("band_key", F.expr(_band_key(f"least({', '.join(in_window)}, 4294967295L)")))
-        .join(broadcast_if_small(signatures), "band_key")
+        .join(shipped(signatures), "band_key")
     )
     # Collisions near each other name the same region, which is wide enough for the template around any of them.
     regions = (
@@ -118,7 +127,7 @@ def find_templates(texts: DataFrame, templates: Sequence[Template], settings: Sc
     wanted = known.select("template", "license", "category", F.array_distinct(_shingles(settings)).alias("wanted"))
     return (
         regions.withColumn("shingles", _shingles(settings))
-        .join(broadcast_if_small(wanted), "template")
+        .join(shipped(wanted), "template")
         .withColumn("shared", F.array_intersect("shingles", "wanted"))
         .withColumn("containment", F.size("shared") / F.size("wanted"))
         .where(F.col("containment") >= settings.min_containment)
@@ -133,6 +142,14 @@ def find_templates(texts: DataFrame, templates: Sequence[Template], settings: Sc
     )
 
 
+def _check(templates: Sequence[Template], settings: ScanSettings) -> None:
+    for template in templates:
+        if len(re.findall(r"[^\W_]+", template.text)) < settings.shingle_words:
+            raise ValueError(f"A template of {template.license} has fewer than {settings.shingle_words} words")
+        if template.category not in CATEGORIES:
+            raise ValueError(f"The category of {template.license} is not one of {CATEGORIES}")
+
+
 def _words(column: str) -> Column:
     return F.regexp_extract_all(F.lower(quoted(column)), F.lit(r"[\p{L}\p{N}]+"), 0).alias("words")
 
