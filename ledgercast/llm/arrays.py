@@ -51,7 +51,8 @@ class Ragged:
         return Ragged.of_lengths(self.values[ranges(starts, lengths)], lengths)
 
     def followed_by(self, other: Ragged) -> Ragged:
-        return Ragged(np.append(self.values, other.values), np.append(self.offsets, other.offsets[1:] + self.offsets[-1]))
+        offsets = np.append(self.offsets, other.offsets[1:] + self.offsets[-1])
+        return Ragged(np.append(self.values, other.values), offsets)
 
     def joined(self, groups: np.ndarray) -> Ragged:
         """Rows ``groups[i]`` up to ``groups[i + 1]`` as one row, for every i."""

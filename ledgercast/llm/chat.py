@@ -97,7 +97,8 @@ def format_conversations(
     A repeated row counts once. A null text is empty, a null or unknown role is chosen by the repair, and null
     ids form one conversation. Of equally cheap repairs, the one that changes later turns wins.
     """
-    names = F.create_map(*(F.lit(x) for role, aliases in ROLE_NAMES.items() for alias in aliases for x in (alias, role)))
+    known = {alias: role for role, aliases in ROLE_NAMES.items() for alias in aliases}
+    names = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
     role = F.coalesce(names[F.lower(F.trim(text_of("role")))], F.lit(""))
     rank, tie = F.array_position(F.lit(list(ROLE_NAMES)), role), F.xxhash64(text_of("text"))
     turns = turns.select(

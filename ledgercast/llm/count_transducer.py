@@ -22,7 +22,11 @@ from ledgercast.llm.merges import MergeRules
 # The one split pattern that is compiled: these contractions, letters, one digit, or other visible characters.
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 SPLIT_PATTERN = "|".join([*CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
-NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 # A task starts afresh when it has compiled this many transitions, which bounds its memory.
 MAX_TRANSITIONS = 650_000
 

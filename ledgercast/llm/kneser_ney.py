@@ -77,7 +77,8 @@ class HashArrays:
         self.weights = np.append(entries["weight"].to_numpy()[order], np.float32(0))
         bits = len(keys).bit_length() + 1
         self._shift = np.uint64(64 - bits)
-        self._first = offsets_of(np.bincount((keys >> self._shift).view(np.int64), minlength=1 << bits)).astype(np.int32)
+        leading = (keys >> self._shift).view(np.int64)
+        self._first = offsets_of(np.bincount(leading, minlength=1 << bits)).astype(np.int32)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight of each key, 0 if it is absent, and the places of the absent ones."""
@@ -110,7 +111,8 @@ def keys_needed(texts: pa.Array, langs: pa.Array, order: int) -> np.ndarray:
     for lang, grams, _ in _counts_by_language(texts, langs, order):
         seed = _language_seeds(pa.array([lang]))
         for n in range(1, order + 1):
-            keys += [_hash(seed, n + _PROBABILITY, _latest(grams, n)), _hash(seed, n + _BACKOFF, _latest(grams, n) >> 8)]
+            shorter = _latest(grams, n)
+            keys += [_hash(seed, n + _PROBABILITY, shorter), _hash(seed, n + _BACKOFF, shorter >> 8)]
     return pc.unique(np.concatenate(keys).view(np.int64)).to_numpy()
 
 
@@ -137,7 +139,8 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
         pending: list[pa.Table] = []
         for batch in bounded_batches(batches, "text", COUNTING_BYTES):
             for lang, grams, counts in _counts_by_language(batch["text"], batch["lang"], order):
-                pending.append(pa.table({"lang": pa.repeat(lang, len(grams)), "gram": grams.view("i8"), "count": counts}))
+                langs = pa.repeat(lang, len(grams))
+                pending.append(pa.table({"lang": langs, "gram": grams.view(np.int64), "count": counts}))
             if sum(map(len, pending)) > MAX_PENDING_COUNTS:
                 yield from summed(pending).to_batches()
                 pending = []
@@ -177,7 +180,8 @@ def estimate(counts: DataFrame, order: int) -> DataFrame:
     for n in range(2, order + 1):
         lower = levels[-1].selectExpr("lang", "gram AS shorter", "probability AS lower")
         level = discounted.where(f"n = {n}").withColumn("shorter", F.expr(f"gram & {256 ** (n - 1) - 1}"))
-        levels.append(level.join(lower, ["lang", "shorter"]).withColumn("probability", F.expr("share + backoff * lower")))
+        paired = level.join(lower, ["lang", "shorter"])
+        levels.append(paired.withColumn("probability", F.expr("share + backoff * lower")))
     return union_all(level.select("lang", "n", "gram", "probability", "backoff", "leads") for level in levels)
 
 

@@ -165,8 +165,9 @@ def _host_priors(hosts: DataFrame, classes: Sequence[str], totals: np.ndarray, f
             leaning = (1 - fusion.country_trust) * overall + fusion.country_trust * np.eye(len(classes))[place]
             expected = F.when(F.col("suffix").isin(countries.split()), F.lit(leaning)).otherwise(expected)
     hosts = hosts.withColumn("domain", web_pages.domain_of(F.col("host")))
-    domains = materialize(_sum_votes(hosts, "domain", classes).withColumn("suffix", web_pages.suffix_of(F.col("domain"))))
-    suffixes = _sum_votes(domains, "suffix", classes).select("suffix", F.col("votes").alias("above"), expected.alias("prior"))
+    domains = materialize(_sum_votes(hosts, "domain", classes))
+    domains = domains.withColumn("suffix", web_pages.suffix_of(F.col("domain")))
+    suffixes = _sum_votes(domains, "suffix", classes).withColumnRenamed("votes", "above").withColumn("prior", expected)
     from_suffix = F.when(F.col("suffix") != "", _smoothed("above", "votes", "prior", fusion)).otherwise(F.col("prior"))
     domains = domains.join(broadcast_if_small(suffixes), "suffix").select(
         "domain", F.col("votes").alias("above"), from_suffix.alias("prior")
@@ -176,7 +177,9 @@ def _host_priors(hosts: DataFrame, classes: Sequence[str], totals: np.ndarray, f
     )
 
 
-def _declaration_likelihoods(scored: DataFrame, classes: Sequence[str], totals: np.ndarray, fusion: Fusion) -> DataFrame:
+def _declaration_likelihoods(
+    scored: DataFrame, classes: Sequence[str], totals: np.ndarray, fusion: Fusion
+) -> DataFrame:
     """How often texts of each language carry each tag. That a site's template says ``en`` is learnt here."""
     names, texts = F.lit(list(classes)), F.lit(totals)
     wrong = (1 - fusion.declared_trust) / len(classes)

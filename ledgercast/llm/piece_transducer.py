@@ -138,8 +138,8 @@ class PieceTransducer:
         side, one depth after the other. Only one way into a state passes the merge filter, so the best way
         in also fixes the filter's state.
         """
-        spanning = np.bincount(lattice.source + 1, minlength=final + 1) - np.bincount(lattice.target, minlength=final + 1)
-        fixed = np.cumsum(spanning) == 0
+        entered, left = (np.bincount(states, minlength=final + 1) for states in (lattice.source + 1, lattice.target))
+        fixed = np.cumsum(entered - left) == 0
         origin = np.maximum.accumulate(np.where(fixed, np.arange(final + 1), 0))
         depth = lattice.target - origin[lattice.source]
         order = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")

@@ -105,7 +105,8 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        target = ScratchFolder(shared_folder(spark)) / f"{package.name}.zip"
+        folder = ScratchFolder(shared_folder(spark))
+        target = folder / f"{folder.name}.zip"
         target.write_bytes(content.getvalue())
         context.addPyFile(target.path)
         _shipped_to.add(context.applicationId)

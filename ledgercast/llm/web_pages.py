@@ -50,7 +50,8 @@ def declared_language(html: Column) -> Column:
 
 def host_of(address: Column) -> Column:
     """The host of a URL or a bare name, in lower case and without ``www``."""
-    return F.regexp_extract(F.lower(address), r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]*)", 1)
+    scheme, user = r"(?:[a-z][a-z0-9+.-]*://|//)?", r"(?:[^/?#@]*@)?"
+    return F.regexp_extract(F.lower(address), rf"^\s*{scheme}{user}(?:www\.)?([^/?#:\s]*)", 1)
 
 
 def suffix_of(host: Column) -> Column:

@@ -38,7 +38,7 @@ ODD_TEXTS = [
     "One",
     "two\x0bWORDS",
     "  spaces   around\r\n\r\nlines \n",
-    "ÉTÉ été İstanbul ΟΔΟΣ 日本語 \U0001f600\x00 no\xa0break  wide",
+    "ÉTÉ été İstanbul ΟΔΟΣ 日本語 \U0001f600\x00 no\xa0break\u2003 wide",
     "it's 'll we'VE <|endoftext|> <|startoftext|><s> <0x41> ▁mark 12345",
     "a" * 20_001,
     "7" * 5_000,

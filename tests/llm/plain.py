@@ -31,7 +31,9 @@ def identifiers(text: str | None) -> list[tuple[str, int, int]]:
         luhn = sum(d if i % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for i, d in enumerate(reversed(digits)))
         if kind == "ip":
             return all(int(part) <= 255 for part in found.split("."))
-        return {"email": True, "card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 13 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     return [
         (kind, *match.span())

@@ -18,7 +18,7 @@ BRACKETS = ChatTemplate("[{role}:", "]", ())
 LEGAL = re.compile("s?ua([ut]a)*")
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": ""}
 LEGAL_SEQUENCES = [
-    start + "".join(rest) for start in ("ua", "sua") for count in range(4) for rest in product(("ua", "ta"), repeat=count)
+    start + "".join(rest) for start in ("ua", "sua") for n in range(4) for rest in product(("ua", "ta"), repeat=n)
 ]
 
 

@@ -41,7 +41,8 @@ def test_a_stored_index_gives_every_exact_and_near_match_in_any_segments_and_blo
     PositionalIndex.build(documents(spark, docs), f"{tmp_path}/index", segment_bytes=400)
     index = PositionalIndex.open(spark, f"{tmp_path}/index")
     report = contamination_report(index, search(index, frame(spark, ITEMS, items), 5, slop=2, block_words=25)).collect()
-    assert Counter((*row[:3], tuple(row.item_ids), row.contaminated) for row in report) == expected_report(docs, items, 5)
+    reported = Counter((*row[:3], tuple(row.item_ids), row.contaminated) for row in report)
+    assert reported == expected_report(docs, items, 5)
 
     near = defaultdict(set)
     for key, text in docs:

@@ -36,7 +36,8 @@ def test_held_out_documents_are_identified_from_their_text_alone(spark):
 
 
 def test_each_kind_of_evidence_settles_a_neutral_text_but_not_a_clear_one(spark, profiles):
-    sites = {"a.shop.example": "de", "b.shop.example": "fr", "www.news.example": "de", "other.test": "en", "c.invalid": "fr"}
+    sites = {"a.shop.example": "de", "b.shop.example": "fr", "www.news.example": "de"}
+    sites |= {"other.test": "en", "c.invalid": "fr"}
     pages = [(0, f"https://{host}/{n}", page(prose(n, lang=lang))) for host, lang in sites.items() for n in range(30)]
     cases = {
         1: ("http://A.shop.example:80/x", page(NEUTRAL), "de"),
@@ -82,4 +83,5 @@ def test_every_odd_row_gets_a_verdict(spark, profiles):
 
 def test_without_tagged_texts_nothing_is_accepted(spark):
     nothing = LanguageProfiles.fit(documents(spark, []))
-    assert set(rows(identify_languages(documents(spark, [(1, "text")]), nothing), "language", "accepted")) == {("und", False)}
+    found = identify_languages(documents(spark, [(1, "text")]), nothing)
+    assert set(rows(found, "language", "accepted")) == {("und", False)}

@@ -15,7 +15,7 @@ from tests.llm.corpus import documents, odd_rows, strung
 from tests.support import plan_of, rows
 
 FRAGMENTS = ("a", "b.c", "@", ".", "_", "-", " ", "+1", "(", "25", "0", "256", "1.2.", "4111 1111 ", "11111111", "é")
-DISGUISES = (" at ", " [AT] ", " dot ", "(.)", "com", "one", " Two ", "un ", "​", "а", "７", "plus ", "fünf")
+DISGUISES = (" at ", " [AT] ", " dot ", "(.)", "com", "one", " Two ", "un ", "\u200b", "а", "７", "plus ", "fünf")
 
 
 def spans_in(text: str):
@@ -31,16 +31,16 @@ def spans_in(text: str):
         ("email", "kim AT mail.example"),
         ("email", "kim_at_mail_dot_example"),
         ("email", "kim arroba correo punto example"),
-        ("email", "kіm＠mаil.ex​ample"),
+        ("email", "kіm＠mаil.ex\u200bample"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("ip", "192[.]0[.]2[.]17"),
         ("card", "four one one one 1111 eins eins eins eins １١\U0001d7d91"),
         ("phone", "plus one (202) five-five-five oh one four two"),
-        ("phone", "+33 un, neuf, neuf 00​–12 34"),
+        ("phone", "+33 un, neuf, neuf 00\u200b–12 34"),
     ],
 )
 def test_a_disguised_identifier_is_found_at_its_source_characters(kind, written):
-    text = f"\U0001f600 two​​ points [dot] here: ​{written}​; thanks"
+    text = f"\U0001f600 two\u200b\u200b points [dot] here: \u200b{written}\u200b; thanks"
     assert [(span.kind, text[span.start : span.end]) for span in spans_in(text) if span.disguised] == [(kind, written)]
 
 
@@ -76,7 +76,7 @@ def test_skipping_untriggered_transducers_changes_nothing():
 
 def test_hostile_texts_take_linear_time():
     started = time.process_time()
-    for unit in ("a", "7", "1.", "a@", "+1(", "one ", " at a dot", "​0"):
+    for unit in ("a", "7", "1.", "a@", "+1(", "one ", " at a dot", "\u200b0"):
         spans_in(unit * 50_000 + ".0.0.0")
     assert time.process_time() - started < 20
 
@@ -90,4 +90,5 @@ def test_odd_rows_are_scanned_and_masked_without_a_shuffle(spark):
     assert rows(found, "doc_id", "spans.kind") == clean + Counter([(99, ("email", "email", "ip", "card"))])
     masked = Counter([*(row[:2] for row in odd_rows()), (99, "To [EMAIL] or [EMAIL], card [CARD].")])
     assert rows(redact_personal_data(docs)) == masked
-    assert find_personal_data(documents(spark, [])).collect() == redact_personal_data(documents(spark, [])).collect() == []
+    for operator in (find_personal_data, redact_personal_data):
+        assert operator(documents(spark, [])).collect() == []

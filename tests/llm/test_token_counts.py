@@ -47,7 +47,8 @@ def test_counts_are_the_librarys_wherever_chunks_are_cut(transducer, library, te
 def test_any_tokens_in_a_row_are_counted_right_although_states_are_forgotten(transducer, library, monkeypatch):
     monkeypatch.setattr(count_transducer, "MAX_TRANSITIONS", 1_000)
     tokens = [token.removesuffix("</w>") for token in sorted(library.get_vocab())]
-    for texts in (strung(1, 200, *tokens), strung(2, 3_000, *FRAGMENTS), ["x" + "ha" * 40_000, "!" * 30_001, "abc" * 9_000]):
+    periodic = ["x" + "ha" * 40_000, "!" * 30_001, "abc" * 9_000]
+    for texts in (strung(1, 200, *tokens), strung(2, 3_000, *FRAGMENTS), periodic):
         assert count_batch(transducer, texts).tolist() == counted(library, texts)
 
 

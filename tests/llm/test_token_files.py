@@ -14,7 +14,7 @@ from ledgercast.llm.tasks import tokenizer_file
 from ledgercast.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import THOROUGH, documents, mixtures, odd_rows, prose, strung
 
-FRAGMENTS = (" ", "  ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "the", "'s", "7", "é", "à", "!", "<|endoftext|>")
+FRAGMENTS = (" ", "  ", "\n", "\t", "\xa0", "\u2003", "\x85", "\x1c", "the", "'s", "7", "é", "à", "!", "<|endoftext|>")
 
 
 @pytest.fixture(scope="module", params=[BYTE_TOKENIZER, WORD_TOKENIZER])
@@ -72,7 +72,8 @@ def test_odd_rows_come_back_in_id_order_whole_or_by_range(spark, tmp_path, like_
     assert [row.start for row in found] == np.cumsum([0, *(row.n_tokens for row in found)])[:-1].tolist()
     library = Tokenizer.from_file(path)
     expected = [(str(row[0]), [*library.encode(row[1] or "", add_special_tokens=False).ids, 0]) for row in docs]
-    assert sorted((str(row.doc_id), np.frombuffer(row.token_bytes, "<u4").tolist()) for row in found) == sorted(expected)
+    stored = [(str(row.doc_id), np.frombuffer(row.token_bytes, "<u4").tolist()) for row in found]
+    assert sorted(stored) == sorted(expected)
     wanted = range(found[30].start + 1, found[41].start)
     some = read_token_files(spark, str(tmp_path), tokens=wanted).collect()
     assert sorted(some, key=lambda row: row.start) == found[30:41]
