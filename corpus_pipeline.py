@@ -3,10 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the source tables. All but the last
 return the columns of ``documents`` and drop any others. Any value may be null, any row may repeat, and a
 table without rows gives one without rows.
+
+    python corpus_pipeline.py SOURCE_FOLDER TARGET_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,7 @@ from ledgercast.llm.simhash import near_duplicates
 from ledgercast.llm.tasks import tokenizer_file
 from ledgercast.operators.joins import broadcast_if_small
 from ledgercast.runtime.scratch import materialize
+from ledgercast.runtime.session import start_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -81,6 +86,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.source).write.parquet(arguments.target)
+
+
 def _with_row_key(docs: DataFrame) -> DataFrame:
     """A key that tells rows apart even where ids are null or repeated, and that sorts by id."""
     return docs.select(*COLUMNS, F.struct("doc_id", F.xxhash64(*COLUMNS).alias("content")).alias("row"))
@@ -89,3 +102,7 @@ def _with_row_key(docs: DataFrame) -> DataFrame:
 def _decisions(exceptions: DataFrame, *columns: str) -> DataFrame:
     """Only the rows that a stage changes are joined back, so that few of them cost no shuffle of the texts."""
     return broadcast_if_small(materialize(exceptions.selectExpr("row", *columns).distinct()))
+
+
+if __name__ == "__main__":
+    main()
