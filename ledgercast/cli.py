@@ -12,6 +12,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from ledgercast.operators.relational import sort_by_order
 from ledgercast.plans.catalog import all_jobs
 from ledgercast.plans.full_run import run_stages
 from ledgercast.runtime.session import start_session
@@ -33,6 +34,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--settings", type=Path, help="a JSON file with the settings that differ from the defaults")
     parser.add_argument("--full-size", action="store_true", help="train the large models")
     parser.add_argument("--save", help="a new folder or catalog:TABLE for the job's result, instead of the screen")
+    parser.add_argument("--sorted", action="store_true", help="sort the result by order, account and horizon")
     return parser
 
 
@@ -74,4 +76,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.job == "run":
         print(f"Ran {', '.join(result)}" if result else "Every stage had already finished")
     else:
-        deliver(result, arguments.save)
+        deliver(sort_by_order(result) if arguments.sorted else result, arguments.save)

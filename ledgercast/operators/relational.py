@@ -71,6 +71,12 @@ def exclude_keys(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFr
     return _filter_by_keys(rows, keys, key, "left_anti")
 
 
+def sort_by_order(rows: DataFrame) -> DataFrame:
+    """Rows in ascending order of whichever of order, account and horizon they have, across all partitions."""
+    key = [name for name in ("order_id", "account_id", "horizon") if name in rows.columns]
+    return rows.orderBy(*key) if key else rows
+
+
 def arrival_periods(rows: DataFrame, time: str, periods: int) -> Column:
     """Number ``periods`` runs of days from 0, each with about as many rows. Null times come first."""
     day = f"unix_date(CAST({time} AS DATE))"

@@ -99,7 +99,9 @@ def update_account_risk(table: Table, accounts: DataFrame, lines: DataFrame, hor
         if state["accounts"] != before["accounts"]:
             touched.append(keep_unambiguous(accounts.union(table.read().select("account_id")), "account_id"))
         due = materialize(union_all(touched).distinct())
-        accounts, billed, stored = (rows.join(due, "account_id", "left_semi") for rows in (accounts, billed, table.read()))
+        accounts, billed, stored = (
+            rows.join(due, "account_id", "left_semi") for rows in (accounts, billed, table.read())
+        )
         current = with_risks(accounts, billed.drop("label_bills"))
         stored = stored.selectExpr("account_id", "struct(ledger, bill_count, risks) AS stored")
         differing = current.join(stored, "account_id", "full").where("NOT stored <=> struct(ledger, bill_count, risks)")

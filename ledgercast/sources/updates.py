@@ -10,7 +10,6 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgercast.functions.keys import RESULT_KEY
 from ledgercast.operators.billing import absorb_bills

@@ -173,7 +173,7 @@ def test_evaluation_and_reports_rest_on_the_classifiers_holdout(spark, source, s
     assert reported["% of total amount"] == round(2 - last.predicted_amount.sum() / last.risk.sum(), 2)
 
 
-def test_streamed_orders_get_the_batch_scores_once_despite_stops(spark, source, settings, forecasts, expected, monkeypatch):
+def test_streamed_orders_get_the_batch_scores_once(spark, source, settings, forecasts, expected, monkeypatch):
     for batch, after_commit in ((1, True), (2, False)):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
             die_at_batch(patch, batch, after_commit)

@@ -68,3 +68,8 @@ def test_statistics_are_broadcast_only_within_the_limit(like_a_cluster, monkeypa
     joined = skewed.join(joins.broadcast_if_small(table), "key")
     assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
     assert joined.count() == skewed.join(table, "key").count()
+
+
+def test_results_can_be_sorted_by_order_and_horizon(spark):
+    scattered = frame(spark, "horizon int, order_id string", [(2, "O1"), (1, "O2"), (1, None), (1, "O1")])
+    assert relational.sort_by_order(scattered).collect() == [(1, None), (1, "O1"), (2, "O1"), (1, "O2")]

@@ -32,7 +32,8 @@ def balanced_recall(outcomes: pd.DataFrame) -> float:
 def scores(spark, source: str, settings: Settings):
     portfolio = LabelledPortfolio(spark, source, settings)
     model = training.stored_model(portfolio)
-    return rows(model.forecast(portfolio.forecast_orders, training.stored_encoder(portfolio)).drop("branch", "log_amount"))
+    forecasts = model.forecast(portfolio.forecast_orders, training.stored_encoder(portfolio))
+    return rows(forecasts.drop("branch", "log_amount"))
 
 
 def test_models_and_importances_do_not_depend_on_partitions(spark, monkeypatch):
@@ -48,7 +49,8 @@ def test_models_and_importances_do_not_depend_on_partitions(spark, monkeypatch):
             classifiers = fitting.fit_classifiers(matrix, features, settings)
             amounts = fitting.fit_regressors(matrix, features, settings).predict(matrix, "amount")
         with options(spark, {"spark.sql.shuffle.partitions": str(many)}):
-            importances = pandas(permutation_importance(matrix.where("noise < 0.05 OR noise > 0.95"), classifiers, 1), "feature")
+            held_out = matrix.where("noise < 0.05 OR noise > 0.95")
+            importances = pandas(permutation_importance(held_out, classifiers, 1), "feature")
         found.append((pandas(scoring.predict_classes(amounts, classifiers)), importances))
     for first, second in zip(*found, strict=True):
         pd.testing.assert_frame_equal(first, second, rtol=0, atol=1e-9)
@@ -74,7 +76,8 @@ def test_the_whole_training_job_reports_what_numpy_measures(spark, tmp_path, mon
 
 def test_labelling_again_changes_no_score_and_reruns_record_nothing_twice(spark, messy, folder):
     settings = Settings(folder.path, horizons=1)
-    relabelled, results = replace(settings, label_window=LONGER), LabelledPortfolio(spark, messy, settings).outputs.results
+    relabelled = replace(settings, label_window=LONGER)
+    results = LabelledPortfolio(spark, messy, settings).outputs.results
 
     def forecast() -> list:
         return [rows(forecasting.forecast_orders_job(spark, messy, settings)), rows(results.log.read())]
@@ -103,7 +106,8 @@ def test_a_rollback_restores_the_old_scores_and_a_stop_keeps_them(spark, messy,
     assert list(store.releases.record(2)["oversized_features"]) == ["seller_code"] and "seller_code" in caplog.text
 
     orders = messy_sql.connection.sql("SELECT * FROM scoring_orders").df()
-    window, early = messy_sql.frame("extract_forecast_window").set_index("order_id"), orders.query("loaded_at < '2022-07-01'")
+    window = messy_sql.frame("extract_forecast_window").set_index("order_id")
+    early = orders.query("loaded_at < '2022-07-01'")
     unseen = sum(window[name].notna() & ~window[name].isin(early[name]) for name in store.encoder().names)
     assert dict(result.select("order_id", "unseen_features").collect()) == unseen.to_dict()
 
@@ -127,7 +131,8 @@ def test_full_size_models_fit_their_training_rows_better_than_small_ones(spark,
         gains = own[own.risk >= 0]
         assert balanced_recall(own[own.class_test.eq(True)]) >= 0.65
         assert gains[gains.amount_test].error.mean() < np.var(gains[gains.amount_test].target)
-        recalls[size], errors[size] = balanced_recall(own[own.class_test.eq(False)]), gains[~gains.amount_test].error.mean()
+        recalls[size] = balanced_recall(own[own.class_test.eq(False)])
+        errors[size] = gains[~gains.amount_test].error.mean()
         outputs = LabelledPortfolio(spark, source, settings).outputs
         reports = [outputs.report(f"{size}/{name}").read().where("mtt_rk_11 IS NOT NULL") for name in training.REPORTS]
         assert [report.count() for report in reports] == [9, 10, 22]
@@ -137,7 +142,8 @@ def test_full_size_models_fit_their_training_rows_better_than_small_ones(spark,
 
 
 def test_both_kinds_of_model_grow_past_the_interval_at_which_spark_cuts_their_lineage(spark):
-    size, made_up = ModelSize(trees=12, depth=1), spark.range(400).selectExpr("CAST(id AS STRING) AS order_id", "id / 400 AS a")
+    size = ModelSize(trees=12, depth=1)
+    made_up = spark.range(400).selectExpr("CAST(id AS STRING) AS order_id", "id / 400 AS a")
     matrix = made_up.selectExpr("*", "1 AS horizon", "'POS' AS sign", "a AS target", "CAST(a > 0.7 AS INT) AS is_loss")
     matrix, settings = fitting.lay_out(matrix, ["horizon"]), Settings(horizons=1, classifier=size, regressor=size)
     assert fitting.fit_classifiers(matrix, ["a"], settings).models[1,].getNumTrees == 12
@@ -150,7 +156,8 @@ def test_cross_validation_predicts_each_account_without_having_seen_it(spark, fo
     labels = pandas(datasets.labelled_orders(spark, source, settings).where("risk IS NOT NULL"))
     assert found[["order_id", "account_id", "risk"]].equals(labels[["order_id", "account_id", "risk"]])
     assert set(found.groupby("account_id").fold.nunique()) == {1} and set(found.fold) == {1, 2, 3}
-    unlabelled = pandas(datasets.labelled_orders(spark, source, settings)).account_id.nunique() - labels.account_id.nunique()
+    accounts = datasets.labelled_orders(spark, source, settings).select("account_id").distinct().count()
+    unlabelled = accounts - labels.account_id.nunique()
     assert np.ptp(found.groupby("fold").account_id.nunique()) <= 1 + unlabelled
     assert balanced_recall(found) > 0.6
     assert found.unseen_features.max() > 0

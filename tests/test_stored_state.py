@@ -25,11 +25,12 @@ from tests.made_up import write_tables
 from tests.support import options, plan_of, rows
 
 LOADED = datetime(2022, 6, 1, 12)
-ORDER = {"order_id": "O1", "account_id": "A1", "recorded_at": datetime(2022, 1, 1), "channel": "web", "loaded_at": LOADED}
+ORDER = {"order_id": "O1", "account_id": "A1", "recorded_at": LOADED, "channel": "web", "loaded_at": LOADED}
 
 
 def write_source(folder, payments: list[int], orders: int = 1) -> str:
-    lines = [{**ORDER, "bill_date": date(2022, 2, 1), "total_paid": Decimal(paid), "balance_due": Decimal(0)} for paid in payments]
+    bill = {**ORDER, "bill_date": date(2022, 2, 1), "balance_due": Decimal(0)}
+    lines = [{**bill, "total_paid": Decimal(paid)} for paid in payments]
     placed = [ORDER, *[{**ORDER, "order_id": "O2"}] * (orders - 1)]
     tables = {"scoring_orders": placed, "mobile_accounts": [ORDER], "mobile_ledger": lines}
     return write_tables(folder, tables, features=["channel"])
@@ -76,7 +77,8 @@ def test_a_run_starts_over_for_another_source_but_not_for_midnight(spark, tmp_pa
         def today(cls) -> date:
             return date.fromordinal(date.today().toordinal() + 1)
 
-    source, settings = write_source(tmp_path / "source", [30]), replace(settings, label_window=DateWindow(date(2021, 1, 1)))
+    source = write_source(tmp_path / "source", [30])
+    settings = replace(settings, label_window=DateWindow(date(2021, 1, 1)))
     assert full_run.run_stages(spark, source, settings, stop_after="order_risk") == ["order_risk"]
     monkeypatch.setattr(full_run, "date", NextDay)
     assert full_run.run_stages(spark, source, settings, stop_after="encodings") == ["encodings"]
