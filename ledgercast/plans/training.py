@@ -26,7 +26,7 @@ from ledgercast.plans.labelling import LabelledPortfolio
 from ledgercast.plans.portfolio import Portfolio
 from ledgercast.runtime.scratch import materialize
 from ledgercast.runtime.session import concurrently
-from ledgercast.settings import DEFAULTS, Settings
+from ledgercast.settings import DEFAULTS, ModelSize, Settings
 from ledgercast.sources.inputs import Source
 from ledgercast.sources.tables import Table
 from ledgercast.sources.versions import StaleOutputError

@@ -76,7 +76,7 @@ class Settings:
     train_on_samples: bool = False
     classifier_sample: int = 10_000
     regressor_sample: int = 2_500
-    classifier: ModelSize = ModelSize(trees=5, depth=4)
+    classifier: ModelSize = ModelSize(trees=5, depth=4, learning_rate=0.5)
     regressor: ModelSize = ModelSize(trees=5, depth=4)
     concurrent_fits: int = 11
 
