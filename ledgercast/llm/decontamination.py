@@ -53,7 +53,12 @@ def find_contamination(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Index ``docs`` and report on each of them; see ``contamination_report``."""
+    """Index ``docs``, ``search`` them for the benchmark, and return their ``contamination_report``.
+
+    Texts of any length are indexed whole; null and empty ones have no words. Every row is judged by itself, also
+    a repeated one or one with a null id, and a repeated item counts once. Other columns are ignored. Without
+    documents there are no rows, and without items every document is clean.
+    """
     index = PositionalIndex.build(docs, id_col=id_col, text_col=text_col)
     return contamination_report(index, search(index, benchmark, window_words, slop), id_col)
 
@@ -109,7 +114,12 @@ def search(
     items = benchmark.select(
         text_of(id_col).alias("item_id"), F.array_remove(F.split(lowered, SEPARATORS), "").alias("words")
     )
-    items = materialize(items.where("size(words) > 0").distinct())
+    # A long item is cut into overlapping parts with the same windows, so that none can overfill a block.
+    step = max(1, block_words // 16)
+    starts = f"explode(sequence(1, greatest(1, size(words) - {window_words - 1}), {step})) AS start"
+    parts = items.where("size(words) > 0").selectExpr("*", starts)
+    parts = parts.selectExpr("item_id", f"slice(words, start, {step + window_words - 1}) AS words")
+    items = materialize(parts.distinct())
     blocks = math.ceil((items.selectExpr("sum(size(words))").first()[0] or 1) / block_words)
     ship_library(benchmark.sparkSession)
     return union_all(
