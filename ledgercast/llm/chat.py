@@ -95,7 +95,8 @@ def format_conversations(
 
     Turns are ordered by number, null first; ties by role as in ``ROLE_NAMES``, then by a hash of the text.
     A repeated row counts once. A null text is empty, a null or unknown role is chosen by the repair, and null
-    ids form one conversation. Of equally cheap repairs, the one that changes later turns wins.
+    ids form one conversation. Of equally cheap repairs, the one that changes later turns wins. Texts of any
+    length are rendered whole, and a table without rows gives none.
     """
     known = {alias: role for role, aliases in ROLE_NAMES.items() for alias in aliases}
     names = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))

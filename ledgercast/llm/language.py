@@ -73,6 +73,8 @@ def identify_languages(
     The evidence is ``text_language``, from the text alone, ``declared`` and ``host``. An address is a URL or
     any name of a source. A null declaration or address says nothing. A text that is null, has no letters or
     fits none of the profiles is ``und`` and not accepted. Ties go to the first language in the alphabet.
+    Texts of any length are scored whole, a repeated row votes and is returned again, other columns are ignored,
+    and a table without rows gives none.
     """
     declared, address = (text_of(name) if name else F.lit("") for name in (declared_col, address_col))
     return _identify(docs, id_col, text_of(text_col), language_tag(declared), address, profiles, fusion)

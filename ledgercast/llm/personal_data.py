@@ -40,7 +40,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", keep: Sequence[s
     """The ``keep`` columns with each text's ``spans``, by kind as in ``KINDS`` and then by position.
 
     Spans of different kinds may overlap. A null or empty text has none. A kept column called ``spans`` is
-    replaced. There is no shuffle, and the time is linear in the length of a text.
+    replaced. Repeated rows give repeated results, and a table without rows gives none. There is no shuffle,
+    and the time is linear in the length of a text, however long.
     """
 
     def find(texts: pa.Array) -> list:
@@ -54,6 +55,7 @@ def redact_personal_data(docs: DataFrame, text_col: str = "text", keep: Sequence
     """The ``keep`` columns with ``text``, in which each identifier is replaced by its kind, such as ``[EMAIL]``.
 
     Overlapping spans become one placeholder. Everything else is unchanged, and a null text stays null.
+    Rows and columns are treated as in ``find_personal_data``.
     """
 
     def mask(texts: pa.Array) -> list:

@@ -23,7 +23,6 @@ class PieceModel:
     scores: list[float]
     types: list[int]
     merges_pairs: bool
-    byte_fallback: bool
     adds_prefix: bool
     squeezes_spaces: bool
 
@@ -40,6 +39,7 @@ class PieceModel:
         unsupported = {
             "a word or character model": trainer.get(3, UNIGRAM) not in (UNIGRAM, BPE),
             "spaces at the end of pieces": trainer.get(24, False),
+            "no byte fallback": not trainer.get(35, False),
             "a character map": normalizer.get(2, b""),
             "unescaped spaces": not normalizer.get(5, True),
             "user-defined or unused pieces": {USER_DEFINED, UNUSED} & set(types),
@@ -51,7 +51,6 @@ class PieceModel:
             scores=[struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries],
             types=types,
             merges_pairs=trainer.get(3) == BPE,
-            byte_fallback=bool(trainer.get(35, False)),
             adds_prefix=bool(normalizer.get(3, True)),
             squeezes_spaces=bool(normalizer.get(4, True)),
         )

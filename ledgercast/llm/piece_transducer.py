@@ -47,7 +47,7 @@ class PieceTransducer:
         ids = {piece: number for number, piece in enumerate(model.pieces) if model.types[number] == NORMAL}
         self.unknown = model.types.index(UNKNOWN)
         self.is_byte = np.array(model.types) == BYTE
-        self._byte_pieces = np.flatnonzero(self.is_byte).astype(np.int32) if model.byte_fallback else None
+        self._byte_pieces = np.flatnonzero(self.is_byte).astype(np.int32)
         self._adds_prefix, self._rewrites = model.adds_prefix, _normaliser_rules(model)
         self._pieces_span_words = any(" " in piece.lstrip(" ") for piece in ids)
         self._edge_keys, self._edge_targets, self._piece_at = _compile_lexicon(ids)
@@ -102,7 +102,7 @@ class PieceTransducer:
         source, piece = self._shortest_path(self._compose(words), len(codes))
         groups = np.searchsorted(source, words.offsets)
         unknown = np.flatnonzero(piece == self.unknown)
-        if self._byte_pieces is None or not len(unknown):
+        if not len(unknown):
             return Ragged(piece, groups)
         characters = np.append(np.flatnonzero(content.values & 0xC0 != 0x80), len(content.values))
         spelled = Ragged(self._byte_pieces[content.values], characters).take(source[unknown])

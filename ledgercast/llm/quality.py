@@ -69,7 +69,8 @@ def filter_by_perplexity(
     Unless a ``model`` is given, such as one of a trusted corpus, all of ``docs`` are counted, in two halves that
     copies never straddle. Each half is scored by the other's counts, because a model finds even noise likely
     once it has seen it. A null text is empty and too short. A null language is the language ``und``. A value
-    on the edge of a band is kept.
+    on the edge of a band is kept. Texts of any length are counted and scored whole, a repeated row counts and is
+    returned again, other columns are ignored, and a table without rows gives none.
     """
     texts = labelled_texts(docs, text_col, lang_col, F.col(quoted(id_col)).alias("id"))
     if model is None:

@@ -40,7 +40,8 @@ def count_tokens(
 
     The counts are those of the ``tokenizers`` library without begin and end tokens; a special token spelled
     out in a text counts as one. A null or empty text has none. A kept column with the name of a result is
-    replaced by it. There is no shuffle.
+    replaced by it. Texts of any length are counted whole, exactly ``limit`` tokens are not over it, repeated rows
+    give repeated results, and a table without rows gives none. There is no shuffle.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(tokenizer_path))
 

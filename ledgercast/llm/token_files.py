@@ -49,7 +49,9 @@ def write_token_files(
     """Tokenize every text, end it with ``end_id``, and write all ids in ascending id order to a new folder.
 
     A null or empty text is just the end id. Null ids come first. Rows with equal ids are all written, in an
-    order that their texts fix. The texts are shuffled once and tokenized once.
+    order that their texts fix. A text longer than a block gets a larger block of its own. Other columns are
+    ignored, and a table without rows gives a data set without documents. The texts are shuffled once and
+    tokenized once.
     """
     spark, tokenizer = docs.sparkSession, LibraryTokenizer(tokenizer_path)
     texts = docs.select(F.col(quoted(id_col)).alias("id"), text_of(text_col).alias("text"))
