@@ -1,8 +1,9 @@
 """From raw documents to token ids: language, near copies, benchmark passages, personal data, encoding.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the source tables. All but the last
-return the columns of ``documents`` and drop any others. Any value may be null, any row may repeat, and a
-table without rows gives one without rows.
+return the columns of ``documents`` and drop any others. Texts of any length are processed whole. Any value may
+be null, and rows with a null or a shared id are still judged one by one. A repeated row stays repeated, except
+where near copies are dropped. A table without rows gives one without rows.
 
     python corpus_pipeline.py SOURCE_FOLDER TARGET_FOLDER
 """
@@ -42,7 +43,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near copies: that with the smallest id, and once if it is repeated."""
+    """Keep one row of each class of near copies: that with the smallest id, and once if it is repeated.
+
+    Null, empty and blank texts are one class. A null id is the smallest, and a hash of the row settles ties.
+    """
     docs = _with_row_key(docs)
     rows = near_duplicates(docs, id_col="row").groupBy("row", "component_id").count()
     surplus = _decisions(rows.where("row != component_id OR count > 1"), "row = component_id AS first")
@@ -51,21 +55,30 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that quote ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay.
+    """
     docs = _with_row_key(docs)
     report = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), slop=0, id_col="row")
     return docs.join(_decisions(report.where("contaminated")), "row", "left_anti").select(*COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every identifier by a placeholder. ``n_chars`` is counted again where the length changes."""
+    """Replace every identifier by a placeholder. ``n_chars`` is counted again where the length changes.
+
+    Null and empty texts stay as they are.
+    """
     docs = docs.select(*COLUMNS, F.length("text").alias("length"))
     masked = redact_personal_data(docs, keep=docs.columns)
     return masked.withColumn("n_chars", F.expr("IF(length(text) != length, length(text), n_chars)")).select(*COLUMNS)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's id, language and source with its SentencePiece ids, checked by decoding them."""
+    """Each document's id, language and source with its SentencePiece ids, checked by decoding them.
+
+    Null and empty texts have no ids.
+    """
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL), keep=("doc_id", "lang", "source"))
 
 
