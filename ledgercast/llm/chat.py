@@ -110,9 +110,8 @@ def format_conversations(
     )
     sizes = turns.groupBy("conversation").agg(F.count("*").alias("n_rows"))
     long = broadcast_if_small(sizes.where(F.col("n_rows") > part_turns))
-    parts = _gather(turns.join(long, "conversation", "left_anti").withColumn("part", F.lit(0))).withColumns(
-        {"entry": F.lit(START), "exit": F.lit(END)}
-    )
+    whole = {"part": F.lit(0), "entry": F.lit(START), "exit": F.lit(END)}
+    parts = _gather(turns.join(long, "conversation", "left_anti"), "conversation").withColumns(whole)
     if not long.isEmpty():
         parts = union_all([parts, _parts_of_long(turns.join(long, "conversation", "left_semi"), costs, part_turns)])
     return _render_parts(parts, template, costs)
@@ -159,14 +158,10 @@ def _detours(state: str) -> dict[str, tuple[str, ...]]:
     return found
 
 
-def _gather(turns: DataFrame) -> DataFrame:
+def _gather(turns: DataFrame, *key: str) -> DataFrame:
     in_order = F.expr("sort_array(collect_set(struct(place, role, text))) AS turns")
-    return (
-        turns.repartition("conversation", "part")
-        .groupBy("conversation", "part")
-        .agg(in_order)
-        .selectExpr("conversation", "part", "turns.role AS roles", "turns.text AS texts")
-    )
+    gathered = turns.repartition(*key).groupBy(*key).agg(in_order)
+    return gathered.selectExpr(*key, "turns.role AS roles", "turns.text AS texts")
 
 
 def _parts_of_long(turns: DataFrame, costs: RepairCosts, part_turns: int) -> DataFrame:
@@ -175,7 +170,8 @@ def _parts_of_long(turns: DataFrame, costs: RepairCosts, part_turns: int) -> Dat
     A part is summed up as its least cost between any two states. Only these few numbers meet in one task.
     """
     numbered = running_totals(turns.distinct().withColumn("number", F.lit(1)), ["conversation"], "place", ["number"])
-    parts = materialize(_gather(numbered.withColumn("part", F.expr(f"CAST((number - 1) DIV {part_turns} AS INT)"))))
+    numbered = numbered.withColumn("part", F.expr(f"CAST((number - 1) DIV {part_turns} AS INT)"))
+    parts = materialize(_gather(numbered, "conversation", "part"))
 
     def summarise(role_lists: pa.Array) -> list:
         return [[list(_crossings(tuple(roles), costs)) for roles in role_lists.to_pylist()]]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.llm.chat import END, START, ChatTemplate, RepairCosts, cheapest_repairs, format_conversations
 from tests.llm.corpus import CLASHING
-from tests.support import frame
+from tests.support import frame, plan_of
 
 TURNS = "conv_id long, turn long, role string, text string"
 BRACKETS = ChatTemplate("[{role}:", "]", ())
@@ -90,5 +90,10 @@ def test_a_long_conversation_in_parts_is_repaired_as_if_whole(spark):
         assert len(set(re.findall(r"t\d+\.", whole.text))) == sizes[whole.conv_id]
 
 
+def test_the_texts_are_shuffled_once(spark):
+    turns = frame(spark, TURNS, [(1, 0, "user", "q"), (2, 0, "user", "r")])
+    assert plan_of(format_conversations(turns)).count("Exchange hashpartitioning") == 1
+
+
 def test_no_turns_give_no_conversations(spark):
     assert formatted(spark, []) == []
