@@ -99,7 +99,8 @@ def _identify(
     joined = lookup(scored, _host_priors(hosts, classes, totals, fusion), ["host"], spread_by="id").join(
         broadcast_if_small(declarations), "declared"
     )
-    others = F.when(F.col("host") != "", _smoothed("host_votes", "votes", "prior", fusion)).otherwise(F.col("prior"))
+    on_host = f"IF(host = '', 0, host_votes[i] - votes[i]) + {fusion.smoothing * VOTE}D * prior[i]"
+    odds = "zip_with(logs, array_repeat(array_max(logs), size(logs)), (log, top) -> exp(log - top))"
     names = F.lit(classes)
 
     def best(logs: str) -> Column:
@@ -107,13 +108,11 @@ def _identify(
         return F.when(F.col("n_letters") > 0, first).otherwise(UNDETERMINED)
 
     return (
-        joined.withColumn("prior", others)
-        .withColumn("logs", F.expr("transform(text_logs, (log, i) -> log + declared_logs[i] + ln(prior[i]))"))
-        .withColumn("top", F.array_max("logs"))
+        joined.withColumn("logs", F.expr(f"transform(text_logs, (log, i) -> log + declared_logs[i] + ln({on_host}))"))
         .select(
             F.col("id").alias(id_col),
             best("logs").alias("language"),
-            F.expr("IF(n_letters > 0, 1 / aggregate(logs, 0D, (sum, log) -> sum + exp(log - top)), 0) AS confidence"),
+            F.expr(f"IF(n_letters > 0, 1 / aggregate({odds}, 0D, (sum, odds) -> sum + odds), 0) AS confidence"),
             best("text_logs").alias("text_language"),
             F.nullif("declared", F.lit("")).alias("declared"),
             F.nullif("host", F.lit("")).alias("host"),
