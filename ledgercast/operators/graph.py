@@ -8,10 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.operators.joins import find_hot_keys, lookup
+from ledgercast.operators.joins import HotKeys, hot_keys_from_counts, lookup
 from ledgercast.operators.relational import union_all
 from ledgercast.runtime.scratch import materialize
 
+# A graph shrinks with every pass, and is written in fewer files as it does.
+MIN_EDGES_PER_TASK = 100_000
+
 
 def follow_chains(successors: DataFrame) -> DataFrame:
     """Follow ``node -> successor`` to the end: ``node, last, hops``, both null if the path never ends.
@@ -49,22 +52,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     all passes together cost a small multiple of the first. Nodes linked only to themselves are left out.
     """
     edges = materialize(_distinct_edges(edges))
-    merges: list[DataFrame] = []
-    while not edges.isEmpty():
+    merges: list[tuple[DataFrame, HotKeys]] = []
+    while n_edges := edges.count():
+        tasks = max(edges.sparkSession.sparkContext.defaultParallelism, n_edges // MIN_EDGES_PER_TASK)
         links = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
         ranked = f"struct(xxhash64({len(merges)}, {{0}}) AS draw, {{0}} AS id)"
         lowest = f"min(least({ranked.format('node')}, {ranked.format('neighbour')})).id AS component"
-        merge = materialize(links.groupBy("node").agg(F.expr(lowest)))
-        hubs = find_hot_keys(links, ["node"])
+        merge = materialize(links.groupBy("node").agg(F.expr(lowest), F.expr("count(*) AS degree")).coalesce(tasks))
+        hubs = hot_keys_from_counts(merge, ["node"], "degree", 2 * n_edges)
         for end, other in (("a", "b"), ("b", "a")):
             renames = merge.selectExpr(f"node AS {end}", f"component AS merged_{end}")
             edges = lookup(edges, renames, [end], spread_by=other, hot=hubs)
-        edges = materialize(_distinct_edges(edges.selectExpr("merged_a AS a", "merged_b AS b")))
-        merges.append(merge)
-    components = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component")
-    for merge in reversed(merges):
+        edges = materialize(_distinct_edges(edges.selectExpr("merged_a AS a", "merged_b AS b")).coalesce(tasks))
+        merges.append((merge.drop("degree"), hubs))
+    components = merges.pop()[0] if merges else edges.selectExpr("a AS node", "b AS component")
+    # Only a hub can have absorbed many nodes, so the same keys are hot on the way back.
+    for merge, hubs in reversed(merges):
         later = components.selectExpr("node AS component", "component AS final")
-        components = lookup(merge, later, ["component"], spread_by="node").selectExpr(
+        components = lookup(merge, later, ["component"], spread_by="node", hot=hubs).selectExpr(
             "node", "coalesce(final, component) AS component"
         )
     return components

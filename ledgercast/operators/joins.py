@@ -46,11 +46,14 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
         .take(MAX_HOT_KEYS + 1)
     )
     task = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    return {
-        key_hash: math.ceil(count / (PIECE_SHARE_OF_A_TASK * task))
-        for key_hash, count in counts.items()
-        if count > max(MIN_HOT_ROWS, HOT_SHARE_OF_A_TASK * task)
-    }
+    return _split_into_pieces(counts, task)
+
+
+def hot_keys_from_counts(counted: DataFrame, key: Sequence[str], count: str, total: int) -> HotKeys:
+    """:func:`find_hot_keys` without a shuffle, where each key's ``count`` of ``total`` rows is already known."""
+    largest = counted.where(F.col(count) > MIN_HOT_ROWS).selectExpr(f"{_key_hash(key)} AS item", count)
+    counts = dict(largest.orderBy(F.desc(count), "item").take(MAX_HOT_KEYS))
+    return _split_into_pieces(counts, total / shuffle_partitions(counted.sparkSession))
 
 
 def lookup(
@@ -92,6 +95,14 @@ def broadcast_if_small(statistics: DataFrame) -> DataFrame:
     return F.broadcast(statistics.sparkSession.createDataFrame(head, statistics.schema))
 
 
+def _split_into_pieces(counts: Mapping[int, int], task: float) -> HotKeys:
+    return {
+        key_hash: math.ceil(count / (PIECE_SHARE_OF_A_TASK * task))
+        for key_hash, count in counts.items()
+        if count > max(MIN_HOT_ROWS, HOT_SHARE_OF_A_TASK * task)
+    }
+
+
 def _key_hash(key: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, key))})"
 
