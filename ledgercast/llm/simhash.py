@@ -21,7 +21,7 @@ from ledgercast.llm.arrays import Ragged, offsets_of, ranges, row_sums
 from ledgercast.llm.tasks import map_batches, map_texts, text_of
 from ledgercast.llm.words import is_space, lower_ascii, split_words
 from ledgercast.operators.graph import connected_components
-from ledgercast.operators.joins import broadcast_if_small, lookup
+from ledgercast.operators.joins import broadcast_if_small, hot_keys_from_counts, lookup
 from ledgercast.runtime.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -43,7 +43,9 @@ def near_duplicates(
 
     Fingerprints link when they differ in ``max_distance`` bits at most, and ``component_id`` is the smallest
     id that links lead to, the document's own included. Null, empty and blank texts have fingerprint 0 and
-    link like any other. Copies collapse to one fingerprint before any search, however many there are.
+    link like any other. Copies collapse to one fingerprint before any search, however many there are. Texts
+    of any length are hashed whole, and a repeated row is returned again. A null id names no class, unless the
+    class has no other. Other columns are ignored, and a table without rows gives none.
     """
     prints = materialize(fingerprints(docs, shingle_words, id_col, text_col).toDF("id", "fingerprint"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
@@ -55,7 +57,8 @@ def near_duplicates(
     )
     smallest = shared.groupBy("component").agg(F.min("id").alias("component_id"))
     named = lookup(shared, smallest, ["component"], spread_by="fingerprint").select("fingerprint", "component_id")
-    return lookup(prints, named, ["fingerprint"], spread_by="id").selectExpr(
+    hot = hot_keys_from_counts(distinct, ["fingerprint"], "copies", prints.count())
+    return lookup(prints, named, ["fingerprint"], spread_by="id", hot=hot).selectExpr(
         f"id AS {quoted(id_col)}", "fingerprint", "coalesce(component_id, id) AS component_id"
     )
 
