@@ -25,7 +25,8 @@ from ledgercast.llm.merges import MergeRules
 from ledgercast.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, UNKNOWN_TEXT, PieceModel
 from ledgercast.llm.words import SPACE, WordCache, Words, cut_before
 
-# The most pairs of pieces whose filter weight a task remembers.
+# The most words whose pieces a task remembers, and the most pairs of pieces whose filter weight it does.
+MAX_REMEMBERED_WORDS = 300_000
 MAX_REMEMBERED_PAIRS = 1_200_000
 # With fewer arcs at one depth than this, a plain loop is faster than array operations.
 FEW_ARCS = 48
@@ -78,7 +79,7 @@ class PieceTransducer:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
+        return WordCache(self._encode_words, MAX_REMEMBERED_WORDS)
 
     @cached_property
     def _edges(self) -> LazyTable:

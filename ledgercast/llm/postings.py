@@ -86,11 +86,16 @@ def positions_of(gaps: pa.Array) -> Ragged:
     return Ragged.of_lengths(running[1:] - np.repeat(running[stored.offsets[:-1] // 4], lengths), lengths)
 
 
-def _invert(segment: int, batch: pa.RecordBatch, layout: pa.Schema) -> Iterator[pa.RecordBatch]:
-    texts = lower_ascii(Ragged.of_bytes(batch["text"]))
+def _number_words(batch: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms, the number of each word's term, and where each text's words start."""
+    texts = lower_ascii(Ragged.of_bytes(batch))
     content = texts.values
     words, groups = split_words(texts, between(content, "a", "z") | between(content, "0", "9") | (content > 0x7F))
-    terms, numbers = distinct_rows(words)
+    return *distinct_rows(words), groups
+
+
+def _invert(segment: int, batch: pa.RecordBatch, layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    terms, numbers, groups = _number_words(batch["text"])
     by_term = np.sort(numbers.astype(np.int64) << 32 | np.arange(len(numbers)))
     positions, lists = by_term.astype("<u4"), offsets_of(np.bincount(numbers, minlength=len(terms)))
     gaps = np.diff(positions, prepend=np.uint32(0))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import io
 import os
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from pathlib import Path
 from threading import Lock
 
@@ -72,7 +75,12 @@ def map_texts(
 def map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for functions that need this package on the executors."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(run, schema)
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        yield from run(batches)
+
+    return rows.mapInArrow(task, schema)
 
 
 def bounded_batches(batches: Iterable[pa.RecordBatch], column: int | str, limit: int) -> Iterator[pa.RecordBatch]:
@@ -112,5 +120,17 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def _release_memory() -> None:
+    """Give back what earlier jobs left in this reused worker, such as the caches of a tokenizer no longer in use.
+
+    Array code makes too few Python objects for the cycle collector to ever start by itself.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call, and only it keeps so much freed memory.
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _as_arrow(values: Sequence, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
