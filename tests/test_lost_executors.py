@@ -6,25 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgercast.operators import joins, ordered, sampling
-from tests.support import options
+from tests.support import lose_every_other_map_output, options
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
-def lose_every_other_map_output(spark) -> int:
-    """Make Spark forget half of all shuffle output, as it does for the output of a lost executor."""
-    environment = spark._jsc.sc().env()
-    tracker, here = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
-    shuffles, lost = tracker.shuffleStatuses().iterator(), 0
-    while shuffles.hasNext():
-        shuffle = shuffles.next()
-        for task in range(0, len(shuffle._2().mapStatuses()), 2):
-            shuffle._2().removeMapOutput(task, here)
-            lost += 1
-    tracker.incrementEpoch()
-    return lost
-
-
 def salted_lookup(orders):
     return joins.lookup(orders, orders.groupBy("account").agg(F.count("*").alias("orders")), ["account"], "order_id")
 
