@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgercast.functions.keys import quoted
-from ledgercast.llm.arrays import Ragged, distinct_rows, ranges, row_sums
+from ledgercast.llm.arrays import Ragged, distinct_rows, ranges, row_sums, run_starts
 from ledgercast.llm.kneser_ney import ORDER, HashArrays, LanguageModel, keys_needed
 from ledgercast.llm.tasks import BATCH_BYTES, bounded_batches, map_texts, ship_library, text_of
 from ledgercast.llm.words import is_space, split_words
@@ -24,7 +24,7 @@ from ledgercast.runtime.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
-# Perplexity is per word. In scripts without spaces, so many bytes count as one.
+# Perplexity is per content word. In scripts without spaces, so many bytes count as one.
 MAX_WORD_BYTES = 16
 # A model of up to this many entries, of about 30 bytes each in memory, is broadcast.
 MAX_BROADCAST_ENTRIES = 8_000_000
@@ -34,7 +34,7 @@ BLOCK_BYTES = 16 << 20
 NORMAL_QUARTILE_RANGE = 1.349
 
 _MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
-    log_perplexity double"""
+    n_content_words long, log_perplexity double"""
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,11 @@ def filter_by_perplexity(
     lang_col: str = "lang",
     max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
 ) -> DataFrame:
-    """Each row's id, ``lang``, word statistics, ``perplexity`` per word, its band, and whether it is ``kept``.
+    """Each row's id, ``lang``, word statistics, ``perplexity``, its band, and whether it is ``kept``.
+
+    Perplexity is that of the whole text per *content word*: one with a letter or digit that is not the third
+    or later of its kind in a row. Padding is easy to predict, and would otherwise hide the surprise of a list
+    of keywords between separators.
 
     ``base_failed`` rows have too few words, or too many inside repeated 8-word windows. Each language's band
     comes from the exact quartiles of all its other rows. It is wider for texts shorter than the median,
@@ -129,10 +133,13 @@ def labelled_texts(docs: DataFrame, text_col: str, lang_col: str, *others) -> Da
 
 
 def word_statistics(texts: pa.Array) -> list[np.ndarray]:
-    """Words, their code points, symbols, repeated lines with a word, and words in repeated windows."""
+    """Words, their code points, symbols, repeated lines with a word, words in repeated windows, content words."""
     content = Ragged.of_bytes(texts)
     in_word = ~is_space(content.values)
     words, groups = split_words(content, in_word)
+    spellings, numbers = distinct_rows(words)
+    numbered = Ragged(numbers, groups)
+    is_lexical = pc.match_substring_regex(spellings.view(pa.string()), r"[\pL\pN]").to_numpy(zero_copy_only=False)
     is_symbol = np.logical_or.reduce([content.values == symbol for symbol in SYMBOLS])
     lines = ([line for line in text.split(b"\n") if line.strip()] for text in content.as_binary().to_pylist())
     return [
@@ -140,10 +147,17 @@ def word_statistics(texts: pa.Array) -> list[np.ndarray]:
         row_sums(in_word & (content.values & 0xC0 != 0x80), content.offsets),
         row_sums(is_symbol, content.offsets),
         np.array([len(written) - len(set(written)) for written in lines], np.int64),
-        row_sums(_in_repeated_window(Ragged(distinct_rows(words)[1], groups)), groups),
+        row_sums(_in_repeated_window(numbered), groups),
+        row_sums(is_lexical[numbers] & ~_is_stutter(numbered), groups),
     ]
 
 
+def _is_stutter(words: Ragged) -> np.ndarray:
+    """Whether each word, given by its number, equals the two before it in its text."""
+    starts = run_starts(words.values, words.owners())
+    return ranges(np.zeros_like(starts), np.diff(starts, append=len(words.values))) >= 2
+
+
 def _in_repeated_window(words: Ragged) -> np.ndarray:
     """Whether each word, given by its number, lies in a window that its text has twice or more."""
     starts = ranges(words.offsets[:-1], np.maximum(0, words.lengths - REPEAT_WINDOW + 1))
@@ -157,7 +171,7 @@ def _in_repeated_window(words: Ragged) -> np.ndarray:
 
 def _measures(texts: pa.Array, langs: pa.Array, model: HashArrays, order: int) -> list[np.ndarray]:
     statistics = word_statistics(texts)
-    words_and_end = np.maximum(statistics[0], pc.binary_length(texts).to_numpy() / MAX_WORD_BYTES) + 1
+    words_and_end = np.maximum(statistics[-1], pc.binary_length(texts).to_numpy() / MAX_WORD_BYTES) + 1
     return [*statistics, model.surprisals(texts, langs, order) / words_and_end]
 
 

@@ -43,14 +43,16 @@ def identifiers(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
-def word_statistics(text: str | None) -> tuple[int, int, int, int, int]:
+def word_statistics(text: str | None) -> tuple[int, ...]:
     found = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(found[start : start + 8]) for start in range(len(found) - 7)]
     counts = Counter(windows)
     repeated = {start + i for start, window in enumerate(windows) if counts[window] > 1 for i in range(8)}
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
-    return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
+    fresh = [word for place, word in enumerate(found) if found[max(0, place - 2) : place] != [word, word]]
+    content = sum(any(map(str.isalnum, word)) for word in fresh)
+    return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated), content
 
 
 def contamination(texts: list[str | None], items: list[tuple], width: int = 10) -> list[tuple[int, int, list[str]]]:

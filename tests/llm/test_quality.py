@@ -22,6 +22,7 @@ JUNK = {
     902: ("low_perplexity", " ".join(random.Random(0).choices(["the", "ing", "er", "and", "thethe"], k=120))),
     903: ("high_perplexity", prose(7, lang="de")),
     904: ("repetitive", " ".join([prose(8, 30)] * 3)),
+    905: ("high_perplexity", " ".join(word for word in prose(9, 25).split() for _ in range(6))),
 }
 CLEAN = [(100 + n, prose(n, 60 + n % 7 * 30, lang), lang) for n, lang in enumerate(["en", "de"] * 80, 10)]
 CORPUS = [*(row[:3] for row in odd_rows()), *CLEAN, *((key, text, "en") for key, (_, text) in JUNK.items())]
@@ -83,7 +84,7 @@ def test_the_stored_model_is_the_textbook_one_also_for_unseen_text(model, lang):
 
 
 def test_every_odd_row_gets_its_statistics(verdicts):
-    found = Counter((row.doc_id, *row[2:7], row.base_failed) for row in verdicts)
+    found = Counter((row.doc_id, *row[2:8], row.base_failed) for row in verdicts)
     counted = [(key, plain.word_statistics(text)) for key, text, _ in CORPUS]
     assert found == Counter((key, *n, n[0] < 20 or 100 * n[4] > 30 * n[0]) for key, n in counted)
     assert not any(row.kept for row in verdicts if row.base_failed)
@@ -96,6 +97,13 @@ def test_both_ends_of_the_band_reject_junk_and_clean_text_stays(verdicts):
     assert [key for key, _, _ in CLEAN if reasons[key]] == []
 
 
+def test_keyword_lists_are_rejected_even_where_their_separator_is_common(spark):
+    long_words = ([word for word in prose(seed, 400).split() if len(word) > 8] for seed in range(12))
+    lists = [(key, " | ".join(words), "en") for key, words in enumerate(long_words, 800)]
+    rejected = quality.filter_by_perplexity(documents(spark, CLEAN + lists)).where("NOT kept")
+    assert rows(rejected, "doc_id", "reason") == Counter((key, "high_perplexity") for key, _, _ in lists)
+
+
 def test_each_language_has_the_band_of_its_own_quartiles(verdicts):
     for lang in ("en", "de"):
         own = [row for row in verdicts if row.lang == lang and not row.base_failed]
