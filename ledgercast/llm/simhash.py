@@ -6,9 +6,10 @@ within the radius agree on all bits of at least one mask, so the classes are exa
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import repeat
+from functools import lru_cache, partial
+from itertools import cycle, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,22 @@ from xxhash import xxh64_intdigest
 
 from ledgercast.functions.keys import quoted
 from ledgercast.llm.arrays import Ragged, offsets_of, ranges, row_sums
-from ledgercast.llm.tasks import map_batches, map_texts, text_of
+from ledgercast.llm.tasks import bounded_batches, map_batches, map_texts, text_of
 from ledgercast.llm.words import is_space, lower_ascii, split_words
 from ledgercast.operators.graph import connected_components
 from ledgercast.operators.joins import broadcast_if_small, hot_keys_from_counts, lookup
+from ledgercast.operators.relational import union_all
 from ledgercast.runtime.scratch import materialize
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
-# About how many fingerprints of a bucket meet in one row. Larger buckets are split, and lose no link.
-PIECE_SIZE = 4_096
+# A bucket with more fingerprints is split by finer masks, and loses no link.
+BUCKET_SIZE = 4_096
+# A bucket whose members can differ in only so many bits is small enough as it is.
+MAX_FREE_BITS = 16
+# About how many links a task gathers, to drop the repeated ones, before it hands them to Spark.
+LINKS_AT_ONCE = 500_000
 
 
 def near_duplicates(
@@ -37,7 +43,7 @@ def near_duplicates(
     max_distance: int = MAX_DISTANCE,
     id_col: str = "doc_id",
     text_col: str = "text",
-    piece_size: int = PIECE_SIZE,
+    bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
     """Each document's id, ``fingerprint`` (a signed long) and ``component_id``.
 
@@ -49,7 +55,7 @@ def near_duplicates(
     """
     prints = materialize(fingerprints(docs, shingle_words, id_col, text_col).toDF("id", "fingerprint"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    classes = hamming_components(distinct.select("fingerprint"), max_distance, piece_size)
+    classes = hamming_components(distinct.select("fingerprint"), max_distance, bucket_size)
     shared = materialize(
         distinct.join(classes, "fingerprint", "left")
         .where("copies > 1 OR component IS NOT NULL")
@@ -74,112 +80,94 @@ def fingerprints(
     return map_texts(docs, compute, [text_of(text_col)], "fingerprint long", [id_col])
 
 
-def covering_masks(max_distance: int) -> list[int]:
-    """``2^(r + 1) - 1`` masks such that any r of the 64 bits are all absent from one of them.
+def covering_masks(max_distance: int, agreed: int = 0) -> list[int]:
+    """``2^(r + 1) - 1`` masks that hold the ``agreed`` bits, such that any r other bits are all absent from one.
 
-    Each bit gets a non-zero vector of r + 1 binary digits, and mask v keeps the bits whose vector has an
-    odd product with v. Any r vectors leave a non-zero v that is orthogonal to them all.
+    Each other bit gets a non-zero vector of r + 1 binary digits, and mask v keeps the bits whose vector has an
+    odd product with v. Any r vectors leave a non-zero v that is orthogonal to them all. The unit vectors are
+    dealt first, so that every mask gains a bit, and the others in mixed order, so that it gains about half.
     """
-    tables = (1 << max_distance + 1) - 1
-    return [
-        sum(((bit % tables + 1 & table).bit_count() & 1) << bit for bit in range(64)) for table in range(1, tables + 1)
-    ]
+    tables = range(1, 1 << max_distance + 1)
+    vectors = sorted(random.Random(0).sample(tables, len(tables)), key=lambda vector: vector.bit_count() > 1)
+    dealt = list(zip((bit for bit in range(64) if not agreed >> bit & 1), cycle(vectors)))
+    return [agreed | sum(((vector & table).bit_count() & 1) << bit for bit, vector in dealt) for table in tables]
 
 
-def hamming_components(prints: DataFrame, max_distance: int, piece_size: int = PIECE_SIZE) -> DataFrame:
+def hamming_components(prints: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """The ``component`` of each distinct ``fingerprint`` that has a neighbour within ``max_distance``.
 
-    A bucket emits a spanning forest of its links, never its pairs. A crowded bucket is first linked within
-    random pieces. That joins most of a large group of near copies, and only the members left outside its
-    largest component then have to meet the whole bucket, piece by piece.
+    A bucket emits a spanning forest of its links, never its pairs.
     """
-    masks = F.lit(np.array(covering_masks(max_distance), np.uint64).view(np.int64))
-    slots = prints.select("fingerprint", F.explode(masks).alias("mask")).selectExpr(
-        "xxhash64(mask, fingerprint & mask) AS bucket", "fingerprint"
-    )
-    sizes = slots.groupBy("bucket").agg(F.ceil(F.count("*") / piece_size).alias("pieces"))
-    crowded = broadcast_if_small(materialize(sizes.where("pieces > 1")))
-    slots = slots.join(crowded, "bucket", "left").withColumn(
-        "piece", F.expr("CAST(pmod(xxhash64(bucket, fingerprint), coalesce(pieces, 1)) AS INT)")
-    )
-    pieces = slots.repartition("bucket", "piece").groupBy("bucket", "piece").agg(_members())
-    links = _link(pieces.where("size(members) > 1").selectExpr("members", "size(members) AS open"), max_distance)
-    classes = connected_components(links).toDF("fingerprint", "component")
-    if crowded.isEmpty():
-        return classes
-    classes = materialize(classes)
-    late_links = _link(_meet_strays(slots.where("pieces IS NOT NULL"), classes, piece_size), max_distance)
-    return connected_components(classes.toDF("a", "b").union(late_links)).toDF("fingerprint", "component")
+    links = _link(covering_buckets(prints, max_distance, bucket_size), max_distance)
+    return connected_components(links).toDF("fingerprint", "component")
 
 
-def _members(condition: str = "true", name: str = "members"):
-    return F.expr(f"collect_list(IF({condition}, fingerprint, NULL)) AS {name}")
+def covering_buckets(prints: DataFrame, max_distance: int, bucket_size: int = BUCKET_SIZE) -> DataFrame:
+    """Lists of ``members``, such that any two distinct fingerprints within ``max_distance`` share one.
 
+    The members of a bucket agree on its mask. One with more than ``bucket_size`` is covered again, by masks over
+    the bits on which they may still differ, which loses no pair. No list is therefore longer than ``bucket_size``
+    or ``2^MAX_FREE_BITS``, whatever the data. Up to a distance of 4, one such step is always enough.
+    """
+    masks = F.lit(_mask_array(max_distance, 0))
+    slots, settled = prints.select("fingerprint", F.explode(masks).alias("mask")), []
+    while True:
+        slots = slots.withColumn("bucket", F.expr("xxhash64(mask, fingerprint & mask)"))
+        sizes = slots.where(f"bit_count(~mask) > {MAX_FREE_BITS}").groupBy("bucket").count()
+        crowded = materialize(sizes.where(F.col("count") > bucket_size).select("bucket"))
+        if crowded.isEmpty():
+            break
+        crowded = broadcast_if_small(crowded)
+        settled.append(slots.join(crowded, "bucket", "left_anti"))
+        slots = _cover_again(slots.join(crowded, "bucket", "left_semi"), max_distance)
+    buckets = union_all([*settled, slots]).select("bucket", "fingerprint").repartition("bucket").groupBy("bucket")
+    return buckets.agg(F.collect_list("fingerprint").alias("members")).where("size(members) > 1").select("members")
+
+
+@lru_cache(1_024)
+def _mask_array(max_distance: int, agreed: int) -> np.ndarray:
+    """``covering_masks`` in the signed longs that Spark has."""
+    return np.array(covering_masks(max_distance, agreed % 2**64), np.uint64).view(np.int64)
+
+
+def _cover_again(slots: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``fingerprint`` with every finer ``mask`` of the one that it has."""
 
-def _meet_strays(slots: DataFrame, classes: DataFrame, piece_size: int) -> DataFrame:
-    """Pair each piece of a bucket with each lot of the members outside its largest component."""
-    placed = materialize(
-        slots.join(classes, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    )
-    largest = (
-        placed.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.expr("max(struct(count, component)).component AS largest"),
-            F.expr(f"ceil((sum(count) - max(count)) / {piece_size}) AS lots"),
-        )
-        .where("lots > 0")
-    )
-    placed = lookup(placed, largest, ["bucket"], spread_by="fingerprint", how="inner")
-    strays = placed.where("component != largest").selectExpr(
-        "bucket",
-        "explode(sequence(0L, pieces - 1)) AS piece",
-        "pmod(xxhash64(fingerprint), lots) AS lot",
-        "fingerprint",
-        "true AS stray",
-    )
-    everyone = placed.selectExpr(
-        "bucket", "piece", "explode(sequence(0L, lots - 1)) AS lot", "fingerprint", "component != largest AS stray"
-    )
-    return (
-        strays.union(everyone)
-        .groupBy("bucket", "piece", "lot")
-        .agg(_members("stray", "strays"), _members("NOT stray", "settled"))
-        .selectExpr("concat(strays, settled) AS members", "size(strays) AS open")
-    )
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, masks = batch["fingerprint"].to_numpy(), batch["mask"].to_numpy()
+            for mask in np.unique(masks).tolist():
+                members, finer = np.meshgrid(values[masks == mask], _mask_array(max_distance, mask))
+                yield pa.record_batch({"fingerprint": members.ravel(), "mask": finer.ravel()})
+
+    return map_batches(slots.select("fingerprint", "mask"), run, "fingerprint long, mask long")
 
 
-def _link(pieces: DataFrame, max_distance: int) -> DataFrame:
-    """Spanning links within each row of ``members``. All but the first ``open`` are known to be linked."""
+def _link(buckets: DataFrame, max_distance: int) -> DataFrame:
+    """Spanning links within each list of ``members``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded_batches(batches, "members", LINKS_AT_ONCE):
             links: set[tuple[int, int]] = set()
-            for members, still_open in zip(batch["members"], batch["open"].to_pylist(), strict=True):
-                links.update(_spanning_links(members.values.to_numpy(), still_open, max_distance))
+            for members in batch["members"]:
+                links.update(_spanning_links(members.values.to_numpy(), max_distance))
             ends = np.array(list(links), np.int64).reshape(-1, 2)
             yield pa.record_batch({"a": ends[:, 0], "b": ends[:, 1]})
 
-    return map_batches(pieces, run, "a long, b long")
+    return map_batches(buckets, run, "a long, b long")
 
 
-def _spanning_links(members: np.ndarray, still_open: int, max_distance: int) -> Iterator[tuple[int, int]]:
+def _spanning_links(members: np.ndarray, max_distance: int) -> Iterator[tuple[int, int]]:
     """Search outwards from one member at a time, comparing only with those that are not reached yet."""
-    unreached, settled = np.unique(members[:still_open]), members[still_open:]
-
-    def near(others: np.ndarray, member: int) -> np.ndarray:
-        return np.bitwise_count((others ^ member).view(np.uint64)) <= max_distance
-
-    while len(unreached):
-        reached, unreached, attached = [int(unreached[0])], unreached[1:], not len(settled)
+    unreached = np.unique(members)
+    while len(unreached) > 1:
+        reached, unreached = [int(unreached[0])], unreached[1:]
         for member in reached:
-            if len(unreached) and (found := near(unreached, member)).any():
-                reached += unreached[found].tolist()
-                unreached = unreached[~found]
-            if not attached and (found := near(settled, member)).any():
-                attached = True
-                yield reached[0], int(settled[found].min())
+            if not len(unreached):
+                break
+            if (near := np.bitwise_count((unreached ^ member).view(np.uint64)) <= max_distance).any():
+                reached += unreached[near].tolist()
+                unreached = unreached[~near]
         yield from zip(repeat(reached[0]), reached[1:])
 
 

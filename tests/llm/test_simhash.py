@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgercast.llm.simhash import covering_masks, hamming_components, near_duplicates
+from ledgercast.llm.simhash import covering_buckets, covering_masks, hamming_components, near_duplicates
 from tests.llm import plain
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -21,6 +21,35 @@ def test_some_mask_hides_every_set_of_differing_bits(radius):
     assert min(mask.bit_count() for mask in masks) >= 32
 
 
+@pytest.mark.parametrize("radius", [1, 2, 3, 4])
+def test_finer_masks_cover_the_free_bits_and_leave_sixteen_at_most(radius):
+    for mask in covering_masks(radius):
+        free = [1 << bit for bit in range(64) if not mask >> bit & 1]
+        differences = np.array(list(map(sum, combinations(free, radius))), np.uint64)
+        finer = covering_masks(radius, mask)
+        assert np.logical_or.reduce([differences & np.uint64(fine) == 0 for fine in finer]).all()
+        assert all(fine & mask == mask and fine.bit_count() >= 48 for fine in finer)
+
+
+@pytest.mark.parametrize("radius", [5, 6, 7, 8])
+def test_masks_of_a_wide_radius_still_tell_fingerprints_apart(radius):
+    assert min(mask.bit_count() for mask in covering_masks(radius)) >= 20
+
+
+def test_a_crowd_of_strangers_that_agree_on_a_mask_falls_into_small_buckets(spark):
+    mask = np.uint64(covering_masks(4)[0])
+    crowd = np.unique((np.random.default_rng(1).integers(0, 2**64, 20_000, np.uint64) | mask).view(np.int64))
+    buckets = covering_buckets(spark.createDataFrame(pa.table({"fingerprint": crowd})), 4).toArrow()["members"]
+    met = {pair for members in buckets.to_pylist() for pair in combinations(sorted(members), 2)}
+    near = {
+        (int(first), int(second))
+        for place, first in enumerate(crowd, 1)
+        for second in crowd[place:][np.bitwise_count((crowd[place:] ^ first).view(np.uint64)) <= 4]
+    }
+    assert len(near) > 1_000 and near <= met
+    assert max(map(len, buckets)) < 20
+
+
 def test_odd_rows_and_near_copies_get_the_classes_of_comparing_all_pairs(spark):
     original = prose(9, 900)
     docs = [row[:2] for row in odd_rows()] + [(200 - n, f"{original.upper()} {prose(n, n)}") for n in range(25)]
@@ -50,7 +79,7 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark):
             members[name].add(member)
         return {frozenset(group) for group in members.values() if len(group) > 1}
 
-    found = hamming_components(spark.createDataFrame(pa.table({"fingerprint": signed})), 4, piece_size=3)
+    found = hamming_components(spark.createDataFrame(pa.table({"fingerprint": signed})), 4, bucket_size=3)
     assert groups(found.collect()) == groups(plain.hamming_classes({n: n for n in signed.tolist()}, 4).items())
 
 
