@@ -8,9 +8,9 @@ message before it. No turn's text is ever dropped.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache, lru_cache, partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -46,6 +46,11 @@ PART_TURNS = 1_024
 
 _RENDERED = """part int, text string, roles array<string>, assistant_spans array<struct<start: int, end: int>>,
     n_turns int, n_merged int, n_relabelled int, n_inserted int, cost long"""
+_PART = ["conversation", "part"]
+_WAYS = "ways array<struct<entry: string, exit: string, cost: long>>"
+
+Paths = dict[str, tuple[int, bytes]]
+"""For each state that can be reached, the least cost and the choices that give it."""
 
 
 @dataclass(frozen=True)
@@ -132,11 +137,11 @@ def moves(state: str, role: str, costs: RepairCosts) -> tuple[Move, ...]:
 
 
 @lru_cache(1_024)
-def cheapest_repairs(entry: str, roles: tuple[str, ...], costs: RepairCosts) -> dict[str, tuple[int, bytes]]:
+def cheapest_repairs(entry: str, roles: tuple[str, ...], costs: RepairCosts) -> Paths:
     """For each state in which the turns can end, the least cost and the choices among ``moves`` that give it."""
     best = {entry: (0, b"")}
     for role in roles:
-        reached: dict[str, tuple[int, bytes]] = {}
+        reached: Paths = {}
         for state, (cost, choices) in best.items():
             for choice, move in enumerate(moves(state, role, costs)):
                 way = (cost + move.cost, choices + bytes([choice]))
@@ -167,45 +172,77 @@ def _gather(turns: DataFrame, *key: str) -> DataFrame:
 def _parts_of_long(turns: DataFrame, costs: RepairCosts, part_turns: int) -> DataFrame:
     """Cut conversations into parts, and find the states in which the best repair enters and leaves each.
 
-    A part is summed up as its least cost between any two states. Only these few numbers meet in one task.
+    A part is summed up as its ``ways``: its least cost between any two states.
     """
     numbered = running_totals(turns.distinct().withColumn("number", F.lit(1)), ["conversation"], "place", ["number"])
     numbered = numbered.withColumn("part", F.expr(f"CAST((number - 1) DIV {part_turns} AS INT)"))
-    parts = materialize(_gather(numbered, "conversation", "part"))
+    parts = materialize(_gather(numbered, *_PART))
 
     def summarise(role_lists: pa.Array) -> list:
-        return [[list(_crossings(tuple(roles), costs)) for roles in role_lists.to_pylist()]]
-
-    def join_up(summaries: pa.Table) -> pa.Table:
-        summaries = summaries.sort_by("part")
-        states = _best_states(summaries["ways"].combine_chunks(), costs)
-        return summaries.drop("ways").append_column("entry", [states[:-1]]).append_column("exit", [states[1:]])
-
-    ways = "ways array<struct<entry: string, exit: string, cost: long>>"
-    summaries = map_texts(parts, summarise, [F.col("roles")], ways, ["conversation", "part"])
-    schema = StructType([*summaries.drop("ways").schema]).add("entry", "string").add("exit", "string")
-    return parts.join(summaries.groupBy("conversation").applyInArrow(join_up, schema), ["conversation", "part"])
-
-
-def _crossings(roles: tuple[str, ...], costs: RepairCosts) -> Iterator[tuple[str, str, int]]:
-    """The ways through a part, in the order in which their choices are preferred."""
-    for entry in NEXT_ROLES:
-        ends = cheapest_repairs(entry, roles, costs)
-        yield from ((entry, state, ends[state][0]) for state in sorted(ends, key=lambda state: ends[state][1]))
-
-
-def _best_states(parts: pa.Array, costs: RepairCosts) -> list[str]:
-    remaining = {state: moves(state, END, costs)[0].cost for state in NEXT_ROLES}
-    exits = []
-    for part in reversed(range(len(parts))):
-        ways = sorted(parts[part].as_py(), key=lambda way: way["cost"] + remaining[way["exit"]])
-        best = {way["entry"]: way for way in reversed(ways)}
-        remaining = {entry: way["cost"] + remaining[way["exit"]] for entry, way in best.items()}
-        exits.append({entry: way["exit"] for entry, way in best.items()})
-    states = [START]
-    for exit_of in reversed(exits):
-        states.append(exit_of[states[-1]])
-    return [*states[:-1], END]
+        return [[_ways(partial(_repairs_to_any_end, tuple(roles), costs)) for roles in role_lists.to_pylist()]]
+
+    summaries = map_texts(parts, summarise, [F.col("roles")], _WAYS, _PART)
+    return parts.join(_best_ways(summaries, max(2, part_turns)), _PART)
+
+
+def _best_ways(summaries: DataFrame, fan_in: int) -> DataFrame:
+    """The ``entry`` and ``exit`` of each part on the cheapest path through its conversation.
+
+    Every ``fan_in`` parts are summed up as one larger part, until one is left. The states are then handed
+    down again, so no task holds more than ``fan_in`` summaries of a conversation at once.
+    """
+
+    def summarise(groups: pa.Array) -> list:
+        return [[_ways(partial(_cheapest_paths, members.as_py())) for members in groups]]
+
+    def choose(groups: pa.Array, entries: pa.Array, exits: pa.Array) -> list:
+        parts = (members.as_py() for members in groups)
+        return [list(map(_ways_taken, parts, entries.to_pylist(), exits.to_pylist()))]
+
+    larger = materialize(
+        summaries.selectExpr("conversation", f"CAST(part DIV {fan_in} AS INT) AS part", "struct(part, ways) AS member")
+        .groupBy(*_PART)
+        .agg(F.expr("sort_array(collect_list(member)).ways AS members"))
+    )
+    if larger.where("part > 0").isEmpty():
+        larger = larger.withColumns({"entry": F.lit(START), "exit": F.lit(END)})
+    else:
+        larger = larger.join(_best_ways(map_texts(larger, summarise, [F.col("members")], _WAYS, _PART), fan_in), _PART)
+    return (
+        map_texts(larger, choose, [F.col("members"), F.col("entry"), F.col("exit")], _WAYS, _PART)
+        .selectExpr(*_PART, "posexplode(ways) AS (place, way)")
+        .selectExpr("conversation", f"part * {fan_in} + place AS part", "way.entry", "way.exit")
+    )
+
+
+def _ways(paths_from: Callable[[str], Paths]) -> list[tuple[str, str, int]]:
+    """Entry, exit and cost of the cheapest paths from every state, in the order in which they are preferred."""
+    found = ((choices, entry, end, cost) for entry in NEXT_ROLES for end, (cost, choices) in paths_from(entry).items())
+    return [way[1:] for way in sorted(found)]
+
+
+def _repairs_to_any_end(roles: tuple[str, ...], costs: RepairCosts, entry: str) -> Paths:
+    """``cheapest_repairs``, with the one that closes the conversation after these turns."""
+    paths = cheapest_repairs(entry, roles, costs)
+    closing = min((cost + moves(state, END, costs)[0].cost, choices) for state, (cost, choices) in paths.items())
+    return paths | {END: closing}
+
+
+def _cheapest_paths(parts: list[list[dict]], entry: str) -> Paths:
+    """As ``cheapest_repairs``, where each step takes one of the ways through a whole part."""
+    best = {entry: (0, b"")}
+    for ways in parts:
+        reached: Paths = {}
+        for choice, way in enumerate(ways):
+            if before := best.get(way["entry"]):
+                path = (before[0] + way["cost"], before[1] + bytes([choice]))
+                reached[way["exit"]] = min(path, reached.get(way["exit"], path))
+        best = reached
+    return best
+
+
+def _ways_taken(parts: list[list[dict]], entry: str, end: str) -> list[dict]:
+    return [ways[choice] for ways, choice in zip(parts, _cheapest_paths(parts, entry)[end][1], strict=True)]
 
 
 def _render_parts(parts: DataFrame, template: ChatTemplate, costs: RepairCosts) -> DataFrame:
