@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +34,18 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 COUNTING_BYTES = 2 << 20
 # A task sums its counts until it holds this many n-grams, and then hands them to Spark.
 MAX_PENDING_COUNTS = 2_000_000
+# Weights are multiples of this, so that their sums do not depend on the order in which they are added.
+WEIGHT_STEP = 2.0**-20
 
 _PROBABILITY, _BACKOFF = 0, 8
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``entries`` maps a hashed ``key`` to a ``weight``: an n-gram's log probability, or a context's back-off."""
+    """``entries`` maps a hashed ``key`` to a ``weight``: an n-gram's log probability, or a context's back-off.
+
+    An n-gram of the highest order has a ``tier`` from 1 up, which rises by two whenever its count doubles.
+    """
 
     entries: DataFrame
     order: int
@@ -51,17 +57,27 @@ class LanguageModel:
             raise ValueError("The order must be between 1 and 7")
         weights = estimate(count_ngrams(texts, order), order).selectExpr(
             "lang",
-            f"""stack(2, n + {_PROBABILITY}, gram, ln(probability),
-                         n + {_BACKOFF}, shiftright(gram, 8), IF(leads, ln(backoff), NULL)) AS (tag, gram, weight)""",
+            f"""stack(2, n + {_PROBABILITY}, gram, ln(probability), tier,
+                         n + {_BACKOFF}, shiftright(gram, 8), IF(leads, ln(backoff), NULL), 0Y
+                ) AS (tag, gram, weight, tier)""",
         )
 
         def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 tags, grams = (batch[name].to_numpy().astype(np.uint64) for name in ("tag", "gram"))
                 keys = _hash(_language_seeds(batch["lang"]), tags, grams)
-                yield pa.record_batch({"key": keys.view(np.int64), "weight": batch["weight"].cast(pa.float32())})
+                weight = _rounded(batch["weight"].to_numpy())
+                yield pa.record_batch({"key": keys.view(np.int64), "weight": weight, "tier": batch["tier"]})
 
-        return cls(materialize(map_batches(weights.dropna(), hashed, "key long, weight float")), order)
+        return cls(materialize(map_batches(weights.dropna(), hashed, "key long, weight float, tier byte")), order)
+
+    def head(self, max_entries: int) -> tuple[HashArrays, bool]:
+        """The highest tiers that together have ``max_entries`` at most, and whether they are the whole model."""
+        sizes = dict(self.entries.groupBy("tier").count().collect())
+        tiers = sorted(sizes, reverse=True)
+        fitting = [tier for tier, total in zip(tiers, accumulate(map(sizes.get, tiers))) if total <= max_entries]
+        entries = self.entries.where(F.col("tier").isin(fitting)).select("key", "weight")
+        return HashArrays(entries.toArrow()), fitting == tiers
 
 
 class HashArrays:
@@ -90,9 +106,15 @@ class HashArrays:
         weights[absent] = 0
         return weights, absent
 
-    def surprisals(self, texts: pa.Array, langs: pa.Array, order: int) -> np.ndarray:
-        """The negative log probability of each text: of all its bytes, and of its end."""
-        grams = ngrams(texts, order)
+    def known_surprisals(self, grams: Ragged, langs: pa.Array, order: int) -> tuple[np.ndarray, Ragged]:
+        """The negative log probability of those n-grams of each row that have an entry here, and the others."""
+        seeds = np.repeat(_language_seeds(langs), grams.lengths)
+        logs, absent = self.find(_hash(seeds, order + _PROBABILITY, grams.values))
+        others = Ragged(grams.values[absent], np.searchsorted(absent, grams.offsets))
+        return -row_sums(logs, grams.offsets, np.float64), others
+
+    def surprisals(self, grams: Ragged, langs: pa.Array, order: int) -> np.ndarray:
+        """The negative log probability of each row of n-grams. One without an entry backs off to shorter ones."""
         seeds = np.repeat(_language_seeds(langs), grams.lengths)
         logs, unseen = self.find(_hash(seeds, order + _PROBABILITY, grams.values))
         for n in range(order, 0, -1):
@@ -101,18 +123,18 @@ class HashArrays:
             shorter, absent = self.find(_hash(seeds[unseen], n - 1 + _PROBABILITY, _latest(gram, n - 1)))
             logs[unseen] += shorter
             unseen = unseen[absent]
-        logs[unseen] -= math.log(256)
+        logs[unseen] -= _rounded(math.log(256))
         return -row_sums(logs, grams.offsets, np.float64)
 
 
-def keys_needed(texts: pa.Array, langs: pa.Array, order: int) -> np.ndarray:
-    """Every key that scoring these texts may ask for."""
-    keys = []
-    for lang, grams, _ in _counts_by_language(texts, langs, order):
-        seed = _language_seeds(pa.array([lang]))
-        for n in range(1, order + 1):
-            shorter = _latest(grams, n)
-            keys += [_hash(seed, n + _PROBABILITY, shorter), _hash(seed, n + _BACKOFF, shorter >> 8)]
+def keys_needed(grams: Ragged, langs: pa.Array, order: int) -> np.ndarray:
+    """Every key that scoring these rows of n-grams may ask for, once."""
+    seeds, values, keys = np.repeat(_language_seeds(langs), grams.lengths), grams.values, []
+    for n in range(order, 0, -1):
+        values = _latest(values, n)
+        distinct, first = np.unique(_hash(seeds, n + _PROBABILITY, values), return_index=True)
+        seeds, values = seeds[first], values[first]
+        keys += [distinct, _hash(seeds, n + _BACKOFF, values >> 8)]
     return pc.unique(np.concatenate(keys).view(np.int64)).to_numpy()
 
 
@@ -151,7 +173,7 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
 
 
 def estimate(counts: DataFrame, order: int) -> DataFrame:
-    """Each ``lang``, ``n`` and ``gram`` with its ``probability`` and the ``backoff`` of its context.
+    """Each ``lang``, ``n`` and ``gram`` with its ``probability``, its ``tier`` and the ``backoff`` of its context.
 
     One n-gram of each context ``leads`` it. A context has 256 continuations at most, and an n-gram as many
     longer forms, so no window or join below has a large group.
@@ -174,6 +196,7 @@ def estimate(counts: DataFrame, order: int) -> DataFrame:
             (F.expr("count - discounts[least(count, 3) - 1]") / total).alias("share"),
             (freed / total).alias("backoff"),
             (F.col("gram") == F.min("gram").over(context)).alias("leads"),
+            F.expr(f"CAST(IF(n = {order}, 1 + 2 * log2(count), 0) AS TINYINT) AS tier"),
         )
     )
     levels = [discounted.where("n = 1").withColumn("probability", F.expr("share + backoff / 256"))]
@@ -182,7 +205,7 @@ def estimate(counts: DataFrame, order: int) -> DataFrame:
         level = discounted.where(f"n = {n}").withColumn("shorter", F.expr(f"gram & {256 ** (n - 1) - 1}"))
         paired = level.join(lower, ["lang", "shorter"])
         levels.append(paired.withColumn("probability", F.expr("share + backoff * lower")))
-    return union_all(level.select("lang", "n", "gram", "probability", "backoff", "leads") for level in levels)
+    return union_all(level.select("lang", "n", "gram", "probability", "backoff", "leads", "tier") for level in levels)
 
 
 def _discounts(adjusted: DataFrame) -> DataFrame:
@@ -205,6 +228,10 @@ def _latest(grams: np.ndarray, n: int) -> np.ndarray:
     return grams & np.uint64(256**n - 1)
 
 
+def _rounded(weights: np.ndarray | float) -> np.ndarray:
+    return (np.rint(weights / WEIGHT_STEP) * WEIGHT_STEP).astype(np.float32)
+
+
 def _language_seeds(langs: pa.Array) -> np.ndarray:
     encoded = pc.dictionary_encode(langs)
     seeds = [xxh64_intdigest(lang.encode()) for lang in encoded.dictionary.to_pylist()]

@@ -11,12 +11,11 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgercast.functions.keys import quoted
 from ledgercast.llm.arrays import Ragged, distinct_rows, ranges, row_sums, run_starts
-from ledgercast.llm.kneser_ney import ORDER, HashArrays, LanguageModel, keys_needed
-from ledgercast.llm.tasks import BATCH_BYTES, bounded_batches, map_texts, ship_library, text_of
+from ledgercast.llm.kneser_ney import ORDER, HashArrays, LanguageModel, keys_needed, ngrams
+from ledgercast.llm.tasks import map_texts, text_of
 from ledgercast.llm.words import is_space, split_words
 from ledgercast.operators.joins import broadcast_if_small
 from ledgercast.operators.ordered import exact_quantiles
@@ -26,15 +25,14 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 # Perplexity is per content word. In scripts without spaces, so many bytes count as one.
 MAX_WORD_BYTES = 16
-# A model of up to this many entries, of about 30 bytes each in memory, is broadcast.
+# The most entries of a model, of about 30 bytes each in memory, that are broadcast.
 MAX_BROADCAST_ENTRIES = 8_000_000
-# With a larger model, about this much text is scored against one slice of it.
-BLOCK_BYTES = 16 << 20
+# About so many bytes of the other n-grams, 8 for each, are scored against one slice of a larger model.
+BLOCK_BYTES = 2 << 20
 # The interquartile range of a normal distribution, in standard deviations.
 NORMAL_QUARTILE_RANGE = 1.349
 
-_MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
-    n_content_words long, log_perplexity double"""
+_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_content_words")
 
 
 @dataclass(frozen=True)
@@ -82,7 +80,7 @@ def filter_by_perplexity(
         model, texts = LanguageModel.fit(texts.withColumn("lang", own)), texts.withColumn("judge", other)
     else:
         texts = texts.withColumn("judge", F.col("lang"))
-    measured = materialize(_measure_all(texts, model, max_broadcast_entries)).withColumn(
+    measured = _measure(texts, model, max_broadcast_entries).withColumn(
         "reason",
         F.when(F.col("n_words") < rules.min_words, "too_short").when(
             100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"), "repetitive"
@@ -108,7 +106,7 @@ def filter_by_perplexity(
         .selectExpr(
             f"id AS {quoted(id_col)}",
             "lang",
-            *StructType.fromDDL(_MEASURES).names[:-1],
+            *_STATISTICS,
             "reason IS NOT NULL AS base_failed",
             "exp(log_perplexity) AS perplexity",
             f"exp(center - {rules.below} * {spread}) AS min_perplexity",
@@ -169,44 +167,53 @@ def _in_repeated_window(words: Ragged) -> np.ndarray:
     return covered
 
 
-def _measures(texts: pa.Array, langs: pa.Array, model: HashArrays, order: int) -> list[np.ndarray]:
-    statistics = word_statistics(texts)
-    words_and_end = np.maximum(statistics[-1], pc.binary_length(texts).to_numpy() / MAX_WORD_BYTES) + 1
-    return [*statistics, model.surprisals(texts, langs, order) / words_and_end]
+def _measure(texts: DataFrame, model: LanguageModel, max_broadcast_entries: int) -> DataFrame:
+    """Each row's ``id``, ``lang``, word statistics and ``log_perplexity``, without a shuffle of the texts.
 
+    The most frequent n-grams are broadcast, and account for nearly all of a text where it is read. If they are
+    not the whole model, only the text's ``rare`` n-grams travel on to meet their entries.
+    """
+    head, is_whole = model.head(max_broadcast_entries)
+    arrays, order = texts.sparkSession.sparkContext.broadcast(head), model.order
+
+    def measure(batch: pa.Array, judges: pa.Array) -> list:
+        surprisals, rare = arrays.value.known_surprisals(ngrams(batch, order), judges, order)
+        if is_whole:
+            surprisals += arrays.value.surprisals(rare, judges, order)
+        left_over = [b""] * len(batch) if is_whole else rare.as_binary()
+        return [*word_statistics(batch), pc.binary_length(batch), surprisals, left_over]
 
-def _measure_all(texts: DataFrame, model: LanguageModel, max_broadcast_entries: int) -> DataFrame:
-    if model.entries.count() > max_broadcast_entries:
-        return _measure_in_blocks(texts, model)
-    arrays, order = texts.sparkSession.sparkContext.broadcast(HashArrays(model.entries.toArrow())), model.order
+    results = ", ".join([*(f"{name} long" for name in _STATISTICS), "n_bytes long, surprisal double, rare binary"])
+    measured = map_texts(texts, measure, [F.col("text"), F.col("judge")], results, ["id", "lang", "judge"])
+    measured = materialize((measured if is_whole else _add_rare_surprisals(measured, model)).drop("judge", "rare"))
+    words_and_end = F.greatest("n_content_words", F.col("n_bytes") / MAX_WORD_BYTES) + 1
+    return measured.withColumn("log_perplexity", F.col("surprisal") / words_and_end)
 
-    def measure(batch: pa.Array, langs: pa.Array) -> list[np.ndarray]:
-        return _measures(batch, langs, arrays.value, order)
 
-    return map_texts(texts, measure, [F.col("text"), F.col("judge")], _MEASURES, ["id", "lang"])
+def _add_rare_surprisals(measured: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add the ``rare`` n-grams of each row to its ``surprisal``.
 
+    Rows are dealt evenly into blocks, whatever they hold. A block asks for each entry once and gets only those,
+    so neither copies nor common n-grams overload a task.
+    """
+    numbered, order = materialize(measured.withColumn("row", F.monotonically_increasing_id())), model.order
+    n_blocks = math.ceil((numbered.selectExpr("sum(length(rare))").first()[0] or 1) / BLOCK_BYTES)
+    waiting = numbered.where("length(rare) > 0").withColumn("block", F.pmod(F.xxhash64("row"), F.lit(n_blocks)))
 
-def _measure_in_blocks(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """The same measures for a model of any size: each block of texts is sent only the entries that it needs."""
-    ship_library(texts.sparkSession)
-    n_blocks = math.ceil((texts.selectExpr("sum(octet_length(text) + 1L)").first()[0] or 1) / BLOCK_BYTES)
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("id", "text", F.spark_partition_id()), F.lit(n_blocks)))
-    blocks = materialize(texts).groupBy("block")
-    schema, order = StructType([*texts.select("id", "lang").schema, *StructType.fromDDL(_MEASURES)]), model.order
-    names = schema.names
+    def rare_of(block: pa.Table) -> tuple[Ragged, pa.Array]:
+        packed = Ragged.of_bytes(block["rare"].combine_chunks())
+        return Ragged(packed.values.view(np.uint64), packed.offsets // 8), block["judge"].combine_chunks()
 
     def ask(block: pa.Table) -> pa.Table:
-        keys = pa.array([], pa.int64())
-        for batch in bounded_batches(block.to_batches(), "text", BATCH_BYTES):
-            keys = pc.unique(pa.chunked_array([keys, keys_needed(batch["text"], batch["judge"], order)]))
+        keys = keys_needed(*rare_of(block), order)
         return pa.table({"asker": pa.repeat(block["block"][0], len(keys)), "key": keys})
 
-    def measure(block: pa.Table, entries: pa.Table) -> pa.Table:
-        arrays, measured = HashArrays(entries), []
-        for batch in bounded_batches(block.to_batches(), "text", BATCH_BYTES):
-            measures = _measures(batch["text"], batch["judge"], arrays, order)
-            measured.append(pa.table([batch["id"], batch["lang"], *measures], names))
-        return pa.concat_tables(measured)
+    def finish(block: pa.Table, entries: pa.Table) -> pa.Table:
+        totals = block["surprisal"].to_numpy() + HashArrays(entries).surprisals(*rare_of(block), order)
+        return block.select(finished).set_column(finished.index("surprisal"), "surprisal", [totals])
 
-    slices = blocks.applyInArrow(ask, "asker long, key long").join(model.entries, "key")
-    return blocks.cogroup(slices.groupBy("asker")).applyInArrow(measure, schema)
+    schema = measured.drop("rare").schema
+    blocks, finished = waiting.groupBy("block"), schema.names
+    slices = blocks.applyInArrow(ask, "asker long, key long").join(model.entries.select("key", "weight"), "key")
+    completed = blocks.cogroup(slices.groupBy("asker")).applyInArrow(finish, schema)
+    return numbered.where("length(rare) = 0").select(finished).unionByName(completed)

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from ledgercast.llm import quality
-from ledgercast.llm.kneser_ney import FALLBACK_DISCOUNTS, HashArrays
+from ledgercast.llm.kneser_ney import FALLBACK_DISCOUNTS, HashArrays, ngrams
 from tests.llm import plain
 from tests.llm.corpus import documents, odd_rows, prose, strung
 from tests.support import rows
@@ -78,7 +78,8 @@ def test_the_stored_model_is_the_textbook_one_also_for_unseen_text(model, lang):
     textbook = TextbookModel([text or "" for _, text, own in CORPUS if (own or "und") == lang], model.order)
     assert sum(textbook.probability(b"the " + bytes([byte])) for byte in range(256)) == pytest.approx(1)
     texts = ["", "t", prose(4), prose(999), prose(999, lang="fr"), "\x00 42 日本"]
-    found = HashArrays(model.entries.toArrow()).surprisals(pa.array(texts), pa.array([lang] * len(texts)), model.order)
+    grams = ngrams(pa.array(texts), model.order)
+    found = HashArrays(model.entries.toArrow()).surprisals(grams, pa.array([lang] * len(texts)), model.order)
     expected = [-sum(math.log(textbook.probability(gram)) for gram in textbook.grams(text)) for text in texts]
     assert found == pytest.approx(expected, rel=1e-5)
 
@@ -113,10 +114,22 @@ def test_each_language_has_the_band_of_its_own_quartiles(verdicts):
         assert [longest.min_perplexity, longest.max_perplexity] == pytest.approx(band)
 
 
-def test_a_model_too_large_to_broadcast_gives_the_same_verdicts(spark, model, monkeypatch):
+def test_the_head_of_a_model_is_bounded_and_holds_its_most_frequent_ngrams(model):
+    n_entries = model.entries.count()
+    head, is_whole = model.head(n_entries // 10)
+    assert not is_whole
+    assert len(head.keys) - 1 <= n_entries // 10
+    grams = ngrams(pa.array([prose(999, 500)]), model.order)
+    _, rare = head.known_surprisals(grams, pa.array(["en"]), model.order)
+    assert 0 < len(rare.values) < len(grams.values) / 5
+    assert model.head(n_entries)[1]
+
+
+@pytest.mark.parametrize("max_entries", [0, 3_000])
+def test_a_model_too_large_to_broadcast_gives_the_same_verdicts(spark, model, monkeypatch, max_entries):
     monkeypatch.setattr(quality, "BLOCK_BYTES", 100_000)
     docs = documents(spark, [*CORPUS, (999, prose(999, lang="fr"), "de")])
-    in_blocks = quality.filter_by_perplexity(docs, model=model, max_broadcast_entries=0)
+    in_blocks = quality.filter_by_perplexity(docs, model=model, max_broadcast_entries=max_entries)
     assert rows(in_blocks) == rows(quality.filter_by_perplexity(docs, model=model))
 
 
