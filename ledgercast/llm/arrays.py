@@ -104,6 +104,16 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def leftmost_longest(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The spans that a scan from the left takes, if it always takes the longest and goes on behind it."""
+    order, taken, free = np.lexsort([-ends, starts]), [], 0
+    for span, start, end in zip(order.tolist(), starts[order].tolist(), ends[order].tolist(), strict=True):
+        if start >= free:
+            taken.append(span)
+            free = end
+    return np.array(taken, np.int64)
+
+
 def distinct_rows(rows: Ragged) -> tuple[pa.Array, np.ndarray]:
     """The distinct rows as bytes, and the number of each row among them."""
     encoded = pc.dictionary_encode(rows.as_binary())

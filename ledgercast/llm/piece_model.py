@@ -7,6 +7,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
+
 # The piece types and model types of the SentencePiece file format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
@@ -15,6 +17,25 @@ SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
 
 
+@dataclass(frozen=True)
+class CharacterMap:
+    """Rewrite rules: a double-array trie of ``units`` whose leaves point into zero-terminated ``replacements``.
+
+    A unit has its label in bits 0 to 7, whether a rule ends there in bit 8, and the offset of its children from
+    bit 10 on, which bit 9 scales by 256. Bit 31 marks a leaf, whose other bits are its value.
+    """
+
+    units: np.ndarray
+    replacements: np.ndarray
+
+    @classmethod
+    def parse(cls, packed: bytes) -> CharacterMap:
+        size = int.from_bytes(packed[:4], "little")
+        if not size or size % 1024 or len(packed) <= 4 + size or packed[-1]:
+            raise ValueError("The model's character map is damaged")
+        return cls(np.frombuffer(packed, "<u4", size // 4, 4), np.frombuffer(packed, np.uint8, offset=4 + size))
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """The pieces by id, spelled with plain spaces, and the options that decide how text is encoded."""
@@ -25,6 +46,8 @@ class PieceModel:
     merges_pairs: bool
     adds_prefix: bool
     squeezes_spaces: bool
+    has_byte_fallback: bool
+    character_map: CharacterMap | None
 
     @classmethod
     def read(cls, path: str) -> PieceModel:
@@ -39,10 +62,8 @@ class PieceModel:
         unsupported = {
             "a word or character model": trainer.get(3, UNIGRAM) not in (UNIGRAM, BPE),
             "spaces at the end of pieces": trainer.get(24, False),
-            "no byte fallback": not trainer.get(35, False),
-            "a character map": normalizer.get(2, b""),
-            "unescaped spaces": not normalizer.get(5, True),
-            "user-defined or unused pieces": {USER_DEFINED, UNUSED} & set(types),
+            "unescaped spaces": not normalizer.get(5, True) or any(b" " in entry[1] for entry in entries),
+            "unused pieces": UNUSED in types,
         }
         if found := [name for name, present in unsupported.items() if present]:
             raise ValueError(f"{path} cannot be compiled: it has {', '.join(found)}")
@@ -53,6 +74,8 @@ class PieceModel:
             merges_pairs=trainer.get(3) == BPE,
             adds_prefix=bool(normalizer.get(3, True)),
             squeezes_spaces=bool(normalizer.get(4, True)),
+            has_byte_fallback=bool(trainer.get(35, False)),
+            character_map=CharacterMap.parse(normalizer[2]) if normalizer.get(2) else None,
         )
 
 

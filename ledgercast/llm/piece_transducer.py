@@ -2,12 +2,13 @@
 
 A text is composed with a cascade of four, and its encoding is the shortest path through the result:
 
-1. the *normaliser*, which rewrites spaces;
+1. the *normaliser*, which rewrites characters and spaces;
 2. the *lexicon*, a trie that maps characters to pieces and loops, with an unknown arc for other characters;
 3. the *merge filter*, whose state is the last piece. A unigram model weighs each piece by its score and needs
    none. In a BPE model scores only order the merges, so the filter gives an infinite weight to neighbours
    that the merges never leave side by side, and the one finite path is the BPE result;
-4. the *byte fallback*, which spells out the character of each unknown arc.
+4. the *byte fallback*, which spells out the character of each unknown arc. A model without it gives a run of
+   such arcs one unknown piece.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgercast.llm.arrays import LazyTable, Ragged, offsets_of, ranges
+from ledgercast.llm.arrays import LazyTable, Ragged, leftmost_longest, offsets_of, ranges, run_starts
 from ledgercast.llm.merges import MergeRules
-from ledgercast.llm.piece_model import BYTE, NORMAL, SPACE_MARK, UNKNOWN, UNKNOWN_TEXT, PieceModel
+from ledgercast.llm.piece_model import BYTE, NORMAL, UNKNOWN, UNKNOWN_TEXT, USER_DEFINED, PieceModel
+from ledgercast.llm.piece_normaliser import Normaliser
 from ledgercast.llm.words import SPACE, WordCache, Words, cut_before
 
 # The most words whose pieces a task remembers, and the most pairs of pieces whose filter weight it does.
@@ -30,6 +32,10 @@ MAX_REMEMBERED_WORDS = 300_000
 MAX_REMEMBERED_PAIRS = 1_200_000
 # With fewer arcs at one depth than this, a plain loop is faster than array operations.
 FEW_ARCS = 48
+# In a unigram model: how much more than the rarest piece an unknown character weighs, and how much less than
+# nothing a user-defined piece does for each byte after its first.
+UNKNOWN_PENALTY = 10
+USER_PIECE_BONUS = 0.1
 _CHARACTER_BITS = 21
 
 
@@ -45,28 +51,36 @@ class PieceTransducer:
     """Encodes and decodes batches of texts as the ``sentencepiece`` library does."""
 
     def __init__(self, model: PieceModel) -> None:
-        ids = {piece: number for number, piece in enumerate(model.pieces) if model.types[number] == NORMAL}
+        ids, user_ids = (
+            {piece: number for number, piece in enumerate(model.pieces) if model.types[number] == kind}
+            for kind in (NORMAL, USER_DEFINED)
+        )
         self.unknown = model.types.index(UNKNOWN)
         self.is_byte = np.array(model.types) == BYTE
         self._byte_pieces = np.flatnonzero(self.is_byte).astype(np.int32)
-        self._adds_prefix, self._rewrites = model.adds_prefix, _normaliser_rules(model)
-        self._pieces_span_words = any(" " in piece.lstrip(" ") for piece in ids)
-        self._edge_keys, self._edge_targets, self._piece_at = _compile_lexicon(ids)
+        self._is_user_piece = np.array(model.types) == USER_DEFINED
+        self._normaliser, self._has_byte_fallback = Normaliser(model), model.has_byte_fallback
+        self._adds_prefix = model.adds_prefix
+        self._pieces_span_words = any(" " in piece.lstrip(" ") for piece in ids | user_ids)
+        self._edge_keys, self._edge_targets, self._piece_at = _compile_lexicon(ids | user_ids)
         self._merges = _compile_merges(model, ids) if model.merges_pairs else None
         self._weights = np.ones(len(model.pieces)) if model.merges_pairs else -np.array(model.scores)
-        self._weights[self.unknown] = self._weights.max() + 10
+        self._weights[self.unknown] = self._weights.max() + UNKNOWN_PENALTY
+        for piece, number in user_ids.items():
+            self._weights[number] = -USER_PIECE_BONUS * (len(piece.encode()) - 1)
         self._surfaces = Ragged.of_bytes(pa.array(map(_surface, model.pieces, model.types), pa.binary()))
         self._starts_with_space = np.array([piece.startswith(" ") for piece in model.pieces])
 
     def encode(self, texts: pa.Array) -> Ragged:
-        for pattern, replacement in self._rewrites:
-            texts = pc.replace_substring_regex(texts, pattern, replacement)
-        if self._adds_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
-        content = Ragged.of_bytes(texts)
+        content = Ragged.of_bytes(self._normaliser.apply(texts))
         spaces = content.values == SPACE
         whole = Words(content, np.arange(len(content) + 1))
-        return self._cache.tokens(whole if self._pieces_span_words else cut_before(content, spaces, ~spaces))
+        ids = self._cache.tokens(whole if self._pieces_span_words else cut_before(content, spaces, ~spaces))
+        if self._has_byte_fallback:
+            return ids
+        wanted = ids.values != self.unknown
+        wanted[run_starts(ids.values, ids.owners())] = True
+        return ids.filtered(wanted)
 
     def decode(self, ids: Ragged) -> list[str]:
         """Ids outside the vocabulary are decoded as the unknown piece, and stray bytes as U+FFFD."""
@@ -100,10 +114,13 @@ class PieceTransducer:
         content = Ragged.of_bytes(spellings)
         codes = np.frombuffer(content.values.tobytes().decode().encode("utf-32-le"), "<u4").astype(np.int64)
         words = Ragged.of_lengths(codes, pc.utf8_length(spellings.view(pa.string())).to_numpy())
-        source, piece = self._shortest_path(self._compose(words), len(codes))
+        lattice = self._compose(words)
+        if self._merges and self._is_user_piece.any():
+            lattice = self._force_user_pieces(lattice, len(codes))
+        source, piece = self._shortest_path(lattice, len(codes))
         groups = np.searchsorted(source, words.offsets)
         unknown = np.flatnonzero(piece == self.unknown)
-        if not len(unknown):
+        if not len(unknown) or not self._has_byte_fallback:
             return Ragged(piece, groups)
         characters = np.append(np.flatnonzero(content.values & 0xC0 != 0x80), len(content.values))
         spelled = Ragged(self._byte_pieces[content.values], characters).take(source[unknown])
@@ -126,11 +143,22 @@ class PieceTransducer:
             arcs.append((source[ending], source[ending] + len(arcs) + 1, self._piece_at[node[ending]]))
         return _Lattice(*map(np.concatenate, zip(*arcs, strict=True)))
 
+    def _force_user_pieces(self, lattice: _Lattice, final: int) -> _Lattice:
+        """A BPE model sets its user-defined pieces aside before it merges, so no other arc may overlap them."""
+        is_user = self._is_user_piece[lattice.piece]
+        forced = np.flatnonzero(is_user)[leftmost_longest(lattice.source[is_user], lattice.target[is_user])]
+        covered = np.zeros(final, bool)
+        covered[ranges(lattice.source[forced], lattice.target[forced] - lattice.source[forced])] = True
+        covered_before = offsets_of(covered)
+        kept = ~is_user & (covered_before[lattice.source] == covered_before[lattice.target])
+        kept[forced] = True
+        return _Lattice(*(column[kept] for column in lattice))
+
     def _arc_weights(self, previous: np.ndarray, piece: np.ndarray) -> np.ndarray:
         if self._merges is None:
             return self._weights[piece]
         allowed = self._allowed_pairs[previous.astype(np.int64) << 32 | piece] & self._merges.reachable[piece]
-        return np.where(allowed | (piece == self.unknown), self._weights[piece], np.inf)
+        return np.where(allowed | (piece == self.unknown) | self._is_user_piece[piece], self._weights[piece], np.inf)
 
     def _shortest_path(self, lattice: _Lattice, final: int) -> tuple[np.ndarray, np.ndarray]:
         """The source state and the piece of each arc of the lightest path.
@@ -168,12 +196,6 @@ class PieceTransducer:
         return states[:-1], last[states[1:]].astype(np.int32)
 
 
-def _normaliser_rules(model: PieceModel) -> list[tuple[str, str]]:
-    if not model.squeezes_spaces:
-        return [(SPACE_MARK, " ")]
-    return [("^ +", ""), ("  +", " "), (SPACE_MARK, " "), (" +$", "")]
-
-
 def _compile_lexicon(ids: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The trie: its sorted (node, character) keys, the nodes that they lead to, and each node's piece or -1."""
     edges: dict[int, int] = {}
@@ -205,4 +227,4 @@ def _compile_merges(model: PieceModel, ids: dict[str, int]) -> MergeRules:
 def _surface(piece: str, kind: int) -> bytes:
     if kind == BYTE:
         return bytes([int(piece[1:-1], 16)])
-    return {NORMAL: piece, UNKNOWN: UNKNOWN_TEXT}.get(kind, "").encode()
+    return {NORMAL: piece, USER_DEFINED: piece, UNKNOWN: UNKNOWN_TEXT}.get(kind, "").encode()

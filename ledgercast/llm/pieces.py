@@ -26,9 +26,10 @@ def encode_pieces(
     """The ``keep`` columns with ``piece_ids``, ``n_pieces``, ``n_byte_pieces`` and ``round_trip``.
 
     ``round_trip`` says whether the ids decode to the text again. With byte fallback that fails only where
-    the normaliser loses something: it reads U+2581 as a space. A null or empty text has no pieces. A kept
-    column with the name of a result is replaced by it. Texts of any length are encoded whole, merges of equal
-    rank go from the left, repeated rows give repeated results, and a table without rows gives none.
+    the normaliser loses something: it reads U+2581 as a space, and a model may have it squeeze spaces or map
+    characters. A null or empty text has no pieces. A kept column with the name of a result is replaced by it.
+    Texts of any length are encoded whole, merges of equal rank go from the left, repeated rows give repeated
+    results, and a table without rows gives none.
     """
     transducer = _compiled(docs, model_path)
 

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+import struct
 from collections import Counter
 from pathlib import Path
 
@@ -7,9 +9,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from ledgercast.llm.piece_model import PieceModel
+from ledgercast.llm.piece_normaliser import Normaliser
 from ledgercast.llm.piece_transducer import PieceTransducer
 from ledgercast.llm.pieces import decode_pieces, encode_pieces
 from ledgercast.llm.queries import PIECE_MODEL
@@ -20,6 +23,9 @@ from tests.support import frame, plan_of, rows
 FRAGMENTS = (" ", "   ", "▁", "\n", "a", "aa", "in", "the", "=", "--", ".", "é", "語", "\U0001f9ff", "<s>", "10")
 # Appended to a model file, these fields make it a unigram model, make it squeeze spaces, or give it a character map.
 AS_UNIGRAM, SQUEEZING, MAPPING = b"\x12\x02\x18\x01", b"\x1a\x02\x20\x01", b"\x1a\x03\x12\x01\x00"
+# Text that Unicode normalisation widens, narrows, composes or removes.
+MAPPED = ("ﬁ", "Ａ", "㍿", "e", "\u0301", "\u0323", "\u1112", "\u1161", "\u11ab", "¨", "\xa0", "\t", "\x01", "\x00")
+USER_PIECES = ("<sep>", "<sep><sep>", "p><s", "<Ａ>", "a▁<", "\U0001f9ff")
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +48,17 @@ def variant(path: str, folder: Path, fields: bytes) -> str:
     return str(folder / "variant.model")
 
 
+def character_map(rule: str) -> bytes:
+    """The field that gives a model one of the library's built-in maps, and leaves its rules for spaces alone."""
+    spaces = {"add_dummy_prefix": True, "escape_whitespaces": True}
+    return SentencePieceNormalizer(rule_name=rule, **spaces).serialized_model_proto()
+
+
+def user_pieces() -> bytes:
+    entries = (b"\x0a%c%s\x18\x04" % (len(piece.encode()), piece.encode()) for piece in USER_PIECES)
+    return b"".join(b"\x0a%c%s" % (len(entry), entry) for entry in entries)
+
+
 @THOROUGH
 @given(texts=st.lists(mixtures(*FRAGMENTS), min_size=1, max_size=6))
 def test_the_shortest_path_is_the_librarys_encoding(transducer, library, texts):
@@ -66,6 +83,43 @@ def test_a_unigram_model_gets_the_path_with_the_best_score(path, tmp_path):
         assert sum(map(library.get_score, ids)) >= sum(map(library.get_score, expected))
 
 
+def test_every_character_is_normalised_as_the_library_does(path, tmp_path):
+    model = variant(path, tmp_path, character_map("nmt_nfkc_cf") + SQUEEZING)
+    characters = [chr(code) for code in range(0x30000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(characters[start : start + 50]) for start in range(0, len(characters), 50)]
+    expected = [text.replace("▁", " ") for text in SentencePieceProcessor(model_file=model).normalize(texts)]
+    assert Normaliser(PieceModel.read(model)).apply(pa.array(texts)).to_pylist() == expected
+
+
+@pytest.mark.parametrize("spaces", [b"", SQUEEZING], ids=["spaces kept", "spaces squeezed"])
+def test_a_character_map_and_user_defined_pieces_give_the_librarys_encoding(path, tmp_path, spaces):
+    model = variant(path, tmp_path, user_pieces() + character_map("nmt_nfkc") + spaces)
+    library, transducer = SentencePieceProcessor(model_file=model), PieceTransducer(PieceModel.read(model))
+    texts = [*MAPPED, *strung(3, 3_000, *FRAGMENTS, *MAPPED, *USER_PIECES), "<sep>" * 5_001]
+    ids = transducer.encode(pa.array(texts))
+    assert ids.as_lists().to_pylist() == library.encode(texts)
+    unmarked = [text for text in texts if "▁" not in text]
+    assert transducer.decode(transducer.encode(pa.array(unmarked))) == library.decode(library.encode(unmarked))
+
+
+def test_a_unigram_model_takes_its_user_defined_pieces(path, tmp_path):
+    model = variant(path, tmp_path, user_pieces() + character_map("nmt_nfkc") + AS_UNIGRAM + SQUEEZING)
+    # Spaces score minus a billion here, beside which the library's single-precision sums lose all other scores.
+    Path(model).write_bytes(Path(model).read_bytes().replace(struct.pack("<f", -1e9), struct.pack("<f", -40_000)))
+    texts = ["the<sep>the", "<sep><sep>", "Ａ <Ａ> ﬁ", "in \U0001f9ff"]
+    found = PieceTransducer(PieceModel.read(model)).encode(pa.array(texts))
+    assert found.as_lists().to_pylist() == SentencePieceProcessor(model_file=model).encode(texts)
+
+
+def test_without_byte_fallback_a_run_of_unknown_characters_is_one_piece(path, tmp_path):
+    # The byte pieces become control pieces, and the appended field turns the fallback off.
+    content = re.sub(rb"(<0x..>\x15....\x18)\x06", b"\\1\x03", Path(path).read_bytes()) + b"\x12\x03\x98\x02\x00"
+    (tmp_path / "plain.model").write_bytes(content)
+    texts = ["\U0001f9ff", "\U0001f9ff\n", *strung(4, 1_000, *FRAGMENTS)]
+    found = PieceTransducer(PieceModel.read(str(tmp_path / "plain.model"))).encode(pa.array(texts))
+    assert found.as_lists().to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts)
+
+
 def test_a_model_that_cannot_be_compiled_is_refused(path, tmp_path):
     with pytest.raises(ValueError, match="character map"):
         PieceModel.read(variant(path, tmp_path, MAPPING))
