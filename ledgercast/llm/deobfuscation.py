@@ -8,6 +8,7 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +19,10 @@ LOOKALIKES = """
     αa ιi κk νv οo ρp υu ΑA ΒB ΕE ΖZ ΗH ΙI ΚK ΜM ΝN ΟO ΡP ΤT ΥY ΧX
     ‐- ‒- –- −- 。.
 """
+# Letters that pass for digits inside a number, each followed by its digit.
+DIGIT_LOOKALIKES = "O0 o0 I1 l1"
+# Combining strokes and underlines, the emoji selector and the keycap, which decorate a character and leave it legible.
+DECORATIONS = (*range(0x332, 0x339), 0xFE0F, 0x20E3)
 # Characters without width: soft hyphen, zero-width spaces and joiners, direction marks and byte order mark.
 INVISIBLE = (0xAD, *range(0x200B, 0x2010), *range(0x202A, 0x202F), *range(0x2060, 0x2065), 0xFEFF)
 # The digits from 0 to 9 in English, German, French and Spanish.
@@ -29,6 +34,11 @@ DIGIT_WORDS = (
 )
 # Digit words that mostly mean something else, and count only beside another one.
 AMBIGUOUS_DIGIT_WORDS = ("oh", "null", "un", "uno", "sept", "dos")
+# Words that repeat the digit after them, and how often it is then written.
+REPEAT_WORDS = {"double": 2, "triple": 3}
+# How "@" and "." are escaped in markup and in addresses.
+AT_ESCAPES = "&#0*64;|&#x0*40;|&commat;|%40"
+DOT_ESCAPES = "&#0*46;|&#x0*2e;|&period;|%2e"
 # How "@" and "." are spelled out in those languages.
 AT_WORDS = "at|ät|arobase|arroba"
 DOT_WORDS = "dot|punkt|point|punto"
@@ -36,6 +46,7 @@ DOT_WORDS = "dot|punkt|point|punto"
 TOP_LEVEL_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|ch|nl|ca|au|mx|example"
 
 _TWINS = dict(LOOKALIKES.split())
+_DIGIT_TWINS = str.maketrans(dict(DIGIT_LOOKALIKES.split()))
 _DIGITS = {word: str(value) for words in DIGIT_WORDS for value, word in enumerate(words.split())} | {"oh": "0"}
 
 
@@ -105,9 +116,9 @@ def _plain_character(character: str) -> str:
 
 def _spelled_digits(run: str) -> str:
     words = re.split("[ ,-]+", run.lower())
-    if all(word in AMBIGUOUS_DIGIT_WORDS for word in words) or not all(word in _DIGITS for word in words):
+    if all(word in AMBIGUOUS_DIGIT_WORDS for word in words) or set(words).difference(_DIGITS, REPEAT_WORDS):
         return run
-    return "".join(map(_DIGITS.get, words))
+    return "".join(_DIGITS.get(word, "") * REPEAT_WORDS.get(before, 1) for before, word in pairwise(["", *words]))
 
 
 def _marked(words: str) -> str:
@@ -115,17 +126,23 @@ def _marked(words: str) -> str:
 
 
 def _cascade() -> tuple[Transducer, ...]:
-    invisible, foreign = f"[{''.join(map(chr, INVISIBLE))}]", r"[^\x00-\x9f\xc0-\xff]"
-    digit = rf"(?:{'|'.join(_DIGITS)})\b"
-    sure_digit = "|".join(word for word in _DIGITS if word not in AMBIGUOUS_DIGIT_WORDS)
-    dot, label = rf"(?:{_marked(DOT_WORDS + r'|\.')}| (?:{DOT_WORDS}|\.) )", "[a-z0-9-]{1,63}+"
+    invisible, foreign = f"[{''.join(map(chr, INVISIBLE + DECORATIONS))}]", r"[^\x00-\x9f\xc0-\xff]"
+    twin = "".join(map(chr, _DIGIT_TWINS))
+    digit = rf"(?:(?:{'|'.join(REPEAT_WORDS)})[ -])?(?:{'|'.join(_DIGITS)})\b"
+    sure_digit = "|".join(word for word in _DIGITS | REPEAT_WORDS if word not in AMBIGUOUS_DIGIT_WORDS)
+    dot, label = rf"(?:{_marked(DOT_WORDS + r'|\.')}| (?:{DOT_WORDS}|\.) |{DOT_ESCAPES})", "[a-z0-9-]{1,63}+"
     domain = rf"(?:{label}(?:\.|{dot})){{1,6}}(?:{TOP_LEVEL_DOMAINS})\b"
-    marked_at, loud_at = _marked(f"{AT_WORDS}|@"), " (?-i:AT|@) "
+    marked_at, loud_at = _marked(f"{AT_WORDS}|@") + f"|{AT_ESCAPES}", " (?-i:AT|@) "
     bare_at = rf" (?:{AT_WORDS}) (?=(?:{label}\.){{0,5}}{label}{dot})"
-    opening = r"(?=[ _\[({<])"
+    opening = r"(?=[ _\[({<&%])"
     return (
         Transducer(invisible, invisible, lambda _: ""),
         Transducer(rf"{foreign}[^\x00-\x9f]*", foreign, lambda run: "".join(map(_plain_character, run))),
+        Transducer(
+            rf"\b[{twin}]*+[0-9][0-9{twin}]*+\b",
+            f"[0-9][{twin}]|[{twin}][0-9]",
+            lambda number: number.translate(_DIGIT_TWINS),
+        ),
         Transducer(rf"(?i)\b{digit}(?:(?:,? |-){digit})*", rf"(?i)\b(?:{sure_digit})\b", _spelled_digits),
         Transducer(r"[Pp](?<!\w.)(?i:lus) (?=[0-9])", "(?i)plus [0-9]", lambda _: "+"),
         Transducer(

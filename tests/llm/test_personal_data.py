@@ -16,6 +16,7 @@ from tests.support import plan_of, rows
 
 FRAGMENTS = ("a", "b.c", "@", ".", "_", "-", " ", "+1", "(", "25", "0", "256", "1.2.", "4111 1111 ", "11111111", "é")
 DISGUISES = (" at ", " [AT] ", " dot ", "(.)", "com", "one", " Two ", "un ", "\u200b", "а", "７", "plus ", "fünf")
+DISGUISES += ("O", "l", "double ", "oh", "%40", "&#46;", "\u0336")
 
 
 def spans_in(text: str):
@@ -32,6 +33,13 @@ def spans_in(text: str):
         ("email", "kim_at_mail_dot_example"),
         ("email", "kim arroba correo punto example"),
         ("email", "kіm＠mаil.ex\u200bample"),
+        ("email", "kim&#64;mail&#x2E;example"),
+        ("email", "kim%40mail.example"),
+        ("email", "k\u0336i\u0336m\u0336@mail.example"),
+        ("ip", "l92.0.2.1O7"),
+        ("card", "4l11 1I11 111l 1111"),
+        ("phone", "+1 2O2 5\ufe0f\u20e355 О142"),
+        ("phone", "plus double four double seven double-oh nine triple oh one two"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("ip", "192[.]0[.]2[.]17"),
         ("card", "four one one one 1111 eins eins eins eins １١\U0001d7d91"),
@@ -51,6 +59,8 @@ def test_a_disguised_identifier_is_found_at_its_source_characters(kind, written)
         "Look at this point here, and at the dot there.",
         "Version one dot two dot three",
         "411111111111111 un jour",
+        "A double room, a triple one; I owe 10l, up 40% to 2.o.",
+        "Il.lo.Io.oI",
         "Просто текст: οδός 7",
     ],
 )
@@ -76,7 +86,7 @@ def test_skipping_untriggered_transducers_changes_nothing():
 
 def test_hostile_texts_take_linear_time():
     started = time.process_time()
-    for unit in ("a", "7", "1.", "a@", "+1(", "one ", " at a dot", "\u200b0"):
+    for unit in ("a", "7", "1.", "a@", "+1(", "one ", " at a dot", "\u200b0", "l", "lO1", "double ", "&#0"):
         spans_in(unit * 50_000 + ".0.0.0")
     assert time.process_time() - started < 20
 
