@@ -63,11 +63,12 @@ def scan_licenses(
 
     A match is the best one of its license: the share of the template's shingles that stand close together in
     the text, and the range of words that holds them. Null and empty texts have no license and a null
-    category. Rows that share an id, null included, count as one document and all get its findings. Texts of
-    any length are scanned whole, and of equal matches the longer, then the earlier one is shown. Other columns
-    are ignored, and a table without rows gives none.
+    category. Every row is judged by its own text, also one with a null or a shared id, and a repeated row is
+    returned again. Texts of any length are scanned whole, and of equal matches the longer, then the earlier one
+    is shown. Other columns are ignored, and a table without rows gives none.
     """
-    texts = docs.select(F.struct(F.col(quoted(id_col)).alias("id")).alias("document"), _words(text_col))
+    document = F.struct(F.col(quoted(id_col)).alias("id"), F.xxhash64(quoted(text_col)).alias("content"))
+    texts = docs.select(document.alias("document"), _words(text_col))
     found = find_templates(texts, templates, settings)
     ranked = "struct(containment, end - start AS n_words, -start AS earliness, start, end, category)"
     best = found.groupBy("document", "license").agg(F.expr(f"max({ranked}) AS best"))
