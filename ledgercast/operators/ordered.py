@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.operators.joins import broadcast_if_small
 from ledgercast.runtime.scratch import materialize
+from ledgercast.runtime.session import shuffle_partitions
 
 SLICE = "_slice"
 
@@ -36,6 +37,23 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: str, amounts: Sequ
     )
 
 
+def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], top: int) -> DataFrame:
+    """The first ``top`` rows of each group, with their ``position`` from 1. ``order`` must leave no ties.
+
+    A group is gathered only once it is cut down to candidates. Spark does that in every input partition, but only
+    for a ``top`` up to its threshold. For a larger one, the candidates are the first rows of each hashed slice.
+    """
+
+    def first_rows(candidates: DataFrame, *group: Column | str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return candidates.withColumn("position", position).where(f"position <= {top:d}")
+
+    spark = rows.sparkSession
+    if top > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_rows(rows, *by, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark))))
+    return first_rows(rows, *by)
+
+
 def rows_at_ranks(sliced: DataFrame, by: Sequence[str], order: Sequence[str], ranks: Column) -> DataFrame:
     """The row of each group at each wanted ``rank``, counted from 1, with the group's ``row_count``.
 

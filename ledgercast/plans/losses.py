@@ -9,6 +9,7 @@ from ledgercast.functions.amounts import exact_sum, from_cents, sign_label
 from ledgercast.functions.dates import month_of
 from ledgercast.functions.horizons import per_horizon
 from ledgercast.operators.billing import risk_by_horizon
+from ledgercast.operators.ordered import top_per_group
 from ledgercast.plans.portfolio import Portfolio
 from ledgercast.settings import DEFAULTS, Settings
 from ledgercast.sources.inputs import Source
@@ -76,11 +77,10 @@ def top_loss_accounts(spark: SparkSession, source: Source, settings: Settings =
     """The accounts with the deepest loss at each horizon, and their share of all losses."""
     risks = Portfolio(spark, source, settings).account_risk
     losses = risk_by_horizon(risks, settings.horizons).where("risk_cents < 0")
-    deepest_first = Window.partitionBy("horizon").orderBy("risk_cents", "account_id")
-    # Spark applies this limit within every input partition first, so the window sees only candidates.
-    ranked = losses.withColumn("position", F.row_number().over(deepest_first)).where(f"position <= {top:d}")
+    deepest_first = ["risk_cents", "account_id"]
+    ranked = top_per_group(losses, ["horizon"], deepest_first, top)
     totals = losses.groupBy("horizon").agg(F.expr("sum(risk_cents) AS all_losses"))
-    share = F.sum("risk_cents").over(deepest_first) / F.col("all_losses")
+    share = F.sum("risk_cents").over(Window.partitionBy("horizon").orderBy(*deepest_first)) / F.col("all_losses")
     return ranked.join(totals, "horizon").select(
         "horizon", "position", "account_id", "risk", "resolved_orders", share.alias("cumulative_share")
     )

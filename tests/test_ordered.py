@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,13 +11,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgercast.operators import labels, ordered, sampling, scaling
-from tests.support import frame, rows
+from tests.support import frame, plan_of, rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 QUANTILES = {"lowest": 0.0, "q25": 0.25, "median": 0.5, "p90": 0.9, "highest": 1.0}
 
 
+@pytest.mark.parametrize(("top", "first_cut"), [(3, "WindowGroupLimit .*Partial"), (1_200, "hashpartitioning.*_w0")])
+def test_the_top_of_a_group_is_exact_and_found_among_candidates(spark, top, first_cut):
+    groups = {"large": np.random.default_rng(5).permutation(20_000).tolist(), "small": [7, 4], None: [1]}
+    table = frame(spark, "name string, value long", [(name, value) for name in groups for value in groups[name]])
+    found = ordered.top_per_group(table, ["name"], [F.desc("value")], top)
+    assert re.search(first_cut, plan_of(found))
+    ranked = {name: enumerate(sorted(values, reverse=True)[:top], 1) for name, values in groups.items()}
+    assert rows(found) == Counter((name, value, position) for name in groups for position, value in ranked[name])
+
+
 def test_weighted_quantiles_equal_numpy(spark):
     chance = np.random.default_rng(1)
     groups = {
