@@ -1 +1 @@
-"""Boosted-tree models from ``pyspark.ml``: training them, storing them, and scoring with them."""
+"""Boosted-tree models: training them, storing them, scoring with them and explaining their scores."""

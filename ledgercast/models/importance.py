@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.keys import quoted
 from ledgercast.models.scoring import ModelGroup, predict_classes
+from ledgercast.models.trees import BoostedTrees
 from ledgercast.operators.sampling import number_randomly
 from ledgercast.runtime.scratch import materialize
 
@@ -68,10 +69,9 @@ def _balanced_recall(predicted: str) -> str:
 
 
 def _split_shares(classifiers: ModelGroup) -> str:
-    """An SQL map from the horizon to each feature's share of the gain. A constant model has none."""
-    entries = []
+    """An SQL map from the horizon to each feature's share of the gain. Only boosted trees with a split have any."""
+    entries, features = [], len(classifiers.features)
     for (horizon,), model in classifiers.models.items():
-        gains = getattr(model, "featureImportances", None)
-        shares = [0.0] * len(classifiers.features) if gains is None else gains.toArray().tolist()
+        shares = model.gain_shares(features).tolist() if isinstance(model, BoostedTrees) else [0.0] * features
         entries.append(f"{horizon}, array({', '.join(f'{share!r}D' for share in shares)})")
     return f"map({', '.join(entries)})"

@@ -1,35 +1,50 @@
 """Two-stage scoring: predict whether an order makes a loss, then the size of its gain or loss.
 
-A *model* is any ``Transformer`` that adds a numeric ``prediction`` column. It finds its inputs both as
-one column per feature and as the vector ``features``.
+A *model* is either :class:`BoostedTrees` or any ``Transformer`` that adds a numeric ``prediction`` column. A
+transformer finds its inputs both as one column per feature and as the vector ``features``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.functions.amounts import branch_of, round_amount, signed_amount
-from ledgercast.functions.horizons import per_horizon
+from ledgercast.functions.amounts import SIGNS, branch_of, finite_or_null, round_amount, signed_amount
+from ledgercast.functions.horizons import at_horizon, per_horizon
 from ledgercast.functions.keys import quoted
-from ledgercast.operators.encoding import LOSS_RATE, MEAN_RISK, Encoder, encoded_columns
+from ledgercast.models.trees import BoostedTrees, as_lists, as_matrix
+from ledgercast.operators.encoding import LOSS_RATE, MEAN_RISK, Encoder, encoded_arrays, encoded_columns
 from ledgercast.operators.labels import REGRESSOR_GROUP, TARGET
 from ledgercast.operators.relational import union_all
 from ledgercast.operators.scaling import attach_scalers, scaled, unscaled
 from ledgercast.runtime.scratch import materialize
+from ledgercast.runtime.workers import ship_library
 
-# The most tree nodes, of some 200 bytes each, that one group of models sends to a scoring task.
-MAX_SHIPPED_NODES = 500_000
+Model = BoostedTrees | Transformer
 
+# The most tree nodes, of 64 bytes each, that are broadcast together. Further models are applied in another turn.
+MAX_SHIPPED_NODES = 2_000_000
 
-def feature_vector(features: Sequence[str]) -> Column:
-    """The feature columns as one vector, in the given order."""
-    return array_to_vector(F.expr(f"CAST(array({', '.join(map(quoted, features))}) AS ARRAY<DOUBLE>)"))
+
+def feature_array(features: Sequence[str]) -> Column:
+    """The feature columns as one array, in the given order. What is null or not finite becomes 0."""
+    values = (finite_or_null(F.expr(f"CAST({quoted(name)} AS DOUBLE)")) for name in features)
+    return F.array(*(F.coalesce(value, F.lit(0.0)) for value in values)).cast("array<double>")
+
+
+def group_number(by: Sequence[str], groups: Sequence[tuple]) -> Column:
+    """The place of a row's values of the ``by`` columns among ``groups``, or null."""
+    branches = (f"WHEN {_condition(by, group)} THEN {place}" for place, group in enumerate(groups))
+    return F.expr(f"CASE {' '.join(branches)} END")
 
 
 @dataclass(frozen=True)
@@ -38,41 +53,72 @@ class ModelGroup:
 
     by: tuple[str, ...]
     features: tuple[str, ...]
-    models: Mapping[tuple, Transformer]
+    models: Mapping[tuple, Model]
+
+    @property
+    def is_boosted(self) -> bool:
+        return all(isinstance(model, BoostedTrees) for model in self.models.values())
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add ``output``: the prediction of each row's own model.
+        """Add ``output``: the prediction of each row's own model."""
 
-        Models that are too large to travel together are applied in turns, each to its own rows.
-        """
-        turns = self._turns()
+        def apply(turn: ModelGroup, own: DataFrame) -> DataFrame:
+            if turn.is_boosted:
+                return own.withColumn(output, turn._through_trees(own, BoostedTrees.predict, 1)[0])
+            return turn._through_transformers(own, output)
+
+        return self._in_turns(rows, apply)
+
+    def explain(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add ``output``: the array that :meth:`BoostedTrees.explain` of each row's own model gives."""
+
+        def apply(turn: ModelGroup, own: DataFrame) -> DataFrame:
+            return own.withColumn(output, turn._through_trees(own, BoostedTrees.explain, len(self.features) + 2))
+
+        return self._in_turns(rows, apply)
+
+    def _in_turns(self, rows: DataFrame, apply: Callable[[ModelGroup, DataFrame], DataFrame]) -> DataFrame:
+        """Models that are too large or too different to travel together are each applied to their own rows."""
+        sizes: dict[bool, dict[tuple, int]] = {}
+        for group, model in self.models.items():
+            sizes.setdefault(isinstance(model, BoostedTrees), {})[group] = _node_count(model)
+        turns = [turn for of_one_kind in sizes.values() for turn in _turns(of_one_kind)]
         if len(turns) == 1:
-            return self._predict_at_once(rows, output)
+            return apply(self, rows)
         rows = materialize(rows, partition_by=self.by)
-        own_rows = (rows.where(" OR ".join(map(self._condition, turn.models))) for turn in turns)
-        return union_all(materialize(turn._predict_at_once(own, output)) for turn, own in zip(turns, own_rows))
+        return union_all(
+            materialize(
+                apply(
+                    replace(self, models={group: self.models[group] for group in turn}),
+                    rows.where(" OR ".join(_condition(self.by, group) for group in turn)),
+                )
+            )
+            for turn in turns
+        )
 
-    def _turns(self) -> list[ModelGroup]:
-        turns, room = [{}], MAX_SHIPPED_NODES
-        for group, model in self.models.items():
-            nodes = getattr(model, "totalNumNodes", 0)
-            if nodes > room and turns[-1]:
-                turns, room = [*turns, {}], MAX_SHIPPED_NODES
-            turns[-1][group], room = model, room - nodes
-        return [replace(self, models=models) for models in turns]
+    def _through_trees(self, rows: DataFrame, method: Callable, width: int) -> Column:
+        """The ``width`` numbers that a method of each row's own trees returns; null for a row without a model."""
+        shared, features = _ship(rows, list(self.models.values())), len(self.features)
+
+        def run(numbers: pa.Array, values: pa.Array) -> pa.Array:
+            places, matrix = numbers.fill_null(-1).to_numpy(), as_matrix(values, features)
+            results = np.full((len(places), width), np.nan)
+            for place in np.unique(places[places >= 0]):
+                own = np.flatnonzero(places == place)
+                results[own] = method(shared.value[place], matrix.take(own, axis=1)).reshape(len(own), width)
+            return as_lists(results)
 
-    def _condition(self, group: tuple) -> str:
-        return f"({' AND '.join(f'{name} = {value!r}' for name, value in zip(self.by, group, strict=True))})"
+        return F.arrow_udf(run, "array<double>")(group_number(self.by, list(self.models)), feature_array(self.features))
 
-    def _predict_at_once(self, rows: DataFrame, output: str) -> DataFrame:
+    def _through_transformers(self, rows: DataFrame, output: str) -> DataFrame:
         """Chain all models in one projection, and let a ``CASE`` pick among them.
 
         Catalyst moves each model into its branch, so the rows are read once and each meets one model only.
         """
         served: dict[int, tuple[Transformer, list[str]]] = {}
         for group, model in self.models.items():
-            served.setdefault(id(model), (model, []))[1].append(self._condition(group))
-        chained = rows.withColumn("features", feature_vector(self.features))
+            served.setdefault(id(model), (model, []))[1].append(_condition(self.by, group))
+        chained = rows.withColumn("features", array_to_vector(feature_array(self.features)))
         kept = list(map(quoted, chained.columns))
         branches = []
         for number, (model, conditions) in enumerate(served.values()):
@@ -100,19 +146,84 @@ def named_scores(scores: DataFrame, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class TwoStageModel:
-    """A classifier per horizon, and a regressor with its scalers per horizon and sign."""
+    """A classifier per horizon, and a regressor with its scalers per horizon and sign.
+
+    The classifier reads unscaled loss rates. The class alone picks the regressor, which reads mean
+    risks scaled as in its training. An order's scores depend on nothing but its own features.
+    """
 
     classifiers: ModelGroup
     regressors: ModelGroup
     scalers: DataFrame
 
+    @property
+    def is_boosted(self) -> bool:
+        return self.classifiers.is_boosted and self.regressors.is_boosted
+
     def score(self, orders: DataFrame, encoder: Encoder, keep: Sequence[str] = ("order_id",)) -> DataFrame:
-        """One row per order and horizon: ``predicted_class``, ``branch``, ``log_amount``, ``predicted_amount``.
+        """One row per order and horizon: ``predicted_class``, ``branch``, ``log_amount``, ``predicted_amount``."""
+        if self.is_boosted:
+            rows = per_horizon(self._score_on_one_row(orders, encoder), encoder.horizons).withColumns(
+                {"predicted_class": at_horizon("_classes").cast("int"), "log_amount": at_horizon("_log_amounts")}
+            )
+        else:
+            rows = self._score_by_horizon(orders, encoder, keep)
+        branch = branch_of(F.col("predicted_class"))
+        amount = signed_amount(F.col("log_amount"), branch).alias("predicted_amount")
+        return rows.select(*keep, "horizon", "predicted_class", branch.alias("branch"), "log_amount", amount)
+
+    def forecast(self, orders: DataFrame, encoder: Encoder, keep: Sequence[str] = ("order_id",)) -> DataFrame:
+        """:meth:`score`, with amounts in whole cents as they are published."""
+        return self.score(orders, encoder, keep).withColumn("predicted_amount", round_amount(F.col("predicted_amount")))
+
+    def forecast_packed(self, orders: DataFrame, encoder: Encoder, key: Sequence[str]) -> DataFrame:
+        """One row per order, unique by ``key``, with the ``classes`` and the rounded ``amounts`` of all horizons.
 
-        The classifier reads unscaled loss rates. The class alone picks the regressor, which reads mean
-        risks scaled as in its training. An order's scores depend on nothing but its own features.
+        Boosted trees need one projection for that. A transformer needs a row per horizon, which are grouped again.
         """
-        features = list(dict.fromkeys([*self.classifiers.features, *self.regressors.features]))
+        if not self.is_boosted:
+            scores = F.expr("sort_array(collect_list(struct(horizon, predicted_class, predicted_amount))) AS _scores")
+            grouped = self.forecast(orders, encoder, key).groupBy(*key).agg(scores)
+            classes = "CAST(_scores.predicted_class AS ARRAY<DOUBLE>) AS classes"
+            return grouped.selectExpr(*key, classes, "_scores.predicted_amount AS amounts")
+        amounts = (
+            round_amount(signed_amount(F.get("_log_amounts", index), branch_of(F.get("_classes", index))))
+            for index in range(encoder.horizons)
+        )
+        scored = self._score_on_one_row(orders, encoder)
+        return scored.select(*key, F.col("_classes").alias("classes"), F.array(*amounts).alias("amounts"))
+
+    @property
+    def _features(self) -> list[str]:
+        return list(dict.fromkeys([*self.classifiers.features, *self.regressors.features]))
+
+    @cached_property
+    def _shipped(self) -> list[Broadcast]:
+        """For each turn its horizons, each with its classifier, and by class its regressor, centers and scales."""
+        stored = self.scalers.select(*REGRESSOR_GROUP, "col_name", "center", "scale").collect()
+        scalers, columns = {row[:3]: row[3:] for row in stored}, [TARGET, *self.regressors.features]
+        horizons, sizes = {}, {}
+        for (horizon,), classifier in self.classifiers.models.items():
+            regressors = [self.regressors.models[horizon, sign] for sign in SIGNS]
+            statistics = [np.array([scalers[horizon, sign, name] for name in columns]).T for sign in SIGNS]
+            horizons[horizon] = (classifier, list(zip(regressors, statistics, strict=True)))
+            sizes[horizon] = sum(map(_node_count, [classifier, *regressors]))
+        return [_ship(self.scalers, {horizon: horizons[horizon] for horizon in turn}) for turn in _turns(sizes)]
+
+    def _score_on_one_row(self, orders: DataFrame, encoder: Encoder) -> DataFrame:
+        """The orders with ``_classes`` and ``_log_amounts`` by horizon, which are null where there is no model."""
+        rows, horizons, rates = encoder.encode(orders, self._features), encoder.horizons, self.classifiers.features
+        inputs = [*encoded_arrays(rates, LOSS_RATE), *encoded_arrays(self.regressors.features, MEAN_RISK)]
+        for turn, shared in enumerate(self._shipped):
+            scores = _both_stages(shared, len(rates), horizons)(F.lit(0), *inputs)
+            if turn:
+                rows, scores = materialize(rows), F.zip_with("_scores", scores, lambda old, new: F.coalesce(old, new))
+            rows = rows.withColumn("_scores", scores)
+        halves = {"_classes": 1, "_log_amounts": horizons + 1}
+        return rows.withColumns({name: F.slice("_scores", start, horizons) for name, start in halves.items()})
+
+    def _score_by_horizon(self, orders: DataFrame, encoder: Encoder, keep: Sequence[str]) -> DataFrame:
+        features = self._features
         rows = per_horizon(encoder.encode(orders, features), encoder.horizons)
         means = {f"_mean_{name}": value for name, value in encoded_columns(features, MEAN_RISK).items()}
         encoded = rows.withColumns(encoded_columns(features, LOSS_RATE) | means)
@@ -121,13 +232,49 @@ class TwoStageModel:
         inputs = attach_scalers(routed, self.scalers, [TARGET, *self.regressors.features], REGRESSOR_GROUP).withColumns(
             {name: scaled(name, F.expr(quoted(f"_mean_{name}"))) for name in self.regressors.features}
         )
-        return (
-            self.regressors.predict(inputs, "_scaled_amount")
-            .withColumn("log_amount", unscaled(TARGET, F.col("_scaled_amount")))
-            .selectExpr(*keep, "horizon", "predicted_class", "sign AS branch", "log_amount")
-            .withColumn("predicted_amount", signed_amount(F.col("log_amount"), F.col("branch")))
-        )
+        predicted = self.regressors.predict(inputs, "_scaled_amount")
+        return predicted.withColumn("log_amount", unscaled(TARGET, F.col("_scaled_amount")))
 
-    def forecast(self, orders: DataFrame, encoder: Encoder, keep: Sequence[str] = ("order_id",)) -> DataFrame:
-        """:meth:`score`, with amounts in whole cents as they are published."""
-        return self.score(orders, encoder, keep).withColumn("predicted_amount", round_amount(F.col("predicted_amount")))
+
+def _both_stages(shared: Broadcast, rate_count: int, horizons: int) -> Callable[..., Column]:
+    """A function from any column, the loss rates and the mean risks to all classes followed by all log amounts."""
+
+    def run(orders: pa.Array, *encodings: pa.Array) -> pa.Array:
+        values = np.empty((horizons, len(encodings), len(orders)))
+        for place, by_horizon in enumerate(encodings):
+            values[:, place] = as_matrix(by_horizon, horizons)
+        classes, log_amounts = scores = np.full((2, horizons, len(orders)), np.nan)
+        for horizon, (classifier, branches) in shared.value.items():
+            rates, means = np.split(values[horizon - 1], [rate_count])
+            classes[horizon - 1] = classifier.predict(rates)
+            for predicted_class, (regressor, (centers, scales)) in enumerate(branches):
+                own = np.flatnonzero(classes[horizon - 1] == predicted_class)
+                inputs = (means.take(own, axis=1) - centers[1:, None]) / scales[1:, None]
+                log_amounts[horizon - 1, own] = regressor.predict(inputs) * scales[0] + centers[0]
+        return as_lists(scores.reshape(2 * horizons, len(orders)).T)
+
+    return F.arrow_udf(run, "array<double>")
+
+
+def _ship(rows: DataFrame, models: object) -> Broadcast:
+    ship_library(rows.sparkSession)
+    return rows.sparkSession.sparkContext.broadcast(models)
+
+
+def _turns(sizes: Mapping[Hashable, int]) -> list[list]:
+    """The keys in runs whose nodes may be broadcast together."""
+    turns, room = [[]], MAX_SHIPPED_NODES
+    for key, nodes in sizes.items():
+        if nodes > room and turns[-1]:
+            turns, room = [*turns, []], MAX_SHIPPED_NODES
+        turns[-1].append(key)
+        room -= nodes
+    return turns
+
+
+def _node_count(model: Model) -> int:
+    return model.node_count if isinstance(model, BoostedTrees) else getattr(model, "totalNumNodes", 0)
+
+
+def _condition(by: Sequence[str], group: tuple) -> str:
+    return f"({' AND '.join(['true', *(f'{name} = {value!r}' for name, value in zip(by, group, strict=True))])})"

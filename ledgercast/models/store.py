@@ -7,13 +7,16 @@ from functools import partial
 from itertools import product
 from typing import Any
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import GBTRegressionModel
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgercast.functions.amounts import SIGNS
-from ledgercast.models.scoring import ModelGroup, TwoStageModel
+from ledgercast.models.scoring import ModelGroup, TwoStageModel, group_number
+from ledgercast.models.trees import BoostedTrees
 from ledgercast.operators.encoding import Encoder
 from ledgercast.operators.labels import REGRESSOR_GROUP, TARGET
 from ledgercast.runtime.files import Location
@@ -22,9 +25,6 @@ from ledgercast.sources.encodings import StoredEncodings
 from ledgercast.sources.tables import Table
 from ledgercast.sources.versions import Versioned
 
-# Models of other types are stored as a pipeline of one stage, which can reload any of them.
-_TYPES = {kind.__name__: kind for kind in (GBTClassificationModel, GBTRegressionModel, SQLTransformer, PipelineModel)}
-
 CLASSIFIERS, REGRESSORS = ROLES = ("classifiers", "regressors")
 
 
@@ -33,41 +33,74 @@ class IncompleteModelsError(RuntimeError):
 
 
 class StoredModels(Versioned):
-    """A :class:`ModelGroup` in storage. All its models are published in one step."""
+    """A :class:`ModelGroup` in storage. All its models are published in one step.
+
+    Boosted trees are the rows of one Parquet table of nodes, with a folder per model. Any other model is saved as a
+    pipeline of one stage, which can reload whatever it holds.
+    """
 
     def __init__(self, location: Location) -> None:
         super().__init__(location)
-        self._loaded: dict[str, Transformer] = {}
+        self._loaded: dict[int, ModelGroup] = {}
 
     def save(self, group: ModelGroup, **properties: Any) -> None:
-        """Write the models in their own format, then publish them with their feature order and ``properties``."""
-        folder = self.location.new_child("models")
-        entries, writes = [], []
+        """Write the models, then publish them with their feature order, the sizes they reached and ``properties``."""
+        folder = self.location.new_child("models").name
+        entries, tables, writes = [], [], []
         for key, model in group.models.items():
-            model = model if type(model) in _TYPES.values() else PipelineModel([model])
-            path = "/".join([folder.name, *(f"{name}={value}" for name, value in zip(group.by, key, strict=True))])
-            entries.append({"key": key, "type": type(model).__name__, "path": path, **_reached(model)})
-            writes.append(partial(model.save, (self.location / path).path))
+            named = dict(zip(group.by, key, strict=True))
+            place = "/".join(f"{name}={value}" for name, value in named.items())
+            if isinstance(model, BoostedTrees):
+                path = f"{folder}/nodes/{place}" if model.trees else f"{folder}/nodes"
+                reached = {"trees": len(model.trees), "depth": model.depth, "nodes": model.node_count}
+                entries.append({"key": key, "path": path, "classifies": model.classifies, **reached})
+                tables.append(_with_constants(model.to_table(group.features), named))
+            else:
+                entries.append({"key": key, "path": f"{folder}/pipelines/{place}"})
+                writes.append(partial(PipelineModel([model]).save, (self.location / entries[-1]["path"]).path))
+        if tables:
+            nodes = pa.concat_tables(tables)
+            writer = self.spark.createDataFrame(nodes.combine_chunks()).write.partitionBy(*group.by)
+            writes.append(partial(writer.parquet, (self.location / folder / "nodes").path))
+            properties["node_table"] = {"path": f"{folder}/nodes", "schema": from_arrow_schema(nodes.schema).jsonValue()}
         concurrently(self.spark, writes)
         self.publish({"by": group.by, "features": group.features, "models": entries, **properties})
 
+    def nodes(self, version: int | None = None) -> DataFrame:
+        """The nodes of a version's boosted trees, with the columns that tell the models apart."""
+        table = self.record(version)["node_table"]
+        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+        return reader.parquet((self.location / table["path"]).path)
+
     def load(self, required: Iterable[tuple] = (), version: int | None = None) -> ModelGroup:
         """The models of a version. Refuses a set that lacks one of the ``required`` keys, or any model's files."""
+        version = version or self.version
         record = self.record(version)
         entries = {tuple(entry["key"]): entry for entry in record["models"]}
         lacking = [key for key in required if key not in entries]
         lacking += [key for key, entry in entries.items() if not (self.location / entry["path"]).exists()]
         if lacking:
             raise IncompleteModelsError(f"{self.location} lacks the models for {record['by']} = {lacking}")
-        models = concurrently(self.spark, [partial(self._read, entry) for entry in entries.values()])
-        return ModelGroup(tuple(record["by"]), tuple(record["features"]), dict(zip(entries, models, strict=True)))
-
-    def _read(self, entry: dict[str, Any]) -> Transformer:
-        """Published files never change, so each model is read only once."""
-        path = entry["path"]
-        if path not in self._loaded:
-            self._loaded[path] = _TYPES[entry["type"]].load((self.location / path).path)
-        return self._loaded[path]
+        # Published files never change, so each version is read only once.
+        if version not in self._loaded:
+            boosted = {key: entry for key, entry in entries.items() if "nodes" in entry}
+            trees = self._read_trees(version, boosted) if boosted else {}
+            models = {
+                key: trees.get(key) or PipelineModel.load((self.location / entry["path"]).path).stages[0]
+                for key, entry in entries.items()
+            }
+            self._loaded[version] = ModelGroup(tuple(record["by"]), tuple(record["features"]), models)
+        return self._loaded[version]
+
+    def _read_trees(self, version: int, entries: Mapping[tuple, dict[str, Any]]) -> dict[tuple, BoostedTrees]:
+        record, models = self.record(version), {}
+        nodes = self.nodes(version).withColumn("model", group_number(record["by"], list(entries))).toArrow()
+        for place, (key, entry) in enumerate(entries.items()):
+            own = nodes.filter(pc.field("model") == place)
+            if own.num_rows != entry["nodes"]:
+                raise IncompleteModelsError(f"{self.location} has {own.num_rows} of {entry['nodes']} nodes for {key}")
+            models[key] = BoostedTrees.from_table(own, record["features"], entry["classifies"])
+        return models
 
 
 class ModelStore:
@@ -136,8 +169,8 @@ class ModelStore:
         return encoder if tied[0] == tied[-1] else encoder.with_mean_risks_of(self.encodings.encoder(tied[-1]))
 
 
-def _reached(model: Transformer) -> dict[str, int]:
-    """How large boosted trees have really grown."""
-    if not isinstance(model, (GBTClassificationModel, GBTRegressionModel)):
-        return {}
-    return {"trees": model.getNumTrees, "depth": max(tree.depth for tree in model.trees), "nodes": model.totalNumNodes}
+def _with_constants(table: pa.Table, values: Mapping[str, int | str]) -> pa.Table:
+    for name, value in values.items():
+        constant = pa.scalar(value, pa.int32() if isinstance(value, int) else pa.string())
+        table = table.append_column(name, pa.repeat(constant, table.num_rows))
+    return table

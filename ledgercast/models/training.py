@@ -1,162 +1,44 @@
-"""Fitting the loss classifiers and the amount regressors.
-
-Every fit is a distributed job of its own. Trees are grown one level at a time, with a short wait
-between levels, so several fits run side by side to keep the executors busy.
-
-Left to itself, Spark takes a tree's cut points from a sample of each partition, so the model would depend on
-the layout of its rows. Features are therefore rounded to a fixed grid, and Spark is made to look at all rows.
-It then cuts midway between the grid values in use. The trees keep those cuts, and score unrounded features.
-"""
+"""What the loss classifiers and the amount regressors learn, and from which rows."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Sequence
-from functools import partial
+from collections.abc import Sequence
+from itertools import product
 
-from pyspark.ml import Transformer
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ledgercast.functions.amounts import SIGNS
-from ledgercast.functions.keys import quoted
-from ledgercast.models.scoring import ModelGroup, feature_vector
-from ledgercast.operators.labels import REGRESSOR_GROUP, TARGET, class_balance
-from ledgercast.runtime.scratch import materialize
-from ledgercast.runtime.session import concurrently
+from ledgercast.models.boosting import Problem, boost
+from ledgercast.models.scoring import ModelGroup
+from ledgercast.operators.labels import REGRESSOR_GROUP, TARGET
 from ledgercast.settings import ModelSize, Settings
 
-# Below this many rows a task costs more to start than to run.
-MIN_ROWS_PER_TASK = 100_000
-# The grids of loss rates and of scaled mean risks: the steps from one power of two to the next, and the size
-# below which steps shrink no further.
-RATE_GRID = (32, 1 / 64)
-SCALED_GRID = (8, 1 / 2)
-# Spark samples the square of this number of rows to find cut points. It is the largest that it can square.
-UNSAMPLED_BINS = 46_340
-
-
-def constant_model(value: float) -> Transformer:
-    """A model for a group that has nothing to learn from."""
-    return SQLTransformer(statement=f"SELECT *, {float(value)!r}D AS prediction FROM __THIS__")
-
-
-def lay_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Write model rows once, in a folder per model, so that every fit scans only its own and needs no shuffle."""
-    return materialize(rows, partition_by=by)
 
-
-def fit_classifiers(
+def classifier_problem(
     training: DataFrame, features: Sequence[str], settings: Settings, horizons: Sequence[int] = ()
-) -> ModelGroup:
-    """One classifier of ``is_loss`` for each of ``horizons``, by default all, from rows that were laid out."""
-    balance = {row.horizon: row for row in class_balance(training, ["horizon"]).collect()}
-    fits = {
-        (horizon,): partial(
-            fit_classifier,
-            training.where(f"horizon = {horizon}"),
-            features,
-            balance.get(horizon),
-            settings.classifier,
-            settings.seed,
-        )
-        for horizon in horizons or range(1, settings.horizons + 1)
-    }
-    return _run_fits(training, ("horizon",), features, fits, settings)
-
-
-def fit_classifier_sizes(
-    training: DataFrame, features: Sequence[str], sizes: Iterable[ModelSize], settings: Settings
-) -> ModelGroup:
-    """One classifier per size on the same rows, picked by ``trees`` and ``depth``."""
-    balance = class_balance(training, []).first()
-    fits = {
-        (size.trees, size.depth): partial(fit_classifier, training, features, balance, size, settings.seed)
-        for size in sizes
-    }
-    return _run_fits(training, ("trees", "depth"), features, fits, settings)
+) -> Problem:
+    """One classifier of ``is_loss`` for each of ``horizons``, by default all."""
+    groups = list(product(horizons or range(1, settings.horizons + 1)))
+    return Problem(training, ("horizon",), groups, features, "is_loss", True, settings.classifier)
 
 
-def fit_regressors(
+def regressor_problem(
     training: DataFrame, features: Sequence[str], settings: Settings, horizons: Sequence[int] = ()
-) -> ModelGroup:
-    """One regressor of ``target`` per sign for each of ``horizons``, by default all, from rows that were laid out."""
-    counts = {(horizon, sign): count for horizon, sign, count in training.groupBy(*REGRESSOR_GROUP).count().collect()}
-    fits = {
-        (horizon, sign): partial(
-            fit_regressor,
-            training.where(f"horizon = {horizon} AND sign = '{sign}'"),
-            features,
-            counts.get((horizon, sign), 0),
-            settings.regressor,
-            settings.seed,
-        )
-        for sign in SIGNS
-        for horizon in horizons or range(1, settings.horizons + 1)
-    }
-    return _run_fits(training, REGRESSOR_GROUP, features, fits, settings)
-
-
-def fit_classifier(
-    rows: DataFrame, features: Sequence[str], balance: Row | None, size: ModelSize, seed: int
-) -> Transformer:
-    """Boosted trees with logistic loss, both classes weighing the same. ``balance`` describes the rows."""
-    losses, orders = (balance.loss_count, balance.order_count) if balance else (0, 0)
-    if losses in (0, orders) or not features:
-        return constant_model(0 < losses == orders)
-    examples = _examples(rows, orders, features, RATE_GRID, "is_loss", size, seed)
-    weighted = examples.withColumn("weight", F.expr(f"IF(label = 1, {balance.loss_weight!r}D, 1D)"))
-    model = GBTClassifier(lossType="logistic", weightCol="weight", **_tree_options(size, seed)).fit(weighted)
-    return model.setRawPredictionCol("").setProbabilityCol("")
-
-
-def fit_regressor(rows: DataFrame, features: Sequence[str], row_count: int, size: ModelSize, seed: int) -> Transformer:
-    """Boosted trees with squared error. Without rows the model predicts 0, the center of the target."""
-    if not row_count or not features:
-        return constant_model(0)
-    examples = _examples(rows, row_count, features, SCALED_GRID, TARGET, size, seed)
-    return GBTRegressor(lossType="squared", **_tree_options(size, seed)).fit(examples)
+) -> Problem:
+    """One regressor of ``target`` per sign for each of ``horizons``, by default all."""
+    groups = list(product(horizons or range(1, settings.horizons + 1), SIGNS))
+    return Problem(training, REGRESSOR_GROUP, groups, features, TARGET, False, settings.regressor)
 
 
-def _examples(
-    rows: DataFrame, count: int, features: Sequence[str], grid: tuple, label: str, size: ModelSize, seed: int
-) -> DataFrame:
-    watching = f"pmod(xxhash64('validation:{seed:d}', order_id), 100) < {size.validation_percent:d}"
-    return (
-        rows.withColumns({name: _on_grid(quoted(name), *grid) for name in features})
-        .select(
-            feature_vector(features).alias("features"),
-            F.expr(f"CAST({label} AS DOUBLE) AS label"),
-            F.expr(f"{watching} AS is_validation"),
-        )
-        .coalesce(math.ceil(count / MIN_ROWS_PER_TASK))
-    )
+def fit_classifiers(training: DataFrame, features: Sequence[str], settings: Settings) -> ModelGroup:
+    """The classifiers of all horizons, for a job that needs no regressors."""
+    return boost([classifier_problem(training, features, settings)], settings.seed)[0]
 
 
-def _on_grid(value: str, steps: int, smallest: float) -> Column:
-    step = f"(pow(2, floor(log2(greatest(abs({value}), {smallest!r}D)))) / {steps})"
-    return F.expr(f"rint({value} / {step}) * {step}")
-
-
-def _run_fits(
-    training: DataFrame, by: tuple[str, ...], features: Sequence[str], fits: dict, settings: Settings
+def fit_classifier_sizes(
+    training: DataFrame, features: Sequence[str], sizes: Sequence[ModelSize], settings: Settings
 ) -> ModelGroup:
-    models = concurrently(training.sparkSession, fits.values(), settings.concurrent_fits)
-    return ModelGroup(by, tuple(features), dict(zip(fits, models, strict=True)))
-
-
-def _tree_options(size: ModelSize, seed: int) -> dict:
-    return {
-        "maxIter": size.trees,
-        "maxDepth": size.depth,
-        "stepSize": size.learning_rate,
-        "minInstancesPerNode": size.min_leaf_rows,
-        "minWeightFractionPerNode": size.min_leaf_share,
-        "minInfoGain": size.min_gain,
-        "maxBins": UNSAMPLED_BINS,
-        "seed": seed,
-        **({"validationIndicatorCol": "is_validation", "validationTol": 0.0001} if size.validation_percent else {}),
-    }
+    """One classifier per size on the same rows, picked by ``trees`` and ``depth``."""
+    fitted = boost([Problem(training, (), [()], features, "is_loss", True, size) for size in sizes], settings.seed)
+    models = {(size.trees, size.depth): group.models[()] for size, group in zip(sizes, fitted, strict=True)}
+    return ModelGroup(("trees", "depth"), tuple(features), models)

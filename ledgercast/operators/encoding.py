@@ -177,6 +177,11 @@ def encoded_columns(features: Sequence[str], kind: str) -> dict[str, Column]:
     return {name: F.expr(_value(name, kind)) for name in features}
 
 
+def encoded_arrays(features: Sequence[str], kind: str) -> list[Column]:
+    """Each feature's values of one kind at all horizons. Null and unseen categories give null."""
+    return [F.expr(_encoded(name, kind)) for name in features]
+
+
 def both_encodings(encoded: DataFrame, features: Sequence[str], horizons: int) -> DataFrame:
     """Encoded orders once per ``horizon`` and ``kind``, with one column per feature."""
     rows = per_horizon(encoded, horizons).withColumn("kind", F.explode(F.lit([LOSS_RATE, MEAN_RISK])))

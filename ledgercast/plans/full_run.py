@@ -132,7 +132,7 @@ def _with_closed_windows(settings: Settings, today: date) -> Settings:
 
 def _deciding_settings(stage: str, settings: Settings) -> dict[str, Any]:
     """The settings that a stage's outputs depend on."""
-    ignored = {"output_dir", "concurrent_fits"} | (set() if stage == "scoring" else {"forecast_window"})
+    ignored = {"output_dir"} | (set() if stage == "scoring" else {"forecast_window"})
     return {name: value for name, value in settings.to_dict().items() if name not in ignored}
 
 

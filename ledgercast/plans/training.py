@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions.horizons import at_horizon, pack, per_horizon
 from ledgercast.functions.keys import quoted
+from ledgercast.models.boosting import boost
 from ledgercast.models.scoring import ModelGroup, TwoStageModel, predict_classes
-from ledgercast.models.store import CLASSIFIERS, REGRESSORS
-from ledgercast.models.training import fit_classifiers, fit_regressors, lay_out
+from ledgercast.models.store import CLASSIFIERS, REGRESSORS, ROLES
+from ledgercast.models.training import classifier_problem, regressor_problem
 from ledgercast.operators import labels, metrics
 from ledgercast.operators.encoding import Encoder
 from ledgercast.operators.joins import broadcast_if_small
@@ -65,7 +66,7 @@ def train_loss_classifiers(spark: SparkSession, source: Source, settings: Settin
     Encodings include the held-out orders, so hold-out quality is optimistic.
     """
     portfolio = LabelledPortfolio(spark, source, settings)
-    predictions = train_classifiers(portfolio).predictions
+    predictions = train(portfolio, [CLASSIFIERS])[CLASSIFIERS].predictions
     release(portfolio, [CLASSIFIERS])
     weights = broadcast_if_small(labels.class_balance(predictions.where("NOT is_test"), ["horizon"]))
     return predictions.join(weights, "horizon", "left").selectExpr(
@@ -76,7 +77,7 @@ def train_loss_classifiers(spark: SparkSession, source: Source, settings: Settin
 def train_amount_regressors(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Train and store a regressor for gains and one for losses per horizon, and predict in scaled log units."""
     portfolio = LabelledPortfolio(spark, source, settings)
-    predictions = train_regressors(portfolio).predictions
+    predictions = train(portfolio, [REGRESSORS])[REGRESSORS].predictions
     release(portfolio, [REGRESSORS])
     return predictions.select("order_id", *REGRESSOR_GROUP, TARGET, "is_test", "prediction")
 
@@ -87,10 +88,8 @@ def evaluate_two_stage_system(spark: SparkSession, source: Source, settings: Set
 
 
 def train_all(portfolio: Portfolio) -> TwoStageModel:
-    """Train and store classifiers and regressors side by side, without releasing them, and return them."""
-    portfolio.prepare_training()
-    steps = [partial(train_classifiers, portfolio), partial(train_regressors, portfolio)]
-    classifiers, regressors = concurrently(portfolio.spark, steps)
+    """Train and store classifiers and regressors, without releasing them, and return them."""
+    classifiers, regressors = train(portfolio, ROLES).values()
     return TwoStageModel(classifiers.models, regressors.models, portfolio.model_store.scalers.read())
 
 
@@ -108,10 +107,8 @@ def release(portfolio: Portfolio, roles: Sequence[str], **facts: Any) -> int:
 
 def stored_model(portfolio: Portfolio) -> TwoStageModel:
     """The models and scalers in use, as loaded from storage, training whichever part is absent."""
-    trainers = {CLASSIFIERS: train_classifiers, REGRESSORS: train_regressors}
-    if absent := [role for role in trainers if role not in portfolio.model_store.in_use()]:
-        portfolio.prepare_training()
-        concurrently(portfolio.spark, [partial(trainers[role], portfolio) for role in absent])
+    if absent := [role for role in ROLES if role not in portfolio.model_store.in_use()]:
+        train(portfolio, absent)
         release(portfolio, absent)
     return portfolio.model_store.load(portfolio.horizons)
 
@@ -120,7 +117,7 @@ def stored_classifiers(portfolio: Portfolio) -> ModelGroup:
     """The classifiers in use, training them if they are absent."""
     store = portfolio.model_store
     if CLASSIFIERS not in store.in_use():
-        trained = train_classifiers(portfolio)
+        trained = train(portfolio, [CLASSIFIERS])[CLASSIFIERS]
         release(portfolio, [CLASSIFIERS])
         return trained.models
     return store.classifiers.load(product(range(1, portfolio.horizons + 1)), store.in_use()[CLASSIFIERS])
@@ -159,7 +156,7 @@ def classifier_matrix(encoder: Encoder, features: Sequence[str], orders: DataFra
 
 def lay_out_classifier_rows(portfolio: Portfolio, orders: DataFrame) -> DataFrame:
     """The matrix of split orders, ready to be fitted."""
-    return lay_out(classifier_matrix(portfolio.encoder, portfolio.selected_features, orders), ["horizon"])
+    return materialize(classifier_matrix(portfolio.encoder, portfolio.selected_features, orders))
 
 
 def lay_out_regressor_rows(
@@ -181,7 +178,7 @@ def lay_out_regressor_rows(
     scalers, holdout = concurrently(portfolio.spark, [fit_scalers, hold_out])
     split = holdout.mark(labels.regressor_rows(pool, encoder, features, scalers), "is_test")
     rows = split.select("order_id", *REGRESSOR_GROUP, TARGET, "is_test", *map(quoted, features))
-    return lay_out(rows, REGRESSOR_GROUP), scalers
+    return materialize(rows), scalers
 
 
 def made_with(portfolio: Portfolio, size: ModelSize) -> dict[str, Any]:
@@ -193,39 +190,32 @@ def made_with(portfolio: Portfolio, size: ModelSize) -> dict[str, Any]:
     }
 
 
-def train_classifiers(portfolio: Portfolio) -> Trained:
-    """Fit the classifiers, store them, and write their report."""
-    portfolio.prepare_training()
-    table = _classifier_orders(portfolio)
-    rows = lay_out_classifier_rows(portfolio, table.replace(split_classifier_orders(portfolio)))
-    models = fit_classifiers(rows.where("NOT is_test"), portfolio.selected_features, portfolio.settings)
-    predictions = predict_classes(rows, models)
-
-    def write_report() -> None:
-        report = metrics.classifier_report(predictions.where("is_test"), portfolio.horizons)
-        portfolio.outputs.report(CLASSIFIER_REPORT).write(report, portfolio.horizons)
-
-    facts = made_with(portfolio, portfolio.settings.classifier) | {"orders_version": table.version}
-    concurrently(portfolio.spark, [partial(portfolio.model_store.classifiers.save, models, **facts), write_report])
-    return Trained(models, predictions)
-
-
-def train_regressors(portfolio: Portfolio) -> Trained:
-    """Fit the scalers and the regressors, store them, and write their report."""
+def train(portfolio: Portfolio, roles: Sequence[str], reports: bool = True) -> dict[str, Trained]:
+    """Fit the models of these roles in the same passes, and store them with their scalers and hold-out reports."""
     portfolio.prepare_training()
-    store = portfolio.model_store
-    rows, _ = lay_out_regressor_rows(portfolio, store.scalers.replace)
-    models = fit_regressors(rows.where("NOT is_test"), portfolio.selected_features, portfolio.settings)
-    predictions = models.predict(rows, "prediction")
-
-    def write_report() -> None:
-        held_out = materialize(predictions.where("is_test").select(*REGRESSOR_GROUP, TARGET, "prediction"))
-        report = metrics.regressor_report(held_out, portfolio.horizons)
-        portfolio.outputs.report(REGRESSOR_REPORT).write(report, portfolio.horizons)
-
-    facts = made_with(portfolio, portfolio.settings.regressor) | {"scalers_version": store.scalers.version}
-    concurrently(portfolio.spark, [partial(store.regressors.save, models, **facts), write_report])
-    return Trained(models, predictions)
+    spark, settings, store = portfolio.spark, portfolio.settings, portfolio.model_store
+    orders, features = _classifier_orders(portfolio), portfolio.selected_features
+    layouts = {
+        CLASSIFIERS: lambda: lay_out_classifier_rows(portfolio, orders.replace(split_classifier_orders(portfolio))),
+        REGRESSORS: lambda: lay_out_regressor_rows(portfolio, store.scalers.replace)[0],
+    }
+    posed = {CLASSIFIERS: classifier_problem, REGRESSORS: regressor_problem}
+    rows = dict(zip(roles, concurrently(spark, [layouts[role] for role in roles]), strict=True))
+    fitted = boost([posed[role](rows[role].where("NOT is_test"), features, settings) for role in roles], settings.seed)
+
+    trained, steps = {}, []
+    for role, models in zip(roles, fitted, strict=True):
+        if role == CLASSIFIERS:
+            trained[role] = Trained(models, predict_classes(rows[role], models))
+            facts = made_with(portfolio, settings.classifier) | {"orders_version": orders.version}
+        else:
+            trained[role] = Trained(models, models.predict(rows[role], "prediction"))
+            facts = made_with(portfolio, settings.regressor) | {"scalers_version": store.scalers.version}
+        steps.append(partial(getattr(store, role).save, models, **facts))
+        if reports:
+            steps.append(partial(_write_report, portfolio, role, trained[role].predictions.where("is_test")))
+    concurrently(spark, steps)
+    return trained
 
 
 def evaluate_system(
@@ -250,5 +240,14 @@ def outcomes_of(model: TwoStageModel, encoder: Encoder, orders: DataFrame, keep:
     )
 
 
+def _write_report(portfolio: Portfolio, role: str, held_out: DataFrame) -> None:
+    if role == CLASSIFIERS:
+        name, report = CLASSIFIER_REPORT, metrics.classifier_report(held_out, portfolio.horizons)
+    else:
+        errors = materialize(held_out.select(*REGRESSOR_GROUP, TARGET, "prediction"))
+        name, report = REGRESSOR_REPORT, metrics.regressor_report(errors, portfolio.horizons)
+    portfolio.outputs.report(name).write(report, portfolio.horizons)
+
+
 def _classifier_orders(portfolio: Portfolio) -> Table:
     return portfolio.outputs.table("classifier_orders", key=["order_id"])

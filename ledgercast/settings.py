@@ -22,20 +22,36 @@ class DateWindow:
 
 @dataclass(frozen=True)
 class ModelSize:
-    """The size of one boosted-tree model.
+    """The size and the regularisation of one boosted-tree model.
 
-    A split needs ``min_gain``, and on each side ``min_leaf_rows`` and ``min_leaf_share`` of the training rows.
-    That share bounds a tree's leaves however large the data is. With ``validation_percent``, that many of the
-    training rows only watch the fit, and end it once a further tree no longer helps them.
+    With G and H the summed first and second derivatives of its rows' loss, a leaf adds
+    ``-learning_rate * G / (H + l2)`` to their score. A split gains the children's G^2 / (H + l2) less the parent's.
+
+    Attributes:
+        min_gain: What a split must gain.
+        min_leaf_rows: The training rows that each side of a split must have.
+        min_leaf_share: The same as a share of all rows, which bounds a tree's leaves however large the data is.
+        bins: The most ranges into which a feature's values are cut.
+        validation_percent: The share of the training rows that only watch the fit. With 0, all trees are grown.
+        patience: After this many trees in a row that do not help the watching rows, the fit ends without them.
     """
 
     trees: int
     depth: int
     learning_rate: float = 0.1
+    l2: float = 1.0
+    min_gain: float = 0.5
     min_leaf_rows: int = 20
-    min_gain: float = 0.0
-    min_leaf_share: float = 0.0
+    min_leaf_share: float = 0.002
+    bins: int = 64
     validation_percent: int = 0
+    patience: int = 10
+
+    def __post_init__(self) -> None:
+        if self.trees < 1 or not 1 <= self.depth <= 30 or not 2 <= self.bins <= 256:
+            raise ValueError("A model needs at least one tree, a depth of 1 to 30, and 2 to 256 bins")
+        if self.learning_rate <= 0 or min(self.l2, self.min_gain) < 0:
+            raise ValueError("learning_rate must be positive, and neither l2 nor min_gain negative")
 
 
 @dataclass(frozen=True)
@@ -58,7 +74,6 @@ class Settings:
         seed: Fixes samples, hold-outs and trees.
         train_on_samples: Train on ``classifier_sample`` orders and on ``regressor_sample`` orders
             per horizon and sign, instead of on every labelled order.
-        concurrent_fits: How many models are fitted at the same time.
     """
 
     output_dir: str | None = None
@@ -76,9 +91,8 @@ class Settings:
     train_on_samples: bool = False
     classifier_sample: int = 10_000
     regressor_sample: int = 2_500
-    classifier: ModelSize = ModelSize(trees=5, depth=4, learning_rate=0.5)
-    regressor: ModelSize = ModelSize(trees=5, depth=4)
-    concurrent_fits: int = 11
+    classifier: ModelSize = ModelSize(trees=20, depth=6)
+    regressor: ModelSize = ModelSize(trees=20, depth=6)
 
     def __post_init__(self) -> None:
         if self.horizons < 1:
@@ -90,7 +104,7 @@ class Settings:
 
     def with_full_size_models(self) -> Settings:
         """These settings with large, regularised models, which grow for as long as further trees help."""
-        large = ModelSize(trees=250, depth=20, min_gain=0.0005, min_leaf_share=0.002, validation_percent=10)
+        large = ModelSize(trees=250, depth=20, validation_percent=10)
         return replace(self, classifier=large, regressor=replace(large, trees=500))
 
     def to_dict(self) -> dict[str, Any]:
