@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from ledgercast.functions.amounts import cents_as_money, from_cents, net_amount
 from ledgercast.functions.horizons import at_horizon, horizon_array, per_horizon
 from ledgercast.functions.keys import sortable
+from ledgercast.operators.bloom import probably_among
 from ledgercast.operators.relational import union_all
+from ledgercast.runtime.scratch import materialize
 
 # The gain and the loss column of each ledger. An account that is billed in several ledgers is
 # labelled from the last of them alone.
@@ -73,12 +75,9 @@ def with_running_risk(numbered: DataFrame) -> DataFrame:
     return numbered.withColumn("running_risk", cents_as_money(running))
 
 
-def label_bills(bills: DataFrame, horizons: int, by: Sequence[str] = (), placed: bool = False) -> DataFrame:
-    """The bills that labels rest on: each account's earliest ones in the ledger that labels it.
-
-    ``placed`` tells that the bills are already partitioned by account.
-    """
-    ranked = _rank_for_labels(bills.where("account_id IS NOT NULL"), by, placed)
+def label_bills(bills: DataFrame, horizons: int, by: Sequence[str] = ()) -> DataFrame:
+    """The bills that labels rest on: each account's earliest ones in the ledger that labels it."""
+    ranked = _rank_for_labels(bills.where("account_id IS NOT NULL"), by)
     return ranked.where(f"bill_no <= {horizons} AND NOT overwritten").drop("overwritten")
 
 
@@ -96,12 +95,15 @@ def cumulative_risks(numbered: DataFrame, horizons: int, by: Sequence[str] = (),
 
 
 def account_risk(accounts: DataFrame, lines: DataFrame, horizons: int) -> DataFrame:
-    """The account risk of ``accounts``, which is unique by ``account_id`` and keeps its other columns."""
-    others = [name for name in accounts.columns if name != "account_id"]
-    # Other accounts' bills drop out before the sort. An account without bills is left with one empty row.
-    own_bills = accounts.hint("shuffle_hash").join(sum_bills(lines).repartition("account_id"), "account_id", "left")
-    risks = cumulative_risks(label_bills(own_bills, horizons, placed=True), horizons, others)
-    return risks.withColumn("bill_count", F.expr("IF(ledger IS NULL, 0, bill_count)"))
+    """The account risk of ``accounts``, which is unique by ``account_id`` and keeps its other columns.
+
+    A Bloom filter drops nearly all lines of other accounts as they are read. The exact join then meets one row per
+    account on either side, and is free to spill.
+    """
+    accounts = materialize(accounts)
+    bills = sum_bills(probably_among(lines, accounts, "account_id"))
+    risks = with_risks(accounts, cumulative_risks(label_bills(bills, horizons), horizons))
+    return risks.withColumn("risks", F.coalesce("risks", horizon_array("CAST(NULL AS BIGINT)", horizons)))
 
 
 def with_risks(accounts: DataFrame, billed: DataFrame) -> DataFrame:
@@ -150,6 +152,8 @@ def risks_as_of(accounts: DataFrame, lines: DataFrame, days: Sequence[date], hor
     literals = [f"DATE '{day.isoformat()}'" for day in sorted(set(days))]
     days_missed = " + ".join(f"CAST(CAST(loaded_at AS DATE) > {day} AS INT)" for day in literals)
     snapshots = f"slice(array({', '.join(literals)}, NULL), days_missed + 1, {len(literals) + 1})"
+    accounts = materialize(accounts)
+    lines = probably_among(lines, accounts, "account_id")
     known = (
         sum_bills(lines.withColumn("days_missed", F.expr(days_missed)), ["days_missed"])
         .repartition("account_id")
@@ -205,7 +209,7 @@ def _by_date() -> WindowSpec:
     return Window.partitionBy(*sortable("account_id"), "ledger").orderBy(F.asc_nulls_first("bill_date"))
 
 
-def _rank_for_labels(bills: DataFrame, by: Sequence[str] = (), placed: bool = False) -> DataFrame:
+def _rank_for_labels(bills: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Number the labelling ledger's bills first, and mark those of other ledgers as ``overwritten``."""
     order = (
         Window.partitionBy(*sortable("account_id"), *by)
@@ -214,5 +218,5 @@ def _rank_for_labels(bills: DataFrame, by: Sequence[str] = (), placed: bool = Fa
     )
     overwritten = ~F.first("ledger").over(order).eqNullSafe(F.col("ledger"))
     ranks = {"bill_no": F.row_number().over(order), "overwritten": overwritten}
-    by_account = bills if placed else bills.repartition("account_id")
+    by_account = bills.repartition("account_id")
     return by_account.withColumn("_precedence", F.expr(_PRECEDENCE)).withColumns(ranks).drop("_precedence")
