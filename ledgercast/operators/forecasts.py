@@ -80,7 +80,7 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def with_statuses(uploads: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Add each upload's ``status``, given the ``stored`` uploads that already hold their keys.
+    """Add each upload's ``status``, and whether its key ``was_stored``, given the ``stored`` uploads that hold keys.
 
     The earliest upload of a free key is inserted. Any other is a repeat if all its scores equal those
     that hold the key, and a conflict otherwise.
@@ -100,7 +100,8 @@ def with_statuses(uploads: DataFrame, stored: DataFrame | None) -> DataFrame:
              WHEN struct(classes, amounts) = _held THEN '{REPEAT}'
              ELSE '{CONFLICT}' END AS status
     """
-    return lookup(uploads, holders, key, spread_by="upload_id").selectExpr(*uploads.columns, status)
+    paired = lookup(uploads, holders, key, spread_by="upload_id")
+    return paired.selectExpr(*uploads.columns, status, "valid AND NOT _is_free AS was_stored")
 
 
 def not_yet_recorded(uploads: DataFrame, recorded: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgercast.operators.forecasts import INSERTED
 from ledgercast.operators.labels import REGRESSOR_GROUP
 from ledgercast.operators.relational import union_all
 from ledgercast.plans import training
@@ -61,6 +60,9 @@ def run_stages(
             progress.publish({"finished": finished, "unfinished_since": today if len(finished) < len(stages) else None})
         if name == stop_after:
             break
+    # A catalog may be newer than the stages that were skipped.
+    portfolio.outputs.show(portfolio.order_risk, portfolio.encodings)
+    portfolio.outputs.results.show()
     return started
 
 
@@ -119,7 +121,7 @@ def _deliver_to(warehouse: Warehouse | str, outputs: Outputs) -> None:
     """Load the forecasts that the result tables have gained since this warehouse last got any."""
     log, deliveries = outputs.results.log, Versioned(outputs.folder / "warehouse_deliveries")
     delivered = deliveries.record() if deliveries.exists() else {}
-    due = log.appended_since(delivered.get(source_name(warehouse), 0)).where(f"status = '{INSERTED}'").drop("status")
+    due = outputs.results.inserted_since(delivered.get(source_name(warehouse), 0))
     WarehouseResults(warehouse, outputs.folder, outputs.results.horizons).load(due)
     deliveries.publish(delivered | {source_name(warehouse): log.version})
 
@@ -132,7 +134,7 @@ def _with_closed_windows(settings: Settings, today: date) -> Settings:
 
 def _deciding_settings(stage: str, settings: Settings) -> dict[str, Any]:
     """The settings that a stage's outputs depend on."""
-    ignored = {"output_dir"} | (set() if stage == "scoring" else {"forecast_window"})
+    ignored = {"output_dir", "namespace"} | (set() if stage == "scoring" else {"forecast_window"})
     return {name: value for name, value in settings.to_dict().items() if name not in ignored}
 
 

@@ -29,11 +29,15 @@ class LabelledPortfolio(Portfolio):
         """Build the per-order risk table from the sources, replacing an earlier one."""
         orders = _orders_with_risks(self)
         wide = orders.select("order_id", "account_id", *widen("risks", self.horizons, convert=from_cents))
-        return self.order_risk.replace(wide, horizons=self.horizons)
+        stored = self.order_risk.replace(wide, horizons=self.horizons)
+        self.outputs.show(self.order_risk)
+        return stored
 
     def store_encodings(self) -> DataFrame:
         """Fit the encodings on the stored risks, replacing earlier ones."""
-        return self.encodings.save(self.total_categories(), self.features, self.horizons)
+        stored = self.encodings.save(self.total_categories(), self.features, self.horizons)
+        self.outputs.show(self.encodings)
+        return stored
 
     @cached_property
     def account_risk(self) -> DataFrame:
@@ -99,7 +103,9 @@ def add_horizon_to_risk_table(spark: SparkSession, source: Source, settings: Set
     risks = account_risk(stored.select("account_id").distinct(), portfolio.lines, horizons)
     added = widen("risks", horizons, convert=from_cents)[present:]
     extended = lookup(stored, risks, ["account_id"], spread_by="order_id").select(*stored.columns, *added)
-    return table.replace(extended, horizons=horizons)
+    stored = table.replace(extended, horizons=horizons)
+    portfolio.outputs.show(table)
+    return stored
 
 
 def _orders_with_risks(portfolio: Portfolio) -> DataFrame:

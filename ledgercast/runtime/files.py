@@ -33,6 +33,11 @@ class Location:
     def _system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def uri(self) -> str:
+        """The path in full, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def new_child(self, prefix: str) -> Location:
         """A place in this folder that nothing has used before."""
         return self / f"{prefix}-{uuid4().hex}"

@@ -74,6 +74,8 @@ class Settings:
         seed: Fixes samples, hold-outs and trees.
         train_on_samples: Train on ``classifier_sample`` orders and on ``regressor_sample`` orders
             per horizon and sign, instead of on every labelled order.
+        namespace: If set, the result tables, the risk table and the encodings are also kept under
+            names in this namespace of the session's SQL catalog.
     """
 
     output_dir: str | None = None
@@ -91,8 +93,9 @@ class Settings:
     train_on_samples: bool = False
     classifier_sample: int = 10_000
     regressor_sample: int = 2_500
-    classifier: ModelSize = ModelSize(trees=20, depth=6)
-    regressor: ModelSize = ModelSize(trees=20, depth=6)
+    classifier: ModelSize = ModelSize(trees=10, depth=6, learning_rate=0.3)
+    regressor: ModelSize = ModelSize(trees=10, depth=6, learning_rate=0.3)
+    namespace: str | None = None
 
     def __post_init__(self) -> None:
         if self.horizons < 1:
@@ -104,7 +107,7 @@ class Settings:
 
     def with_full_size_models(self) -> Settings:
         """These settings with large, regularised models, which grow for as long as further trees help."""
-        large = ModelSize(trees=250, depth=20, validation_percent=10)
+        large = ModelSize(trees=250, depth=20, min_leaf_share=0.005, validation_percent=10)
         return replace(self, classifier=large, regressor=replace(large, trees=500))
 
     def to_dict(self) -> dict[str, Any]:

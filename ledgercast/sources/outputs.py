@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from ledgercast.runtime.files import Location
 from ledgercast.runtime.scratch import shared_folder
 from ledgercast.settings import Settings
+from ledgercast.sources.named_tables import NamedTables
 from ledgercast.sources.reports import Report
 from ledgercast.sources.results import ResultTables
 from ledgercast.sources.tables import Table
@@ -22,10 +23,17 @@ class Outputs:
             self.folder = Location(spark, settings.output_dir)
         else:
             self.folder = shared_folder(spark).new_child("ledgercast-output")
-        self.results = ResultTables(self.folder, settings.horizons)
+        self.names = NamedTables(settings.namespace, self.folder / "catalog") if settings.namespace else None
+        self.results = ResultTables(self.folder, settings.horizons, self.names)
 
     def table(self, name: str, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
         return Table(self.folder / name, key, partition_by)
 
     def report(self, name: str) -> Report:
         return Report(self.folder / "reports" / name)
+
+    def show(self, *tables: Table) -> None:
+        """If there is a namespace, let SQL read the current version of these tables, which are replaced as a whole."""
+        for table in tables if self.names else ():
+            if table.exists():
+                self.names.show_current(table)

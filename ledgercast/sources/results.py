@@ -14,14 +14,21 @@ from ledgercast.functions.keys import RESULT_KEY, result_key
 from ledgercast.operators.forecasts import INSERTED, REFUSED, REPEAT, not_yet_recorded, widen_scores, with_statuses
 from ledgercast.operators.relational import any_row
 from ledgercast.runtime.files import Location
-from ledgercast.runtime.scratch import materialize
+from ledgercast.runtime.scratch import materialize, short_lived_scratch
 from ledgercast.runtime.session import concurrently
+from ledgercast.sources.named_tables import NamedTables
+from ledgercast.sources.sorted_tables import Reading, SortedTable
 from ledgercast.sources.tables import Table
 from ledgercast.sources.versions import Versioned
 
 logger = logging.getLogger(__name__)
 
 _IDS = ["order_id", "account_id"]
+# A key's holder is filed in the log under its order, and any other upload under its number. A load then never
+# meets the countless retries of one key, and new numbers lie beyond the ranges of old files.
+_NUMBER_KEY = "concat(' ', lpad(upload_id, 20, '0'))"
+_LOG_KEY = f"IF(status = '{INSERTED}', order_key, coalesce({_NUMBER_KEY}, order_key, ' ')) AS log_key"
+_SEARCHED = f"explode(array(IF(valid OR upload_id IS NULL, coalesce(order_key, ' '), NULL), {_NUMBER_KEY}))"
 
 
 class InconsistentResultsError(RuntimeError):
@@ -40,11 +47,14 @@ class ResultTables:
     A load is first checked and added to the ``log``, which settles for good which row holds each key.
     Each table then copies its part of the log and notes how far it got. After a stop, the table that
     is behind catches up from the same rows, whatever is offered next.
+
+    The log is sorted, and a load reads only those of its files that hold one of the load's keys. With
+    ``names``, SQL sees each table's finished loads.
     """
 
-    def __init__(self, folder: Location, horizons: int) -> None:
-        self.horizons = horizons
-        self.log = Table(folder / "forecast_log")
+    def __init__(self, folder: Location, horizons: int, names: NamedTables | None = None) -> None:
+        self.horizons, self.names = horizons, names
+        self.log = SortedTable(folder / "forecast_log", ["log_key", "account_key"])
         self.amounts = Table(folder / "forecast_amount")
         self.classes = Table(folder / "forecast_class")
         self.quarantine = Table(folder / "forecast_quarantine")
@@ -54,6 +64,13 @@ class ResultTables:
         """Create whichever result table is absent."""
         self.amounts.create(result_schema(self.horizons, AMOUNT_SUFFIX))
         self.classes.create(result_schema(self.horizons, CLASS_SUFFIX))
+        self.show()
+
+    def show(self, *tables: Table) -> None:
+        """Let SQL read every finished load of these tables, by default of all, if they are to have names."""
+        for table in tables or (self.amounts, self.classes, self.quarantine):
+            if self.names and table.exists():
+                self.names.show_loads(table)
 
     def load(self, uploads: DataFrame) -> None:
         """Append new keys, skip identical rows, and quarantine invalid and conflicting ones."""
@@ -71,15 +88,31 @@ class ResultTables:
         if logged_horizons != self.horizons:
             raise ValueError(f"The result tables hold {logged_horizons} horizons, not {self.horizons}")
         self.create()
-        stored = None
-        if self.log.exists():
-            stored = self.log.read().where(F.col("status") == INSERTED)
-            uploads = materialize(not_yet_recorded(materialize(uploads), self.log.read()))
-            if uploads.isEmpty() and properties.items() <= self.log.properties.items():
-                return
-        # Scoring a window again repeats all its forecasts. Only staged uploads need their repeats recorded.
-        worth_logging = (F.col("status") != REPEAT) | F.isnotnull("upload_id")
-        self.log.append(with_statuses(uploads, stored).where(worth_logging), horizons=self.horizons, **properties)
+        with short_lived_scratch():
+            stored, reading = None, Reading()
+            if self.log.exists():
+                uploads = materialize(uploads)
+                found, reading = self.log.search(uploads.selectExpr(_SEARCHED))
+                if reading.read_files:
+                    found = materialize(found)
+                    stored = found.where(F.col("status") == INSERTED)
+                    uploads = materialize(not_yet_recorded(uploads, found))
+                if properties.items() <= self.log.properties.items() and uploads.isEmpty():
+                    return
+            # Scoring a window again repeats all its forecasts. Only staged uploads need their repeats recorded.
+            worth_logging = (F.col("status") != REPEAT) | F.isnotnull("upload_id")
+            checked = materialize(with_statuses(uploads, stored).where(worth_logging).selectExpr("*", _LOG_KEY))
+            keys = self.log.properties.get("stored_keys", 0) + checked.where(F.col("status") == INSERTED).count()
+            self.log.append(checked, horizons=self.horizons, stored_keys=keys, reading=reading._asdict(), **properties)
+
+    def logged_in(self, version: int) -> tuple[DataFrame, dict[str, Any]]:
+        """The uploads that a version added to the log, and the ``stored_keys`` and ``reading`` noted with them."""
+        return self.log.appended_since(version - 1, version), self.log.record(version)["properties"]
+
+    def inserted_since(self, version: int) -> DataFrame:
+        """The uploads that have taken their keys since a version of the log."""
+        inserted = self.log.appended_since(version).where(F.col("status") == INSERTED)
+        return inserted.drop("status", "was_stored", "log_key")
 
     def deliver_amounts(self) -> None:
         """Append the logged rows that the amount table still lacks."""
@@ -127,3 +160,4 @@ class ResultTables:
             due = self.log.appended_since(delivered).where(F.col("status").isin(statuses))
             wide = widen_scores(due, self.horizons, ["upload_id", "uploaded_at", *_IDS, "status"])
             table.append(wide.select(*columns), log_version=logged)
+        self.show(table)

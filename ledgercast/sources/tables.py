@@ -43,9 +43,9 @@ class Table(Versioned):
         """The rows of a version, by default the current one. Later writes do not affect the result."""
         return self._rows_of(self.record(version))
 
-    def appended_since(self, version: int) -> DataFrame:
-        """The rows that were appended after a version."""
-        record = self.record()
+    def appended_since(self, version: int, through: int | None = None) -> DataFrame:
+        """The rows that were appended after a version, up to another or the current one."""
+        record = self.record(through)
         earlier = set(self.record(version)["rows"]) if version else set()
         folders = [folder for folder in record["rows"] if folder not in earlier]
         return self._scan(folders, StructType.fromJson(record["schema"]))
