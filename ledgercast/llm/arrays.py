@@ -50,6 +50,10 @@ class Ragged:
         lengths = self.offsets[1:][rows] - starts
         return Ragged.of_lengths(self.values[ranges(starts, lengths)], lengths)
 
+    def window(self, start: int, stop: int) -> Ragged:
+        """Of every row, the values that lie in this range of all values."""
+        return Ragged(self.values[start:stop], np.clip(self.offsets, start, stop) - start)
+
     def followed_by(self, other: Ragged) -> Ragged:
         offsets = np.append(self.offsets, other.offsets[1:] + self.offsets[-1])
         return Ragged(np.append(self.values, other.values), offsets)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from ledgercast.llm.arrays import Ragged, offsets_of
-from ledgercast.llm.words import WordCache, cut_before, is_space
+from ledgercast.llm.words import WordCache, Words, cut_before, is_space
 
 # How many words go into one call of the library, which has a high cost per text.
 WORDS_PER_CALL = 64
@@ -44,8 +44,7 @@ class LibraryTokenizer:
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._cuts_at_spaces:
             return self._ask_library(texts)
-        content = Ragged.of_bytes(texts)
-        return self._cache.tokens(cut_before(content, is_space(content.values), ~_ends_space(content.values)))
+        return self._cache.tokens(Ragged.of_bytes(texts), _cut_before_spaces)
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -79,6 +78,10 @@ class LibraryTokenizer:
         return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets))
 
 
+def _cut_before_spaces(texts: Ragged) -> Words:
+    return cut_before(texts, is_space(texts.values), ~_ends_space(texts.values))
+
+
 def _is_plain(token: dict) -> bool:
     spelled_plainly = all("!" <= character <= "~" for character in token["content"])
     return spelled_plainly and not (token["lstrip"] or token["rstrip"] or token["single_word"])

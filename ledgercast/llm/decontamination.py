@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from ledgercast.functions.keys import quoted
 from ledgercast.llm.arrays import Ragged, offsets_of, ranges, run_starts
 from ledgercast.llm.postings import SEPARATORS, PositionalIndex, positions_of
-from ledgercast.llm.tasks import bounded_runs, ship_library, text_of
+from ledgercast.llm.tasks import bounded_runs, text_of
 from ledgercast.operators.relational import union_all
 from ledgercast.runtime.scratch import materialize
+from ledgercast.runtime.workers import ship_library
 
 WINDOW_WORDS = 10
 # How many foreign words a proximity match may have between those of its window.

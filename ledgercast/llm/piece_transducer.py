@@ -72,10 +72,7 @@ class PieceTransducer:
         self._starts_with_space = np.array([piece.startswith(" ") for piece in model.pieces])
 
     def encode(self, texts: pa.Array) -> Ragged:
-        content = Ragged.of_bytes(self._normaliser.apply(texts))
-        spaces = content.values == SPACE
-        whole = Words(content, np.arange(len(content) + 1))
-        ids = self._cache.tokens(whole if self._pieces_span_words else cut_before(content, spaces, ~spaces))
+        ids = self._cache.tokens(Ragged.of_bytes(self._normaliser.apply(texts)), self._cut)
         if self._has_byte_fallback:
             return ids
         wanted = ids.values != self.unknown
@@ -107,6 +104,10 @@ class PieceTransducer:
     def _allowed_pairs(self) -> LazyTable:
         return LazyTable(lambda pairs: self._merges.compatible(pairs >> 32, pairs & 0xFFFFFFFF))
 
+    def _cut(self, texts: Ragged) -> Words:
+        spaces = texts.values == SPACE
+        return cut_before(texts, spaces & (not self._pieces_span_words), ~spaces)
+
     def _encode_words(self, spellings: pa.Array) -> Ragged:
         for table in (self._edges, self._allowed_pairs):
             if len(table) > MAX_REMEMBERED_PAIRS:

@@ -10,6 +10,7 @@ from ledgercast.llm.decontamination import find_contamination
 from ledgercast.llm.language import identify_pages
 from ledgercast.llm.language_profiles import LanguageProfiles
 from ledgercast.llm.licenses import scan_licenses
+from ledgercast.llm.packing import cut_pieces, pack_pieces
 from ledgercast.llm.personal_data import KINDS, find_personal_data
 from ledgercast.llm.pieces import encode_pieces
 from ledgercast.llm.quality import filter_by_perplexity
@@ -17,6 +18,7 @@ from ledgercast.llm.simhash import near_duplicates
 from ledgercast.llm.tasks import tokenizer_file
 from ledgercast.llm.token_counts import count_tokens
 from ledgercast.llm.token_files import read_token_files, write_token_files
+from ledgercast.llm.vector_codes import compress_vectors, with_label_errors
 from ledgercast.runtime.files import ScratchFolder
 from ledgercast.runtime.scratch import shared_folder
 
@@ -104,3 +106,18 @@ def sentence_pieces(spark: SparkSession, source: str) -> DataFrame:
 def token_counts(spark: SparkSession, source: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it exceeds a context of 2,048 tokens."""
     return count_tokens(read_table(spark, source, "documents"), tokenizer_file(WORD_TOKENIZER))
+
+
+def vector_codes(spark: SparkSession, source: str) -> DataFrame:
+    """Every usable vector's code in hex, its error and that of its label, and a digest of the codebooks."""
+    codes, codebooks = compress_vectors(read_table(spark, source, "embeddings"), keep=["label"])
+    digest = f"'{codebooks.sha256()}' AS codebooks_sha256"
+    return with_label_errors(codes).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", digest, "n_evaluated"
+    )
+
+
+def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
+    """Every piece of every document, with a checksum of its ids and its place in a sequence of 2,048 tokens."""
+    pieces = cut_pieces(read_table(spark, source, "documents"), tokenizer_file(BYTE_TOKENIZER))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_bytes")).drop("token_bytes"))

@@ -11,6 +11,8 @@ import pyarrow as pa
 from ledgercast.llm.arrays import Ragged, distinct_rows
 
 SPACE = ord(" ")
+# Longer texts are worked through in windows of about this many bytes, which bounds the working arrays.
+WINDOW_BYTES = 2 << 20
 
 
 class Words(NamedTuple):
@@ -54,6 +56,23 @@ def cut_before(texts: Ragged, gap: np.ndarray, solid: np.ndarray) -> Words:
     return Words(Ragged(texts.values, starts), np.searchsorted(starts, texts.offsets))
 
 
+def in_windows(texts: Ragged, cut: Callable[[Ragged], Words]) -> Iterator[Words]:
+    """``cut(texts)`` for one stretch of the bytes after the other. A text outside the stretch has no words.
+
+    ``cut`` must leave no byte out. No word is parted, so a stretch grows until it holds a whole one.
+    """
+    start, size = 0, WINDOW_BYTES
+    while start + size < len(texts.values):
+        words, groups = cut(texts.window(start, start + size))
+        if len(words) == 1:
+            size *= 2
+            continue
+        whole = words.offsets[:-1]
+        yield Words(Ragged(words.values[: whole[-1]], whole), np.minimum(groups, len(words) - 1))
+        start, size = start + whole[-1], WINDOW_BYTES
+    yield cut(texts.window(start, len(texts.values)))
+
+
 class WordCache:
     """Tokenizes each distinct word once, and remembers the results until it holds ``capacity`` words."""
 
@@ -64,8 +83,12 @@ class WordCache:
         self._tokenize, self._capacity = tokenize, capacity
         self._forget()
 
-    def tokens(self, words: Words) -> Ragged:
-        """The tokens of each text."""
+    def tokens(self, texts: Ragged, cut: Callable[[Ragged], Words]) -> Ragged:
+        """The tokens of each text, from those of the words into which ``cut`` parts it."""
+        windows = list(map(self._tokens_of, in_windows(texts, cut)))
+        return Ragged(np.concatenate([ids.values for ids in windows]), sum(ids.offsets for ids in windows))
+
+    def _tokens_of(self, words: Words) -> Ragged:
         if max(len(self._rows), len(self._known.values) // self.TOKENS_PER_WORD) > self._capacity:
             self._forget()
         distinct, numbers = distinct_rows(words.spelled)

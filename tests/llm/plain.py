@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from string import ascii_lowercase, ascii_uppercase
@@ -92,3 +94,76 @@ def hamming_classes(prints: dict[int, int], radius: int) -> dict[int, int]:
             reached += [other for other in near if other not in classes]
             classes |= dict.fromkeys(near, first)
     return classes
+
+
+def conversations(turns: list[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """The roles and texts of each conversation in order, from rows of id, turn, role and text."""
+    found = defaultdict(list)
+    for key, turn, role, text in turns:
+        if key is not None:
+            found[key].append((turn is not None, turn or 0, role or "", text or ""))
+    return {key: [turn[2:] for turn in sorted(own)] for key, own in found.items()}
+
+
+def prefix_trie(talks: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Per node: smallest member, depth, the parent's, members, children, leaves, saved code points, ends' digest."""
+    nodes = []
+
+    def visit(members: list[int], depth: int, parent: int | None) -> tuple[int, int]:
+        children = defaultdict(list)
+        for key in members:
+            children[talks[key][depth] if len(talks[key]) > depth else None].append(key)
+        ends = hashlib.sha256(",".join(map(str, children.pop(None, []))).encode()).hexdigest()
+        below = [visit(own, depth + 1, members[0]) for own in children.values()]
+        leaves = sum(count for count, _ in below) or 1
+        saved = sum(count for _, count in below) + (depth and (len(members) - 1) * len(talks[members[0]][depth - 1][1]))
+        nodes.append((members[0], depth, parent, len(members), len(children), leaves, saved, ends))
+        return leaves, saved
+
+    if talks:
+        visit(sorted(talks), 0, None)
+    return nodes
+
+
+def product_codes(vectors: list[list[float]], parts: int, entries: int, rounds: int, scale: int) -> tuple[list, list]:
+    """The code and the error of each vector, and the codebooks, which start from the first vectors."""
+    width = math.ceil(max(map(len, vectors)) / parts)
+    whole = [[math.floor(x * scale) for x in vector] + [0] * (parts * width - len(vector)) for vector in vectors]
+    columns, books = [], []
+    for part in range(parts):
+        points = [vector[part * width : (part + 1) * width] for vector in whole]
+        book = points[:entries]
+        for finished in range(rounds + 1):
+            distances = ([sum((a - b) ** 2 for a, b in zip(point, entry)) for entry in book] for point in points)
+            nearest = [(min(own), own.index(min(own))) for own in distances]
+            for place in range(len(book) if finished < rounds else 0):
+                if members := [point for point, (_, entry) in zip(points, nearest) if entry == place]:
+                    book[place] = [sum(components) // len(members) for components in zip(*members)]
+        columns.append(nearest)
+        books.append(book)
+    return [(bytes(entry for _, entry in row), sum(error for error, _ in row)) for row in zip(*columns)], books
+
+
+def best_fit(lengths: list[int], capacity: int) -> list[int]:
+    """How full each sequence ends up if every piece, longest first, goes to the fullest one with room."""
+    loads: list[int] = []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((load for load in loads if load + length <= capacity), default=None)
+        if fullest is None:
+            loads.append(length)
+        else:
+            loads[loads.index(fullest)] += length
+    return sorted(loads)
+
+
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """The optimum, from trying every place for every piece."""
+    states = {()}
+    for length in lengths:
+        states = {
+            tuple(sorted((*loads[:place], load + length, *loads[place + 1 :])))
+            for loads in states
+            for place, load in enumerate((*loads, 0))
+            if load + length <= capacity
+        }
+    return min(map(len, states))
