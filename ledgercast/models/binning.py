@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgercast.models.trees import as_matrix
 from ledgercast.runtime.files import ScratchFolder
-from ledgercast.runtime.scratch import shared_folder
+from ledgercast.runtime.scratch import SMALL_ROW_GROUPS, shared_folder
 
 BLOCK_ROWS = 32_768
 # Values are first counted in cells that are 0.4% wide, and no narrower near zero than at this size.
@@ -30,7 +30,6 @@ _BLOCK = pa.schema(
     {"model": pa.int32(), "watching": pa.bool_(), "bins": pa.binary(), "labels": pa.binary(), "scores": pa.binary()}
 )
 BLOCK_COLUMNS = from_arrow_schema(_BLOCK)
-_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 Cuts = Sequence[np.ndarray]
 """For each feature, the ascending values at which a new bin begins."""
@@ -56,7 +55,7 @@ class StoredBlocks:
     def __init__(self, blocks: DataFrame) -> None:
         spark = blocks.sparkSession
         self._folder = ScratchFolder(shared_folder(spark))
-        blocks.write.options(**_SMALL_ROW_GROUPS).mode("append").parquet(self._folder.path)
+        blocks.write.options(**SMALL_ROW_GROUPS).mode("append").parquet(self._folder.path)
         written = spark.read.schema(BLOCK_COLUMNS).parquet(self._folder.path)
         self.partitions = written.rdd.getNumPartitions()
         self.rows = written.persist()

@@ -144,6 +144,7 @@ def _export(outputs: Outputs, max_files: int | None = None) -> SortedTable:
 
 def _log_loads(loads: Table, results: ResultTables, first_week: date) -> None:
     """Count the loads that have no entry yet. Counts come from the forecast log, so a stop cannot lose them."""
+    # The log's first version is the empty table.
     for version in range(loads.properties.get("log_version", 1) + 1, results.log.version + 1):
         rows, facts = results.logged_in(version)
         sizes = {"stored_keys": facts["stored_keys"], **facts["reading"]}

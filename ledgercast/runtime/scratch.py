@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgercast.functions.keys import quoted
 from ledgercast.runtime.files import Location, ScratchFolder
 
+SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 _short_lived: ContextVar[list[ScratchFolder]] = ContextVar("short_lived_scratch")
 
 
@@ -27,16 +29,18 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder or context.getCheckpointDir())
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), large_rows: bool = False) -> DataFrame:
     """Compute rows once, write them to the shared folder, and continue from the written table.
 
     This cuts the lineage and survives the loss of executors. Unlike a cache or an RDD checkpoint it
     also lets later steps read only the columns they need, and tells the planner the real size.
+    ``large_rows`` tells that a row may take megabytes, so that few are written and read at a time.
     """
     spark = rows.sparkSession
     folder = ScratchFolder(shared_folder(spark))
     _short_lived.get([]).append(folder)
-    rows.write.partitionBy(*partition_by).mode("append").parquet(folder.path)
+    writer = rows.write.options(**SMALL_ROW_GROUPS) if large_rows else rows.write
+    writer.partitionBy(*partition_by).mode("append").parquet(folder.path)
     written = spark.read.schema(rows.schema).parquet(folder.path)
     return written.selectExpr(*map(quoted, rows.columns)) if partition_by else written
 

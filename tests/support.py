@@ -85,6 +85,12 @@ def lose_every_other_map_output(spark) -> int:
     return lost
 
 
+def bytes_read(spark) -> int:
+    """What this JVM has read so far through any file system."""
+    statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+    return sum(system.getBytesRead() for system in statistics)
+
+
 def frame(spark, schema: str, values) -> DataFrame:
     """A small frame from tuples."""
     struct = StructType.fromDDL(schema)

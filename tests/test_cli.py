@@ -12,7 +12,7 @@ from tests.support import assert_matches
 def test_settings_survive_json():
     settings = Settings(forecast_window=DateWindow(date(2022, 1, 1)), ledgers=("mobile",)).with_full_size_models()
     assert Settings.from_dict(json.loads(json.dumps(settings.to_dict()))) == settings
-    regularised = {"min_gain": 0.0005, "min_leaf_share": 0.002, "validation_percent": 10}
+    regularised = {"learning_rate": 0.1, "l2": 1, "min_gain": 0.5, "min_leaf_share": 0.005, "validation_percent": 10}
     assert settings.classifier == ModelSize(250, 20, **regularised)
     assert settings.regressor == ModelSize(500, 20, **regularised)
 
@@ -30,6 +30,8 @@ def test_only_the_jobs_that_deliver_take_a_warehouse(arguments, capsys):
         {"horizons": 0},
         {"holdout_percent": 101},
         {"ledgers": []},
+        {"classifier": {"trees": 0, "depth": 3}},
+        {"regressor": {"trees": 5, "depth": 3, "l2": -1}},
         {"label_window": {"start": "2022-01-02", "end": "2022-01-01"}},
     ],
 )

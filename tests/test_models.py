@@ -19,7 +19,9 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from ledgercast import DateWindow, Settings
+from ledgercast.models.importance import permutation_importance
 from ledgercast.models.store import IncompleteModelsError, ModelStore, StoredModels
+from ledgercast.models.trees import LEAF, BoostedTrees
 from ledgercast.operators.categories import MissingFeatureError
 from ledgercast.plans import datasets, forecasting, full_run, streams, training, validation
 from ledgercast.plans.labelling import LabelledPortfolio
@@ -46,6 +48,17 @@ def balanced_recalls(predictions: pd.DataFrame) -> pd.Series:
     return right.groupby([predictions.horizon, predictions.is_loss]).mean().groupby("horizon").mean()
 
 
+def walk(model: BoostedTrees, values: pd.Series) -> float:
+    """One order's score, by following the node numbers."""
+    score = model.base_score
+    for tree in model.trees:
+        nodes, number = {node["node"]: node for node in tree.nodes}, 1
+        while (node := nodes[number])["feature"] != LEAF:
+            number = 2 * number + int(values.iloc[node["feature"]] >= node["threshold"])
+        score += node["leaf_value"]
+    return score
+
+
 @pytest.fixture(scope="module")
 def source() -> str:
     return data_folder("sf0.01")
@@ -127,9 +140,9 @@ def test_forecasts_equal_scoring_one_order_at_a_time(portfolio, forecasts, expec
     means = expected.frame("scale_forecast_features").set_index([*KEY, "sign"])[FEATURES]
     targets = expected.frame("fit_robust_scalers").query("col_name == 'target'").set_index(["horizon", "sign"])
     for order, horizon, predicted_class, amount in forecasts.sample(150, random_state=1).itertuples(index=False):
-        loss = model.classifiers.models[horizon,].predict(Vectors.dense(rates.loc[order, horizon]))
+        loss = int(walk(model.classifiers.models[horizon,], rates.loc[order, horizon]) > 0)
         sign = "NEG" if loss else "POS"
-        scaled = model.regressors.models[horizon, sign].predict(Vectors.dense(means.loc[order, horizon, sign]))
+        scaled = walk(model.regressors.models[horizon, sign], means.loc[order, horizon, sign])
         size = np.expm1(scaled * targets.scale[horizon, sign] + targets.center[horizon, sign])
         assert (predicted_class, amount) == (loss, np.round(-size if loss else size, 2))
 
@@ -141,14 +154,13 @@ def test_forecasting_again_adds_nothing(spark, source, settings, portfolio):
     assert portfolio.outputs.results.log.read().count() == before.total()
 
 
-def test_scoring_is_one_pass_with_one_model_per_row(portfolio, capsys):
+def test_all_horizons_are_scored_in_one_pass_on_one_row(portfolio, capsys):
     model = training.stored_model(portfolio)
-    plan = plan_of(model.forecast(portfolio.orders, portfolio.encoder))
-    assert "Exchange hashpartitioning" not in plan
-    assert plan.count("scoring_orders") == 1
-    assert plan.count("THEN UDF(") == 33
+    plan = plan_of(model.forecast_packed(portfolio.orders, portfolio.encoder, ["order_id"]))
+    assert not re.search("Exchange hashpartitioning|Generate|Aggregate", plan)
+    assert plan.count("scoring_orders") == plan.count("ArrowEvalPython") == 1
     with options(portfolio.spark, {"spark.sql.adaptive.enabled": "false"}):
-        model.forecast(portfolio.orders, portfolio.encoder).explain("codegen")
+        model.forecast_packed(portfolio.orders, portfolio.encoder, ["order_id"]).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < JVM_COMPILES_UP_TO
     with pytest.raises(MissingFeatureError, match="offer"):
         model.forecast(portfolio.orders.drop("offer"), portfolio.encoder)
@@ -194,10 +206,15 @@ def test_window_metrics_count_the_stored_forecasts(spark, source, settings, port
     assert found.negatives.to_dict() == paired.query("risk >= 0").horizon.value_counts().to_dict()
 
 
-def test_only_features_that_the_trees_use_can_matter(spark, source, settings, run):
+def test_only_features_that_the_trees_use_can_matter(spark, source, settings, portfolio):
     found = pandas(validation.classifier_feature_importance(spark, source, settings))
     assert sorted(found[["horizon", "feature"]].itertuples(index=False)) == sorted(product(range(1, 12), FEATURES))
-    unused = found[found.split_share == 0]
+    # The stored trees use every feature somewhere. Their first ones alone do not.
+    classifiers = training.stored_classifiers(portfolio)
+    firsts = {key: replace(model, trees=model.trees[:1]) for key, model in classifiers.models.items()}
+    orders = training.stored_classifier_orders(portfolio).where("is_test")
+    matrix = training.classifier_matrix(portfolio.encoder, classifiers.features, orders)
+    unused = pandas(permutation_importance(matrix, replace(classifiers, models=firsts), 1)).query("split_share == 0")
     assert len(unused) > 0
     assert (unused[["importance", "changed_share"]] == 0).all(axis=None)
     assert found[found.position == 1].importance.min() > 0.02
@@ -246,7 +263,7 @@ def test_tuning_stores_the_best_size(spark, source, settings, portfolio, expecte
     (best,) = found[found.chosen].itertuples()
     assert best.f1_score == found.f1_score.max()
     stored = StoredModels(portfolio.outputs.folder / "tuned_classifier")
-    assert (stored.load().models[11,].getNumTrees, stored.record()["size"]["depth"]) == (best.trees, best.depth)
+    assert (len(stored.load().models[11,].trees), stored.record()["size"]["depth"]) == (best.trees, best.depth)
 
 
 def test_reloaded_models_score_the_same_and_incomplete_ones_are_refused(spark, messy, folder, tmp_path):
@@ -313,6 +330,16 @@ def test_other_kinds_of_model_can_take_the_scorecards_place(spark, messy, messy_
     assert_matches(scores.toArrow(), messy_sql.result("route_and_restore_amounts"))
 
 
+def test_a_stored_set_may_mix_trees_and_transformers(portfolio, forecasts, folder):
+    model, stored = training.stored_model(portfolio), StoredModels(folder / "mixed")
+    always_loss = SQLTransformer(statement="SELECT *, 1 AS prediction FROM __THIS__")
+    stored.save(replace(model.classifiers, models={**model.classifiers.models, (1,): always_loss}))
+    mixed = replace(model, classifiers=StoredModels(folder / "mixed").load())
+    found = pandas(mixed.forecast_packed(portfolio.forecast_orders, portfolio.encoder, ["order_id"])).set_index("order_id")
+    assert set(found.classes.str[0]) == {1}
+    assert found.amounts.str[10].to_dict() == forecasts.query("horizon == 11").set_index("order_id").predicted_amount.to_dict()
+
+
 def test_a_run_needs_only_the_required_columns_in_any_case(spark, messy, tmp_path):
     for name in INPUT_TABLES:
         table = read_source(spark, messy, name).drop("client_id", "loaded_at", "bill_ref_no", "line_no")

@@ -8,14 +8,17 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgercast import DateWindow, ModelSize, Settings
-from ledgercast.models import scoring
+from ledgercast.models import boosting, scoring
 from ledgercast.models import training as fitting
 from ledgercast.models.importance import permutation_importance
 from ledgercast.models.store import ModelStore
 from ledgercast.plans import datasets, forecasting, labelling, retraining, training, validation
 from ledgercast.plans.labelling import LabelledPortfolio
+from ledgercast.plans.portfolio import Portfolio
+from ledgercast.runtime.scratch import materialize
 from tests.support import data_folder, options, rows
 
 LONGER = DateWindow(date(2021, 3, 1), date(2023, 6, 30))
@@ -41,13 +44,14 @@ def test_models_and_importances_do_not_depend_on_partitions(spark, monkeypatch):
     drawn = [f"pmod(xxhash64('{name}', id), 100003) / 100003 AS {name}" for name in [*features, "noise"]]
     found = []
     for partitions, many in ((2, 4), (8, 2_000)):
-        monkeypatch.setattr(fitting, "MIN_ROWS_PER_TASK", 30_000 // partitions)
+        monkeypatch.setattr(boosting, "MIN_ROWS_PER_TASK", 30_000 // partitions)
         made_up = spark.range(30_000).repartition(partitions, "id").selectExpr("CAST(id AS STRING) AS order_id", *drawn)
         labelled = made_up.selectExpr("*", "1 AS horizon", "'POS' AS sign", "a * b + c / 2 + noise AS target")
         with options(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            matrix = fitting.lay_out(labelled.selectExpr("*", "CAST(target > 1.2 AS INT) AS is_loss"), ["horizon"])
-            classifiers = fitting.fit_classifiers(matrix, features, settings)
-            amounts = fitting.fit_regressors(matrix, features, settings).predict(matrix, "amount")
+            matrix = materialize(labelled.selectExpr("*", "CAST(target > 1.2 AS INT) AS is_loss"))
+            posed = (fitting.classifier_problem, fitting.regressor_problem)
+            classifiers, regressors = boosting.boost([pose(matrix, features, settings) for pose in posed], 1)
+            amounts = regressors.predict(matrix, "amount")
         with options(spark, {"spark.sql.shuffle.partitions": str(many)}):
             held_out = matrix.where("noise < 0.05 OR noise > 0.95")
             importances = pandas(permutation_importance(held_out, classifiers, 1), "feature")
@@ -58,12 +62,12 @@ def test_models_and_importances_do_not_depend_on_partitions(spark, monkeypatch):
 
 
 def test_the_whole_training_job_reports_what_numpy_measures(spark, tmp_path, monkeypatch):
-    settings, trained, train = Settings(output_dir=str(tmp_path)), [], training.train_regressors
-    monkeypatch.setattr(training, "train_regressors", lambda portfolio: trained.append(train(portfolio)) or trained[0])
+    settings, trained, train = Settings(output_dir=str(tmp_path)), [], training.train
+    monkeypatch.setattr(training, "train", lambda *arguments: trained.append(train(*arguments)) or trained[0])
     reports = pandas(training.train_models_job(spark, data_folder("sf0.1"), settings), "horizon")
     assert len(reports) == 451 and reports.value.notna().all()
     reported = reports.query("report == 'Regressors'").set_index(["metric", "horizon"]).value
-    groups = pandas(trained[0].predictions.where("is_test")).groupby(["horizon", "sign"])
+    groups = pandas(trained[0]["regressors"].predictions.where("is_test")).groupby(["horizon", "sign"])
     assert len(groups) == 22
     for (horizon, sign), group in groups:
         errors = (group.target - group.prediction).abs()
@@ -132,22 +136,16 @@ def test_full_size_models_fit_their_training_rows_better_than_small_ones(spark,
         assert balanced_recall(own[own.class_test.eq(True)]) >= 0.65
         assert gains[gains.amount_test].error.mean() < np.var(gains[gains.amount_test].target)
         recalls[size] = balanced_recall(own[own.class_test.eq(False)])
-        errors[size] = gains[~gains.amount_test].error.mean()
+        errors[size] = own[~own.amount_test].groupby(own.risk < 0).error.mean()
         outputs = LabelledPortfolio(spark, source, settings).outputs
         reports = [outputs.report(f"{size}/{name}").read().where("mtt_rk_11 IS NOT NULL") for name in training.REPORTS]
         assert [report.count() for report in reports] == [9, 10, 22]
-    assert recalls["full"] > recalls["small"] and errors["full"] < errors["small"]
+    assert recalls["full"] > recalls["small"] and (errors["full"] < errors["small"]).tolist() == [True, True]
     stored = ModelStore(folder).regressors.record()
     assert stored["size"]["trees"] == 500 and stored["models"][0]["depth"] > 4
-
-
-def test_both_kinds_of_model_grow_past_the_interval_at_which_spark_cuts_their_lineage(spark):
-    size = ModelSize(trees=12, depth=1)
-    made_up = spark.range(400).selectExpr("CAST(id AS STRING) AS order_id", "id / 400 AS a")
-    matrix = made_up.selectExpr("*", "1 AS horizon", "'POS' AS sign", "a AS target", "CAST(a > 0.7 AS INT) AS is_loss")
-    matrix, settings = fitting.lay_out(matrix, ["horizon"]), Settings(horizons=1, classifier=size, regressor=size)
-    assert fitting.fit_classifiers(matrix, ["a"], settings).models[1,].getNumTrees == 12
-    assert fitting.fit_regressors(matrix, ["a"], settings).models[1, "POS"].getNumTrees == 12
+    for model in ModelStore(folder).regressors.load().models.values():
+        leaf = model.trees[0].nodes[-1]
+        assert len(model.trees) > 5 and leaf["leaf_value"] == -0.1 * leaf["gradient"] / (leaf["hessian"] + 1)
 
 
 def test_cross_validation_predicts_each_account_without_having_seen_it(spark, folder):
@@ -162,3 +160,20 @@ def test_cross_validation_predicts_each_account_without_having_seen_it(spark, fo
     assert balanced_recall(found) > 0.6
     assert found.unseen_features.max() > 0
     assert LabelledPortfolio(spark, source, settings).outputs.report("Cross_Validation").read().count() == 22
+
+
+def test_a_folds_own_risks_do_not_reach_its_predictions(spark, messy, monkeypatch):
+    size = ModelSize(trees=2, depth=3, min_leaf_rows=3, min_gain=0)
+    settings, derive = Settings(horizons=1, classifier=size, regressor=size), Portfolio.derive_account_risk
+    before = pandas(validation.cross_validate_by_account(spark, messy, settings, folds=2))
+    left_out = before.fold == 1
+    changed = F.when(F.col("account_id").isin(set(before[left_out].account_id)), F.expr("array(-3 * risks[0] - 1)"))
+
+    def other_risks(portfolio):
+        return derive(portfolio).withColumn("risks", changed.otherwise(F.col("risks")))
+
+    monkeypatch.setattr(Portfolio, "derive_account_risk", other_risks)
+    after = pandas(validation.cross_validate_by_account(spark, messy, settings, folds=2))
+    assert (after.risk != before.risk).equals(left_out)
+    assert after[left_out].drop(columns="risk").equals(before[left_out].drop(columns="risk"))
+    assert not after[~left_out].equals(before[~left_out])
