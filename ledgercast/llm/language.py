@@ -16,19 +16,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions.keys import quoted
 from ledgercast.llm import web_pages
 from ledgercast.llm.arrays import Ragged
-from ledgercast.llm.language_profiles import UNDETERMINED, LanguageProfiles, language_tag
+from ledgercast.llm.language_profiles import UNDETERMINED, LanguageProfiles, language_tag, log_likelihoods
 from ledgercast.llm.tasks import map_texts, text_of
 from ledgercast.operators.joins import broadcast_if_small, lookup
 from ledgercast.runtime.scratch import materialize
 
 # Votes are counted in whole millionths, so that their sums do not depend on the order of the rows.
 VOTE = 1_000_000
+# Up to so many languages have their votes summed side by side, and more of them row by row.
+MAX_SUM_COLUMNS = 64
 
 
 @dataclass(frozen=True)
@@ -92,9 +95,9 @@ def _identify(
 ) -> DataFrame:
     classes = [*profiles.languages, UNDETERMINED]
     evidence = rows.select(F.col(quoted(id_col)), text, declared, web_pages.host_of(address))
-    scored = materialize(_score_texts(evidence.toDF("id", "text", "declared", "host"), profiles, has_entities))
+    scored = _score_texts(evidence.toDF("id", "text", "declared", "host"), profiles, has_entities)
     hosts = materialize(_sum_votes(scored, "host", classes))
-    totals = np.array(_sum_votes(hosts, None, classes).first().votes) / VOTE
+    totals = np.array(_sum_votes(hosts, None, classes).first().votes or [0] * len(classes)) / VOTE
     declarations = _declaration_likelihoods(scored, classes, totals, fusion)
     joined = lookup(scored, _host_priors(hosts, classes, totals, fusion), ["host"], spread_by="id").join(
         broadcast_if_small(declarations), "declared"
@@ -122,19 +125,30 @@ def _identify(
 
 
 def _score_texts(evidence: DataFrame, profiles: LanguageProfiles, has_entities: bool) -> DataFrame:
-    shared = evidence.sparkSession.sparkContext.broadcast(profiles)
+    """Each row's ``text_logs`` and ``votes``, by language and then for none of them. A pass applies one block."""
+    rows, (*earlier, last) = evidence.withColumn("text_logs", F.array().cast("array<double>")), profiles.blocks()
+    for block in (*earlier, last):
+        shared = evidence.sparkSession.sparkContext.broadcast(profiles.weights(block))
+        rows = materialize(_score_block(rows, shared, has_entities, block is last))
+        shared.destroy()
+    return rows
 
-    def score(texts: pa.Array) -> list:
+
+def _score_block(rows: DataFrame, weights: Broadcast, has_entities: bool, is_last: bool) -> DataFrame:
+    def score(texts: pa.Array, so_far: pa.Array) -> list:
         if has_entities:
             texts = pa.array(map(_unescape, texts.to_pylist()), pa.string())
-        logs, n_letters = shared.value.log_likelihoods(texts)
+        own, n_letters = log_likelihoods(weights.value, texts)
+        earlier = so_far.flatten().to_numpy().reshape(len(texts), -1)
+        logs = np.hstack([earlier, own, np.zeros((len(texts), int(is_last)))])
         odds = np.exp(logs - logs.max(axis=1, keepdims=True))
         votes = np.rint(odds / odds.sum(axis=1, keepdims=True) * VOTE * (n_letters[:, None] > 0))
         bounds = np.arange(len(logs) + 1) * logs.shape[1]
         return [Ragged(logs.ravel(), bounds).as_lists(), Ragged(votes.ravel(), bounds).as_lists(), n_letters]
 
     results = "text_logs array<double>, votes array<long>, n_letters long"
-    return map_texts(evidence, score, [F.col("text")], results, ["id", "declared", "host"])
+    keep = ["id", "declared", "host", *([] if is_last else ["text"])]
+    return map_texts(rows, score, [F.col("text"), F.col("text_logs")], results, keep)
 
 
 def _unescape(text: str) -> str:
@@ -146,8 +160,12 @@ def _unescape(text: str) -> str:
 
 
 def _sum_votes(rows: DataFrame, key: str | None, classes: Sequence[str]) -> DataFrame:
-    sums = ", ".join(f"coalesce(sum(votes[{place}]), 0)" for place in range(len(classes)))
-    return rows.groupBy(*([key] if key else [])).agg(F.expr(f"array({sums}) AS votes"))
+    by = [key] if key else []
+    if len(classes) <= MAX_SUM_COLUMNS:
+        sums = ", ".join(f"coalesce(sum(votes[{place}]), 0)" for place in range(len(classes)))
+        return rows.groupBy(*by).agg(F.expr(f"array({sums}) AS votes"))
+    each = rows.select(*by, F.posexplode("votes")).groupBy(*by, "pos").agg(F.expr("sum(col) AS total"))
+    return each.groupBy(*by).agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS votes"))
 
 
 def _smoothed(votes: str, own_votes: str, prior: str, fusion: Fusion) -> Column:
@@ -163,7 +181,8 @@ def _host_priors(hosts: DataFrame, classes: Sequence[str], totals: np.ndarray, f
     expected = F.lit(overall)
     for place, language in enumerate(classes):
         if countries := web_pages.COUNTRY_DOMAINS.get(language):
-            leaning = (1 - fusion.country_trust) * overall + fusion.country_trust * np.eye(len(classes))[place]
+            leaning = (1 - fusion.country_trust) * overall
+            leaning[place] += fusion.country_trust
             expected = F.when(F.col("suffix").isin(countries.split()), F.lit(leaning)).otherwise(expected)
     hosts = hosts.withColumn("domain", web_pages.domain_of(F.col("host")))
     domains = materialize(_sum_votes(hosts, "domain", classes))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,8 @@ from ledgercast.runtime.scratch import materialize
 
 UNDETERMINED = "und"
 BUCKET_BITS = 16
-# A profile has a fixed size, so this bounds the model at 64 MB.
-MAX_LANGUAGES = 256
+# A profile has a fixed size, and so many take 32 MB. Further ones are counted and applied in further blocks.
+BLOCK_LANGUAGES = 128
 # The share of a language's trigrams that may be anything, such as names and quotations.
 NOISE = 0.05
 # Each byte is in three trigrams, which therefore count a third each.
@@ -29,10 +30,10 @@ OVERLAP = 3
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """For each language and trigram bucket, the log of how much likelier it is than in random text."""
+    """The ``count`` of each trigram ``bucket`` in each ``lang``, for any number of ``languages``."""
 
     languages: tuple[str, ...]
-    weights: np.ndarray
+    counts: DataFrame
 
     @classmethod
     def fit(cls, labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageProfiles:
@@ -40,20 +41,28 @@ class LanguageProfiles:
         texts = labelled.select(language_tag(text_of(lang_col)).alias("lang"), text_of(text_col).alias("text"))
         partial = map_batches(texts.where("lang != ''"), _count_trigrams, "lang string, bucket long, count long")
         counts = materialize(partial.groupBy("lang", "bucket").agg(F.sum("count").alias("count")))
-        languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} languages")
-        counted, table = counts.toArrow(), np.zeros((len(languages), 1 << BUCKET_BITS))
-        rows = pc.index_in(counted["lang"], pa.array(languages, pa.string())).to_numpy()
+        return cls(tuple(sorted(row.lang for row in counts.select("lang").distinct().collect())), counts)
+
+    def blocks(self) -> list[tuple[str, ...]]:
+        """The languages in runs whose weights may be broadcast together. There is always one."""
+        return list(batched(self.languages, BLOCK_LANGUAGES)) or [()]
+
+    def weights(self, block: tuple[str, ...]) -> np.ndarray:
+        """For each of these languages and each bucket, the log of how much likelier it is than in random text."""
+        counted = self.counts.where(F.col("lang").isin(list(block))).toArrow()
+        table = np.zeros((len(block), 1 << BUCKET_BITS))
+        rows = pc.index_in(counted["lang"], pa.array(block, pa.string())).to_numpy()
         table[rows, counted["bucket"].to_numpy()] = counted["count"].to_numpy()
         ratios = (1 - NOISE) * table / table.mean(axis=1, keepdims=True) + NOISE
-        return cls(tuple(languages), (np.log(ratios) / OVERLAP).astype(np.float32))
+        return (np.log(ratios) / OVERLAP).astype(np.float32)
+
 
-    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A row per text with a column per language and a last one, 0, for none of them; and its trigram count."""
-        buckets = _trigrams(texts)
-        columns = [row_sums(weights.take(buckets.values), buckets.offsets, np.float64) for weights in self.weights]
-        return np.column_stack([*columns, np.zeros(len(texts))]), buckets.lengths
+def log_likelihoods(weights: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row per text with a column per language of ``weights``, and each text's number of trigrams."""
+    buckets, logs = _trigrams(texts), np.empty((len(texts), len(weights)))
+    for language, own in enumerate(weights):
+        logs[:, language] = row_sums(own.take(buckets.values), buckets.offsets, np.float64)
+    return logs, buckets.lengths
 
 
 def language_tag(declared: Column) -> Column:
@@ -76,8 +85,13 @@ def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for lang in pc.unique(batch["lang"]).to_pylist():
             buckets = _trigrams(batch["text"].filter(pc.equal(batch["lang"], lang))).values
             totals[lang] += np.bincount(buckets, minlength=1 << BUCKET_BITS)
-            if len(totals) > MAX_LANGUAGES:
-                raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
-    for lang, counts in totals.items():
+            if len(totals) == BLOCK_LANGUAGES:
+                yield from _hand_over(totals)
+    yield from _hand_over(totals)
+
+
+def _hand_over(totals: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    while totals:
+        lang, counts = totals.popitem()
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "bucket": seen, "count": counts[seen]})

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgercast.llm.language_profiles import language_tag
 
-# Elements whose content is not the page's own text.
-SKIPPED_ELEMENTS = "script|style|template|nav|footer|aside"
+# Elements whose content is not markup, and elements whose content is not the page's own text.
+RAW_ELEMENTS = "script|style"
+SKIPPED_ELEMENTS = "template|nav|footer|aside"
 # Labels under which country domains register names, as in "co.uk".
 SECOND_LEVELS = "ac|co|com|edu|gob|gouv|gov|net|org"
 # The country domains in which each language is the main one.
@@ -37,9 +38,14 @@ _DECLARATIONS = (
 
 
 def visible_text(html: Column) -> Column:
-    """The text between the tags, entities still encoded. An unclosed skipped element runs to the end."""
-    skipped = rf"<({SKIPPED_ELEMENTS})\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
-    return F.regexp_replace(html, rf"(?is){skipped}|<[/!?a-z][^<>]*+>", " ")
+    """The text between the tags, entities still encoded.
+
+    As in a browser, an unclosed script, style or comment runs to the end. Any other element is skipped only if its
+    own end tag follows before another of its kind begins, so that one which its parent closes costs no text.
+    """
+    raw = rf"<({RAW_ELEMENTS})(?=[\s/>]).*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+    skipped = rf"<({SKIPPED_ELEMENTS})(?=[\s/>])(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>"
+    return F.regexp_replace(html, rf"(?is){raw}|{skipped}|<[/!?a-z][^<>]*+>", " ")
 
 
 def declared_language(html: Column) -> Column:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import islice, product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgercast.llm import web_pages
+from ledgercast.llm import language_profiles, web_pages
 from ledgercast.llm.language import identify_languages, identify_pages
-from ledgercast.llm.language_profiles import LanguageProfiles
-from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose
+from ledgercast.llm.language_profiles import LanguageProfiles, log_likelihoods
+from tests.llm.corpus import CLASHING, SYLLABLES, documents, odd_rows, prose
 from tests.support import data_folder, frame, rows
 
 PAGES = "page_id long, url string, html string"
@@ -85,3 +88,60 @@ def test_without_tagged_texts_nothing_is_accepted(spark):
     nothing = LanguageProfiles.fit(documents(spark, []))
     found = identify_languages(documents(spark, [(1, "text")]), nothing)
     assert set(rows(found, "language", "accepted")) == {("und", False)}
+
+
+def test_the_confidence_is_the_posterior_of_plain_arithmetic(spark, profiles):
+    sites = [("a.shop.example", "de", "en"), ("b.shop.example", "fr", ""), ("news.example", "en", "en")]
+    sites += [("made-up-for-a-test.fr", "de", "de")]
+    docs = [(host, prose(n, 30, lang), declared) for host, lang, declared in sites for n in range(6)]
+    hosts = ["a.shop.example", "c.shop.example", "new.example", "another-made-up-test.fr", "x.test", ""]
+    docs += [(host, NEUTRAL, declared) for host in hosts for declared in ("", "en", "de")]
+    classes = [*profiles.languages, "und"]
+    logs = log_likelihoods(profiles.weights(profiles.languages), pa.array([text for _, text, _ in docs]))[0]
+    votes = np.exp(np.column_stack([logs, np.zeros(len(docs))]))
+    votes /= votes.sum(axis=1, keepdims=True)
+    totals = votes.sum(axis=0)
+
+    def under(name: str) -> np.ndarray:
+        return votes[[f".{host}".endswith(f".{name}") for host, _, _ in docs]].sum(axis=0)
+
+    def posterior(own: np.ndarray, host: str, declared: str) -> np.ndarray:
+        prior, labels = (totals + 1) / (totals + 1).sum(), host.split(".")
+        if host:
+            prior = 0.3 * prior + 0.7 * np.equal(classes, "fr") if labels[-1] == "fr" else prior
+            levels = [under(labels[-1]), under(".".join(labels[-2:])), under(host), own]
+            for above, below in zip(levels, levels[1:]):
+                prior = (above - below + 5 * prior) / (above - below + 5 * prior).sum()
+        alike = votes[[other == declared for _, _, other in docs]].sum(axis=0)
+        says_so = (alike + 5 * np.where(np.equal(classes, declared), 0.9, 0.1 / len(classes))) / (totals + 5)
+        odds = own * prior * (says_so if declared else 1)
+        return odds / odds.sum()
+
+    pages = [(key, host, f"<html lang='{declared}'>{text}") for key, (host, text, declared) in enumerate(docs)]
+    found = sorted(identify_pages(frame(spark, PAGES, pages), profiles).collect())
+    expected = [posterior(own, host, declared) for own, (host, _, declared) in zip(votes, docs)]
+    assert [row.language for row in found] == [classes[chances.argmax()] for chances in expected]
+    assert [row.confidence for row in found] == pytest.approx([chances.max() for chances in expected], abs=1e-5)
+    assert sum(row.language != row.text_language for row in found) > 5
+
+
+def test_only_elements_that_are_closed_take_their_text_with_them(spark):
+    cases = {
+        "<nav-bar>one</nav-bar> two": "one two",
+        "<div><aside>one</div> two <ASIDE class=x><b>menu</b></aside > three": "one two three",
+        "one <nav>two <nav>menu</nav></nav> <style>p {}": "one two",
+        "<footer>" + "<b>x</b>" * 50_000 + "</footer>" + "<aside>" * 50_000 + "one": "one",
+    }
+    texts = frame(spark, "html string", [(html,) for html in cases]).select(web_pages.visible_text(F.col("html")))
+    assert [" ".join(text.split()) for (text,) in texts.collect()] == list(cases.values())
+
+
+def test_any_number_of_tags_is_scored_in_blocks_and_ties_go_to_the_first(spark):
+    tags = list(islice(map("".join, product("abcdefg", repeat=3)), 300))
+    texts = [f"{tag}xyz{tag[::-1]} " * 30 for tag in tags]
+    many = LanguageProfiles.fit(documents(spark, [*zip(range(300), texts, tags), (300, texts[0], "zz")]))
+    assert len(many.languages) == 301 > 2 * language_profiles.BLOCK_LANGUAGES
+    pages = frame(spark, PAGES, [(0, None, texts[0]), (150, None, texts[150] * 3_000), (299, None, texts[299])])
+    pages = pages.withColumns(dict.fromkeys([*CLASHING, "text", "text_logs"], F.lit("clash")))
+    assert rows(identify_pages(pages, many), "page_id", "language") == Counter((n, tags[n]) for n in (0, 150, 299))
+    assert identify_pages(pages.limit(0), many).collect() == []
