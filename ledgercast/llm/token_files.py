@@ -1,9 +1,10 @@
 """A tokenized corpus as entropy-coded binary blocks, in the order of its document ids.
 
-A data set is a folder with two Parquet tables. ``frequencies`` is the coding table, counted over the whole
+A data set is a folder with three Parquet tables. ``frequencies`` is the coding table, counted over the whole
 corpus. ``blocks`` has a row per block of whole documents: the coded ``stream``, its ``checkpoints``, the
-``first_token`` of the corpus that it holds, and its documents' ``ids`` and ``lengths``. Its ``shard`` folders,
-and the rows in each, are in corpus order. ``frequencies`` is written last and marks the set as complete.
+``first_token`` of the corpus that it holds, its documents' ``ids`` and ``lengths``, and a ``header_hash`` of all
+but the stream. Its ``shard`` folders, and the rows in each, are in corpus order. ``totals`` has the number of all
+tokens; it is written last and marks the set as complete.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from ledgercast.llm.arrays import Ragged, offsets_of
 from ledgercast.llm.byte_bpe import LibraryTokenizer
 from ledgercast.llm.rans import Checkpoint, CorruptBlockError, FrequencyTable
 from ledgercast.llm.tasks import bounded_batches, map_batches, text_of
-from ledgercast.runtime.scratch import materialize
+from ledgercast.runtime.scratch import SMALL_ROW_GROUPS, materialize
 
 # About how many bytes of text make a block.
 BLOCK_BYTES = 2 << 20
@@ -33,8 +34,7 @@ BLOCK_BYTES = 2 << 20
 _STAGED = "shard int, token long, n_tokens long, lengths array<int>, packed binary, counts map<int, int>"
 _BLOCK = """shard int, first_token long, n_tokens long, lengths array<int>, stream binary,
     checkpoints array<struct<token: int, n_tokens: int, word: int, states: binary, crc32: long>>"""
-# Rows are large, so that readers should get few at a time and writers should check their sizes often.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "compression": "none"}
+_HEADER_HASH = "xxhash64(first_token, n_tokens, ids, lengths, checkpoints)"
 
 
 def write_token_files(
@@ -68,11 +68,13 @@ def write_token_files(
     starts = dict(zip((shard for shard, _ in shards), offsets_of([size for _, size in shards]).tolist()))
 
     blocks = _encode(staged.drop("counts"), spark.sparkContext.broadcast((table, starts)))
-    writer = blocks.sortWithinPartitions("shard", "first_token").write.options(**_SMALL_ROW_GROUPS)
+    sealed = blocks.withColumn("header_hash", F.expr(_HEADER_HASH)).sortWithinPartitions("shard", "first_token")
+    writer = sealed.write.options(**SMALL_ROW_GROUPS, compression="none")
     # Without rows there would be no shard folder, and so no file that tells the schema.
     writer.partitionBy(["shard"] if shards else []).parquet(f"{path}/blocks")
     frequencies = pa.table({"id": np.arange(len(counts)), "frequency": table.frequencies.view(np.int64)})
     spark.createDataFrame(frequencies).coalesce(1).write.parquet(f"{path}/frequencies")
+    spark.range(1, numPartitions=1).selectExpr(f"{counts.sum()}L AS n_tokens").write.parquet(f"{path}/totals")
 
 
 def read_token_files(
@@ -81,13 +83,17 @@ def read_token_files(
     """Each document's id, ``start`` in the corpus, ``n_tokens`` and ``token_bytes`` (little-endian 32-bit ids).
 
     With ``tokens``, only the documents that overlap this range of the corpus are returned, and only the
-    stretches that hold them are decoded. Damaged data raises ``CorruptBlockError``.
+    stretches that hold them are decoded. A block that is missing, repeated or damaged raises ``CorruptBlockError``.
     """
     stored = spark.read.parquet(f"{path}/frequencies").toArrow().sort_by("id")
     table = spark.sparkContext.broadcast(FrequencyTable(stored["frequency"].to_numpy()))
     blocks = spark.read.parquet(f"{path}/blocks")
+    total = spark.read.parquet(f"{path}/totals").first().n_tokens
+    wanted = range(total) if tokens is None else range(max(tokens.start, 0), min(tokens.stop, total))
     if tokens is not None:
         blocks = blocks.where(f"first_token < {tokens.stop} AND first_token + n_tokens > {tokens.start}")
+    _check_coverage(blocks, wanted)
+    blocks = blocks.withColumn("intact", F.expr(f"header_hash <=> {_HEADER_HASH}"))
     schema = StructType().add(id_col, blocks.schema["ids"].dataType.elementType)
     schema = StructType([*schema, *StructType.fromDDL("start long, n_tokens long, token_bytes binary")])
 
@@ -98,6 +104,22 @@ def read_token_files(
     return map_batches(blocks, run, schema)
 
 
+def _check_coverage(blocks: DataFrame, wanted: range) -> None:
+    """Blocks that follow each other begin where others end, so the hashes of all bounds but the outer two cancel."""
+    start, stop, seamless = (
+        blocks.selectExpr("first_token AS start", "first_token + n_tokens AS stop")
+        .selectExpr(
+            "coalesce(min(start), 0)",
+            "coalesce(max(stop), 0)",
+            """sum(stop - start) = max(stop) - min(start)
+               AND bit_xor(xxhash64(start) ^ xxhash64(stop)) = xxhash64(min(start)) ^ xxhash64(max(stop))""",
+        )
+        .first()
+    )
+    if wanted and not (seamless and start <= wanted.start and stop >= wanted.stop):
+        raise CorruptBlockError(f"The blocks do not hold each of the tokens {wanted.start} to {wanted.stop} once")
+
+
 def _with_ids(columns: str, id_type: DataType) -> StructType:
     return StructType.fromDDL(columns).add("ids", ArrayType(id_type))
 
@@ -158,8 +180,8 @@ def _decode(block: dict[str, pa.Scalar], table: FrequencyTable, tokens: range |
     first_token, lengths = block["first_token"].as_py(), block["lengths"].values.to_numpy().astype(np.int64)
     offsets, first, last = offsets_of(lengths), 0, len(lengths)
     checkpoints = [Checkpoint(**checkpoint) for checkpoint in block["checkpoints"].as_py()]
-    if sum(checkpoint.n_tokens for checkpoint in checkpoints) != offsets[-1]:
-        raise CorruptBlockError(f"The lengths of the block at token {first_token} do not add up")
+    if not block["intact"].as_py():
+        raise CorruptBlockError(f"The header of the block at token {first_token} is damaged")
     if tokens is not None:
         first = int(np.searchsorted(offsets[1:], tokens.start - first_token, "right"))
         last = max(first, int(np.searchsorted(offsets[:-1], tokens.stop - first_token)))

@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+import shutil
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgercast.llm import rans
@@ -82,3 +86,23 @@ def test_odd_rows_come_back_in_id_order_whole_or_by_range(spark, tmp_path, like_
 def test_an_empty_corpus_is_a_readable_data_set(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_file(BYTE_TOKENIZER))
     assert read_token_files(spark, str(tmp_path)).collect() == []
+
+
+def test_a_lost_or_repeated_shard_and_a_changed_header_are_noticed(spark, tmp_path, like_a_cluster):
+    docs = documents(spark, [(key, prose(key, 9)) for key in range(80)])
+    write_token_files(docs, f"{tmp_path}/whole", tokenizer_file(BYTE_TOKENIZER))
+    blocks = spark.read.parquet(f"{tmp_path}/whole/blocks")
+
+    def read(name: str, damaged, tokens: range | None = None) -> list:
+        shutil.copytree(tmp_path / "whole", tmp_path / name, ignore=shutil.ignore_patterns("blocks"))
+        damaged.write.parquet(f"{tmp_path}/{name}/blocks")
+        return read_token_files(spark, f"{tmp_path}/{name}", tokens=tokens).collect()
+
+    # The data sets are deliberately damaged.
+    cases = {f"without {shard}": blocks.where(f"shard != {shard}") for shard in (0, 3, 7)}
+    for name, damaged in (cases | {"twice": blocks.union(blocks.where("shard = 3"))}).items():
+        with pytest.raises(rans.CorruptBlockError):
+            read(name, damaged)
+    assert len(read("elsewhere", cases["without 7"], range(1))) == 1
+    with pytest.raises(PythonException, match="CorruptBlockError"):
+        read("other ids", blocks.withColumn("ids", F.reverse("ids")))
