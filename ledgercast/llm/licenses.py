@@ -16,10 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions.keys import quoted
-from ledgercast.llm.license_templates import CATEGORIES, TEMPLATES, Template
+from ledgercast.llm.license_templates import CATEGORIES, NAME, RESERVATION, TEMPLATES, Template
 
 # Templates are broadcast while their shingles and signatures take about this much; beyond it Spark chooses the join.
 MAX_BROADCAST_BYTES = 128 << 20
+# A reservation of rights belongs to the copyright line of a license that begins within so many words.
+RESERVATION_REACH = 100
+# Matches are compared with each other in cells of so many words, so that no list grows with a text.
+CELL_WORDS = 1_024
+
+_DESCRIPTION = ("license", "category", "kind", "extent")
 
 
 @dataclass(frozen=True)
@@ -59,42 +65,55 @@ def scan_licenses(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Each row's id, its sorted ``licenses``, their most restrictive ``category``, and the ``matches``.
+    """Each row's id, its sorted ``licenses``, their most restrictive ``category``, the ``matches`` and ``mentions``.
 
     A match is the best one of its license: the share of the template's shingles that stand close together in
-    the text, and the range of words that holds them. Null and empty texts have no license and a null
-    category. Every row is judged by its own text, also one with a null or a shared id, and a repeated row is
-    returned again. Texts of any length are scanned whole, and of equal matches the longer, then the earlier one
-    is shown. Other columns are ignored, and a table without rows gives none.
+    the text, and the range of words that holds them. Three kinds of match do not apply, and a license that has no
+    other is only among the ``mentions``: one that lies in a better fitting match, a name within the text of another
+    license, and a reservation of rights that lies in or just before a license.
+
+    Null and empty texts have no license and a null category. Every row is judged by its own text, also one with a
+    null or a shared id, and a repeated row is returned again. Texts of any length are scanned whole, and of equal
+    matches the longer, then the earlier one is shown. Other columns are ignored, and a table without rows gives none.
     """
-    document = F.struct(F.col(quoted(id_col)).alias("id"), F.xxhash64(quoted(text_col)).alias("content"))
-    texts = docs.select(document.alias("document"), _words(text_col))
-    found = find_templates(texts, templates, settings)
-    ranked = "struct(containment, end - start AS n_words, -start AS earliness, start, end, category)"
-    best = found.groupBy("document", "license").agg(F.expr(f"max({ranked}) AS best"))
+    found = _with_verdicts(find_templates(docs, templates, settings, id_col, text_col))
+    ranked = "struct(applies, containment, end - start AS n_words, -start AS earliness, start, end, category)"
+    best = found.groupBy("document", "license").agg(F.expr(f"max({ranked}) AS best")).select("*", "best.*")
     categories = F.lit(list(CATEGORIES))
-    strictest = F.max(F.array_position(categories, F.col("best.category")))
+    strictest = F.max(F.when(F.col("applies"), F.array_position(categories, F.col("category"))))
     findings = best.groupBy("document").agg(
         F.element_at(categories, strictest.cast("int")).alias("category"),
-        F.expr("sort_array(collect_list(struct(license, best.containment, best.start, best.end))) AS matches"),
+        F.expr("sort_array(collect_list(IF(applies, struct(license, containment, start, end), NULL))) AS matches"),
+        F.expr("sort_array(collect_list(IF(applies, NULL, license))) AS mentions"),
     )
     return (
-        texts.select("document")
+        docs.select(_document(id_col, text_col))
         .join(findings, "document", "left")
-        .withColumn("matches", F.coalesce("matches", F.array()))
-        .selectExpr(f"document.id AS {quoted(id_col)}", "matches.license AS licenses", "category", "matches")
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("matches", "mentions")})
+        .withColumn("licenses", F.col("matches.license"))
+        .selectExpr(f"document.id AS {quoted(id_col)}", "licenses", "category", "matches", "mentions")
     )
 
 
-def find_templates(texts: DataFrame, templates: Sequence[Template], settings: ScanSettings) -> DataFrame:
-    """The confirmed matches in ``document, words``: ``license, category, containment, start, end``."""
+def find_templates(
+    docs: DataFrame,
+    templates: Sequence[Template] = TEMPLATES,
+    settings: ScanSettings = ScanSettings(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Every confirmed match: its ``document``, its template's fields, ``containment``, ``start`` and ``end``.
+
+    Its ``fit`` is the number of the template's shingles that were found, less those that were not.
+    """
+    texts = docs.select(_document(id_col, text_col), _words(text_col))
     _check(templates, settings)
     fields = (F.lit([getattr(template, name) for template in templates]).alias(name) for name in Template._fields)
     known = (
         texts.sparkSession.range(1, numPartitions=1)
         .select(F.posexplode(F.arrays_zip(*fields)).alias("template", "fields"))
         .select("template", "fields.*")
-        .select("template", "license", "category", _words("text"))
+        .select("template", *_DESCRIPTION, _words("text"))
     )
     size = sum(10 * len(template.text) + 50 * settings.bands for template in templates)
     shipped = F.broadcast if size <= MAX_BROADCAST_BYTES else lambda rows: rows
@@ -127,24 +146,57 @@ def find_templates(texts: DataFrame, templates: Sequence[Template], settings: Sc
         )
         .distinct()
     )
-    wanted = known.select("template", "license", "category", F.array_distinct(_shingles(settings)).alias("wanted"))
+    wanted = known.select("template", *_DESCRIPTION, _shingles(settings).alias("in_order"))
+
+    def aligned(quarters: int) -> str:
+        shingle = f"shared[size(shared) * {quarters} DIV 4]"
+        return f"array_position(shingles, {shingle}) - array_position(in_order, {shingle})"
+
+    # Neighbouring licenses share phrases. A match ends where the template would, laid on a shingle near that end.
+    first = f"greatest(array_position(shingles, shared[0]) - 1, {aligned(1)})"
+    last = f"least(array_position(shingles, element_at(shared, -1)), {aligned(3)} + size(in_order))"
     return (
         regions.withColumn("shingles", _shingles(settings))
-        .join(shipped(wanted), "template")
+        .join(shipped(wanted.withColumn("wanted", F.array_distinct("in_order"))), "template")
         .withColumn("shared", F.array_intersect("shingles", "wanted"))
         .withColumn("containment", F.size("shared") / F.size("wanted"))
         .where(F.col("containment") >= settings.min_containment)
         .selectExpr(
             "document",
-            "license",
-            "category",
+            *_DESCRIPTION,
             "containment",
-            "first_word + array_position(shingles, shared[0]) - 1 AS start",
-            f"first_word + array_position(shingles, element_at(shared, -1)) + {settings.shingle_words - 1} AS end",
+            "2 * size(shared) - size(wanted) AS fit",
+            f"first_word + {first} AS start",
+            f"first_word + {last} + {settings.shingle_words - 1} AS end",
         )
     )
 
 
+def _with_verdicts(found: DataFrame) -> DataFrame:
+    """Each distinct match with whether it ``applies``. It is judged in the cell of its middle word."""
+    extended = found.withColumns(
+        {"middle": F.expr("(start + end) DIV 2"), "reach": F.expr("greatest(end, start + extent)")}
+    )
+    cells = f"sequence(greatest(0, start - {RESERVATION_REACH}) DIV {CELL_WORDS}, reach DIV {CELL_WORDS})"
+    overruled = f"""exists(nearby, other ->
+        other.fit > own.fit AND own.middle >= other.start AND own.middle < other.end
+        OR own.kind = '{NAME}' AND own.middle >= other.end AND own.middle < other.reach
+        OR own.kind = '{RESERVATION}' AND other.kind != '{RESERVATION}'
+           AND own.middle >= other.start - {RESERVATION_REACH} AND own.middle < other.reach)"""
+    return (
+        extended.withColumn("cell", F.explode(F.expr(cells)))
+        .groupBy("document", "cell")
+        .agg(F.collect_set(F.struct(*extended.drop("document").columns)).alias("nearby"))
+        .withColumn("own", F.explode("nearby"))
+        .where(f"own.middle DIV {CELL_WORDS} = cell")
+        .selectExpr("document", "own.*", f"NOT {overruled} AS applies")
+    )
+
+
+def _document(id_col: str, text_col: str) -> Column:
+    return F.struct(F.col(quoted(id_col)).alias("id"), F.xxhash64(quoted(text_col)).alias("content")).alias("document")
+
+
 def _check(templates: Sequence[Template], settings: ScanSettings) -> None:
     for template in templates:
         if len(re.findall(r"[^\W_]+", template.text)) < settings.shingle_words:
