@@ -7,20 +7,24 @@ other lists, shifted by their offsets and taken from rare to frequent, strike th
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgercast.functions.keys import quoted
 from ledgercast.llm.arrays import Ragged, offsets_of, ranges, run_starts
 from ledgercast.llm.postings import SEPARATORS, PositionalIndex, positions_of
-from ledgercast.llm.tasks import bounded_runs, text_of
+from ledgercast.llm.tasks import bounded_runs, map_batches, text_of
+from ledgercast.operators.bloom import probably_among
 from ledgercast.operators.relational import union_all
 from ledgercast.runtime.scratch import materialize
 from ledgercast.runtime.workers import ship_library
@@ -28,7 +32,7 @@ from ledgercast.runtime.workers import ship_library
 WINDOW_WORDS = 10
 # How many foreign words a proximity match may have between those of its window.
 SLOP = 2
-# About how many benchmark words are broadcast at once. A larger benchmark is searched in several blocks.
+# About how many benchmark words are broadcast at once. A larger benchmark is searched one block after the other.
 BLOCK_WORDS = 1_000_000
 # How many proposed places a task examines at once.
 CANDIDATES_AT_ONCE = 500_000
@@ -123,25 +127,45 @@ def search(
     items = materialize(parts.distinct())
     blocks = math.ceil((items.selectExpr("sum(size(words))").first()[0] or 1) / block_words)
     ship_library(benchmark.sparkSession)
-    return union_all(
-        _search_block(index, items.where(f"pmod(xxhash64(item_id, words), {blocks}) = {block}"), window_words, slop)
-        for block in range(blocks)
-    )
+    terms = materialize(items.selectExpr("explode(words) AS term").distinct())
+    # The few lists of other terms that pass the filter match no window.
+    lists = probably_among(index.table.select("segment", "term", "gaps"), terms, "term")
+    segments = union_all([lists, index.table.where("term IS NULL").select("segment", "lengths")]).groupBy("segment")
+    each_segment = segments.applyInArrow if blocks == 1 else _stored(segments)
+    found = []
+    for block in range(blocks):
+        own = items.where(f"pmod(xxhash64(item_id, words), {blocks}) = {block}")
+        shared = benchmark.sparkSession.sparkContext.broadcast(_Windows.of(own.toArrow(), window_words))
+        found.append(materialize(each_segment(_searcher(shared, slop), from_arrow_schema(_MATCH))))
+        shared.destroy()
+    return union_all(found)
+
+
+def _searcher(windows: Broadcast, slop: int) -> Callable[[pa.Table], pa.Table]:
+    def search_segment(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_Segment(rows, windows.value).matches(slop), _MATCH)
 
+    return search_segment
 
-def _search_block(index: PositionalIndex, items: DataFrame, window_words: int, slop: int) -> DataFrame:
-    spark = items.sparkSession
-    windows = _Windows.of(items.toArrow(), window_words)
-    wanted = F.broadcast(spark.createDataFrame(pa.table({"term": windows.terms}), "term string"))
-    lists = index.table.select("segment", "term", "gaps").join(wanted, "term", "left_semi")
-    documents = index.table.where("term IS NULL").select("segment", "lengths")
-    shared = spark.sparkContext.broadcast(windows)
 
-    def search_segment(rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_Segment(rows, shared.value).matches(slop), _MATCH)
+def _stored(segments: GroupedData) -> Callable[[Callable, StructType], DataFrame]:
+    """Like ``segments.applyInArrow``, but the index is read and grouped only once, however often this is called."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        with pa.ipc.new_stream(content := pa.BufferOutputStream(), rows.schema) as writer:
+            writer.write_table(rows)
+        return pa.table({"rows": [content.getvalue().to_pybytes()]})
+
+    packed = materialize(segments.applyInArrow(pack, "rows binary"), large_rows=True)
+
+    def apply(function: Callable[[pa.Table], pa.Table], schema: StructType) -> DataFrame:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in (rows for batch in batches for rows in batch["rows"]):
+                yield from function(pa.ipc.open_stream(rows.as_py()).read_all()).to_batches()
+
+        return map_batches(packed, run, schema)
 
-    schema = "segment long, slot int, item_id string, exact boolean, start int, end int"
-    return union_all([lists, documents]).groupBy("segment").applyInArrow(search_segment, schema)
+    return apply
 
 
 @dataclass(frozen=True)
