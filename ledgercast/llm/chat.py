@@ -96,7 +96,8 @@ def format_conversations(
 
     Returns per conversation the rendered ``text``, the ``roles`` of its messages, the ``assistant_spans`` to
     train on, and the number and ``cost`` of the repairs. A conversation of over ``part_turns`` turns is
-    repaired as a whole but comes in several rows, whose texts join in the order of ``part``.
+    repaired as a whole but comes in several rows, whose texts join in the order of ``part``. Text that only a
+    repair has given to the assistant is rendered, but is in no span.
 
     Turns are ordered by number, null first; ties by role as in ``ROLE_NAMES``, then by a hash of the text.
     A repeated row counts once. A null text is empty, a null or unknown role is chosen by the repair, and null
@@ -272,7 +273,7 @@ def _render(part: dict, template: ChatTemplate, costs: RepairCosts) -> dict:
                 opened.append(state)
         pieces += [lead, text]
         length += len(lead) + len(text)
-        if state == "assistant" and text:
+        if state == role == "assistant" and text:
             spans.append((length - len(text), length))
     return {
         "part": part["part"],

@@ -64,6 +64,7 @@ def test_each_kind_of_damage_gets_its_repair(spark):
     repairs = {row.conv_id: (row.n_merged, row.n_inserted, row.n_relabelled) for row in found}
     assert [repairs[key] for key in (1, 2, 3, 4)] == [(0, 0, 0), (1, 0, 0), (0, 1, 0), (0, 0, 1)]
     assert {row.text[start:end] for row in found for start, end in row.assistant_spans} == {"a"}
+    assert [row.assistant_spans for row in found if row.conv_id == 5] == [[]]
 
 
 def test_a_turn_cannot_forge_a_message(spark):
