@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from ledgercast.llm.arrays import GOLDEN, Ragged, offsets_of, row_sums, run_starts
+from ledgercast.llm.arrays import GOLDEN, Ragged, row_sums, run_starts
 from ledgercast.llm.tasks import bounded_batches, map_batches
 from ledgercast.llm.words import between
 from ledgercast.operators.joins import broadcast_if_small
@@ -31,7 +32,10 @@ ORDER = 5
 BEGIN, END = 0xFF, 0xFE
 # The discounts for counts of 1, 2 and more, where a language has too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-COUNTING_BYTES = 2 << 20
+# So many n-grams are counted or scored at once, however long a text is.
+GRAMS_AT_ONCE = 2 << 20
+# What an entry takes in a task at most: its key, its weight and four slots of the table of leading bits.
+ENTRY_BYTES = 28
 # A task sums its counts until it holds this many n-grams, and then hands them to Spark.
 MAX_PENDING_COUNTS = 2_000_000
 # Weights are multiples of this, so that their sums do not depend on the order in which they are added.
@@ -49,13 +53,12 @@ class LanguageModel:
 
     entries: DataFrame
     order: int
+    languages: tuple[str, ...]
 
     @classmethod
-    def fit(cls, texts: DataFrame, order: int = ORDER) -> LanguageModel:
-        """Estimate the model from ``lang, text`` without nulls."""
-        if not 1 <= order <= 7:
-            raise ValueError("The order must be between 1 and 7")
-        weights = estimate(count_ngrams(texts, order), order).selectExpr(
+    def from_counts(cls, counts: DataFrame, order: int, languages: Iterable[str]) -> LanguageModel:
+        """Estimate the model from ``lang, gram, count``. ``languages`` are those that it knows well enough."""
+        weights = estimate(counts, order).selectExpr(
             "lang",
             f"""stack(2, n + {_PROBABILITY}, gram, ln(probability), tier,
                          n + {_BACKOFF}, shiftright(gram, 8), IF(leads, ln(backoff), NULL), 0Y
@@ -69,7 +72,8 @@ class LanguageModel:
                 weight = _rounded(batch["weight"].to_numpy())
                 yield pa.record_batch({"key": keys.view(np.int64), "weight": weight, "tier": batch["tier"]})
 
-        return cls(materialize(map_batches(weights.dropna(), hashed, "key long, weight float, tier byte")), order)
+        entries = materialize(map_batches(weights.dropna(), hashed, "key long, weight float, tier byte"))
+        return cls(entries, order, tuple(languages))
 
     def head(self, max_entries: int) -> tuple[HashArrays, bool]:
         """The highest tiers that together have ``max_entries`` at most, and whether they are the whole model."""
@@ -77,7 +81,8 @@ class LanguageModel:
         tiers = sorted(sizes, reverse=True)
         fitting = [tier for tier, total in zip(tiers, accumulate(map(sizes.get, tiers))) if total <= max_entries]
         entries = self.entries.where(F.col("tier").isin(fitting)).select("key", "weight")
-        return HashArrays(entries.toArrow()), fitting == tiers
+        # The executors sort, so that only the finished arrays pass through here.
+        return HashArrays(entries.orderBy(F.expr(f"key ^ {-(2**63)}L")).toArrow()), fitting == tiers
 
 
 class HashArrays:
@@ -87,14 +92,23 @@ class HashArrays:
     """
 
     def __init__(self, entries: pa.Table) -> None:
-        keys = entries["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        self.keys = np.append(keys[order], np.iinfo(np.uint64).max)
-        self.weights = np.append(entries["weight"].to_numpy()[order], np.float32(0))
-        bits = len(keys).bit_length() + 1
-        self._shift = np.uint64(64 - bits)
-        leading = (keys >> self._shift).view(np.int64)
-        self._first = offsets_of(np.bincount(leading, minlength=1 << bits)).astype(np.int32)
+        def ended(name: str, last: np.generic) -> np.ndarray:
+            return np.concatenate([*(chunk.to_numpy() for chunk in entries[name].chunks), [last]])
+
+        self.keys, self.weights = ended("key", np.int64(-1)).view(np.uint64), ended("weight", np.float32(0))
+        if (self.keys[1:] < self.keys[:-1]).any():
+            order = np.argsort(self.keys)
+            self.keys, self.weights = self.keys[order], self.weights[order]
+        self._shift = np.uint64(63 - len(entries).bit_length())
+
+    @cached_property
+    def _first(self) -> np.ndarray:
+        """For any leading bits, the first key that has them or higher ones. Each task builds this for itself."""
+        first = np.empty(1 << 64 - int(self._shift), np.int32)
+        for start in range(0, len(first), step := 1 << 16):
+            leading = np.arange(start, min(start + step, len(first)), dtype=np.uint64)
+            first[start : start + step] = np.searchsorted(self.keys, leading << self._shift)
+        return first
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The weight of each key, 0 if it is absent, and the places of the absent ones."""
@@ -138,20 +152,25 @@ def keys_needed(grams: Ragged, langs: pa.Array, order: int) -> np.ndarray:
     return pc.unique(np.concatenate(keys).view(np.int64)).to_numpy()
 
 
-def ngrams(texts: pa.Array, order: int) -> Ragged:
-    """The n-gram that ends at each byte of each text, and at its end."""
+def ngrams(texts: pa.Array, order: int) -> Iterator[Ragged]:
+    """The n-gram that ends at each byte of each text, and at its end, in windows that have a row for every text."""
     content = Ragged.of_bytes(texts).ended_with(END)
-    content.values[between(content.values, "0", "9")] = ord("0")
-    padded = np.append(np.zeros(7, np.uint8), content.values)
-    grams = _latest(np.ndarray(len(content.values), ">u8", padded, strides=1).astype(np.uint64), order)
-    for place in range(order - 1):
-        opening = content.offsets[:-1][content.lengths > place] + place
-        grams[opening] |= np.uint64(int.from_bytes(bytes([BEGIN] * (order - 1 - place) + [0] * (place + 1))))
-    return Ragged(grams, content.offsets)
+    for start in range(0, len(content.values), GRAMS_AT_ONCE):
+        window = content.window(start, start + GRAMS_AT_ONCE)
+        padded = np.pad(content.values[max(0, start - 7) : start + GRAMS_AT_ONCE], (max(0, 7 - start), 0))
+        padded[between(padded, "0", "9")] = ord("0")
+        grams = _latest(np.ndarray(len(window.values), ">u8", padded, strides=1).astype(np.uint64), order)
+        for place in range(order - 1):
+            opening = content.offsets[:-1][content.lengths > place] + place - start
+            mark = int.from_bytes(bytes([BEGIN] * (order - 1 - place) + [0] * (place + 1)))
+            grams[opening[(opening >= 0) & (opening < len(grams))]] |= np.uint64(mark)
+        yield Ragged(grams, window.offsets)
 
 
 def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
     """The ``count`` of each ``lang`` and ``gram`` of the highest order."""
+    if not 1 <= order <= 7:
+        raise ValueError("The order must be between 1 and 7")
 
     def summed(pending: list[pa.Table]) -> pa.Table:
         totals = pa.concat_tables(pending).group_by(["lang", "gram"], use_threads=False).aggregate([("count", "sum")])
@@ -159,13 +178,13 @@ def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[pa.Table] = []
-        for batch in bounded_batches(batches, "text", COUNTING_BYTES):
+        for batch in bounded_batches(batches, "text", GRAMS_AT_ONCE):
             for lang, grams, counts in _counts_by_language(batch["text"], batch["lang"], order):
                 langs = pa.repeat(lang, len(grams))
                 pending.append(pa.table({"lang": langs, "gram": grams.view(np.int64), "count": counts}))
-            if sum(map(len, pending)) > MAX_PENDING_COUNTS:
-                yield from summed(pending).to_batches()
-                pending = []
+                if sum(map(len, pending)) > MAX_PENDING_COUNTS:
+                    yield from summed(pending).to_batches()
+                    pending = []
         yield from summed(pending).to_batches() if pending else ()
 
     partial = map_batches(texts.select("lang", "text"), run, "lang string, gram long, count long")
@@ -176,9 +195,9 @@ def estimate(counts: DataFrame, order: int) -> DataFrame:
     """Each ``lang``, ``n`` and ``gram`` with its ``probability``, its ``tier`` and the ``backoff`` of its context.
 
     One n-gram of each context ``leads`` it. A context has 256 continuations at most, and an n-gram as many
-    longer forms, so no window or join below has a large group.
+    longer forms, so no window or join below has a large group. ``counts`` are read several times.
     """
-    levels = [materialize(counts).withColumn("n", F.lit(order))]
+    levels = [counts.withColumn("n", F.lit(order))]
     for n in range(order - 1, 0, -1):
         # Shorter n-grams count their distinct predecessors, except at the start of a text, where there are none.
         adjusted = f"IF(shiftright(gram, {8 * (n - 1)}) = {BEGIN}, sum(count), count(*)) AS count"
@@ -219,9 +238,10 @@ def _discounts(adjusted: DataFrame) -> DataFrame:
 
 def _counts_by_language(texts: pa.Array, langs: pa.Array, order: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     for lang in pc.unique(langs).to_pylist():
-        grams = np.sort(ngrams(texts.filter(pc.equal(langs, lang)), order).values)
-        starts = run_starts(grams)
-        yield lang, grams[starts], np.diff(starts, append=len(grams))
+        for window in ngrams(texts.filter(pc.equal(langs, lang)), order):
+            grams = np.sort(window.values)
+            starts = run_starts(grams)
+            yield lang, grams[starts], np.diff(starts, append=len(grams))
 
 
 def _latest(grams: np.ndarray, n: int) -> np.ndarray:

@@ -30,6 +30,8 @@ from ledgercast.llm.words import SPACE, WordCache, Words, cut_before
 # The most words whose pieces a task remembers, and the most pairs of pieces whose filter weight it does.
 MAX_REMEMBERED_WORDS = 300_000
 MAX_REMEMBERED_PAIRS = 1_200_000
+# So many characters are composed and searched at once, and so many pieces decoded, however long a word is.
+WINDOW = 100_000
 # With fewer arcs at one depth than this, a plain loop is faster than array operations.
 FEW_ARCS = 48
 # In a unigram model: how much more than the rarest piece an unknown character weighs, and how much less than
@@ -46,6 +48,9 @@ class _Lattice(NamedTuple):
     target: np.ndarray
     piece: np.ndarray
 
+    def where(self, chosen: np.ndarray) -> _Lattice:
+        return _Lattice(*(column[chosen] for column in self))
+
 
 class PieceTransducer:
     """Encodes and decodes batches of texts as the ``sentencepiece`` library does."""
@@ -62,6 +67,7 @@ class PieceTransducer:
         self._normaliser, self._has_byte_fallback = Normaliser(model), model.has_byte_fallback
         self._adds_prefix = model.adds_prefix
         self._pieces_span_words = any(" " in piece.lstrip(" ") for piece in ids | user_ids)
+        self._longest = max(map(len, ids | user_ids))
         self._edge_keys, self._edge_targets, self._piece_at = _compile_lexicon(ids | user_ids)
         self._merges = _compile_merges(model, ids) if model.merges_pairs else None
         self._weights = np.ones(len(model.pieces)) if model.merges_pairs else -np.array(model.scores)
@@ -81,11 +87,19 @@ class PieceTransducer:
 
     def decode(self, ids: Ragged) -> list[str]:
         """Ids outside the vocabulary are decoded as the unknown piece, and stray bytes as U+FFFD."""
-        known = np.where((ids.values >= 0) & (ids.values < len(self._surfaces)), ids.values, self.unknown)
-        visible = Ragged(known, ids.offsets).filtered((self._surfaces.lengths > 0)[known])
-        opening = np.append(visible.values, self.unknown)[visible.offsets[:-1]]
+        spelled, offsets = [], np.zeros(len(ids) + 1, np.int64)
+        opening = np.full(len(ids), self.unknown)
+        for start in range(0, len(ids.values) + 1, WINDOW):
+            own = ids.window(start, start + WINDOW)
+            known = np.where((own.values >= 0) & (own.values < len(self._surfaces)), own.values, self.unknown)
+            visible = Ragged(known, own.offsets).filtered((self._surfaces.lengths > 0)[known])
+            begins = (visible.lengths > 0) & (np.diff(offsets) == 0)
+            opening[begins] = visible.values[visible.offsets[:-1][begins]]
+            surfaces = self._surfaces.take(visible.values).joined(visible.offsets)
+            spelled.append(surfaces.values)
+            offsets += surfaces.offsets
         prefixed = (self._starts_with_space[opening] & self._adds_prefix).tolist()
-        texts = self._surfaces.take(visible.values).joined(visible.offsets).as_binary().to_pylist()
+        texts = Ragged(np.concatenate(spelled), offsets).as_binary().to_pylist()
         return [text[skip:].decode(errors="replace") for text, skip in zip(texts, prefixed, strict=True)]
 
     @cached_property
@@ -113,12 +127,9 @@ class PieceTransducer:
             if len(table) > MAX_REMEMBERED_PAIRS:
                 table.clear()
         content = Ragged.of_bytes(spellings)
-        codes = np.frombuffer(content.values.tobytes().decode().encode("utf-32-le"), "<u4").astype(np.int64)
+        codes = np.frombuffer(content.values.tobytes().decode().encode("utf-32-le"), "<u4")
         words = Ragged.of_lengths(codes, pc.utf8_length(spellings.view(pa.string())).to_numpy())
-        lattice = self._compose(words)
-        if self._merges and self._is_user_piece.any():
-            lattice = self._force_user_pieces(lattice, len(codes))
-        source, piece = self._shortest_path(lattice, len(codes))
+        source, piece = self._shortest_path(words)
         groups = np.searchsorted(source, words.offsets)
         unknown = np.flatnonzero(piece == self.unknown)
         if not len(unknown) or not self._has_byte_fallback:
@@ -135,7 +146,7 @@ class PieceTransducer:
         """Walk the lexicon from every character at once, and keep an arc wherever a piece ends."""
         source = np.arange(len(words.values), dtype=np.int32)
         room = np.repeat(words.offsets[1:], words.lengths) - source
-        node = self._edges[words.values]
+        node = self._edges[words.values.astype(np.int64)]
         arcs = [(source, source + 1, np.where(self._piece_at[node] >= 0, self._piece_at[node], self.unknown))]
         while len(alive := np.flatnonzero((node > 0) & (room[source] > len(arcs)))):
             source = source[alive]
@@ -144,16 +155,20 @@ class PieceTransducer:
             arcs.append((source[ending], source[ending] + len(arcs) + 1, self._piece_at[node[ending]]))
         return _Lattice(*map(np.concatenate, zip(*arcs, strict=True)))
 
-    def _force_user_pieces(self, lattice: _Lattice, final: int) -> _Lattice:
-        """A BPE model sets its user-defined pieces aside before it merges, so no other arc may overlap them."""
+    def _force_user_pieces(self, lattice: _Lattice, free: int, final: int) -> _Lattice:
+        """A BPE model sets its user-defined pieces aside before it merges, so no other arc may overlap them.
+
+        They are taken from the left, beginning at the state ``free``.
+        """
         is_user = self._is_user_piece[lattice.piece]
-        forced = np.flatnonzero(is_user)[leftmost_longest(lattice.source[is_user], lattice.target[is_user])]
+        candidates = np.flatnonzero(is_user & (lattice.source >= free))
+        forced = candidates[leftmost_longest(lattice.source[candidates], lattice.target[candidates])]
         covered = np.zeros(final, bool)
         covered[ranges(lattice.source[forced], lattice.target[forced] - lattice.source[forced])] = True
         covered_before = offsets_of(covered)
         kept = ~is_user & (covered_before[lattice.source] == covered_before[lattice.target])
         kept[forced] = True
-        return _Lattice(*(column[kept] for column in lattice))
+        return lattice.where(kept)
 
     def _arc_weights(self, previous: np.ndarray, piece: np.ndarray) -> np.ndarray:
         if self._merges is None:
@@ -161,40 +176,75 @@ class PieceTransducer:
         allowed = self._allowed_pairs[previous.astype(np.int64) << 32 | piece] & self._merges.reachable[piece]
         return np.where(allowed | (piece == self.unknown) | self._is_user_piece[piece], self._weights[piece], np.inf)
 
-    def _shortest_path(self, lattice: _Lattice, final: int) -> tuple[np.ndarray, np.ndarray]:
+    def _shortest_path(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The source state and the piece of each arc of the lightest path.
 
+        The lattice exists for one window of states at a time, with a margin that holds every arc near its ends.
+        Only the best way into each state is kept for the way back.
+        """
+        final, margin, free = len(words.values), 2 * self._longest, 0
+        last, width = np.full(final + 1, self.unknown, np.int32), np.zeros(final + 1, np.uint16)
+        distance = np.zeros(1)
+        for start in range(0, final, WINDOW):
+            base, stop = max(0, start - margin), min(final, start + WINDOW)
+            window = words.window(base, stop + margin)
+            lattice = self._compose(window)
+            if self._merges and self._is_user_piece.any():
+                lattice = self._force_user_pieces(lattice, free - base, len(window.values))
+                begun = self._is_user_piece[lattice.piece] & (lattice.source < stop - margin - base)
+                free = max(free, base + lattice.target[begun].max(initial=0))
+            distance = np.append(distance[base - start - 1 :], np.full(stop - start, np.inf))
+            self._relax(lattice, start - base, distance, last[base : stop + 1], width[base : stop + 1])
+        states = _states_on_path(width)
+        return states - width[states], last[states]
+
+    def _relax(self, lattice: _Lattice, known: int, distance: np.ndarray, last: np.ndarray, width: np.ndarray) -> None:
+        """Fill in the ``distance``, the ``last`` piece and its ``width`` for the states after ``known``.
+
         Every path passes the states that no arc spans, so the stretches between them are searched side by
         side, one depth after the other. Only one way into a state passes the merge filter, so the best way
         in also fixes the filter's state.
         """
-        entered, left = (np.bincount(states, minlength=final + 1) for states in (lattice.source + 1, lattice.target))
+        size = lattice.target.max() + 1
+        entered, left = (np.bincount(states, minlength=size) for states in (lattice.source + 1, lattice.target))
         fixed = np.cumsum(entered - left) == 0
-        origin = np.maximum.accumulate(np.where(fixed, np.arange(final + 1), 0))
+        origin = np.maximum.accumulate(np.where(fixed, np.arange(size), 0))
+        lattice = lattice.where((lattice.target > known) & (lattice.target < len(distance)))
         depth = lattice.target - origin[lattice.source]
         order = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
-        source, target, piece = (column[order] for column in lattice)
-        # State 0 has no way in, and stands for the start of every stretch.
-        before = np.where(fixed[source], 0, source)
-        distance, last, back = np.full(final + 1, np.inf), np.full(final + 1, self.unknown), np.zeros(final + 1, int)
-        distance[0] = 0
+        source, target, piece = lattice.where(order)
+        # One more state, which has no way in, stands for the start of every stretch.
+        before = np.where(fixed[source], len(distance), source)
+        totals, pieces = np.append(distance, 0), np.append(last, self.unknown)
         per_depth = np.bincount(depth, minlength=1)
         levels = offsets_of(per_depth[: np.flatnonzero(per_depth >= FEW_ARCS).max(initial=0) + 1])
         for arcs in (slice(*level) for level in pairwise(levels)):
-            reached = distance[before[arcs]] + self._arc_weights(last[before[arcs]], piece[arcs])
-            np.minimum.at(distance, target[arcs], reached)
-            best = arcs.start + np.flatnonzero(reached == distance[target[arcs]])
-            last[target[best]], back[target[best]] = piece[best], source[best]
+            reached = totals[before[arcs]] + self._arc_weights(pieces[before[arcs]], piece[arcs])
+            np.minimum.at(totals, target[arcs], reached)
+            best = arcs.start + np.flatnonzero(reached == totals[target[arcs]])
+            pieces[target[best]], width[target[best]] = piece[best], target[best] - source[best]
         weigh = cache(lambda *pair: self._arc_weights(*np.array(pair)[:, None]).item())
+        total_of, piece_of, width_of = map(memoryview, (totals, pieces, width))
         for start, stop, label, state in zip(*(memoryview(x[levels[-1] :]) for x in (source, target, piece, before))):
-            if (reached := distance.item(state) + weigh(last.item(state), label)) <= distance.item(stop):
-                distance[stop], last[stop], back[stop] = reached, label, start
-        on_path, jump = fixed.copy(), back
-        for _ in range(len(per_depth).bit_length()):
-            on_path[jump[on_path]] = True
+            if (reached := total_of[state] + weigh(piece_of[state], label)) <= total_of[stop]:
+                total_of[stop], piece_of[stop], width_of[stop] = reached, label, stop - start
+        distance[:], last[:] = totals[:-1], pieces[:-1]
+
+
+def _states_on_path(width: np.ndarray) -> np.ndarray:
+    """The states after the first that the way back from the last one passes, by pointer doubling in each window."""
+    on_path, state = np.zeros(len(width), bool), len(width) - 1
+    while state:
+        base = max(0, state - WINDOW)
+        passed = on_path[base : state + 1]
+        jump, passed[-1] = np.maximum(np.arange(len(passed)) - width[base : state + 1], 0), True
+        while jump[-1]:
+            passed[jump[passed]] = True
             jump = jump[jump]
-        states = np.flatnonzero(on_path)
-        return states[:-1], last[states[1:]].astype(np.int32)
+        passed[0] = False
+        lowest = base + int(passed.argmax())
+        state = lowest - int(width[lowest])
+    return np.flatnonzero(on_path)
 
 
 def _compile_lexicon(ids: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

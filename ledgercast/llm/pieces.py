@@ -48,7 +48,8 @@ def decode_pieces(
     """The ``keep`` columns with the ``text`` of each list of ids.
 
     A null or empty list is the empty text. Control ids decode to nothing, and null ids or ids outside the
-    vocabulary as the unknown piece.
+    vocabulary as the unknown piece. Lists of any length are decoded whole, repeated rows give repeated results,
+    a kept column named ``text`` is replaced, and a table without rows gives none.
     """
     transducer = _compiled(encoded, model_path)
 

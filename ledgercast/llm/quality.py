@@ -8,15 +8,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions.keys import quoted
-from ledgercast.llm.arrays import Ragged, distinct_rows, ranges, row_sums, run_starts
-from ledgercast.llm.kneser_ney import ORDER, HashArrays, LanguageModel, keys_needed, ngrams
+from ledgercast.llm.arrays import Ragged, distinct_rows, row_sums
+from ledgercast.llm.kneser_ney import ENTRY_BYTES, ORDER, HashArrays, LanguageModel, count_ngrams, keys_needed, ngrams
+from ledgercast.llm.language_profiles import UNDETERMINED, language_tag
 from ledgercast.llm.tasks import map_texts, text_of
-from ledgercast.llm.words import is_space, split_words
+from ledgercast.llm.words import is_space, spaced_words
 from ledgercast.operators.joins import broadcast_if_small
 from ledgercast.operators.ordered import exact_quantiles
 from ledgercast.runtime.scratch import materialize
@@ -25,8 +25,10 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
 # Perplexity is per content word. In scripts without spaces, so many bytes count as one.
 MAX_WORD_BYTES = 16
-# The most entries of a model, of about 30 bytes each in memory, that are broadcast.
-MAX_BROADCAST_ENTRIES = 8_000_000
+# What the broadcast part of a model may take in each task's memory.
+MAX_BROADCAST_BYTES = 96 << 20
+# The name of the model, and of the band, of all languages together.
+POOLED = "*"
 # About so many bytes of the other n-grams, 8 for each, are scored against one slice of a larger model.
 BLOCK_BYTES = 2 << 20
 # The interquartile range of a normal distribution, in standard deviations.
@@ -40,6 +42,7 @@ class QualityRules:
     """A band reaches ``below`` and ``above`` a language's median log perplexity by so many robust deviations.
 
     A deviation counts as ``min_deviation`` at least, so that a language full of copies keeps its other texts.
+    A language needs ``min_documents`` for a model and a band of its own.
     """
 
     min_words: int = 20
@@ -47,6 +50,7 @@ class QualityRules:
     below: float = 3.0
     above: float = 5.0
     min_deviation: float = 0.3
+    min_documents: int = 50
 
 
 def filter_by_perplexity(
@@ -56,7 +60,7 @@ def filter_by_perplexity(
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
-    max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Each row's id, ``lang``, word statistics, ``perplexity``, its band, and whether it is ``kept``.
 
@@ -70,28 +74,33 @@ def filter_by_perplexity(
 
     Unless a ``model`` is given, such as one of a trusted corpus, all of ``docs`` are counted, in two halves that
     copies never straddle. Each half is scored by the other's counts, because a model finds even noise likely
-    once it has seen it. A null text is empty and too short. A null language is the language ``und``. A value
-    on the edge of a band is kept. Texts of any length are counted and scored whole, a repeated row counts and is
-    returned again, other columns are ignored, and a table without rows gives none.
+    once it has seen it. Only the primary part of a tag counts, in any case, and a null or unreadable one is ``und``.
+    That and every language with too few documents is judged by the model and the band of all rows together, so that
+    noise cannot set its own standard; a real but rare language may then be rejected.
+
+    A null text is empty and too short. A value on the edge of a band is kept. Texts of any length are counted and
+    scored whole, a repeated row counts and is returned again, other columns are ignored, and no rows give none.
     """
     texts = labelled_texts(docs, text_col, lang_col, F.col(quoted(id_col)).alias("id"))
+    other_half = F.lit("")
     if model is None:
-        own, other = (F.expr(f"concat(lang, '/', pmod(hash(text) + {shift}L, 2))") for shift in (0, 1))
-        model, texts = LanguageModel.fit(texts.withColumn("lang", own)), texts.withColumn("judge", other)
-    else:
-        texts = texts.withColumn("judge", F.col("lang"))
-    measured = _measure(texts, model, max_broadcast_entries).withColumn(
+        own_half, other_half = (F.expr(f"concat('/', pmod(hash(text) + {shift}L, 2))") for shift in (0, 1))
+        model = _fit(texts, own_half, ORDER, rules, always_pool=False)
+    standard = F.when(F.col("lang").isin(list(model.languages)), F.col("lang")).otherwise(POOLED)
+    texts = texts.withColumn("judge", F.concat(standard, other_half))
+    measured = _measure(texts, model, max_broadcast_bytes // ENTRY_BYTES).withColumn(
         "reason",
         F.when(F.col("n_words") < rules.min_words, "too_short").when(
             100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"), "repetitive"
         ),
     )
-    values = measured.where("reason IS NULL").selectExpr(
-        "lang", "stack(2, true, log_perplexity, false, CAST(n_words AS DOUBLE)) AS (is_score, value)"
+    values = measured.where("reason IS NULL").select(
+        F.explode(F.array_distinct(F.array(standard, F.lit(POOLED)))).alias("standard"),
+        F.expr("stack(2, true, log_perplexity, false, CAST(n_words AS DOUBLE)) AS (is_score, value)"),
     )
     bands = (
-        exact_quantiles(values, ["lang", "is_score"], {"low": 0.25, "median": 0.5, "high": 0.75})
-        .groupBy("lang")
+        exact_quantiles(values, ["standard", "is_score"], {"low": 0.25, "median": 0.5, "high": 0.75})
+        .groupBy("standard")
         .agg(
             F.expr("max(IF(is_score, median, NULL)) AS center"),
             F.expr(f"max(IF(is_score, (high - low) / {NORMAL_QUARTILE_RANGE}, NULL)) AS deviation"),
@@ -102,7 +111,8 @@ def filter_by_perplexity(
     outside = """CASE WHEN perplexity < min_perplexity THEN 'low_perplexity'
                       WHEN perplexity > max_perplexity THEN 'high_perplexity' END"""
     return (
-        measured.join(broadcast_if_small(bands), "lang", "left")
+        measured.withColumn("standard", standard)
+        .join(broadcast_if_small(bands), "standard", "left")
         .selectExpr(
             f"id AS {quoted(id_col)}",
             "lang",
@@ -119,54 +129,93 @@ def filter_by_perplexity(
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = ORDER, text_col: str = "text", lang_col: str = "lang"
+    docs: DataFrame,
+    order: int = ORDER,
+    text_col: str = "text",
+    lang_col: str = "lang",
+    rules: QualityRules = QualityRules(),
 ) -> LanguageModel:
     """A model of all of ``docs``, to judge other documents with."""
-    return LanguageModel.fit(labelled_texts(docs, text_col, lang_col), order)
+    return _fit(labelled_texts(docs, text_col, lang_col), F.lit(""), order, rules, always_pool=True)
 
 
 def labelled_texts(docs: DataFrame, text_col: str, lang_col: str, *others) -> DataFrame:
-    lang = F.coalesce(text_of(lang_col, keep_null=True), F.lit("und"))
+    lang = F.coalesce(F.nullif(language_tag(text_of(lang_col)), F.lit("")), F.lit(UNDETERMINED))
     return docs.select(*others, lang.alias("lang"), text_of(text_col).alias("text"))
 
 
 def word_statistics(texts: pa.Array) -> list[np.ndarray]:
     """Words, their code points, symbols, repeated lines with a word, words in repeated windows, content words."""
     content = Ragged.of_bytes(texts)
-    in_word = ~is_space(content.values)
-    words, groups = split_words(content, in_word)
-    spellings, numbers = distinct_rows(words)
-    numbered = Ragged(numbers, groups)
-    is_lexical = pc.match_substring_regex(spellings.view(pa.string()), r"[\pL\pN]").to_numpy(zero_copy_only=False)
-    is_symbol = np.logical_or.reduce([content.values == symbol for symbol in SYMBOLS])
+    numbered, is_lexical = _number_words(content)
     lines = ([line for line in text.split(b"\n") if line.strip()] for text in content.as_binary().to_pylist())
     return [
-        np.diff(groups),
-        row_sums(in_word & (content.values & 0xC0 != 0x80), content.offsets),
-        row_sums(is_symbol, content.offsets),
+        numbered.lengths,
+        _count(~is_space(content.values) & (content.values & 0xC0 != 0x80), content.offsets),
+        _count(np.isin(np.arange(256), list(SYMBOLS))[content.values], content.offsets),
         np.array([len(written) - len(set(written)) for written in lines], np.int64),
-        row_sums(_in_repeated_window(numbered), groups),
-        row_sums(is_lexical[numbers] & ~_is_stutter(numbered), groups),
+        _count(_in_repeated_window(numbered), numbered.offsets),
+        _count(is_lexical[numbered.values] & ~_is_stutter(numbered), numbered.offsets),
     ]
 
 
+def _fit(texts: DataFrame, part: Column, order: int, rules: QualityRules, always_pool: bool) -> LanguageModel:
+    """For each ``part`` of the texts a model of every common language, and one of all if anything needs it."""
+    sizes = dict(texts.groupBy("lang").count().collect())
+    common = [lang for lang in sorted(sizes) if sizes[lang] >= rules.min_documents and lang != UNDETERMINED]
+    counts = materialize(count_ngrams(texts.withColumn("lang", F.concat("lang", part)), order))
+    if always_pool or len(common) < len(sizes):
+        renamed = counts.withColumn("lang", F.regexp_replace("lang", "^[a-z]+", POOLED))
+        pooled = renamed.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+        counts = materialize(counts.where(F.substring_index("lang", "/", 1).isin(common)).unionByName(pooled))
+    return LanguageModel.from_counts(counts, order, common)
+
+
+def _number_words(content: Ragged) -> tuple[Ragged, np.ndarray]:
+    """The number of each word among the distinct ones, and which of those have a letter or digit."""
+    words, groups = spaced_words(content)
+    spellings, numbers = distinct_rows(words)
+    is_lexical = pc.match_substring_regex(spellings.view(pa.string()), r"[\pL\pN]")
+    return Ragged(numbers, groups), is_lexical.to_numpy(zero_copy_only=False)
+
+
+def _count(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The set flags of each row. A very long text stands alone in its batch, and is counted without a wider copy."""
+    return np.array([np.count_nonzero(flags)]) if len(offsets) == 2 else row_sums(flags, offsets)
+
+
 def _is_stutter(words: Ragged) -> np.ndarray:
     """Whether each word, given by its number, equals the two before it in its text."""
-    starts = run_starts(words.values, words.owners())
-    return ranges(np.zeros_like(starts), np.diff(starts, append=len(words.values))) >= 2
+    again = np.zeros(len(words.values) + 1, bool)
+    again[1:-1] = words.values[1:] == words.values[:-1]
+    again[words.offsets] = False
+    return (again & np.roll(again, 1))[:-1]
 
 
 def _in_repeated_window(words: Ragged) -> np.ndarray:
-    """Whether each word, given by its number, lies in a window that its text has twice or more."""
-    starts = ranges(words.offsets[:-1], np.maximum(0, words.lengths - REPEAT_WINDOW + 1))
-    covered = np.zeros(len(words.values), bool)
-    if len(starts):
-        windows = np.column_stack([words.owners()[starts], sliding_window_view(words.values, REPEAT_WINDOW)[starts]])
-        _, numbers = distinct_rows(Ragged(windows.ravel(), np.arange(len(starts) + 1) * windows.shape[1]))
-        covered[starts[np.bincount(numbers)[numbers] > 1, None] + np.arange(REPEAT_WINDOW)] = True
+    """Whether each word, given by its number, lies in a window that its text has twice or more.
+
+    Stretches get equal ranks if both their halves have. One that runs into the next text is the only one to do so.
+    """
+    ranks, width = _rank_pairs(words.owners(), words.values), 1
+    while step := min(width, REPEAT_WINDOW - width):
+        ranks, width = _rank_pairs(ranks[:-step], ranks[step:]), width + step
+    repeated, covered = (np.bincount(ranks) > 1)[ranks], np.zeros(len(words.values), bool)
+    for place in range(REPEAT_WINDOW):
+        covered[place : place + len(repeated)] |= repeated
     return covered
 
 
+def _rank_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Numbers that are equal exactly where both columns are."""
+    pairs = first.astype(np.int64) << 32
+    pairs |= second
+    order, ranks = pairs.argsort(), np.zeros(len(pairs), np.int32)
+    pairs.sort()
+    ranks[order[1:]] = np.cumsum(pairs[1:] != pairs[:-1], dtype=np.int32)
+    return ranks
+
+
 def _measure(texts: DataFrame, model: LanguageModel, max_broadcast_entries: int) -> DataFrame:
     """Each row's ``id``, ``lang``, word statistics and ``log_perplexity``, without a shuffle of the texts.
 
@@ -177,10 +226,15 @@ def _measure(texts: DataFrame, model: LanguageModel, max_broadcast_entries: int)
     arrays, order = texts.sparkSession.sparkContext.broadcast(head), model.order
 
     def measure(batch: pa.Array, judges: pa.Array) -> list:
-        surprisals, rare = arrays.value.known_surprisals(ngrams(batch, order), judges, order)
-        if is_whole:
-            surprisals += arrays.value.surprisals(rare, judges, order)
-        left_over = [b""] * len(batch) if is_whole else rare.as_binary()
+        surprisals, left_over = np.zeros(len(batch)), [pa.repeat(b"", len(batch))]
+        for window in ngrams(batch, order):
+            known, rare = arrays.value.known_surprisals(window, judges, order)
+            surprisals += known
+            if is_whole:
+                surprisals += arrays.value.surprisals(rare, judges, order)
+            else:
+                left_over.append(rare.as_binary())
+        left_over = pc.binary_join_element_wise(*left_over, b"")
         return [*word_statistics(batch), pc.binary_length(batch), surprisals, left_over]
 
     results = ", ".join([*(f"{name} long" for name in _STATISTICS), "n_bytes long, surprisal double, rare binary"])

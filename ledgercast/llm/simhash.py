@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from ledgercast.functions.keys import quoted
 from ledgercast.llm.arrays import Ragged, offsets_of, ranges, row_sums
 from ledgercast.llm.tasks import bounded_batches, map_batches, map_texts, text_of
-from ledgercast.llm.words import is_space, lower_ascii, split_words
+from ledgercast.llm.words import lower_ascii, spaced_words
 from ledgercast.operators.graph import connected_components
 from ledgercast.operators.joins import broadcast_if_small, hot_keys_from_counts, lookup
 from ledgercast.operators.relational import union_all
@@ -35,6 +35,8 @@ BUCKET_SIZE = 4_096
 MAX_FREE_BITS = 16
 # About how many links a task gathers, to drop the repeated ones, before it hands them to Spark.
 LINKS_AT_ONCE = 500_000
+# How many shingles a task hashes at once, however long a text is.
+SHINGLES_AT_ONCE = 250_000
 
 
 def near_duplicates(
@@ -172,18 +174,18 @@ def _spanning_links(members: np.ndarray, max_distance: int) -> Iterator[tuple[in
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    lowered = lower_ascii(Ragged.of_bytes(texts))
-    words, groups = split_words(lowered, ~is_space(lowered.values))
+    words, groups = spaced_words(lower_ascii(Ragged.of_bytes(texts)))
     n_words = np.diff(groups)
     widths = np.minimum(n_words, shingle_words)
     n_shingles = np.where(n_words > 0, n_words - widths + 1, 0)
-    first = ranges(groups[:-1], n_shingles)
-    starts, ends = words.offsets[first], words.offsets[first + np.repeat(widths, n_shingles)] - 1
-    content = words.values.tobytes()
-    hashes = np.array(
-        [xxh64_intdigest(content[start:end], HASH_SEED) for start, end in zip(starts.tolist(), ends.tolist())], "<u8"
-    )
-    majority = 2 * _bit_counts(hashes, offsets_of(n_shingles)) > n_shingles[:, None]
+    shingles, votes, content = offsets_of(n_shingles), np.zeros((len(texts), 64), np.int64), words.values.tobytes()
+    for done in range(0, shingles[-1], SHINGLES_AT_ONCE):
+        due = np.clip(shingles, done, done + SHINGLES_AT_ONCE)
+        first = ranges((groups + due - shingles)[:-1], np.diff(due))
+        starts, ends = words.offsets[first], words.offsets[first + np.repeat(widths, np.diff(due))] - 1
+        hashes = [xxh64_intdigest(content[start:end], HASH_SEED) for start, end in zip(starts.tolist(), ends.tolist())]
+        votes += _bit_counts(np.array(hashes, "<u8"), due - done)
+    majority = 2 * votes > n_shingles[:, None]
     return [np.packbits(majority, bitorder="little").view("<i8")]
 
 

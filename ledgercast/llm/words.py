@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -73,6 +73,20 @@ def in_windows(texts: Ragged, cut: Callable[[Ragged], Words]) -> Iterator[Words]
     yield cut(texts.window(start, len(texts.values)))
 
 
+def spaced_words(texts: Ragged) -> Words:
+    """``split_words`` at white space, with working arrays that do not grow with the texts."""
+    if len(texts.values) <= WINDOW_BYTES:
+        return split_words(texts, ~is_space(texts.values))
+    values, lengths, groups = [], [], 0
+    for window in in_windows(texts, lambda part: cut_before(part, is_space(part.values), ~is_space(part.values))):
+        stretch = window.spelled.joined(window.groups)
+        words = split_words(stretch, ~is_space(stretch.values))
+        values.append(words.spelled.values)
+        lengths.append(words.spelled.lengths.astype(np.int32))
+        groups += words.groups
+    return Words(Ragged.of_lengths(np.concatenate(values), np.concatenate(lengths)), groups)
+
+
 class WordCache:
     """Tokenizes each distinct word once, and remembers the results until it holds ``capacity`` words."""
 

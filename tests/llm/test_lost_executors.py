@@ -13,10 +13,14 @@ from ledgercast.llm.decontamination import find_contamination
 from ledgercast.llm.language import identify_languages
 from ledgercast.llm.language_profiles import LanguageProfiles
 from ledgercast.llm.licenses import scan_licenses
+from ledgercast.llm.packing import pack_pieces
+from ledgercast.llm.prefix_trie import build_prefix_trie, with_end_digests
+from ledgercast.llm.quality import filter_by_perplexity
 from ledgercast.llm.queries import BYTE_TOKENIZER
 from ledgercast.llm.simhash import near_duplicates
 from ledgercast.llm.tasks import tokenizer_file
 from ledgercast.llm.token_files import read_token_files, write_token_files
+from ledgercast.llm.vector_codes import CodeSettings, compress_vectors, with_label_errors
 from ledgercast.runtime.scratch import shared_folder
 from tests.llm.corpus import documents, prose
 from tests.support import lose_every_other_map_output, options
@@ -42,7 +46,24 @@ def token_files(docs):
     return read_token_files(docs.sparkSession, path)
 
 
-@pytest.mark.parametrize("operator", [chat, contamination, languages, token_files, scan_licenses, near_duplicates])
+def trie(docs):
+    turns = docs.selectExpr("doc_id % 14 AS conv_id", "doc_id AS turn", "'user' AS role", "left(text, 99) AS text")
+    return with_end_digests(build_prefix_trie(turns))
+
+
+def codes(docs):
+    vectors = docs.selectExpr("doc_id AS vec_id", "array(sin(doc_id), cos(doc_id)) AS embedding", "source AS label")
+    return with_label_errors(compress_vectors(vectors, CodeSettings(parts=2, rounds=1), keep=["label"]).codes)
+
+
+def packing(docs):
+    return pack_pieces(docs.selectExpr("doc_id", "length(text) % 9 + 1 AS length"), capacity=16)
+
+
+OPERATORS = [chat, contamination, languages, token_files, scan_licenses, near_duplicates, filter_by_perplexity]
+
+
+@pytest.mark.parametrize("operator", [*OPERATORS, trie, codes, packing])
 def test_recomputed_tasks_give_the_same_rows(spark, monkeypatch, operator):
     write, lost = DataFrameWriter.parquet, []
 

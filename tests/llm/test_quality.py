@@ -73,12 +73,12 @@ def test_word_statistics_equal_plain_counting():
     assert list(zip(*quality.word_statistics(pa.array(texts)))) == list(map(plain.word_statistics, texts))
 
 
-@pytest.mark.parametrize("lang", ["en", "de", "und", "never seen"])
+@pytest.mark.parametrize("lang", ["en", "de", quality.POOLED, "never seen"])
 def test_the_stored_model_is_the_textbook_one_also_for_unseen_text(model, lang):
-    textbook = TextbookModel([text or "" for _, text, own in CORPUS if (own or "und") == lang], model.order)
+    textbook = TextbookModel([text or "" for _, text, own in CORPUS if lang in (own, quality.POOLED)], model.order)
     assert sum(textbook.probability(b"the " + bytes([byte])) for byte in range(256)) == pytest.approx(1)
     texts = ["", "t", prose(4), prose(999), prose(999, lang="fr"), "\x00 42 日本"]
-    grams = ngrams(pa.array(texts), model.order)
+    (grams,) = ngrams(pa.array(texts), model.order)
     found = HashArrays(model.entries.toArrow()).surprisals(grams, pa.array([lang] * len(texts)), model.order)
     expected = [-sum(math.log(textbook.probability(gram)) for gram in textbook.grams(text)) for text in texts]
     assert found == pytest.approx(expected, rel=1e-5)
@@ -105,6 +105,21 @@ def test_keyword_lists_are_rejected_even_where_their_separator_is_common(spark):
     assert rows(rejected, "doc_id", "reason") == Counter((key, "high_perplexity") for key, _, _ in lists)
 
 
+def test_noise_cannot_hide_under_another_spelling_or_a_rare_tag(spark):
+    tags = ["EN", "en-GB", None, "", "xx", "not a tag"]
+    noise = [" ".join("".join(random.Random(n * 7 + m).choices("qxzjkvw#$%", k=7)) for n in range(90)) for m in range(7)]
+    junk = [(800, text, tag) for tag in tags for text in noise[: 7 if tag in (None, "xx") else 1]]
+    clean = [(700, prose(700 + n), tag) for n, tag in enumerate(tags)]
+    found = quality.filter_by_perplexity(documents(spark, CLEAN + clean + junk))
+    assert rows(found.where("NOT kept"), "doc_id", "reason") == Counter({(800, "high_perplexity"): len(junk)})
+
+
+def test_a_value_on_the_edge_of_its_band_is_kept(spark, model):
+    docs = documents(spark, [(key, prose(key), "en") for key in (300, 301, 302)])
+    found = quality.filter_by_perplexity(docs, quality.QualityRules(below=0, above=0), model).orderBy("perplexity")
+    assert [row.reason for row in found.collect()] == ["low_perplexity", None, "high_perplexity"]
+
+
 def test_each_language_has_the_band_of_its_own_quartiles(verdicts):
     for lang in ("en", "de"):
         own = [row for row in verdicts if row.lang == lang and not row.base_failed]
@@ -119,17 +134,17 @@ def test_the_head_of_a_model_is_bounded_and_holds_its_most_frequent_ngrams(model
     head, is_whole = model.head(n_entries // 10)
     assert not is_whole
     assert len(head.keys) - 1 <= n_entries // 10
-    grams = ngrams(pa.array([prose(999, 500)]), model.order)
+    (grams,) = ngrams(pa.array([prose(999, 500)]), model.order)
     _, rare = head.known_surprisals(grams, pa.array(["en"]), model.order)
     assert 0 < len(rare.values) < len(grams.values) / 5
     assert model.head(n_entries)[1]
 
 
-@pytest.mark.parametrize("max_entries", [0, 3_000])
-def test_a_model_too_large_to_broadcast_gives_the_same_verdicts(spark, model, monkeypatch, max_entries):
+@pytest.mark.parametrize("max_bytes", [0, 84_000])
+def test_a_model_too_large_to_broadcast_gives_the_same_verdicts(spark, model, monkeypatch, max_bytes):
     monkeypatch.setattr(quality, "BLOCK_BYTES", 100_000)
     docs = documents(spark, [*CORPUS, (999, prose(999, lang="fr"), "de")])
-    in_blocks = quality.filter_by_perplexity(docs, model=model, max_broadcast_entries=max_entries)
+    in_blocks = quality.filter_by_perplexity(docs, model=model, max_broadcast_bytes=max_bytes)
     assert rows(in_blocks) == rows(quality.filter_by_perplexity(docs, model=model))
 
 
