@@ -24,7 +24,8 @@ from ledgercast.llm.queries import PIECE_MODEL, read_table
 from ledgercast.llm.simhash import near_duplicates
 from ledgercast.llm.tasks import tokenizer_file
 from ledgercast.operators.joins import broadcast_if_small
-from ledgercast.runtime.scratch import materialize
+from ledgercast.runtime.files import ScratchFolder
+from ledgercast.runtime.scratch import materialize, shared_folder, short_lived_scratch
 from ledgercast.runtime.session import start_session
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -92,10 +93,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written as Parquet, and the next one reads that."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each one's result is written as Parquet, and the next one reads that.
+
+    A stage's working tables, and the result before it, are removed as soon as its own result is written.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        folder = ScratchFolder(shared_folder(spark))
+        with short_lived_scratch():
+            result = stage(spark, docs, sf_dir)
+            result.write.mode("append").parquet(folder.path)
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
     return docs
 
 

@@ -14,9 +14,11 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from ledgercast.llm import queries
 from ledgercast.llm.tasks import tokenizer_file
+from ledgercast.runtime.files import ScratchFolder
+from ledgercast.runtime.workers import ship_library
 from tests.llm import plain
 from tests.llm.corpus import DOCUMENTS, documents, odd_rows, prose
-from tests.support import frame, rows
+from tests.support import data_folder, frame, rows
 
 QUESTION = prose(500, 14)
 CLEAN = [(key, prose(key, 150, lang), lang) for key, lang in enumerate(["en", "de", "fr"] * 6, 100)]
@@ -55,8 +57,12 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, source):
     assert sorted(found) == changed + CLEAN
 
 
-def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
+def test_an_empty_corpus_passes_all_stages_and_only_the_last_result_is_kept(spark, tmp_path, monkeypatch):
+    ship_library(spark)
+    made, make = [], ScratchFolder.make_folder
+    monkeypatch.setattr(ScratchFolder, "make_folder", lambda folder: made.append(folder) or make(folder))
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, [])).collect() == []
+    assert len(made) > 5 and sum(folder.exists() for folder in made) == 1
 
 
 @pytest.mark.parametrize(
@@ -92,3 +98,21 @@ def test_the_queries_digest_what_their_operators_find(spark, source):
     first, second = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER)).encode_batch([texts[1], texts[2]])
     checksum = zlib.crc32(np.array([*second.ids, 0], "<u4"))
     assert row_of(queries.token_file_round_trip, 2) == (2, len(first) + 1, len(second) + 1, checksum)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "finding"),
+    [
+        (queries.formatted_chats, "conversations", "size(assistant_spans) > 0"),
+        (queries.perplexity_verdicts, "documents", "kept"),
+        (queries.page_languages, "pages", "accepted"),
+        (queries.license_findings, "documents", "category IS NULL"),
+        (queries.sentence_pieces, "documents", "round_trip"),
+        (queries.token_counts, "documents", "n_tokens > 0"),
+    ],
+)
+def test_a_query_answers_for_every_id_of_its_table(spark, query, table, finding):
+    result = query(spark, data_folder("sf0.001"))
+    found = result.selectExpr(result.columns[0], finding).collect()
+    ids = rows(queries.read_table(spark, data_folder("sf0.001"), table), result.columns[0])
+    assert sorted(row[:1] for row in found) == sorted(ids) and sum(row[1] for row in found) > len(found) / 2
