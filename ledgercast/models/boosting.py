@@ -142,8 +142,9 @@ class _Fit:
         self._tree = Tree(self._open)
 
     def _is_judged(self) -> bool:
-        """The pass that begins a tree also measures the trees before it."""
-        return bool(self.size.validation_percent and self.trees) and len(self._tree.nodes) == 1
+        """The pass that begins a tree also measures those before it, once their rates add up to one whole step."""
+        under_way = len(self.trees) * self.size.learning_rate >= 1
+        return self.size.validation_percent > 0 and under_way and len(self._tree.nodes) == 1
 
     def _with_real_thresholds(self, tree: Tree) -> Tree:
         nodes, splits = tree.nodes.copy(), tree.splits

@@ -34,6 +34,7 @@ class ModelSize:
         bins: The most ranges into which a feature's values are cut.
         validation_percent: The share of the training rows that only watch the fit. With 0, all trees are grown.
         patience: After this many trees in a row that do not help the watching rows, the fit ends without them.
+            The first ``1 / learning_rate`` trees are always kept.
     """
 
     trees: int
