@@ -32,9 +32,12 @@ from ledgercast.llm.tasks import map_batches, text_of
 from ledgercast.operators.joins import broadcast_if_small, lookup
 from ledgercast.operators.relational import duplicate_keys, union_all
 from ledgercast.runtime.scratch import materialize
+from ledgercast.runtime.session import shuffle_partitions
 
 ROOT = bytes([0xFF] * 8 + [0] * 16)
 ROWS_PER_BATCH = 10_000
+# A shard also has no more than this part of a task's even share of the conversations, unless that is very few.
+SHARDS_PER_TASK, MIN_CROWD = 4, 16
 
 # A node waits in the queue under its first field.
 _Node = namedtuple(
@@ -47,7 +50,7 @@ _OWN_SAVING = "(n_convs - 1) * n_tokens"
 class ShardLimits:
     """A shard has the nodes of ``conversations`` at most, over ``levels`` at most. No result depends on these.
 
-    The sweep across shard roots has one record per ``conversations`` or ``levels`` turns at most.
+    The sweep across shard roots has one record for each shard that ends at such a limit.
     """
 
     conversations: int = 16_384
@@ -99,7 +102,9 @@ def build_prefix_trie(
         .withColumns({"node": F.lit(ROOT), "shard": F.lit(ROOT)})
     )
     members = paths.groupBy("node", "depth").agg(F.expr("min(conv_id) AS conv_id"), F.expr("count(*) AS n_convs"))
-    last_of_shard = members.where(f"n_convs > {limits.conversations:d} OR depth % {limits.levels:d} = 0")
+    fair_share = ends.count() // (SHARDS_PER_TASK * shuffle_partitions(turns.sparkSession))
+    crowded = min(limits.conversations, max(fair_share, MIN_CROWD))
+    last_of_shard = members.where(f"n_convs > {crowded:d} OR depth % {limits.levels:d} = 0")
     cuts = materialize(union_all([last_of_shard, root]).select("node", "conv_id"))
     nodes = union_all([_sharded_nodes(paths, cuts), root])
     nothing_yet = {"n_children": F.expr("0L"), "n_leaves": F.expr("0L"), "saved_tokens": F.expr(_OWN_SAVING)}

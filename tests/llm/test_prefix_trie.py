@@ -64,9 +64,9 @@ def test_a_hand_worked_trie(spark):
 def test_any_shards_give_the_trie_of_plain_recursion(spark, like_a_cluster, monkeypatch, limits):
     sweep, largest = prefix_trie._sweep, []
 
-    def measured(nodes, *arguments):
+    def measured(nodes, *arguments, **named):
         largest.append(nodes.groupBy("shard").count().agg(F.max("count")))
-        return sweep(nodes, *arguments)
+        return sweep(nodes, *arguments, **named)
 
     monkeypatch.setattr(prefix_trie, "_sweep", measured)
     trie = build_prefix_trie(turns_of(spark, bushy_turns()), limits=limits)
