@@ -107,7 +107,8 @@ def test_keyword_lists_are_rejected_even_where_their_separator_is_common(spark):
 
 def test_noise_cannot_hide_under_another_spelling_or_a_rare_tag(spark):
     tags = ["EN", "en-GB", None, "", "xx", "not a tag"]
-    noise = [" ".join("".join(random.Random(n * 7 + m).choices("qxzjkvw#$%", k=7)) for n in range(90)) for m in range(7)]
+    chance = random.Random(4)
+    noise = [" ".join("".join(chance.choices("qxzjkvw#$%", k=7)) for _ in range(90)) for _ in range(7)]
     junk = [(800, text, tag) for tag in tags for text in noise[: 7 if tag in (None, "xx") else 1]]
     clean = [(700, prose(700 + n), tag) for n, tag in enumerate(tags)]
     found = quality.filter_by_perplexity(documents(spark, CLEAN + clean + junk))
