@@ -62,7 +62,8 @@ class StoredModels(Versioned):
             nodes = pa.concat_tables(tables)
             writer = self.spark.createDataFrame(nodes.combine_chunks()).write.partitionBy(*group.by)
             writes.append(partial(writer.parquet, (self.location / folder / "nodes").path))
-            properties["node_table"] = {"path": f"{folder}/nodes", "schema": from_arrow_schema(nodes.schema).jsonValue()}
+            schema = from_arrow_schema(nodes.schema)
+            properties["node_table"] = {"path": f"{folder}/nodes", "schema": schema.jsonValue()}
         concurrently(self.spark, writes)
         self.publish({"by": group.by, "features": group.features, "models": entries, **properties})
 

@@ -19,6 +19,7 @@ from ledgercast.functions.amounts import cents_as_money, from_cents, net_amount
 from ledgercast.functions.horizons import at_horizon, horizon_array, per_horizon
 from ledgercast.functions.keys import sortable
 from ledgercast.operators.bloom import probably_among
+from ledgercast.operators.joins import is_small
 from ledgercast.operators.relational import union_all
 from ledgercast.runtime.scratch import materialize
 
@@ -94,15 +95,24 @@ def cumulative_risks(numbered: DataFrame, horizons: int, by: Sequence[str] = (),
     )
 
 
+def narrow_to_accounts(accounts: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accounts, and the lines without nearly all those of other accounts, which a Bloom filter drops on reading.
+
+    Ledgers of a few megabytes stay whole: waiting for the accounts would take longer than shuffling them.
+    """
+    if is_small(lines):
+        return accounts, lines
+    accounts = materialize(accounts)
+    return accounts, probably_among(lines, accounts, "account_id")
+
+
 def account_risk(accounts: DataFrame, lines: DataFrame, horizons: int) -> DataFrame:
     """The account risk of ``accounts``, which is unique by ``account_id`` and keeps its other columns.
 
-    A Bloom filter drops nearly all lines of other accounts as they are read. The exact join then meets one row per
-    account on either side, and is free to spill.
+    The exact join comes last, where it meets one row per account on either side, and is free to spill.
     """
-    accounts = materialize(accounts)
-    bills = sum_bills(probably_among(lines, accounts, "account_id"))
-    risks = with_risks(accounts, cumulative_risks(label_bills(bills, horizons), horizons))
+    accounts, lines = narrow_to_accounts(accounts, lines)
+    risks = with_risks(accounts, cumulative_risks(label_bills(sum_bills(lines), horizons), horizons))
     return risks.withColumn("risks", F.coalesce("risks", horizon_array("CAST(NULL AS BIGINT)", horizons)))
 
 
@@ -152,8 +162,7 @@ def risks_as_of(accounts: DataFrame, lines: DataFrame, days: Sequence[date], hor
     literals = [f"DATE '{day.isoformat()}'" for day in sorted(set(days))]
     days_missed = " + ".join(f"CAST(CAST(loaded_at AS DATE) > {day} AS INT)" for day in literals)
     snapshots = f"slice(array({', '.join(literals)}, NULL), days_missed + 1, {len(literals) + 1})"
-    accounts = materialize(accounts)
-    lines = probably_among(lines, accounts, "account_id")
+    accounts, lines = narrow_to_accounts(accounts, lines)
     known = (
         sum_bills(lines.withColumn("days_missed", F.expr(days_missed)), ["days_missed"])
         .repartition("account_id")

@@ -23,7 +23,7 @@ from ledgercast.functions.horizons import (
     widen,
 )
 from ledgercast.functions.keys import RESULT_KEY, fold_key, key_defect, result_key
-from ledgercast.operators.joins import HotKeys, lookup
+from ledgercast.operators.joins import HotKeys, is_small, lookup
 from ledgercast.operators.relational import duplicate_keys, exclude_keys, keep_unambiguous, restrict_to_keys
 from ledgercast.runtime.scratch import materialize
 from ledgercast.settings import DateWindow
@@ -100,7 +100,7 @@ def with_statuses(uploads: DataFrame, stored: DataFrame | None) -> DataFrame:
              WHEN struct(classes, amounts) = _held THEN '{REPEAT}'
              ELSE '{CONFLICT}' END AS status
     """
-    paired = lookup(uploads, holders, key, spread_by="upload_id")
+    paired = lookup(uploads, holders, key, spread_by="upload_id", hot={} if is_small(uploads) else None)
     return paired.selectExpr(*uploads.columns, status, "valid AND NOT _is_free AS was_stored")
 
 

@@ -95,6 +95,12 @@ def broadcast_if_small(statistics: DataFrame) -> DataFrame:
     return F.broadcast(statistics.sparkSession.createDataFrame(head, statistics.schema))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows, going by its estimate. No extra job to avoid reading them pays off."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _split_into_pieces(counts: Mapping[int, int], task: float) -> HotKeys:
     return {
         key_hash: math.ceil(count / (PIECE_SHARE_OF_A_TASK * task))

@@ -27,6 +27,7 @@ from ledgercast.settings import DEFAULTS, Settings
 from ledgercast.sources.inputs import Source, read_source, source_name
 from ledgercast.sources.outputs import Outputs
 from ledgercast.sources.schemas import ORDER_TABLES
+from ledgercast.sources.sorted_tables import SortedTable
 from ledgercast.sources.tables import Table
 from ledgercast.sources.versions import pin
 
@@ -85,9 +86,13 @@ class Portfolio:
         times = [rows.select("loaded_at") for rows in tables if "loaded_at" in map(str.lower, rows.columns)]
         return union_all(times).selectExpr("CAST(max(loaded_at) AS STRING)").first()[0] if times else None
 
-    def maintained_table(self, name: str, key: Sequence[str], *deciding: str) -> Table:
-        """A table that later runs update. They must have the same source, id rule and ``deciding`` settings."""
-        table, settings = self.outputs.table(name, key), self.settings.to_dict()
+    def maintained_table(self, name: str, key: Sequence[str], *deciding: str, searched: bool = False) -> Table:
+        """A table that later runs update. They must have the same source, id rule and ``deciding`` settings.
+
+        One that is ``searched`` for each batch's keys is kept sorted.
+        """
+        table = SortedTable(self.outputs.folder / name, key, unique=True) if searched else self.outputs.table(name, key)
+        settings = self.settings.to_dict()
         chosen = {setting: settings[setting] for setting in ("ignore_id_case", *deciding)}
         pin(table.location, source=source_name(self.source), **chosen)
         return table

@@ -25,6 +25,7 @@ from ledgercast.plans.portfolio import CATEGORY_SETTINGS, RISK_SETTINGS, Portfol
 from ledgercast.runtime.scratch import materialize
 from ledgercast.settings import DEFAULTS, Settings
 from ledgercast.sources.inputs import Source
+from ledgercast.sources.sorted_tables import SortedTable, stored_rows
 from ledgercast.sources.tables import DELETED, Table
 from ledgercast.sources.updates import merge_bills, merge_category_totals
 from ledgercast.sources.versions import StaleOutputError, pin
@@ -39,7 +40,7 @@ def refresh_account_risk(
     """Merge newly loaded ledger lines into the stored account risk, and show which labels moved."""
     portfolio = Portfolio(spark, source, settings)
     portfolio.share_order_accounts()
-    table = portfolio.maintained_table("account_risk", ["account_id"], *RISK_SETTINGS)
+    table = portfolio.maintained_table("account_risk", ["account_id"], *RISK_SETTINGS, searched=True)
     if not table.exists():
         update_account_risk(table, portfolio.accounts, portfolio.loaded_before(first_load_end).lines, settings.horizons)
     before = table.read().selectExpr("account_id", "risks AS old_risks")
@@ -82,7 +83,7 @@ def update_account_risk(table: Table, accounts: DataFrame, lines: DataFrame, hor
     Histories are kept for all billed accounts, so one that is resolved later needs no old lines either.
     """
     pin(table.location, horizons=horizons)
-    histories = Table(table.location / "histories", key=["account_id"])
+    histories = SortedTable(table.location / "histories", ["account_id"], unique=True)
     loads = _split_loads(histories, lines)
     if not histories.exists() or not loads.new.isEmpty():
         merge_bills(histories, sum_bills(loads.new), horizons, **loads.covered)
@@ -99,9 +100,8 @@ def update_account_risk(table: Table, accounts: DataFrame, lines: DataFrame, hor
         if state["accounts"] != before["accounts"]:
             touched.append(keep_unambiguous(accounts.union(table.read().select("account_id")), "account_id"))
         due = materialize(union_all(touched).distinct())
-        accounts, billed, stored = (
-            rows.join(due, "account_id", "left_semi") for rows in (accounts, billed, table.read())
-        )
+        accounts = accounts.join(due, "account_id", "left_semi")
+        billed, stored = stored_rows(histories, due), stored_rows(table, due)
         current = with_risks(accounts, billed.drop("label_bills"))
         stored = stored.selectExpr("account_id", "struct(ledger, bill_count, risks) AS stored")
         differing = current.join(stored, "account_id", "full").where("NOT stored <=> struct(ledger, bill_count, risks)")

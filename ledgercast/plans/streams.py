@@ -46,7 +46,7 @@ def stream_account_risk(
     """Keep every resolved account's labels current, renumbering its bills when an earlier one comes late."""
     portfolio = Portfolio(spark, source, settings)
     portfolio.check_sources()
-    table = portfolio.maintained_table("live_account_risk", ["account_id"], *RISK_SETTINGS, "label_window")
+    table = portfolio.maintained_table("live_account_risk", ["account_id"], *RISK_SETTINGS, "label_window", searched=True)
     _pin_sizes(portfolio, table, ORDER_TABLES)
     risks = _backfill_ledgers(
         portfolio, table, batches, lambda lines: jobs.maintain_account_risk(table, lines, portfolio.accounts, settings)

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgercast.operators.joins import is_small
 from ledgercast.operators.ordered import running_totals
 from ledgercast.runtime.files import Location
+from ledgercast.runtime.scratch import materialize, short_lived_scratch
 from ledgercast.sources.tables import Table
 
 # A write is cut into about this many files, within these limits on a file's rows.
@@ -19,6 +21,7 @@ FILES_PER_WRITE, MIN_FILE_ROWS, MAX_FILE_ROWS = 128, 5_000, 1_000_000
 # Up to this many keys are handed to the Parquet reader as a filter. More are joined.
 MAX_PUSHED_KEYS = 2_000
 
+_PARTS = ("rows", "changes")
 _RANGES = "file string, first_key string, last_key string, row_count bigint, bytes bigint"
 # A file's path within its table.
 FILE = "substring_index(_metadata.file_path, '/', -2) AS file"
@@ -46,18 +49,22 @@ class SortedTable(Table):
 
     Beside its files lies a small Parquet table with the first and the last key of each. With ``max_files``, a write
     has no more files than that, and the rows of a key share one. Otherwise the files follow the number of rows, and
-    a frequent key is spread over several. Rows are read more than once, so they should be cheap to compute.
+    a frequent key is spread over several. A table that is ``unique`` by its order can also be merged into.
     """
 
-    def __init__(self, location: Location, order: Sequence[str], max_files: int | None = None) -> None:
+    def __init__(
+        self, location: Location, order: Sequence[str], max_files: int | None = None, unique: bool = False
+    ) -> None:
         if max_files is not None and max_files < 1:
             raise ValueError("At least one file is needed")
-        super().__init__(location)
+        super().__init__(location, order if unique else ())
         self.order, self.max_files = list(order), max_files
 
     def ranges(self, version: int | None = None) -> DataFrame:
         """Each non-empty ``file`` with its ``first_key``, ``last_key``, ``row_count`` and ``bytes``."""
-        return self._scan([f"{folder}-ranges" for folder in self.record(version)["rows"]], StructType.fromDDL(_RANGES))
+        record = self.record(version)
+        folders = [f"{folder}-ranges" for part in _PARTS for folder in record[part]]
+        return self._scan(folders, StructType.fromDDL(_RANGES))
 
     def search(self, keys: DataFrame) -> tuple[DataFrame, Reading]:
         """The rows whose key occurs in the one column of ``keys``, and what it takes to read them."""
@@ -75,7 +82,8 @@ class SortedTable(Table):
     def _read_matches(
         self, version: int, ranges: DataFrame, restrict: Callable[[DataFrame], DataFrame]
     ) -> tuple[DataFrame, Reading]:
-        schema = StructType.fromJson(self.record(version)["schema"])
+        record = self.record(version)
+        schema = StructType.fromJson(record["schema"])
         totals = ("count(*)", "coalesce(sum(row_count), 0)", "coalesce(sum(bytes), 0)")
         *stored, probed = ranges.selectExpr(*totals, "collect_list(struct(*)) FILTER (WHERE in_range)").first()
         found = set()
@@ -84,11 +92,18 @@ class SortedTable(Table):
             found = {row.file for row in restrict(candidates).select("file").distinct().collect()}
         read = [row for row in probed if row.file in found]
         sizes = [size for files in (probed, read) for size in (len(files), sum(row.row_count for row in files))]
-        rows = restrict(self._scan([row.file for row in read], schema)).select(schema.names)
+        part_of = {folder: part for part in _PARTS for folder in record[part]}
+        files = {part: [row.file for row in read if part_of[row.file.split("/")[0]] == part] for part in _PARTS}
+        rows = restrict(self._rows_of(record | files)).select(schema.names)
         return rows, Reading(*stored, *sizes, sum(row.bytes for row in read))
 
-    def _write(self, rows: DataFrame) -> str:
-        folder, column, count = self.location.new_child("rows"), self.order[0], max(rows.count(), 1)
+    def _write_files(self, rows: DataFrame, folder: Location) -> None:
+        # Counting the rows and sampling their range bounds would each compute them again.
+        with short_lived_scratch():
+            self._write_sorted(rows if is_small(rows) else materialize(rows), folder)
+
+    def _write_sorted(self, rows: DataFrame, folder: Location) -> None:
+        column, count = self.order[0], max(rows.count(), 1)
         if self.max_files:
             files, spread = self.max_files, [column]
         else:
@@ -106,7 +121,14 @@ class SortedTable(Table):
         written = self._scan([folder.name], rows.schema).selectExpr(column, FILE, "_metadata.file_size AS bytes")
         measures = [f"min({column}) AS first_key", f"max({column}) AS last_key", "count(*) AS row_count"]
         written.groupBy("file", "bytes").agg(*map(F.expr, measures)).write.parquet(f"{folder.path}-ranges")
-        return folder.name
+
+
+def stored_rows(table: Table, keys: DataFrame) -> DataFrame:
+    """The rows of a table that match the one column of ``keys``. Of a large, sorted table only their files are read."""
+    rows = table.read()
+    if isinstance(table, SortedTable) and not is_small(rows):
+        return table.search(keys)[0]
+    return rows.join(keys, keys.columns, "left_semi")
 
 
 def _mark_ranges(ranges: DataFrame, keys: DataFrame) -> DataFrame:

@@ -115,13 +115,16 @@ class Table(Versioned):
 
     def _write(self, rows: DataFrame) -> str:
         folder = self.location.new_child("rows")
-        rows.write.partitionBy(*self.partition_by).parquet(folder.path)
+        self._write_files(rows, folder)
         if self.key:
             repeated = any_row(duplicate_keys(self._scan([folder.name], rows.schema), self.key))
             if repeated:
                 raise DuplicateKeyError(f"{self.location} must be unique by {self.key}, but got {repeated}")
         return folder.name
 
+    def _write_files(self, rows: DataFrame, folder: Location) -> None:
+        rows.write.partitionBy(*self.partition_by).parquet(folder.path)
+
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         paths = [(self.location / folder).path for folder in folders]
         if not paths:

@@ -2,7 +2,8 @@
 
 Each step writes only the keys that the batch touches, and records ``properties`` in the same commit,
 so that the caller can tell afterwards whether a batch is in. A batch is written out before it meets the
-table: Spark then knows its size, and finds the keys of a small one without shuffling the table.
+table: Spark then knows its size, and finds the keys of a small one without shuffling the table. Of a sorted
+table, only the files that hold those keys are read.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from ledgercast.operators.billing import absorb_bills
 from ledgercast.operators.encoding import CATEGORY_KEY, add_totals, with_encodings
 from ledgercast.operators.relational import restrict_to_keys
 from ledgercast.runtime.scratch import materialize
+from ledgercast.sources.sorted_tables import stored_rows
 from ledgercast.sources.tables import Table
 
 
@@ -27,7 +29,7 @@ def merge_bills(
         histories.replace(absorb_bills(bills, None, horizons), **properties)
         return
     bills = materialize(bills)
-    touched = histories.read().join(bills, "account_id", "left_semi")
+    touched = stored_rows(histories, bills.select("account_id"))
     updated = absorb_bills(bills, touched, horizons)
     histories.merge(updated if add_accounts else updated.join(touched, "account_id", "left_semi"), **properties)
 
@@ -48,6 +50,7 @@ def merge_uploads(table: Table, offered: DataFrame, **properties: Any) -> None:
         return
     key = list(RESULT_KEY)
     offered = materialize(offered)
-    stored = table.read().join(offered, key, "left_semi").selectExpr(*key, "struct(uploaded_at, upload_id) AS _held")
+    same_orders = stored_rows(table, offered.select("order_key"))
+    stored = same_orders.join(offered, key, "left_semi").selectExpr(*key, "struct(uploaded_at, upload_id) AS _held")
     winners = offered.join(stored, key, "left").where("_held IS NULL OR struct(uploaded_at, upload_id) > _held")
     table.merge(winners.drop("_held"), **properties)

@@ -8,7 +8,8 @@ import pytest
 
 from ledgercast.operators import bloom
 from ledgercast.operators.billing import account_risk
-from tests.support import plan_of, rows
+from ledgercast.plans import billing
+from tests.support import assert_matches, plan_of, rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -18,7 +19,8 @@ def test_no_wanted_row_is_dropped_whatever_room_the_filter_has(spark, monkeypatc
     monkeypatch.setattr(bloom, "MAX_BLOCKS", max_blocks)
     keys = spark.range(0, 100_000, 20).selectExpr("CAST(id AS INT) AS id")
     kept = bloom.probably_among(spark.range(100_000).selectExpr("nullif(id, 1) AS id"), keys, "id")
-    wanted, others, nulls = kept.selectExpr("count_if(id % 20 = 0)", "count_if(id % 20 > 0)", "count_if(id IS NULL)").first()
+    counts = kept.selectExpr("count_if(id % 20 = 0)", "count_if(id % 20 > 0)", "count_if(id IS NULL)")
+    wanted, others, nulls = counts.first()
     assert (wanted, nulls) == (5_000, 0) and others <= most_others * 95_000
     assert ("Broadcast" in plan_of(kept)) == (most_others < 1)
 
@@ -35,3 +37,12 @@ def test_other_accounts_bills_are_never_shuffled_and_the_exact_join_can_spill(sp
     assert "SortMergeJoin" in stages and "ShuffledHashJoin" not in stages
     monkeypatch.setattr(bloom, "MAX_BLOCKS", 0)
     assert rows(account_risk(accounts, lines, horizons=1)) == found
+
+
+@pytest.mark.parametrize(
+    "name", ["account_risk_by_horizon", "first_bills_of_resolved_accounts", "quarter_end_risk_restatement"]
+)
+def test_filtered_ledgers_give_what_the_sql_definitions_do(spark, messy, messy_sql, name):
+    result = getattr(billing, name)(spark, messy)
+    assert "_word7" in plan_of(result)
+    assert_matches(result.toArrow(), messy_sql.result(name))

@@ -131,5 +131,6 @@ def test_groups_with_one_class_no_rows_or_no_usable_feature_get_constant_models(
     size = replace(SIZE, trees=2, validation_percent=50)
     problems = [Problem(orders, ("horizon",), groups, names, "label", bool(names), size) for names in (["a"], [])]
     for models in boost(problems, seed=1):
-        assert dict(rows(models.predict(orders, "found"), "order_id", "found").keys()) == {1: 1, 2: 1, 3: 0, 4: 0, 5: None}
+        found = rows(models.predict(orders, "found"), "order_id", "found")
+        assert dict(found.keys()) == {1: 1, 2: 1, 3: 0, 4: 0, 5: None}
         assert [len(model.trees) for model in models.models.values()] == [2, 2, 0]

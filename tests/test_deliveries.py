@@ -13,12 +13,13 @@ import pytest
 
 from ledgercast import Settings
 from ledgercast.operators.forecasts import pack_uploads
-from ledgercast.plans import deliveries, forecasting, labelling
+from ledgercast.plans import deliveries, forecasting, labelling, publishing, refresh
 from ledgercast.sources import sorted_tables
 from ledgercast.sources.named_tables import NamedTables
 from ledgercast.sources.outputs import Outputs
 from ledgercast.sources.results import ResultTables
-from ledgercast.sources.sorted_tables import Reading, SortedTable
+from ledgercast.sources.sorted_tables import Reading, SortedTable, stored_rows
+from ledgercast.sources.tables import DELETED
 from ledgercast.sources.versions import StaleOutputError
 from tests.made_up import write_tables
 from tests.support import Definitions, assert_matches, bytes_read, data_folder, frame, rows
@@ -37,7 +38,8 @@ def uploads(spark, numbers: range, order: str = "md5(CAST(id AS STRING))", horiz
 
 def test_weeks_are_logged_once_despite_a_stop_a_rerun_and_a_late_upload(spark, tmp_path, settings, monkeypatch):
     def source(*more) -> str:
-        sent = [(1, "O1", 1), (2, "o1 ", 1), (8, "O1", 0), (8, "O2", 1), (8, "O2", 1), (8, None, 1), (9, "o2", 0), *more]
+        sent = [(1, "O1", 1), (2, "o1 ", 1), (8, "O1", 0), (8, "O2", 1), (8, "O2", 1), (8, None, 1), (9, "o2", 0)]
+        sent += more
         columns = ("upload_id", "uploaded_at", "order_id", "mtt_rk_01_c")
         numbered = ((number, datetime(2023, 1, day, 23), *rest) for number, (day, *rest) in enumerate(sent))
         return write_tables(tmp_path / "source", {"forecast_uploads": [dict(zip(columns, row)) for row in numbered]})
@@ -83,10 +85,27 @@ def test_a_search_finds_exactly_its_keys_in_any_number_of_writes(spark, folder,
     for wanted in (["K000", "K301", "K598", "hot", None, *odd], ["K301", "A"], []):
         found, reading = table.search(frame(spark, "key string", [(key,) for key in wanted * 2]))
         assert rows(found) == Counter(row for row in stored if row[0] in wanted)
-        in_range = [file for file in ranges if any(file.first_key <= key <= file.last_key for key in set(wanted) - {None})]
+        keys = set(wanted) - {None}
+        in_range = [file for file in ranges if any(file.first_key <= key <= file.last_key for key in keys)]
         assert len(found.inputFiles()) == reading.read_files <= reading.probed_files == len(in_range)
 
 
+def test_a_search_sees_merged_changes_and_reads_only_their_files(spark, folder, monkeypatch, like_a_cluster):
+    monkeypatch.setattr(sorted_tables, "MIN_FILE_ROWS", 100)
+    table = SortedTable(folder / "merged", ["key"], unique=True)
+    table.replace(spark.range(1_000, 2_000).selectExpr("CAST(id AS STRING) AS key", "0 AS n"))
+    for changes in ([("1001", 1, False), ("1002", 1, True), ("1900", 1, False)], [("1001", 2, False)]):
+        table.merge(frame(spark, f"key string, n int, {DELETED} boolean", changes))
+    found = stored_rows(table, frame(spark, "key string", [("1001",), ("1002",), ("1003",)]))
+    assert rows(found) == Counter([("1001", 2), ("1003", 0)])
+    assert (len(found.inputFiles()), table.ranges().count()) == (3, 12)
+
+
+@pytest.mark.parametrize("job", [publishing.upsert_latest_forecasts, refresh.refresh_account_risk])
+def test_jobs_that_search_their_stored_table_match_their_definitions(spark, messy, messy_sql, like_a_cluster, job):
+    assert_matches(job(spark, messy).toArrow(), messy_sql.result(job.__name__))
+
+
 def test_sql_sees_every_finished_load_and_nothing_of_a_stopped_one(spark, settings, monkeypatch):
     def counts() -> list[int]:
         return [spark.table(f"{settings.namespace}.forecast_{name}").count() for name in ("amount", "class")]

@@ -335,9 +335,9 @@ def test_a_stored_set_may_mix_trees_and_transformers(portfolio, forecasts, folde
     always_loss = SQLTransformer(statement="SELECT *, 1 AS prediction FROM __THIS__")
     stored.save(replace(model.classifiers, models={**model.classifiers.models, (1,): always_loss}))
     mixed = replace(model, classifiers=StoredModels(folder / "mixed").load())
-    found = pandas(mixed.forecast_packed(portfolio.forecast_orders, portfolio.encoder, ["order_id"])).set_index("order_id")
-    assert set(found.classes.str[0]) == {1}
-    assert found.amounts.str[10].to_dict() == forecasts.query("horizon == 11").set_index("order_id").predicted_amount.to_dict()
+    found = pandas(mixed.forecast_packed(portfolio.forecast_orders, portfolio.encoder, ["order_id"]))
+    both = found.merge(forecasts.query("horizon == 11"), "outer")
+    assert set(both.classes.str[0]) == {1} and (both.amounts.str[10] == both.predicted_amount).all()
 
 
 def test_a_run_needs_only_the_required_columns_in_any_case(spark, messy, tmp_path):
