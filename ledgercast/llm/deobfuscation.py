@@ -44,6 +44,14 @@ AT_WORDS = "at|ät|arobase|arroba"
 DOT_WORDS = "dot|punkt|point|punto"
 # Frequent top-level domains. A bare "at" is an ordinary word unless a domain with one of them follows.
 TOP_LEVEL_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|ch|nl|ca|au|mx|example"
+# Words that come before and after "at" in ordinary prose, where they are no mailbox and no domain.
+PROSE_BEFORE_AT = "me|us|you|him|her|it|them|in|on|up|is|are|here|now|online|more|available|found|hosted|account|server"
+PROSE_AFTER_AT = "a|an|the|this|that|some|any|each|every|which|my|your|his|her|its|our|their"
+# Words that announce an address, and the first labels of the domains of mail services.
+CONTACT_WORDS = "e-?mail|mail|mailto|contact|write to|kontakt|courriel|contacto|correo"
+MAIL_HOSTS = "[a-z]{0,12}mail|outlook|yahoo|icloud|aol|gmx|proton|courriel|correo"
+# How many characters a rule can look back.
+LEFT_CONTEXT = 96
 
 _TWINS = dict(LOOKALIKES.split())
 _DIGIT_TWINS = str.maketrans(dict(DIGIT_LOOKALIKES.split()))
@@ -87,17 +95,19 @@ class Transducer:
     """A context-dependent rewrite rule, applied from left to right. It copies what its pattern does not match.
 
     ``trigger`` is a simpler pattern, without context, that occurs in every text that the rule changes.
+    A match is rewritten only if the text before it ends with the pattern ``after``.
     """
 
     pattern: str
     trigger: str
     output: Callable[[str], str]
+    after: str = ""
 
     def apply(self, text: str) -> tuple[str, Alignment]:
         edits: list[tuple[int, int, int, int]] = []
 
         def rewrite(match: re.Match[str]) -> str:
-            written = self.output(match[0])
+            written = self.output(match[0]) if self._is_in_context(text, match.start()) else match[0]
             if len(written) != len(match[0]):
                 start = match.start() + (edits[-1][1] - edits[-1][3] if edits else 0)
                 edits.append((start, start + len(written), *match.span()))
@@ -105,6 +115,11 @@ class Transducer:
 
         return re.sub(self.pattern, rewrite, text), Alignment(edits)
 
+    def _is_in_context(self, text: str, place: int) -> bool:
+        if not self.after:
+            return True
+        return bool(re.compile(rf"(?i:{self.after})\Z").search(text, max(0, place - LEFT_CONTEXT), place))
+
 
 @cache
 def _plain_character(character: str) -> str:
@@ -125,6 +140,22 @@ def _marked(words: str) -> str:
     return rf" ?[\[({{<] ?(?:{words}) ?[\])}}>] ?|_(?:{words})_| -(?:{words})- "
 
 
+def _lone_at() -> tuple[Transducer, ...]:
+    """Rules for a bare "at" before an undisguised domain, which is also how prose names a web site.
+
+    It is an "@" only before a mail service, or after a mailbox that is announced or is spelled like no word.
+    """
+    at, label = f"(?i) (?:{AT_WORDS}) ", "[a-z0-9-]{1,63}+"
+    domain, trigger = rf"(?=(?:{label}\.){{1,6}}(?:{TOP_LEVEL_DOMAINS})\b)", rf"{at}[a-z0-9-]+\.[a-z0-9]"
+    no_page, word = r"(?!www\.|[a-z0-9.-]{1,253}+/)", rf"(?<![\w./@+-])(?!(?:{PROSE_BEFORE_AT})\Z)"
+    mailbox, unlike_a_word = rf"{word}[a-z0-9._+-]*[a-z0-9]", rf"{word}[a-z]+[._+0-9][a-z0-9._+-]*(?<![._+-])"
+    announced = rf"\b(?:{CONTACT_WORDS})(?: ?: ?| ){mailbox}"
+    return (
+        Transducer(rf"{at}{no_page}{domain}(?=(?:{MAIL_HOSTS})\.)", trigger, lambda _: "@", mailbox),
+        Transducer(f"{at}{no_page}{domain}", trigger, lambda _: "@", f"{announced}|{unlike_a_word}"),
+    )
+
+
 def _cascade() -> tuple[Transducer, ...]:
     invisible, foreign = f"[{''.join(map(chr, INVISIBLE + DECORATIONS))}]", r"[^\x00-\x9f\xc0-\xff]"
     twin = "".join(map(chr, _DIGIT_TWINS))
@@ -133,7 +164,8 @@ def _cascade() -> tuple[Transducer, ...]:
     dot, label = rf"(?:{_marked(DOT_WORDS + r'|\.')}| (?:{DOT_WORDS}|\.) |{DOT_ESCAPES})", "[a-z0-9-]{1,63}+"
     domain = rf"(?:{label}(?:\.|{dot})){{1,6}}(?:{TOP_LEVEL_DOMAINS})\b"
     marked_at, loud_at = _marked(f"{AT_WORDS}|@") + f"|{AT_ESCAPES}", " (?-i:AT|@) "
-    bare_at = rf" (?:{AT_WORDS}) (?=(?:{label}\.){{0,5}}{label}{dot})"
+    prose = f"at (?:(?:{PROSE_AFTER_AT}) dot|{label} point) "
+    bare_at = rf" (?!{prose})(?:{AT_WORDS}) (?=(?:{label}\.){{0,5}}{label}{dot})"
     opening = r"(?=[ _\[({<&%])"
     return (
         Transducer(invisible, invisible, lambda _: ""),
@@ -150,6 +182,7 @@ def _cascade() -> tuple[Transducer, ...]:
             f"(?i){marked_at}|{loud_at}|{dot}",
             lambda _: "@",
         ),
+        *_lone_at(),
         Transducer(f"(?i){opening}{dot}", f"(?i){dot}", lambda _: "."),
     )
 

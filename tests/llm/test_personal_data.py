@@ -30,6 +30,10 @@ def spans_in(text: str):
         ("email", "kim dot lee at mail dot example"),
         ("email", "kim(at)mail.example"),
         ("email", "kim AT mail.example"),
+        ("email", "kim at mail.example"),
+        ("email", "kim.lee at shop.example"),
+        ("email", "kim42 at shop.example"),
+        ("email", "kim arobase poste point example"),
         ("email", "kim_at_mail_dot_example"),
         ("email", "kim arroba correo punto example"),
         ("email", "kіm＠mаil.ex\u200bample"),
@@ -57,6 +61,12 @@ def test_a_disguised_identifier_is_found_at_its_source_characters(kind, written)
     [
         "Visit us at example.com at one or two.",
         "Look at this point here, and at the dot there.",
+        "We stopped at that point net of tax.",
+        "Sales rose, but at one point net income fell.",
+        "Look at the dot com years.",
+        "Log in at mail.example, or contact us at shop.example.",
+        "Contact support at www.shop.example or contact sales at shop.example/help.",
+        "The sale at shop.example, e.g. at shop.example.",
         "Version one dot two dot three",
         "411111111111111 un jour",
         "A double room, a triple one; I owe 10l, up 40% to 2.o.",
@@ -68,6 +78,12 @@ def test_ordinary_words_are_left_alone(text):
     assert spans_in(text) == []
 
 
+@pytest.mark.parametrize("opening", ["E-mail: ", "Please write to ", "Kontakt ", "courriel : "])
+def test_an_announced_address_is_found_without_its_announcement(opening):
+    text = f"{opening}kim at shop.example today"
+    assert [text[span.start : span.end] for span in spans_in(text)] == ["kim at shop.example"]
+
+
 def test_plain_spans_are_those_of_the_patterns_whatever_is_added():
     texts = strung(1, 4_000, *FRAGMENTS) + strung(2, 2_000, *FRAGMENTS, *DISGUISES)
     found = [[span[:3] for span in find_spans(text) if not span.disguised] for text in deobfuscate(pa.array(texts))]
@@ -88,6 +104,7 @@ def test_hostile_texts_take_linear_time():
     started = time.process_time()
     for unit in ("a", "7", "1.", "a@", "+1(", "one ", " at a dot", "\u200b0", "l", "lO1", "double ", "&#0"):
         spans_in(unit * 50_000 + ".0.0.0")
+    spans_in(("k" * 90 + " at a.com ") * 20_000)
     assert time.process_time() - started < 20
 
 
