@@ -111,14 +111,14 @@ def update_account_risk(table: Table, accounts: DataFrame, lines: DataFrame, hor
 def update_encodings(table: Table, portfolio: Portfolio) -> None:
     """Add new orders to the stored totals, and exchange the risk of counted orders whose account moved."""
     portfolio.check_sources()
-    risks = Table(table.location / "account_risk", key=["account_id"])
+    risks = SortedTable(table.location / "account_risk", ["account_id"], unique=True)
     update_account_risk(risks, portfolio.accounts, portfolio.lines, portfolio.horizons)
     state = table.properties
     features = state.get("features", portfolio.features)
     loads = _split_loads(table, portfolio.orders.select("order_id", "account_id", "loaded_at", *map(quoted, features)))
 
     def risks_of(accounts: DataFrame, version: int | None = None) -> DataFrame:
-        return risks.read(version).select("account_id", "risks").join(accounts, "account_id", "left_semi")
+        return stored_rows(risks, accounts, version).select("account_id", "risks")
 
     def orders_with(risk: DataFrame, orders: DataFrame, how: str, weighted: str) -> DataFrame:
         joined = lookup(orders, risk, ["account_id"], "order_id", how, portfolio.hot_accounts)

@@ -66,9 +66,9 @@ class SortedTable(Table):
         folders = [f"{folder}-ranges" for part in _PARTS for folder in record[part]]
         return self._scan(folders, StructType.fromDDL(_RANGES))
 
-    def search(self, keys: DataFrame) -> tuple[DataFrame, Reading]:
+    def search(self, keys: DataFrame, version: int | None = None) -> tuple[DataFrame, Reading]:
         """The rows whose key occurs in the one column of ``keys``, and what it takes to read them."""
-        column, version = self.order[0], self.version
+        column, version = self.order[0], version or self.version
         keys = keys.toDF(column).dropna().distinct()
         few = keys.limit(MAX_PUSHED_KEYS + 1).selectExpr(f"collect_list(hex({column}))").first()[0]
         if len(few) <= MAX_PUSHED_KEYS:
@@ -123,11 +123,11 @@ class SortedTable(Table):
         written.groupBy("file", "bytes").agg(*map(F.expr, measures)).write.parquet(f"{folder.path}-ranges")
 
 
-def stored_rows(table: Table, keys: DataFrame) -> DataFrame:
+def stored_rows(table: Table, keys: DataFrame, version: int | None = None) -> DataFrame:
     """The rows of a table that match the one column of ``keys``. Of a large, sorted table only their files are read."""
-    rows = table.read()
+    rows = table.read(version)
     if isinstance(table, SortedTable) and not is_small(rows):
-        return table.search(keys)[0]
+        return table.search(keys, version)[0]
     return rows.join(keys, keys.columns, "left_semi")
 
 

@@ -12,6 +12,7 @@ from ledgercast.operators.encoding import CATEGORY_KEY, encodings_by_horizon
 from ledgercast.plans import refresh
 from ledgercast.plans.billing import ACCOUNT_RISK_COLUMNS
 from ledgercast.plans.portfolio import Portfolio
+from ledgercast.sources import sorted_tables
 from ledgercast.sources.tables import Table
 from tests.made_up import FEATURES
 from tests.support import assert_matches, rows
@@ -44,3 +45,9 @@ def test_encodings_survive_a_stopped_and_a_repeated_refresh(spark, messy, messy_
     assert table.properties["features"] == FEATURES
     risks = risk_by_horizon(Table(table.location / "account_risk").read(), 11).select(*ACCOUNT_RISK_COLUMNS)
     assert_matches(risks.toArrow(), messy_sql.result("account_risk_by_horizon"))
+
+
+def test_encodings_are_the_same_when_the_stored_risks_are_searched(spark, messy, messy_sql, monkeypatch):
+    monkeypatch.setattr(sorted_tables, "is_small", lambda _: False)
+    refreshed = refresh.refresh_category_encodings(spark, messy)
+    assert_matches(refreshed.toArrow(), messy_sql.result("refresh_category_encodings"))
