@@ -6,7 +6,7 @@ transformer finds its inputs both as one column per feature and as the vector ``
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -77,6 +77,34 @@ class ModelGroup:
 
         return self._in_turns(rows, apply)
 
+    def summarize(
+        self, rows: DataFrame, columns: Sequence[Column], summary: Callable[..., pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """The ``by`` columns and the ``schema`` of a ``summary`` of each batch of each model's rows, to be added up.
+
+        ``summary`` gets the boosted trees, the matrix of the batch, and an array for each of ``columns``.
+        """
+
+        def apply(turn: ModelGroup, own: DataFrame) -> DataFrame:
+            shared, features, groups = _ship(own, list(turn.models.values())), len(self.features), list(turn.models)
+
+            def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    places, matrix = batch[0].to_numpy(), as_matrix(batch[1], features)
+                    arrays = [column.to_numpy(zero_copy_only=False) for column in batch.columns[2:]]
+                    for place in np.unique(places):
+                        part = np.flatnonzero(places == place)
+                        found = summary(shared.value[place], matrix[:, part], *(array[part] for array in arrays))
+                        yield found.add_column(0, "_model", pa.array(np.full(len(found), place)))
+
+            inputs = [value.alias(f"_{place}") for place, value in enumerate([feature_array(self.features), *columns])]
+            numbered = own.select(group_number(self.by, groups).alias("_model"), *inputs)
+            summaries = numbered.where("_model IS NOT NULL").mapInArrow(run, f"_model int, {schema}")
+            keys = (F.lit(list(values))[F.col("_model")].alias(name) for name, values in zip(self.by, zip(*groups)))
+            return summaries.select(*keys, "*").drop("_model")
+
+        return self._in_turns(rows, apply)
+
     def _in_turns(self, rows: DataFrame, apply: Callable[[ModelGroup, DataFrame], DataFrame]) -> DataFrame:
         """Models that are too large or too different to travel together are each applied to their own rows."""
         sizes: dict[bool, dict[tuple, int]] = {}

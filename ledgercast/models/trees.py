@@ -6,7 +6,7 @@ A *matrix* has one row per feature and one column per order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -103,6 +103,14 @@ class BoostedTrees:
             scores += tree.values(matrix)
         return scores
 
+    def staged_scores(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """The scores before the first tree, and after each one."""
+        matrix, scores = np.ascontiguousarray(matrix), np.full(matrix.shape[1], self.base_score)
+        yield scores
+        for tree in self.trees:
+            scores = scores + tree.values(matrix)
+            yield scores
+
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """The scores of a regressor. A classifier gives 1 where its score is above 0, else 0."""
         scores = self.scores(matrix)
