@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from ledgercast.llm.arrays import Ragged, distinct_rows
 
@@ -90,8 +91,8 @@ def spaced_words(texts: Ragged) -> Words:
 class WordCache:
     """Tokenizes each distinct word once, and remembers the results until it holds ``capacity`` words."""
 
-    # Words count against the capacity by their tokens too, so that huge ones cannot fill the memory.
-    TOKENS_PER_WORD = 16
+    # Words count against the capacity by their tokens and bytes too, so that huge ones cannot fill the memory.
+    TOKENS_PER_WORD, BYTES_PER_WORD = 16, 64
 
     def __init__(self, tokenize: Callable[[pa.Array], Ragged], capacity: int = 700_000) -> None:
         self._tokenize, self._capacity = tokenize, capacity
@@ -103,17 +104,25 @@ class WordCache:
         return Ragged(np.concatenate([ids.values for ids in windows]), sum(ids.offsets for ids in windows))
 
     def _tokens_of(self, words: Words) -> Ragged:
-        if max(len(self._rows), len(self._known.values) // self.TOKENS_PER_WORD) > self._capacity:
+        loads = (len(self._known.values) // self.TOKENS_PER_WORD, self._spellings.nbytes // self.BYTES_PER_WORD)
+        if max(len(self._spellings), *loads) > self._capacity:
             self._forget()
         distinct, numbers = distinct_rows(words.spelled)
-        remembered = self._rows
-        spellings = distinct.to_numpy(zero_copy_only=False)
-        rows = np.array([remembered.setdefault(word, len(remembered)) for word in spellings], np.int64)
-        new = rows >= len(self._known)
-        if new.any():
-            self._known = self._known.followed_by(self._tokenize(distinct.filter(new)))
+        rows = self._rows_of(distinct)
+        new = np.flatnonzero(rows < 0)
+        if len(new):
+            spellings, rows[new] = distinct.take(new), len(self._known) + np.arange(len(new))
+            self._known = self._known.followed_by(self._tokenize(spellings))
+            self._spellings = pa.concat_arrays([self._spellings, spellings])
         return self._known.take(rows[numbers]).joined(words.groups)
 
+    def _rows_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each word is remembered, or -1. The hash table is built on the batch, whose words are fewer."""
+        places = pc.index_in(self._spellings, distinct).fill_null(-1).to_numpy()
+        rows, again = np.full(len(distinct), -1), np.flatnonzero(places >= 0)
+        rows[places[again]] = again
+        return rows
+
     def _forget(self) -> None:
-        self._rows: dict[bytes, int] = {}
+        self._spellings = pa.array([], pa.binary())
         self._known = Ragged.of_lengths(np.empty(0, np.int32), [])
