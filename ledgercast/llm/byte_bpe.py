@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -12,20 +13,24 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from ledgercast.llm.arrays import Ragged, offsets_of
-from ledgercast.llm.words import WordCache, Words, cut_before, is_space
+from ledgercast.llm.arrays import Ragged, offsets_of, row_sums
+from ledgercast.llm.words import SPACE, WordCache, Words, between, cut_before, is_space
 
 # How many words go into one call of the library, which has a high cost per text.
 WORDS_PER_CALL = 64
 # The characters beyond ASCII that count as white space in a tokenizer's split pattern.
 WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+# How a byte-level vocabulary spells a space.
+SPACE_SYMBOL = "Ġ"
+# The marks that are cut from the letters before them, so that a word is cached once however it is punctuated.
+CLOSING_MARKS = ",.:;!?"
 
 
 class LibraryTokenizer:
     """A tokenizer file as a function from texts to ids, without begin or end tokens, truncation or padding.
 
-    A plain byte-level tokenizer never joins white space to what stands before it, so its texts are cut there
-    and the parts are cached. Any other tokenizer gets the whole texts.
+    A plain byte-level tokenizer never joins white space to what stands before it, nor a mark to a letter, so its
+    texts are cut there and the parts are cached. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, path: str) -> None:
@@ -39,12 +44,21 @@ class LibraryTokenizer:
             and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
             and all(map(_is_plain, parts["added_tokens"]))
         )
+        added = [token["content"] for token in parts["added_tokens"]]
+        self._closing_marks = [ord(mark) for mark in CLOSING_MARKS if mark not in "".join(added)]
+        self._merges_keep_words_apart = (
+            self._cuts_at_spaces
+            and model.get("type") == "BPE"
+            and not model.get("ignore_merges")
+            and not any(map(str.isalpha, added))
+            and not re.search(f"[A-Za-z]{SPACE_SYMBOL}", " ".join(model["vocab"]))
+        )
         self.size = max([len(model["vocab"]), *(token["id"] + 1 for token in parts["added_tokens"])])
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._cuts_at_spaces:
-            return self._ask_library(texts)
-        return self._cache.tokens(Ragged.of_bytes(texts), _cut_before_spaces)
+            return _ask(self._library, _decoded(texts))
+        return self._cache.tokens(Ragged.of_bytes(texts), self._cut)
 
     @cached_property
     def _library(self) -> Tokenizer:
@@ -55,6 +69,11 @@ class LibraryTokenizer:
         library.no_padding()
         return library
 
+    @cached_property
+    def _merges_alone(self) -> Tokenizer:
+        """The library's model without its split pattern, which costs more than the merges do."""
+        return Tokenizer(self._library.model)
+
     @cached_property
     def _cache(self) -> WordCache:
         return WordCache(self._encode_words)
@@ -63,23 +82,53 @@ class LibraryTokenizer:
     def _token_bytes(self) -> np.ndarray:
         return np.array([len(self._library.id_to_token(token) or "") for token in range(self.size)])
 
-    def _ask_library(self, texts: pa.Array) -> Ragged:
-        decoded = [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
-        ids = [encoding.ids for encoding in self._library.encode_batch_fast(decoded, add_special_tokens=False)]
-        return Ragged.of_lengths(np.fromiter(chain.from_iterable(ids), np.int32), list(map(len, ids)))
+    def _cut(self, texts: Ragged) -> Words:
+        content = texts.values
+        gaps, after_letter = is_space(content), _is_letter(content[:-1])
+        for mark in self._closing_marks:
+            gaps[1:] |= after_letter & (content[1:] == mark)
+        return cut_before(texts, gaps, ~_ends_space(content))
 
     def _encode_words(self, spellings: pa.Array) -> Ragged:
-        """Join words wherever the library will cut them apart again, and part the ids by their lengths."""
         words = Ragged.of_bytes(spellings)
+        if not self._merges_keep_words_apart:
+            return self._encode_any(words)
+        letters = row_sums(_is_letter(words.values), words.offsets)
+        simple = (words.values[words.offsets[:-1]] == SPACE) & (letters == words.lengths - 1) & (letters > 0)
+        simple_words, others = (Ragged.of_bytes(spellings.filter(wanted)) for wanted in (simple, ~simple))
+        ids = self._encode_simple(simple_words).followed_by(self._encode_any(others))
+        return ids.take(np.where(simple, np.cumsum(simple), len(simple_words) + np.cumsum(~simple)) - 1)
+
+    def _encode_simple(self, words: Ragged) -> Ragged:
+        """A space and ASCII letters are one match of the split pattern, and no merge joins two such words."""
+        runs = words.joined(np.append(np.arange(0, len(words), WORDS_PER_CALL), len(words)))
+        spelled = [run.replace(" ", SPACE_SYMBOL) for run in _decoded(runs.as_binary())]
+        return self._by_word(_ask(self._merges_alone, spelled), words)
+
+    def _encode_any(self, words: Ragged) -> Ragged:
+        """Join words wherever the library will cut them apart again."""
         starts = words.offsets[:-1]
         apart = ~is_space(words.values[starts]) | _ends_space(words.values)[starts - 1]
         apart[::WORDS_PER_CALL] = True
-        ids = self._ask_library(words.joined(np.append(np.flatnonzero(apart), len(words))).as_binary()).values
-        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets))
+        runs = words.joined(np.append(np.flatnonzero(apart), len(words)))
+        return self._by_word(_ask(self._library, _decoded(runs.as_binary())), words)
+
+    def _by_word(self, ids: Ragged, words: Ragged) -> Ragged:
+        """Part the ids of joined words by the bytes that each id stands for."""
+        return Ragged(ids.values, np.searchsorted(offsets_of(self._token_bytes[ids.values]), words.offsets))
+
+
+def _decoded(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()]
+
+
+def _ask(library: Tokenizer, texts: list[str]) -> Ragged:
+    ids = [encoding.ids for encoding in library.encode_batch_fast(texts, add_special_tokens=False)]
+    return Ragged.of_lengths(np.fromiter(chain.from_iterable(ids), np.int32), list(map(len, ids)))
 
 
-def _cut_before_spaces(texts: Ragged) -> Words:
-    return cut_before(texts, is_space(texts.values), ~_ends_space(texts.values))
+def _is_letter(content: np.ndarray) -> np.ndarray:
+    return between(content, "a", "z") | between(content, "A", "Z")
 
 
 def _is_plain(token: dict) -> bool:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import shutil
 
 import numpy as np
@@ -42,6 +43,35 @@ def test_every_mix_of_white_space_is_cut_safely(both):
     assert_same_ids(both, strung(1, 3_000, *FRAGMENTS))
 
 
+def test_marks_are_cut_from_words_safely(both):
+    fragments = (" ", " the", " Then", "re", "'", "é", "7", *",.:;!?", "...", "<|endoftext|>")
+    assert_same_ids(both, strung(2, 3_000, *fragments))
+
+
+def with_merge_across_words(definition: dict) -> None:
+    model = definition["model"]
+    model["vocab"]["eĠ"] = len(model["vocab"])
+    model["merges"].insert(0, "e Ġ" if isinstance(model["merges"][0], str) else ["e", "Ġ"])
+
+
+def with_added(content: str):
+    def add(definition: dict) -> None:
+        last = definition["added_tokens"][-1]
+        definition["added_tokens"].append(last | {"id": last["id"] + 1, "content": content})
+
+    return add
+
+
+@pytest.mark.parametrize("alter", [with_merge_across_words, with_added("zzq"), with_added("the.zzq")])
+def test_a_vocabulary_that_forbids_a_shortcut_still_gives_the_ids_of_whole_texts(tmp_path, alter):
+    definition = json.loads(LibraryTokenizer(tokenizer_file(BYTE_TOKENIZER)).definition)
+    path = tmp_path / "altered.json"
+    alter(definition)
+    path.write_text(json.dumps(definition))
+    both = LibraryTokenizer(str(path)), Tokenizer.from_file(str(path))
+    assert_same_ids(both, strung(3, 500, " ", " the", "the", " are", "zzq", ".", ","))
+
+
 @pytest.mark.parametrize("size", [1, 2, 255, 256, 70_001, 1_200_000])
 def test_every_stretch_decodes_alone_and_the_stream_is_near_the_entropy(size):
     ids = np.minimum(np.random.default_rng(size).zipf(1.3, size), 50_000)
