@@ -21,6 +21,7 @@ from ledgercast.runtime.session import concurrently
 from ledgercast.settings import DEFAULTS, Settings
 from ledgercast.sources.inputs import Source
 from ledgercast.sources.schemas import ORDER_TABLES
+from ledgercast.sources.sorted_tables import SortedTable
 from ledgercast.sources.tables import Table
 from ledgercast.sources.versions import pin
 from ledgercast.streaming import jobs
@@ -72,12 +73,12 @@ def stream_category_encodings(
     portfolio = Portfolio(spark, source, settings)
     table = portfolio.maintained_table("live_encodings", CATEGORY_KEY, *CATEGORY_SETTINGS, "label_window")
     _pin_sizes(portfolio, table, [*ORDER_TABLES, *portfolio.ledger_tables.values()])
-    risks = Table(table.location / "account_risk", key=["account_id"])
+    risks = SortedTable(table.location / "sorted_account_risk", ["account_id"], unique=True)
     if not risks.exists():
         risks.replace(portfolio.derive_account_risk())
 
     def start(orders: DataFrame) -> StreamingQuery:
-        return jobs.maintain_encodings(table, orders, risks.read(), portfolio.features, settings)
+        return jobs.maintain_encodings(table, orders, risks, portfolio.features, settings)
 
     return encodings_by_horizon(_backfill(portfolio, table, ["scoring_orders"], batches, start), settings.horizons)
 

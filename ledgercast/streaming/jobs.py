@@ -23,6 +23,7 @@ from ledgercast.operators.forecasts import forecast_exposure, pack_uploads
 from ledgercast.operators.joins import lookup
 from ledgercast.runtime.scratch import materialize
 from ledgercast.settings import Settings
+from ledgercast.sources.sorted_tables import stored_rows
 from ledgercast.sources.tables import DELETED, Table
 from ledgercast.sources.updates import merge_bills, merge_category_totals
 from ledgercast.sources.versions import pin
@@ -70,17 +71,21 @@ def maintain_order_accounts(
 def maintain_encodings(
     table: Table,
     orders: DataFrame,
-    risks: DataFrame,
+    risks: Table,
     features: Sequence[str],
     settings: Settings,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the totals and encodings of every category, against a constant account risk."""
+    """Keep the totals and encodings of every category, against the account ``risks`` as they are stored now.
+
+    If ``risks`` is sorted by account, a batch reads only the files that hold its own accounts.
+    """
     pin(table.location, horizons=settings.horizons, features=features)
+    risk_version = risks.version
 
     def update(new_orders: DataFrame, batch: int) -> None:
         accounts = materialize(new_orders.select("account_id").distinct())
-        needed = risks.select("account_id", "risks").join(accounts, "account_id", "left_semi")
+        needed = stored_rows(risks, accounts, risk_version).select("account_id", "risks")
         labelled = lookup(new_orders, needed, ["account_id"], spread_by="order_id")
         totals = category_totals(labelled, features, settings.horizons)
         merge_category_totals(table, totals, settings.horizons, batch=batch, features=list(features))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 
 from ledgercast import Settings
 from ledgercast.operators.billing import LEDGERS, ledger_lines
+from ledgercast.operators.encoding import CATEGORY_KEY, encodings_by_horizon
 from ledgercast.plans import streams
+from ledgercast.sources.sorted_tables import SortedTable
 from ledgercast.sources.tables import Table
 from ledgercast.streaming import jobs, replay
 from ledgercast.streaming.io import read_stream, stream_schema
 from tests.made_up import write_tables
-from tests.support import Definitions, assert_matches, die_at_batch, frame
+from tests.support import Definitions, assert_matches, bytes_read, die_at_batch, frame, rows
 
 JOBS = [
     streams.stream_bill_totals,
@@ -70,3 +73,23 @@ def test_a_running_stream_follows_late_and_overriding_lines(spark, folder):
         assert risks_after("fixed", "unknown", 9, 1, 0) == {"A1": [-700, -700], "A2": None}
     finally:
         query.stop()
+
+
+def test_a_batch_of_orders_reads_a_small_share_of_the_stored_risks(spark, folder, like_a_cluster):
+    risks = SortedTable(folder / "risks", ["account_id"], unique=True)
+    account = "md5(CAST(id AS STRING)) AS account_id"
+    risks.replace(spark.range(300_000).selectExpr(account, "array(100 * id, -100 * id) AS risks"))
+    # Two orders are of the accounts 1 and 5, and the third of an unknown one.
+    orders = spark.range(1, numPartitions=1).selectExpr("explode(array(1, 5, -1)) AS id")
+    orders.selectExpr("concat('O', id) AS order_id", account, "'web' AS channel").write.parquet((folder / "in").path)
+    arriving = read_stream(spark, (folder / "in").path, stream_schema("scoring_orders", 2, ["channel"]))
+    table, before = Table(folder / "encodings", key=CATEGORY_KEY), bytes_read(spark)
+    jobs.maintain_encodings(table, arriving, risks, ["channel"], Settings(horizons=2)).awaitTermination()
+    assert bytes_read(spark) - before < risks.ranges().agg(F.sum("bytes")).first()[0] / 10
+    encodings = rows(encodings_by_horizon(table.read(), 2), "category", "horizon", "mean_risk")
+    assert encodings == Counter([("web", 1, 2.0), ("web", 2, -2.0)])
+
+
+def test_encodings_from_searched_risks_match_their_definition(spark, messy, messy_sql, like_a_cluster):
+    job = streams.stream_category_encodings
+    assert_matches(job(spark, messy).toArrow(), messy_sql.result(job.__name__))
