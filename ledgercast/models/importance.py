@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from ledgercast.runtime.scratch import materialize
 
 RING_SIZE = 1_000
 
+_OUTCOMES = ("_place", "is_loss", "_own_class", "predicted_class", "_orders")
+
 
 def permutation_importance(holdout: DataFrame, classifiers: ModelGroup, seed: int) -> DataFrame:
     """Per horizon and feature, what happens to held-out predictions when that feature is shuffled.
@@ -31,22 +35,16 @@ def permutation_importance(holdout: DataFrame, classifiers: ModelGroup, seed: in
     ring_number = F.expr(f"least((_number - 1) DIV {RING_SIZE}, {last_ring})")
     ring = Window.partitionBy("horizon", ring_number).orderBy("_number")
     own = F.array(*map(quoted, features))
-    paired = (
-        predict_classes(rows, classifiers)
-        .withColumnRenamed("predicted_class", "_own_class")
-        .join(orders, "order_id")
-        .withColumn("_borrowed", F.coalesce(F.lead(own).over(ring), F.first(own).over(ring)))
-    )
-    one_borrowed = {
-        name: F.expr(f"IF(_place = {place}, _borrowed[{place}], {quoted(name)})") for place, name in enumerate(features)
-    }
-    shuffled = paired.select("*", F.posexplode(F.lit(features)).alias("_place", "feature")).withColumns(one_borrowed)
+    borrowed = F.coalesce(F.lead(own).over(ring), F.first(own).over(ring))
+    paired = rows.join(orders, "order_id").withColumn("_borrowed", borrowed)
+    shuffled = _shuffled_in_tasks if classifiers.is_boosted and features else _shuffled_as_rows
     effects = (
-        predict_classes(shuffled, classifiers)
+        shuffled(paired, classifiers)
+        .withColumn("feature", F.lit(features)[F.col("_place")])
         .groupBy("horizon", "feature", "_place")
         .agg(
-            F.expr("count(*) AS test_orders"),
-            F.expr("avg(CAST(predicted_class != _own_class AS INT)) AS changed_share"),
+            F.expr("sum(_orders) AS test_orders"),
+            F.expr(f"{_share('predicted_class != _own_class')} AS changed_share"),
             F.expr(f"{_balanced_recall('_own_class')} AS balanced_recall"),
             F.expr(f"{_balanced_recall('_own_class')} - {_balanced_recall('predicted_class')} AS importance"),
         )
@@ -64,8 +62,44 @@ def permutation_importance(holdout: DataFrame, classifiers: ModelGroup, seed: in
     )
 
 
+def _shuffled_in_tasks(paired: DataFrame, classifiers: ModelGroup) -> DataFrame:
+    """Boosted trees get each order once, try every borrowed value on it, and hand on only counts."""
+    label = F.expr("CASE is_loss WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END")
+    borrowed = (F.expr(f"CAST(_borrowed[{place}] AS DOUBLE)") for place in range(len(classifiers.features)))
+    schema = ", ".join(f"{name} bigint" for name in _OUTCOMES)
+    return classifiers.summarize(paired, [label, *borrowed], _count_outcomes, schema)
+
+
+def _count_outcomes(
+    model: BoostedTrees, matrix: np.ndarray, labels: np.ndarray, *borrowed: np.ndarray
+) -> pa.RecordBatch:
+    counts, own = np.zeros((len(borrowed), 3, 2, 2), np.int64), model.predict(matrix).astype(int)
+    for place, values in enumerate(borrowed):
+        changed = matrix.copy()
+        changed[place] = np.nan_to_num(values, posinf=0, neginf=0)
+        np.add.at(counts[place], (labels, own, model.predict(changed).astype(int)), 1)
+    return pa.record_batch([*np.nonzero(counts), counts[counts > 0]], list(_OUTCOMES))
+
+
+def _shuffled_as_rows(paired: DataFrame, classifiers: ModelGroup) -> DataFrame:
+    """A transformer needs a row for each order and borrowed value."""
+    features = list(classifiers.features)
+    one_borrowed = {
+        name: F.expr(f"IF(_place = {place}, _borrowed[{place}], {quoted(name)})") for place, name in enumerate(features)
+    }
+    own = predict_classes(paired, classifiers).withColumnRenamed("predicted_class", "_own_class")
+    shuffled = own.select("*", F.posexplode(F.lit(features)).alias("_place", "feature")).withColumns(one_borrowed)
+    return predict_classes(shuffled, classifiers).withColumn("_orders", F.lit(1)).select("horizon", *_OUTCOMES)
+
+
+def _share(condition: str, among: str = "true") -> str:
+    judged = f"IF({among} AND ({condition}) IS NOT NULL, _orders, NULL)"
+    return f"sum({judged} * CAST({condition} AS INT)) / sum({judged})"
+
+
 def _balanced_recall(predicted: str) -> str:
-    return f"(avg(IF(is_loss = 1, {predicted}, NULL)) + avg(IF(is_loss = 0, 1 - {predicted}, NULL))) / 2"
+    recalls = (_share(f"{predicted} = {label}", f"is_loss = {label}") for label in (1, 0))
+    return f"({' + '.join(recalls)}) / 2"
 
 
 def _split_shares(classifiers: ModelGroup) -> str:
