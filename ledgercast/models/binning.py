@@ -30,6 +30,7 @@ _BLOCK = pa.schema(
     {"model": pa.int32(), "watching": pa.bool_(), "bins": pa.binary(), "labels": pa.binary(), "scores": pa.binary()}
 )
 BLOCK_COLUMNS = from_arrow_schema(_BLOCK)
+_CELL_COLUMNS = "model int, feature int, cell bigint, n bigint, low double, high double"
 
 Cuts = Sequence[np.ndarray]
 """For each feature, the ascending values at which a new bin begins."""
@@ -65,22 +66,57 @@ class StoredBlocks:
         self._folder.discard()
 
 
+def count_cells(examples: DataFrame) -> DataFrame:
+    """By ``model``, ``feature`` and ``cell``: the number ``n`` of values, which lie from ``low`` to ``high``.
+
+    A block of examples is counted where it lies, so only its cells become rows, and not each of its values.
+    """
+
+    def cells_of(model: int, parts: list[np.ndarray]) -> pa.RecordBatch:
+        found = []
+        for feature, values in enumerate(np.concatenate(parts, axis=1)):
+            widths = np.log1p(np.minimum(np.abs(values), np.finfo(float).max * SMALLEST_SIZE) / SMALLEST_SIZE)
+            cells = np.floor(np.copysign(widths, values) * CELLS_PER_E_FOLD).astype(np.int64)
+            places = cells - (first := cells.min())
+            counts = np.bincount(places)
+            used, low, high = np.flatnonzero(counts), np.full(len(counts), np.inf), np.full(len(counts), -np.inf)
+            np.minimum.at(low, places, values)
+            np.maximum.at(high, places, values)
+            keys = (np.full(len(used), key, np.int32) for key in (model, feature))
+            found.append([*keys, used + first, counts[used], low[used], high[used]])
+        return pa.record_batch(list(map(np.concatenate, zip(*found))), ["model", "feature", "cell", "n", "low", "high"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = defaultdict(list)
+        for batch in batches:
+            for model, own in _by_kind(batch, batch["model"].to_numpy()):
+                waiting[model].append(as_matrix(own["values"], len(own["values"][0])))
+                if sum(part.shape[1] for part in waiting[model]) >= BLOCK_ROWS:
+                    yield cells_of(model, waiting.pop(model))
+        for model, parts in waiting.items():
+            yield cells_of(model, parts)
+
+    return (
+        examples.select("model", "values")
+        .mapInArrow(run, _CELL_COLUMNS)
+        .groupBy("model", "feature", "cell")
+        .agg(F.expr("sum(n) AS n"), F.expr("min(low) AS low"), F.expr("max(high) AS high"))
+    )
+
+
 def cut_points(examples: DataFrame, bins: Column) -> dict[tuple[int, int], np.ndarray]:
     """By model and feature, the values that part all examples into at most ``bins`` bins.
 
     Half of the cuts follow the rows and half the cells in use, so that neither a frequent value nor a long tail
     takes them all. Each lies midway between two neighbouring values, and is therefore no value of any example.
     """
-    cell = f"floor(signum(value) * log1p(abs(value) / {SMALLEST_SIZE!r}D) * {CELLS_PER_E_FOLD}) AS cell"
     whole = Window.partitionBy("model", "feature")
     ascending = whole.orderBy("cell")
     by_rows = (F.sum("n").over(ascending) - F.col("n") / 2) / F.sum("n").over(whole)
     place, cells = F.row_number().over(ascending), F.count("*").over(whole)
     number = F.when(cells <= bins, place).otherwise(F.floor(bins * (by_rows + (place - 0.5) / cells) / 2))
     found = (
-        examples.selectExpr("model", "posexplode(values) AS (feature, value)")
-        .groupBy("model", "feature", F.expr(cell))
-        .agg(F.expr("count(*) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+        count_cells(examples)
         .withColumn("bin", number)
         .withColumns({"bin_before": F.lag("bin").over(ascending), "below": F.lag("high").over(ascending)})
         .where(f"bin > bin_before AND low - below > {SMALLEST_GAP!r}D * greatest(abs(low), 1D)")
@@ -94,18 +130,21 @@ def pack_blocks(examples: DataFrame, cuts: Mapping[int, Cuts], base_scores: Mapp
     """The examples as blocks, made where the rows lie."""
 
     def block(model: int, watching: bool, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        bins, labels = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts, strict=True))
+        matrix, labels = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts, strict=True))
+        bins = np.zeros(matrix.shape, np.uint8)
+        # With so few cuts, comparing all values with each is faster than a binary search for each value.
+        for numbers, values, edges in zip(bins, matrix, cuts[model], strict=True):
+            for edge in edges:
+                numbers += (values >= edge).view(np.uint8)
         return Block(model, watching, bins, labels, np.full(len(labels), base_scores[model])).as_batch()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = defaultdict(list)
         for batch in batches:
             kinds = 2 * batch["model"].to_numpy() + batch["watching"].to_numpy(zero_copy_only=False)
-            for kind in np.unique(kinds).tolist():
-                own, key = batch.filter(kinds == kind), (kind // 2, kind % 2 == 1)
-                matrix = as_matrix(own["values"], len(cuts[key[0]]))
-                bins = [np.searchsorted(edges, row, "right") for edges, row in zip(cuts[key[0]], matrix, strict=True)]
-                waiting[key].append((np.array(bins, np.uint8), own["label"].to_numpy()))
+            for kind, own in _by_kind(batch, kinds):
+                key = (kind // 2, kind % 2 == 1)
+                waiting[key].append((as_matrix(own["values"], len(cuts[key[0]])), own["label"].to_numpy()))
                 if sum(len(labels) for _, labels in waiting[key]) >= BLOCK_ROWS:
                     yield block(*key, waiting.pop(key))
         for key, parts in waiting.items():
@@ -120,3 +159,8 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             labels, scores = (np.frombuffer(cell.as_py(), np.float64) for cell in (labels, scores))
             matrix = np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(labels))
             yield Block(model.as_py(), watching.as_py(), matrix, labels, scores)
+
+
+def _by_kind(batch: pa.RecordBatch, kinds: np.ndarray) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for kind in np.flatnonzero(np.bincount(kinds)).tolist():
+        yield kind, batch.take(np.flatnonzero(kinds == kind))
