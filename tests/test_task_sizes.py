@@ -32,3 +32,9 @@ def test_snapshots_are_spread_once_before_they_are_repeated(spark, messy, messy_
     result = billing.quarter_end_risk_restatement(spark, messy)
     assert account_shuffles(result) == [13]
     assert_matches(result.toArrow(), messy_sql.result("quarter_end_risk_restatement"))
+
+
+def test_timelines_are_spread_and_leave_out_accounts_without_orders(spark, messy, messy_sql):
+    result = billing.risk_since_order(spark, messy)
+    assert account_shuffles(result) == [13] and "_block" in plan_of(result)
+    assert_matches(result.toArrow(), messy_sql.result("risk_since_order"))
