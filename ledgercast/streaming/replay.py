@@ -69,8 +69,9 @@ def _deliver_growth(rows: DataFrame, landing: Location, table: str) -> None:
 
 
 def _cut(rows: DataFrame, table: str, folder: Location, periods: int) -> None:
-    dated = rows.withColumn("arrival_period", arrival_periods(rows, arrival_column(table), periods))
-    dated.write.partitionBy("arrival_period").parquet(folder.path)
-    if not (folder / "arrival_period=0").exists():
-        # An empty history still delivers a file, so that the job gets a batch and creates its table.
-        rows.limit(0).write.parquet((folder / "arrival_period=0").path)
+    """Write each period by a scan of its own. One partitioned write would sort all the rows of every task."""
+    period = arrival_periods(rows, arrival_column(table), periods)
+    filled = {number for (number,) in rows.select(period).distinct().collect()}
+    # An empty history still delivers a file, so that the job gets a batch and creates its table.
+    for number in filled | {0}:
+        rows.where(period == number).write.parquet((folder / f"arrival_period={number}").path)

@@ -7,8 +7,11 @@ import re
 import pytest
 
 from ledgercast.operators import joins
+from ledgercast.operators.billing import absorb_bills, sum_bills
 from ledgercast.plans import billing
-from tests.support import assert_matches, plan_of
+from ledgercast.plans.portfolio import Portfolio
+from ledgercast.runtime.scratch import materialize
+from tests.support import assert_matches, plan_of, rows
 
 
 @pytest.fixture(autouse=True)
@@ -38,3 +41,11 @@ def test_timelines_are_spread_and_leave_out_accounts_without_orders(spark, messy
     result = billing.risk_since_order(spark, messy)
     assert account_shuffles(result) == [13] and "_block" in plan_of(result)
     assert_matches(result.toArrow(), messy_sql.result("risk_since_order"))
+
+
+def test_histories_are_spread_once_with_their_new_bills(spark, messy):
+    lines = Portfolio(spark, messy).lines
+    early, late = (sum_bills(lines.where(f"loaded_at {side} DATE '2022-06-01'")) for side in ("<", ">="))
+    updated = absorb_bills(late, materialize(absorb_bills(early, None, 11)), 11)
+    assert account_shuffles(updated) == [13]
+    assert rows(updated) == rows(absorb_bills(sum_bills(lines), None, 11))
