@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
+import pytest
+
+from ledgercast.sources import sorted_tables
 from ledgercast.sources.sorted_tables import SortedTable, stored_rows
 from ledgercast.sources.tables import DELETED
 
@@ -17,3 +22,16 @@ def test_a_search_finds_the_rows_of_an_earlier_version_in_few_files(spark, folde
     assert dict(then.collect()) == {"A00001": 1, "A00002": 2}
     assert dict(now.collect()) == {"A00001": -1, "B": 9}
     assert (len(then.inputFiles()), len(table.read(before).inputFiles())) == (1, 8)
+
+
+@pytest.mark.parametrize("compared_files, sorts", [(256, 0), (0, 1)])
+def test_many_keys_are_sorted_only_if_they_leave_many_files_in_doubt(spark, folder, monkeypatch, compared_files, sorts):
+    accounts = spark.range(40_000).selectExpr("format_string('Ä%05d', id) AS account_id", "id AS risk")
+    table, wanted = SortedTable(folder / "risks", ["account_id"]), accounts.where("risk < 12000 OR risk % 10000 = 7500")
+    table.replace(accounts)
+    monkeypatch.setattr(sorted_tables, "MAX_COMPARED_FILES", compared_files)
+    monkeypatch.setattr(sorted_tables, "running_totals", Mock(wraps=sorted_tables.running_totals))
+    found, reading = table.search(wanted.select("account_id"))
+    assert sorted(found.collect()) == sorted(wanted.collect())
+    assert (reading.stored_files, reading.probed_files, reading.read_files) == (8, 6, 6)
+    assert sorted_tables.running_totals.call_count == sorts
