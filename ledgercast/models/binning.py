@@ -45,6 +45,9 @@ class Block(NamedTuple):
     labels: np.ndarray
     scores: np.ndarray
 
+    def take(self, rows: np.ndarray) -> Block:
+        return self._replace(bins=self.bins.take(rows, axis=1), labels=self.labels[rows], scores=self.scores[rows])
+
     def as_batch(self) -> pa.RecordBatch:
         cells = [self.model, self.watching, self.bins.tobytes(), self.labels.tobytes(), self.scores.tobytes()]
         return pa.record_batch([[cell] for cell in cells], _BLOCK)

@@ -36,6 +36,8 @@ MIN_ROWS_PER_TASK = 15_000
 MAX_GATHERED_ROWS = 32_768
 # The most nodes of one model that a pass works on. Further ones wait for the next.
 MAX_OPEN_NODES = 512
+# The most that one model's histograms may take from one pass to the next. Beyond it, both siblings are summed.
+MAX_KEPT_BYTES = 1 << 20
 # Writing the blocks anew costs about as much as sending their rows through this many trees.
 TREES_PER_REWRITE = 100
 # A tree helps if it lowers the best loss so far by this share.
@@ -119,7 +121,11 @@ class _Fit:
         small &= small.all() or len(taken) < len(self._open)
         summed, gathered = (frozenset(taken["node"][chosen].tolist()) for chosen in (~small, small))
         measured = self.watched if self._is_judged() else None
-        return Step(self.loss, self.splitter, self.recent, self._tree, summed, gathered, measured)
+        keeps = len(summed) * 3 * 8 * self.splitter.features * self.size.bins <= MAX_KEPT_BYTES
+        derived = self._larger_siblings(summed)
+        parents = {node ^ 1: self._histograms[node // 2] for node in derived}
+        summed = summed.difference(derived).union(parents)
+        return Step(self.loss, self.splitter, self.recent, self._tree, summed, gathered, measured, parents, keeps)
 
     def take(self, outcome: Outcome) -> None:
         if self._is_judged():
@@ -128,7 +134,7 @@ class _Fit:
             elif len(self.trees) - self._best_count >= self.size.patience:
                 self.trees, self.finished = self.trees[: self._best_count], True
                 return
-        children = np.concatenate(outcome.children)
+        children, self._histograms = np.concatenate(outcome.children), outcome.histograms
         self._tree = self._tree.with_nodes(np.concatenate([*outcome.decided, children]))
         self._open = np.concatenate([self._open[MAX_OPEN_NODES:], children[self.splitter.may_split(children)]])
         if not len(self._open):
@@ -142,7 +148,15 @@ class _Fit:
     def _begin_tree(self) -> None:
         self._open = np.zeros(1, NODE)
         self._open["node"], self._open["feature"] = 1, LEAF
-        self._tree = Tree(self._open)
+        self._tree, self._histograms = Tree(self._open), {}
+
+    def _larger_siblings(self, nodes: frozenset[int]) -> list[int]:
+        """Those of ``nodes`` whose histogram is cheaper to get from their parent's and their sibling's."""
+        rows = dict(self._tree.nodes[["node", "row_count"]].tolist())
+        known = (node for node in nodes if node // 2 in self._histograms)
+        larger = (node for node in known if (rows[node], node) > (rows[node ^ 1], node ^ 1))
+        # A sibling that is too small to be split stays a leaf when it is summed.
+        return [node for node in larger if node ^ 1 in nodes or rows[node ^ 1] < 2 * self.splitter.min_rows]
 
     def _is_judged(self) -> bool:
         """The pass that begins a tree also measures those before it, once their rates add up to one whole step."""

@@ -1,9 +1,11 @@
 """One pass over the training blocks, which takes the open nodes of all models one step further.
 
 Each task sums its rows into a histogram per model and node, by feature and bin. A shuffle brings the histograms
-of a node together, and its split is chosen there, so only the new nodes come back. Once the nodes below the root
+of a node together, and its split is chosen there, so no task's own sums come back. Once the nodes below the root
 are small, each gets its rows instead, and its whole subtree is grown in that pass. Both ways give the same
 tree; the second spares deep trees most of their passes and their many, nearly empty histograms.
+
+Of two siblings only the smaller is summed. The sums are exact, so the other has what is left of their parent's.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ BUFFER_BYTES = 32 << 20
 _LOSS = 0
 
 _MESSAGE = pa.schema({"model": pa.int32(), "node": pa.int64(), "content": pa.binary()})
-_ANSWER = _MESSAGE.append(pa.field("children", pa.binary()))
+_ANSWER = _MESSAGE.append(pa.field("children", pa.binary())).append(pa.field("histogram", pa.binary()))
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,8 @@ class Step:
         summed: The numbers of its leaves that are to be split by their histograms.
         gathered: The numbers of its leaves that are small enough to be finished from their rows.
         measured: The value of ``watching`` in the blocks whose loss is wanted, or None.
+        parents: For summed leaves whose sibling is to be split as well, the histogram of both together.
+        keeps_histograms: Whether the histograms of nodes whose children may be split are wanted back.
     """
 
     loss: Loss
@@ -55,6 +59,8 @@ class Step:
     summed: frozenset[int]
     gathered: frozenset[int]
     measured: bool | None
+    parents: Mapping[int, np.ndarray]
+    keeps_histograms: bool
 
     @property
     def row(self) -> np.dtype:
@@ -67,6 +73,7 @@ class Outcome:
 
     decided: list[np.ndarray] = field(default_factory=list)
     children: list[np.ndarray] = field(default_factory=list)
+    histograms: dict[int, np.ndarray] = field(default_factory=dict)
     loss: int = 0
 
 
@@ -83,12 +90,14 @@ def run_pass(blocks: StoredBlocks, steps: Mapping[int, Step]) -> dict[int, Outco
     answers = _answer(messages.repartition(min(senders, nodes), "model", "node"), shared).collect()
     shared.destroy()
     outcomes = defaultdict(Outcome)
-    for model, node, content, children in answers:
+    for model, node, content, children, histogram in answers:
         if node == _LOSS:
             outcomes[model].loss = int(np.frombuffer(content, np.int64)[0])
         else:
             outcomes[model].decided.append(np.frombuffer(content, NODE))
             outcomes[model].children.append(np.frombuffer(children, NODE))
+        if histogram:
+            outcomes[model].histograms[node] = np.frombuffer(histogram, np.int64)
     return outcomes
 
 
@@ -131,19 +140,21 @@ def _send(blocks: DataFrame, shared: Broadcast) -> DataFrame:
 
 def _contributions(block: Block, step: Step) -> Iterator[tuple[int, np.ndarray]]:
     """What a block has for each node: its loss, a histogram, or rows."""
-    measured = block.watching == step.measured
-    if block.watching and not measured:
-        return
-    scores = _scores(block, step.recent)
-    if measured:
-        yield _LOSS, np.array([step.loss.total(block.labels, scores)])
+    if block.watching == step.measured:
+        block, recent = block._replace(scores=_scores(block, step.recent)), ()
+        yield _LOSS, np.array([step.loss.total(block.labels, block.scores)])
+    else:
+        recent = step.recent
     if block.watching:
         return
     numbers, leaves = step.tree.nodes["node"], step.tree.leaves_of(block.bins)
-    derivatives = step.loss.derivatives(block.labels, scores)
+    needed = np.flatnonzero(np.isin(numbers, [*step.summed, *step.gathered]).take(leaves))
+    if len(needed) < len(leaves):
+        block, leaves = block.take(needed), leaves.take(needed)
+    derivatives = step.loss.derivatives(block.labels, _scores(block, recent))
     if step.summed:
         wanted = np.isin(numbers, list(step.summed))
-        # Rows of other leaves go to one more histogram, which is not sent.
+        # Rows of gathered leaves go to one more histogram, which is not sent.
         places = np.where(wanted, wanted.cumsum() - 1, len(step.summed)).take(leaves)
         histograms = step.splitter.histograms(block.bins, derivatives, places, len(step.summed) + 1)
         yield from zip(numbers[wanted].tolist(), histograms)
@@ -168,17 +179,25 @@ def _answer(messages: DataFrame, shared: Broadcast) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answers = []
         for (model, node), content in _by_node(batches, shared.value):
-            step, children = shared.value[model], np.empty(0, NODE)
-            if node in step.gathered:
-                content = step.splitter.subtree(node, content["bins"].T.copy(), content["derivatives"].T.copy())
-            elif node in step.summed:
-                content, children = step.splitter.decide(np.array([node]), content)
-            answers.append({"model": model, "node": node, "content": content.tobytes(), "children": children.tobytes()})
+            step = shared.value[model]
+            answers.append({"model": model, **_decision(step, node, content)})
+            if node in step.parents:
+                answers.append({"model": model, **_decision(step, node ^ 1, step.parents[node] - content)})
         yield pa.RecordBatch.from_pylist(answers, _ANSWER)
 
     return messages.sortWithinPartitions("model", "node").mapInArrow(run, from_arrow_schema(_ANSWER))
 
 
+def _decision(step: Step, node: int, content: np.ndarray) -> dict[str, int | bytes | None]:
+    found, children = content, np.empty(0, NODE)
+    if node in step.gathered:
+        found = step.splitter.subtree(node, content["bins"].T.copy(), content["derivatives"].T.copy())
+    elif node != _LOSS:
+        found, children = step.splitter.decide(np.array([node]), content)
+    kept = content.tobytes() if step.keeps_histograms and step.splitter.may_split(children).any() else None
+    return {"node": node, "content": found.tobytes(), "children": children.tobytes(), "histogram": kept}
+
+
 def _by_node(batches: Iterable[pa.RecordBatch], steps: Mapping[int, Step]) -> Iterator[tuple[tuple, np.ndarray]]:
     """Each model and node of sorted messages, with its rows joined or its sums added up."""
     messages = (message for batch in batches for message in zip(*batch.to_pydict().values(), strict=True))
