@@ -1,12 +1,13 @@
 """Training rows in the form that every pass reads: blocks of one byte per feature, in the shared folder.
 
 *Examples* have a ``model`` number, a ``label``, an array of feature ``values``, and whether they are ``watching``:
-set aside to tell when further trees stop helping.
+set aside to tell when further trees stop helping. They are read once, into *coded* blocks, which list each feature's
+distinct values and give every row its place among them. Cuts and bins are then found for those values alone.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -16,18 +17,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ledgercast.models.splits import UNIT
 from ledgercast.models.trees import as_matrix
 from ledgercast.runtime.files import ScratchFolder
 from ledgercast.runtime.scratch import SMALL_ROW_GROUPS, shared_folder
 
-BLOCK_ROWS = 32_768
+# With one more Arrow batch, the rows of a block can still be numbered in two bytes.
+BLOCK_ROWS = 55_000
 # Values are first counted in cells that are 0.4% wide, and no narrower near zero than at this size.
 CELLS_PER_E_FOLD, SMALLEST_SIZE = 256, 1 / 64
 # Values that differ by less than this share may be one number, rounded in two ways, and are never parted.
 SMALLEST_GAP = 1e-9
 
-_BLOCK = pa.schema(
-    {"model": pa.int32(), "watching": pa.bool_(), "bins": pa.binary(), "labels": pa.binary(), "scores": pa.binary()}
+_HEAD = {"model": pa.int32(), "watching": pa.bool_(), "row_count": pa.int64()}
+_BLOCK = pa.schema(_HEAD | dict.fromkeys(["bins", "labels", "scores"], pa.binary()))
+_CODED = pa.schema(
+    _HEAD | {"label_units": pa.int64()} | dict.fromkeys(["labels", "codes", "ends", "values", "counts"], pa.binary())
 )
 BLOCK_COLUMNS = from_arrow_schema(_BLOCK)
 _CELL_COLUMNS = "model int, feature int, cell bigint, n bigint, low double, high double"
@@ -35,6 +40,9 @@ _CELL_COLUMNS = "model int, feature int, cell bigint, n bigint, low double, high
 Cuts = Sequence[np.ndarray]
 """For each feature, the ascending values at which a new bin begins."""
 
+_Part = tuple[tuple[int, bool], np.ndarray, np.ndarray]
+"""A model and whether its rows are watching, with a matrix of some of those rows and their labels."""
+
 
 class Block(NamedTuple):
     """Rows of one model: a matrix of bin numbers, their labels, and their scores under the trees so far."""
@@ -49,58 +57,79 @@ class Block(NamedTuple):
         return self._replace(bins=self.bins.take(rows, axis=1), labels=self.labels[rows], scores=self.scores[rows])
 
     def as_batch(self) -> pa.RecordBatch:
-        cells = [self.model, self.watching, self.bins.tobytes(), self.labels.tobytes(), self.scores.tobytes()]
+        """One row, with a byte for each label if that holds it, and a single score if all are equal."""
+        labels = self.labels.astype(np.uint8 if ((self.labels == 0) | (self.labels == 1)).all() else np.float64)
+        scores = self.scores[:1] if (self.scores == self.scores[0]).all() else self.scores
+        cells = [self.model, self.watching, len(labels), self.bins.tobytes(), labels.tobytes(), scores.tobytes()]
         return pa.record_batch([[cell] for cell in cells], _BLOCK)
 
 
 class StoredBlocks:
     """Blocks that are written to the shared folder and cached from there, so a lost executor costs one read."""
 
-    def __init__(self, blocks: DataFrame) -> None:
+    def __init__(self, blocks: DataFrame, cached: bool = True) -> None:
         spark = blocks.sparkSession
         self._folder = ScratchFolder(shared_folder(spark))
         blocks.write.options(**SMALL_ROW_GROUPS).mode("append").parquet(self._folder.path)
-        written = spark.read.schema(BLOCK_COLUMNS).parquet(self._folder.path)
+        written = spark.read.schema(blocks.schema).parquet(self._folder.path)
         self.partitions = written.rdd.getNumPartitions()
-        self.rows = written.persist()
+        self.rows = written.persist() if cached else written
 
     def discard(self) -> None:
         self.rows.unpersist()
         self._folder.discard()
 
 
+def code_blocks(examples: DataFrame) -> DataFrame:
+    """The examples as coded blocks, made where the rows lie, each with its ``row_count`` and summed ``label_units``."""
+
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[_Part]:
+        for batch in batches:
+            kinds = 2 * batch["model"].to_numpy() + batch["watching"].to_numpy(zero_copy_only=False)
+            for kind, own in _by_kind(batch, kinds):
+                matrix = as_matrix(own["values"], len(own["values"][0]))
+                yield (kind // 2, kind % 2 == 1), matrix, own["label"].to_numpy()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, matrix, labels in _filled(parts(batches)):
+            coded = [pa.array(values).dictionary_encode() for values in matrix]
+            places, values = [own.indices.to_numpy() for own in coded], [own.dictionary.to_numpy() for own in coded]
+            codes, ends = np.array(places, np.min_scalar_type(len(labels))), np.cumsum(list(map(len, values)))
+            counts = np.concatenate(list(map(np.bincount, places))).astype(np.int32)
+            units = int(pa.array(np.rint(labels / UNIT)).cast(pa.int64()).to_numpy().sum())
+            arrays = (array.tobytes() for array in (labels, codes, ends, np.concatenate(values), counts))
+            yield pa.record_batch([[cell] for cell in (*key, len(labels), units, *arrays)], _CODED)
+
+    return examples.mapInArrow(run, from_arrow_schema(_CODED))
+
+
 def count_cells(examples: DataFrame) -> DataFrame:
     """By ``model``, ``feature`` and ``cell``: the number ``n`` of values, which lie from ``low`` to ``high``.
 
-    A block of examples is counted where it lies, so only its cells become rows, and not each of its values.
+    The examples may be coded already. A block is counted where it lies, so only its cells become rows.
     """
+    if "codes" not in examples.columns:
+        examples = code_blocks(examples.selectExpr("model", "values", "false AS watching", "0D AS label"))
 
-    def cells_of(model: int, parts: list[np.ndarray]) -> pa.RecordBatch:
-        found = []
-        for feature, values in enumerate(np.concatenate(parts, axis=1)):
+    def cells_of(block: dict) -> pa.RecordBatch:
+        found, distinct = [], zip(_by_feature(block, "values", np.float64), _by_feature(block, "counts", np.int32))
+        for feature, (values, repeats) in enumerate(distinct):
             widths = np.log1p(np.minimum(np.abs(values), np.finfo(float).max * SMALLEST_SIZE) / SMALLEST_SIZE)
             cells = np.floor(np.copysign(widths, values) * CELLS_PER_E_FOLD).astype(np.int64)
             places = cells - (first := cells.min())
-            counts = np.bincount(places)
+            counts = np.bincount(places, repeats).astype(np.int64)
             used, low, high = np.flatnonzero(counts), np.full(len(counts), np.inf), np.full(len(counts), -np.inf)
             np.minimum.at(low, places, values)
             np.maximum.at(high, places, values)
-            keys = (np.full(len(used), key, np.int32) for key in (model, feature))
+            keys = (np.full(len(used), key, np.int32) for key in (block["model"], feature))
             found.append([*keys, used + first, counts[used], low[used], high[used]])
         return pa.record_batch(list(map(np.concatenate, zip(*found))), ["model", "feature", "cell", "n", "low", "high"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = defaultdict(list)
-        for batch in batches:
-            for model, own in _by_kind(batch, batch["model"].to_numpy()):
-                waiting[model].append(as_matrix(own["values"], len(own["values"][0])))
-                if sum(part.shape[1] for part in waiting[model]) >= BLOCK_ROWS:
-                    yield cells_of(model, waiting.pop(model))
-        for model, parts in waiting.items():
-            yield cells_of(model, parts)
+        return map(cells_of, _records(batches))
 
     return (
-        examples.select("model", "values")
+        examples.select("model", "ends", "values", "counts")
         .mapInArrow(run, _CELL_COLUMNS)
         .groupBy("model", "feature", "cell")
         .agg(F.expr("sum(n) AS n"), F.expr("min(low) AS low"), F.expr("max(high) AS high"))
@@ -129,39 +158,58 @@ def cut_points(examples: DataFrame, bins: Column) -> dict[tuple[int, int], np.nd
     return {(model, feature): np.array(cuts) for model, feature, cuts in found.collect()}
 
 
-def pack_blocks(examples: DataFrame, cuts: Mapping[int, Cuts], base_scores: Mapping[int, float]) -> DataFrame:
-    """The examples as blocks, made where the rows lie."""
+def pack_blocks(coded: DataFrame, cuts: Mapping[int, Cuts], base_scores: Mapping[int, float]) -> DataFrame:
+    """Coded blocks as blocks of bin numbers. Small ones are joined."""
 
-    def block(model: int, watching: bool, parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        matrix, labels = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts, strict=True))
-        bins = np.zeros(matrix.shape, np.uint8)
-        # With so few cuts, comparing all values with each is faster than a binary search for each value.
-        for numbers, values, edges in zip(bins, matrix, cuts[model], strict=True):
-            for edge in edges:
-                numbers += (values >= edge).view(np.uint8)
-        return Block(model, watching, bins, labels, np.full(len(labels), base_scores[model])).as_batch()
+    def binned(block: dict) -> _Part:
+        labels = np.frombuffer(block["labels"], np.float64)
+        codes = np.frombuffer(block["codes"], np.min_scalar_type(len(labels))).reshape(-1, len(labels))
+        features = zip(cuts[block["model"]], _by_feature(block, "values", np.float64), codes, strict=True)
+        bins = [edges.searchsorted(values, "right").astype(np.uint8).take(own) for edges, values, own in features]
+        return (block["model"], block["watching"]), np.stack(bins), labels
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = defaultdict(list)
-        for batch in batches:
-            kinds = 2 * batch["model"].to_numpy() + batch["watching"].to_numpy(zero_copy_only=False)
-            for kind, own in _by_kind(batch, kinds):
-                key = (kind // 2, kind % 2 == 1)
-                waiting[key].append((as_matrix(own["values"], len(cuts[key[0]])), own["label"].to_numpy()))
-                if sum(len(labels) for _, labels in waiting[key]) >= BLOCK_ROWS:
-                    yield block(*key, waiting.pop(key))
-        for key, parts in waiting.items():
-            yield block(*key, parts)
+        for (model, watching), bins, labels in _filled(map(binned, _records(batches))):
+            yield Block(model, watching, bins, labels, np.full(len(labels), base_scores[model])).as_batch()
 
-    return examples.mapInArrow(run, BLOCK_COLUMNS)
+    return coded.drop("counts").mapInArrow(run, BLOCK_COLUMNS)
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    for block in _records(batches):
+        count = block["row_count"]
+        labels = np.frombuffer(block["labels"], np.uint8 if len(block["labels"]) == count else np.float64)
+        scores = np.broadcast_to(np.frombuffer(block["scores"], np.float64), count)
+        bins = np.frombuffer(block["bins"], np.uint8).reshape(-1, count)
+        yield Block(block["model"], block["watching"], bins, np.require(labels, requirements="A"), scores)
+
+
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Each row by column name. Binary cells are not copied."""
     for batch in batches:
-        for model, watching, bins, labels, scores in zip(*batch.columns, strict=True):
-            labels, scores = (np.frombuffer(cell.as_py(), np.float64) for cell in (labels, scores))
-            matrix = np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(labels))
-            yield Block(model.as_py(), watching.as_py(), matrix, labels, scores)
+        for row in zip(*batch.columns, strict=True):
+            cells = (cell.as_buffer() if isinstance(cell, pa.BinaryScalar) else cell.as_py() for cell in row)
+            yield dict(zip(batch.schema.names, cells, strict=True))
+
+
+def _by_feature(block: dict, column: str, kind: type) -> list[np.ndarray]:
+    return np.split(np.frombuffer(block[column], kind), np.frombuffer(block["ends"], np.int64)[:-1])
+
+
+def _filled(parts: Iterable[_Part]) -> Iterator[_Part]:
+    """Join the parts of each key until they fill a block."""
+    waiting, sizes = defaultdict(list), Counter()
+
+    def joined(key: tuple[int, bool]) -> _Part:
+        del sizes[key]
+        return key, *(np.concatenate(arrays, axis=-1) for arrays in zip(*waiting.pop(key), strict=True))
+
+    for key, matrix, labels in parts:
+        waiting[key].append((matrix, labels))
+        sizes[key] += len(labels)
+        if sizes[key] >= BLOCK_ROWS:
+            yield joined(key)
+    yield from map(joined, list(waiting))
 
 
 def _by_kind(batch: pa.RecordBatch, kinds: np.ndarray) -> Iterator[tuple[int, pa.RecordBatch]]:

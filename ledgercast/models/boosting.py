@@ -18,9 +18,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgercast.models.binning import Cuts, StoredBlocks, cut_points, pack_blocks
+from ledgercast.models.binning import Cuts, StoredBlocks, code_blocks, cut_points, pack_blocks
 from ledgercast.models.passes import Outcome, Step, add_trees, run_pass
-from ledgercast.models.scoring import ModelGroup, feature_array, group_number
+from ledgercast.models.scoring import ModelGroup, group_number, tree_inputs
 from ledgercast.models.splits import UNIT, Loss, Splitter
 from ledgercast.models.trees import LEAF, NODE, BoostedTrees, Tree
 from ledgercast.operators.relational import union_all
@@ -32,6 +32,8 @@ logger = logging.getLogger(__name__)
 
 # Below this many rows a task costs more to start than to run.
 MIN_ROWS_PER_TASK = 15_000
+# Beyond this many rows for every core, blocks are binned in several waves of tasks.
+MAX_ROWS_PER_TASK = 5_000_000
 # A node below the root may be finished by one task if it has at most this many rows for each pass that this spares.
 MAX_GATHERED_ROWS = 32_768
 # The most nodes of one model that a pass works on. Further ones wait for the next.
@@ -49,7 +51,7 @@ class Problem:
     """A model of ``label`` for each of ``groups``, which are values of the ``by`` columns.
 
     If it ``classifies``, the label is 0 or 1, the loss is logistic, and both classes weigh the same. Otherwise
-    the loss is half the squared error. ``rows`` are read three times, and need an ``order_id``. Rows without a
+    the loss is half the squared error. ``rows`` are read once, and need an ``order_id``. Rows without a
     label are left out, and a feature that is null or not finite counts as 0.
     """
 
@@ -70,17 +72,15 @@ def boost(problems: Sequence[Problem], seed: int) -> list[ModelGroup]:
     firsts = list(accumulate((len(problem.groups) for problem in problems), initial=0))
     examples = union_all(_examples(problem, first, seed) for problem, first in zip(problems, firsts))
     bins = F.expr(f"array({', '.join(str(owner.size.bins) for owner in owners)})[model]")
-    cuts, totals = concurrently(spark, [partial(cut_points, examples, bins), _totals(examples).collect])
-    fits = {row.model: _Fit(owners[row.model], row, cuts) for row in totals}
-    if fits:
-        watched = F.col("model").isin([model for model, fit in fits.items() if fit.watched])
-        tasks = math.ceil(sum(row.row_count for row in totals) / MIN_ROWS_PER_TASK)
-        packed = pack_blocks(
-            examples.withColumn("watching", F.col("watching") & watched).coalesce(tasks),
-            {model: fit.cuts for model, fit in fits.items()},
-            {model: fit.base_score for model, fit in fits.items()},
-        )
-        _grow(StoredBlocks(packed), fits)
+    coded = StoredBlocks(code_blocks(examples), cached=False)
+    try:
+        cuts, totals = concurrently(spark, [partial(cut_points, coded.rows, bins), _totals(coded.rows).collect])
+        fits = {row.model: _Fit(owners[row.model], row, cuts) for row in totals}
+        blocks = _binned(coded.rows, fits, sum(row.row_count for row in totals)) if fits else None
+    finally:
+        coded.discard()
+    if blocks:
+        _grow(blocks, fits)
     models = (
         fits[model].result() if model in fits else BoostedTrees(0.0, (), owner.classifies)
         for model, owner in enumerate(owners)
@@ -170,6 +170,16 @@ class _Fit:
         return Tree(nodes)
 
 
+def _binned(coded: DataFrame, fits: Mapping[int, _Fit], rows: int) -> StoredBlocks:
+    """Bin the blocks, dealt in turn so that all tasks get a like share of every model: a pass waits for the slowest."""
+    cores = coded.sparkSession.sparkContext.defaultParallelism
+    tasks = min(math.ceil(rows / MIN_ROWS_PER_TASK), cores * math.ceil(rows / (cores * MAX_ROWS_PER_TASK)))
+    watched = F.col("model").isin([model for model, fit in fits.items() if fit.watched])
+    dealt = coded.withColumn("watching", F.col("watching") & watched).repartition(tasks)
+    cuts = {model: fit.cuts for model, fit in fits.items()}
+    return StoredBlocks(pack_blocks(dealt, cuts, {model: fit.base_score for model, fit in fits.items()}))
+
+
 def _grow(blocks: StoredBlocks, fits: Mapping[int, _Fit]) -> None:
     passes = replayed = 0
     try:
@@ -197,13 +207,13 @@ def _examples(problem: Problem, first: int, seed: int) -> DataFrame:
         (group_number(problem.by, problem.groups) + first).alias("model"),
         F.expr(f"{watching} AS watching"),
         F.expr(f"CAST({problem.label} AS DOUBLE) AS label"),
-        (feature_array(problem.features) if problem.features else F.array(F.lit(0.0))).alias("values"),
+        (tree_inputs(problem.features) if problem.features else F.array(F.lit(0.0))).alias("values"),
     ).where("model IS NOT NULL AND label IS NOT NULL")
 
 
-def _totals(examples: DataFrame) -> DataFrame:
-    return examples.groupBy("model").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(watching) AS watching"),
-        F.expr(f"sum(CAST(rint(label / {UNIT!r}D) AS BIGINT)) AS label_units"),
+def _totals(coded: DataFrame) -> DataFrame:
+    return coded.groupBy("model").agg(
+        F.expr("sum(row_count) AS row_count"),
+        F.expr("sum(IF(watching, row_count, 0)) AS watching"),
+        F.expr("sum(label_units) AS label_units"),
     )
