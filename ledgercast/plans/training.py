@@ -156,7 +156,7 @@ def classifier_matrix(encoder: Encoder, features: Sequence[str], orders: DataFra
 
 def lay_out_classifier_rows(portfolio: Portfolio, orders: DataFrame, horizon: int | None = None) -> DataFrame:
     """The matrix of split orders, ready to be fitted, for one ``horizon`` or by default all."""
-    return _write_rows(classifier_matrix(portfolio.encoder, portfolio.selected_features, orders), horizon)
+    return _of_horizon(classifier_matrix(portfolio.encoder, portfolio.selected_features, orders), horizon)
 
 
 def lay_out_regressor_rows(
@@ -178,7 +178,7 @@ def lay_out_regressor_rows(
     scalers, holdout = concurrently(portfolio.spark, [fit_scalers, hold_out])
     split = holdout.mark(labels.regressor_rows(pool, encoder, features, scalers), "is_test")
     rows = split.select("order_id", *REGRESSOR_GROUP, TARGET, "is_test", *map(quoted, features))
-    return _write_rows(rows, horizon), scalers
+    return _of_horizon(rows, horizon), scalers
 
 
 def made_with(portfolio: Portfolio, size: ModelSize) -> dict[str, Any]:
@@ -240,8 +240,9 @@ def outcomes_of(model: TwoStageModel, encoder: Encoder, orders: DataFrame, keep:
     )
 
 
-def _write_rows(rows: DataFrame, horizon: int | None) -> DataFrame:
-    return materialize(rows.where(f"horizon = {horizon:d}") if horizon else rows)
+def _of_horizon(rows: DataFrame, horizon: int | None) -> DataFrame:
+    """The rows stay lazy: spreading stored orders over the horizons again costs less than writing the result."""
+    return rows.where(f"horizon = {horizon:d}") if horizon else rows
 
 
 def _write_report(portfolio: Portfolio, role: str, held_out: DataFrame) -> None:
