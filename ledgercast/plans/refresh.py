@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from ledgercast.functions.amounts import from_cents
 from ledgercast.functions.horizons import at_horizon, per_horizon
 from ledgercast.functions.keys import quoted
-from ledgercast.operators.billing import sum_bills, with_risks
+from ledgercast.operators.billing import with_risks
 from ledgercast.operators.encoding import CATEGORY_KEY, LOSS_RATE, MEAN_RISK, category_totals
-from ledgercast.operators.joins import lookup
+from ledgercast.operators.joins import among_many, lookup
 from ledgercast.operators.relational import keep_unambiguous, union_all
 from ledgercast.plans.portfolio import CATEGORY_SETTINGS, RISK_SETTINGS, Portfolio
 from ledgercast.runtime.scratch import materialize
@@ -86,7 +86,7 @@ def update_account_risk(table: Table, accounts: DataFrame, lines: DataFrame, hor
     histories = SortedTable(table.location / "histories", ["account_id"], unique=True)
     loads = _split_loads(histories, lines)
     if not histories.exists() or not loads.new.isEmpty():
-        merge_bills(histories, sum_bills(loads.new), horizons, **loads.covered)
+        merge_bills(histories, loads.new, horizons, **loads.covered)
     accounts, billed, before = materialize(accounts.select("account_id")), histories.read(), table.properties
     state = {
         "loaded_through": histories.properties["loaded_through"],
@@ -100,7 +100,7 @@ def update_account_risk(table: Table, accounts: DataFrame, lines: DataFrame, hor
         if state["accounts"] != before["accounts"]:
             touched.append(keep_unambiguous(accounts.union(table.read().select("account_id")), "account_id"))
         due = materialize(union_all(touched).distinct())
-        accounts = accounts.join(due, "account_id", "left_semi")
+        accounts = among_many(accounts, due, "account_id")
         billed, stored = stored_rows(histories, due), stored_rows(table, due)
         current = with_risks(accounts, billed.drop("label_bills"))
         stored = stored.selectExpr("account_id", "struct(ledger, bill_count, risks) AS stored")

@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from ledgercast.functions.keys import RESULT_KEY
-from ledgercast.operators.billing import absorb_bills
+from ledgercast.operators.billing import absorb_bills, candidate_bills
 from ledgercast.operators.encoding import CATEGORY_KEY, add_totals, with_encodings
 from ledgercast.operators.relational import restrict_to_keys
 from ledgercast.runtime.scratch import materialize
@@ -22,9 +22,10 @@ from ledgercast.sources.tables import Table
 
 
 def merge_bills(
-    histories: Table, bills: DataFrame, horizons: int, add_accounts: bool = True, **properties: Any
+    histories: Table, lines: DataFrame, horizons: int, add_accounts: bool = True, **properties: Any
 ) -> None:
-    """Add newly summed bills to the stored histories. Unless ``add_accounts``, other accounts are ignored."""
+    """Add the bills of new ledger lines to the stored histories. Unless ``add_accounts``, others are ignored."""
+    bills = candidate_bills(lines, horizons)
     if not histories.exists():
         histories.replace(absorb_bills(bills, None, horizons), **properties)
         return

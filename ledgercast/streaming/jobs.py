@@ -47,7 +47,7 @@ def maintain_account_risk(
         table.replace(unbilled.fillna({"bill_count": 0}))
 
     def update(new_lines: DataFrame, batch: int) -> None:
-        merge_bills(table, sum_bills(new_lines), settings.horizons, add_accounts=False, batch=batch)
+        merge_bills(table, new_lines, settings.horizons, add_accounts=False, batch=batch)
 
     return keep_current(table, lines, update, every)
 
