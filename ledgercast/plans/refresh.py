@@ -9,6 +9,7 @@ arrives with an earlier ``loaded_at`` than one that is already there.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from ledgercast.operators.joins import among_many, lookup
 from ledgercast.operators.relational import keep_unambiguous, union_all
 from ledgercast.plans.portfolio import CATEGORY_SETTINGS, RISK_SETTINGS, Portfolio
 from ledgercast.runtime.scratch import materialize
+from ledgercast.runtime.session import concurrently
 from ledgercast.settings import DEFAULTS, Settings
 from ledgercast.sources.inputs import Source
 from ledgercast.sources.sorted_tables import SortedTable, stored_rows
@@ -84,10 +86,9 @@ def update_account_risk(table: Table, accounts: DataFrame, lines: DataFrame, hor
     """
     pin(table.location, horizons=horizons)
     histories = SortedTable(table.location / "histories", ["account_id"], unique=True)
-    loads = _split_loads(histories, lines)
-    if not histories.exists() or not loads.new.isEmpty():
-        merge_bills(histories, loads.new, horizons, **loads.covered)
-    accounts, billed, before = materialize(accounts.select("account_id")), histories.read(), table.properties
+    steps = [partial(_absorb_lines, histories, lines, horizons), partial(materialize, accounts.select("account_id"))]
+    _, accounts = concurrently(table.spark, steps)
+    billed, before = histories.read(), table.properties
     state = {
         "loaded_through": histories.properties["loaded_through"],
         "histories_version": histories.version,
@@ -101,7 +102,7 @@ def update_account_risk(table: Table, accounts: DataFrame, lines: DataFrame, hor
             touched.append(keep_unambiguous(accounts.union(table.read().select("account_id")), "account_id"))
         due = materialize(union_all(touched).distinct())
         accounts = among_many(accounts, due, "account_id")
-        billed, stored = stored_rows(histories, due), stored_rows(table, due)
+        billed, stored = concurrently(table.spark, [partial(stored_rows, rows, due) for rows in (histories, table)])
         current = with_risks(accounts, billed.drop("label_bills"))
         stored = stored.selectExpr("account_id", "struct(ledger, bill_count, risks) AS stored")
         differing = current.join(stored, "account_id", "full").where("NOT stored <=> struct(ledger, bill_count, risks)")
@@ -112,10 +113,13 @@ def update_encodings(table: Table, portfolio: Portfolio) -> None:
     """Add new orders to the stored totals, and exchange the risk of counted orders whose account moved."""
     portfolio.check_sources()
     risks = SortedTable(table.location / "account_risk", ["account_id"], unique=True)
-    update_account_risk(risks, portfolio.accounts, portfolio.lines, portfolio.horizons)
     state = table.properties
     features = state.get("features", portfolio.features)
-    loads = _split_loads(table, portfolio.orders.select("order_id", "account_id", "loaded_at", *map(quoted, features)))
+    orders = portfolio.orders.select("order_id", "account_id", "loaded_at", *map(quoted, features))
+
+    def find_new_orders() -> tuple[_Loads, DataFrame]:
+        loads = _split_loads(table, orders)
+        return loads, materialize(loads.new.select("account_id").distinct())
 
     def risks_of(accounts: DataFrame, version: int | None = None) -> DataFrame:
         return stored_rows(risks, accounts, version).select("account_id", "risks")
@@ -124,12 +128,16 @@ def update_encodings(table: Table, portfolio: Portfolio) -> None:
         joined = lookup(orders, risk, ["account_id"], "order_id", how, portfolio.hot_accounts)
         return joined.selectExpr(*map(quoted, features), f"{weighted} AS (risks, _weight)")
 
-    ordering = materialize(loads.new.select("account_id").distinct())
+    update_risks = partial(update_account_risk, risks, portfolio.accounts, portfolio.lines, portfolio.horizons)
+    steps = [update_risks, find_new_orders, lambda: portfolio.hot_accounts]
+    _, (loads, ordering), _ = concurrently(table.spark, steps)
     changes = orders_with(risks_of(ordering), loads.new, "left", "stack(1, risks, 1L)")
     if table.exists() and state["risk_version"] != risks.version:
         merged = materialize(risks.keys_merged_since(state["risk_version"]))
-        counted = risks_of(merged, state["risk_version"]).withColumnRenamed("risks", "old_risks")
-        moved = materialize(risks_of(merged).join(counted, "account_id", "full").where("NOT risks <=> old_risks"))
+        searches = [partial(risks_of, merged, version) for version in (state["risk_version"], risks.version)]
+        counted, current = concurrently(table.spark, searches)
+        counted = counted.withColumnRenamed("risks", "old_risks")
+        moved = materialize(current.join(counted, "account_id", "full").where("NOT risks <=> old_risks"))
         changes = changes.unionByName(orders_with(moved, loads.counted, "inner", "stack(2, risks, 1L, old_risks, -1L)"))
     totals = category_totals(changes, features, portfolio.horizons, weight="_weight")
     merge_category_totals(
@@ -137,6 +145,12 @@ def update_encodings(table: Table, portfolio: Portfolio) -> None:
     )
 
 
+def _absorb_lines(histories: Table, lines: DataFrame, horizons: int) -> None:
+    loads = _split_loads(histories, lines)
+    if not histories.exists() or not loads.new.isEmpty():
+        merge_bills(histories, loads.new, horizons, **loads.covered)
+
+
 class _Loads(NamedTuple):
     """The source rows that a table has counted, the others, and the properties that record them as counted."""
 
