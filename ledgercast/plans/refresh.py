@@ -20,7 +20,7 @@ from ledgercast.functions.horizons import at_horizon, per_horizon
 from ledgercast.functions.keys import quoted
 from ledgercast.operators.billing import with_risks
 from ledgercast.operators.encoding import CATEGORY_KEY, LOSS_RATE, MEAN_RISK, category_totals
-from ledgercast.operators.joins import among_many, lookup
+from ledgercast.operators.joins import MAX_BROADCAST_ROWS, among_many, lookup
 from ledgercast.operators.relational import keep_unambiguous, union_all
 from ledgercast.plans.portfolio import CATEGORY_SETTINGS, RISK_SETTINGS, Portfolio
 from ledgercast.runtime.scratch import materialize
@@ -101,7 +101,8 @@ def update_account_risk(table: Table, accounts: DataFrame, lines: DataFrame, hor
         if state["accounts"] != before["accounts"]:
             touched.append(keep_unambiguous(accounts.union(table.read().select("account_id")), "account_id"))
         due = materialize(union_all(touched).distinct())
-        accounts = among_many(accounts, due, "account_id")
+        many = due.count() > MAX_BROADCAST_ROWS
+        accounts = among_many(accounts, due, "account_id") if many else accounts.join(due, "account_id", "left_semi")
         billed, stored = concurrently(table.spark, [partial(stored_rows, rows, due) for rows in (histories, table)])
         current = with_risks(accounts, billed.drop("label_bills"))
         stored = stored.selectExpr("account_id", "struct(ledger, bill_count, risks) AS stored")
